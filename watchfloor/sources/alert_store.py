@@ -1,0 +1,90 @@
+"""The alert store: one flat row for every analysed event, however often it was handed in."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchfloor.operators.alerts import distinct_alerts
+from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
+from watchfloor.sources.versions import Version, VersionedTable
+
+# An alert is identified by where its event came from and the id that it had there. Columns that a
+# writer has no value for are null.
+ALERT_ROWS = record(
+    record(origin=TEXT, source_id=LONG),
+    ALERT_FIELDS,
+    event_time=INSTANT,
+    tags=TEXTS,
+    rule_ids=TEXTS,
+    sigma_score=DOUBLE,
+    anomaly_score=DOUBLE,
+    is_anomaly=BOOLEAN,
+    alert=BOOLEAN,
+    brute_force_store_count=LONG,
+    total_events_seen=LONG,
+)
+
+
+def flatten(analyzed: DataFrame, origin: str, id_column: str) -> DataFrame:
+    """Analysed events as ``ALERT_ROWS``; the time of the analysis becomes ``alert_time``."""
+    renamed = analyzed.withColumnsRenamed({id_column: "source_id", "analyzed_at": "alert_time"})
+    return renamed.withColumn("origin", F.lit(origin)).to(ALERT_ROWS)
+
+
+class AlertStore:
+    """An append-only table of ``ALERT_ROWS``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = VersionedTable(spark, path, ALERT_ROWS)
+
+    def read(self) -> DataFrame:
+        """All alerts."""
+        return self._table.read()
+
+    def for_dashboard(self) -> DataFrame:
+        """All alerts with the columns that ``operators.alerts`` works on."""
+        alert_id = F.struct("source_id", "origin").alias("alert_id")
+        return self.read().select(alert_id, *ALERT_FIELDS.names)
+
+    def batches(self, origin: str) -> list[str]:
+        """The names of the batches that hold an origin's alerts, oldest first."""
+        return [version.batch for version in self._versions_of(origin)]
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The alerts that one of ``batches`` added."""
+        return self._table.scan([self._table.versions.find(batch)]).drop("version")
+
+    def add_exported(self, alerts: DataFrame, origin: str) -> None:
+        """Take in a ``stored_alerts`` table, each alert once and with its values unchanged."""
+        self.add(alerts, origin, "alert_id", distinct_alerts)
+
+    def add(
+        self,
+        events: DataFrame,
+        origin: str,
+        id_column: str,
+        analyze: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Run ``analyze`` on those ``events`` that are not stored yet, and store the results."""
+        earlier = self._versions_of(origin)
+        if earlier:
+            # Ids rise with arrival, so their range lets the scan skip most of the store.
+            lowest, highest = events.agg(F.min(id_column), F.max(id_column)).first()
+            stored = self._table.scan(earlier).where(F.col("source_id").between(lowest, highest))
+            events = events.join(stored.select(F.col("source_id").alias(id_column)), id_column, "anti")
+        self.append(analyze(events), origin, id_column, f"run-{len(earlier)}")
+
+    def append(self, analyzed: DataFrame, origin: str, id_column: str, batch: str) -> None:
+        """Store results that are known to be new, once per ``batch`` name of their origin."""
+        self._table.write(flatten(analyzed, origin, id_column), _prefix(origin) + batch)
+
+    def _versions_of(self, origin: str) -> list[Version]:
+        prefix = _prefix(origin)
+        return [each for each in self._table.versions.live() if each.batch.startswith(prefix)]
+
+
+def _prefix(origin: str) -> str:
+    if "." in origin:
+        raise ValueError("An origin cannot hold a dot.")
+    return f"{origin}."

@@ -1,0 +1,70 @@
+"""A saved table of window features that stays exact when events arrive late."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchfloor.functions.times import DAY, utc_date
+from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
+from watchfloor.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, WINDOW_FIELDS, record
+from watchfloor.sources.versions import VersionedTable
+
+_INPUTS = record(record_id=LONG, event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
+# ``is_new`` marks the row with which a record entered the table; its later rows are corrections.
+_ROWS = record(_INPUTS, WINDOW_FIELDS, is_new=BOOLEAN, event_date=DATE)
+
+# A new event changes the windows of the next five minutes, which in turn look five minutes back.
+_SECOND = "unix_seconds(event_time)"
+_REACH = (f"({_SECOND} - {WINDOW_SECONDS})", f"({_SECOND} + {WINDOW_SECONDS})")
+
+
+class FeatureTable:
+    """Window features that always equal one run over all events added so far.
+
+    A batch reads only the saved dates near its own events, and writes only its own rows and the
+    saved ones whose windows it changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = VersionedTable(
+            spark, path, _ROWS, key=["event_date", "record_id"], partition_by=["event_date"]
+        )
+
+    def has(self, batch: str) -> bool:
+        """Whether this batch has been added."""
+        return self._table.has(batch)
+
+    def read(self) -> DataFrame:
+        """One row per event. A filter on ``event_date`` skips the other dates' files."""
+        return self._table.read().drop("is_new")
+
+    def add(self, events: DataFrame, batch: str) -> None:
+        """Add clean events and correct the saved rows that they affect, once per ``batch`` name."""
+        if self.has(batch):
+            return
+        rows = events.selectExpr(*_INPUTS.names, "true AS is_new")
+        if self._table.versions.live():
+            rows = rows.unionByName(self._saved_near(events))
+        changed = (
+            with_window_features(rows, extra_sums={"gained": F.col("is_new").cast("int")})
+            .where("gained > 0")
+            .withColumn("event_date", utc_date(F.col("event_time")))
+        )
+        self._table.write(changed, batch)
+
+    def _saved_near(self, events: DataFrame) -> DataFrame:
+        """At least all saved events within five minutes of a new event of the same address."""
+
+        def periods_reached(length: int) -> str:
+            first, last = (f"floor({second} / {length})" for second in _REACH)
+            return f"explode(sequence({first}, {last})) AS period"
+
+        days = events.selectExpr(periods_reached(DAY)).distinct()
+        dates = [row[0] for row in days.selectExpr("date_from_unix_date(int(period))").collect()]
+        reached = events.selectExpr("ip AS address", periods_reached(WINDOW_SECONDS)).distinct()
+        is_near = F.expr(f"ip <=> address AND floor({_SECOND} / {WINDOW_SECONDS}) = period")
+        return (
+            self._table.scan(self._table.versions.live())
+            .where(F.col("is_new") & F.col("event_date").isin(dates))
+            .join(reached, is_near, "semi")
+            .selectExpr(*_INPUTS.names, "false AS is_new")
+        )

@@ -1,0 +1,90 @@
+"""The saved per-address history, carried from one run or micro-batch to the next."""
+
+import logging
+from collections.abc import Callable
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from watchfloor.operators.history import changed_history, enrich
+from watchfloor.schemas import TABLES
+from watchfloor.sources import files
+from watchfloor.sources.versions import VersionedTable
+
+logger = logging.getLogger(__name__)
+
+HISTORY = TABLES["ip_history"]
+
+# What Spark and Parquet report for files that are gone or damaged, as opposed to a cluster or
+# network failure, which must stop the job rather than reset the history.
+_DAMAGE = (
+    "PATH_NOT_FOUND",
+    "FILE_NOT_EXIST",
+    "is not a Parquet file",
+    "ChecksumException",
+    "ParquetDecodingException",
+    "can not read class org.apache.parquet",
+    "FAILED_TO_UNCOMPRESS",
+)
+
+
+class HistoryStore:
+    """Failed-login counts and the last event times per address.
+
+    A store that is missing or damaged counts as empty, and the next batch starts it afresh. The
+    damaged files stay where they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._table = VersionedTable(spark, path, HISTORY, key=["ip"])
+        live = self._table.versions.live()
+        if live and not _is_readable(lambda: self._table.scan(live), path):
+            self._table.versions.start_afresh()
+
+    def start_from(self, table_path: str) -> "HistoryStore":
+        """Fill a store that is still empty from an exported ``ip_history`` table, if it is usable."""
+
+        def exported() -> DataFrame:
+            return self._spark.read.schema(HISTORY).parquet(table_path)
+
+        is_new = not self._table.versions.live()
+        if is_new and files.exists(self._spark, table_path) and _is_readable(exported, table_path):
+            filled = exported().withColumns(
+                {
+                    "brute_force_count": F.zeroifnull("brute_force_count"),
+                    "event_times": F.coalesce("event_times", F.array()),
+                }
+            )
+            self._table.write(filled, "import", whole=True)
+        return self
+
+    def has(self, batch: str) -> bool:
+        """Whether this batch has been folded in."""
+        return self._table.has(batch)
+
+    def read(self) -> DataFrame:
+        """One row per address; no column is null."""
+        return self._table.read()
+
+    def enrich(self, records: DataFrame, order_by: str, batch: str | None = None) -> DataFrame:
+        """Give records their running history, from the store as it was before their ``batch``."""
+        return enrich(records, self._table.read(before=batch), order_by)
+
+    def fold(self, records: DataFrame, order_by: str, batch: str) -> None:
+        """Add normalised records to the store in arrival order, once per ``batch`` name."""
+        if not self.has(batch):
+            self._table.upsert(changed_history(self.read(), records, order_by), batch)
+
+
+def _is_readable(open_table: Callable[[], DataFrame], path: str) -> bool:
+    try:
+        open_table().write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in _DAMAGE):
+            raise
+        logger.warning("The history at %s is damaged and counts as empty.", path)
+        return False
+    return True

@@ -1,0 +1,73 @@
+"""Saved models: a ``saved_scaler`` and a ``saved_forest`` table that belong together."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from watchfloor.model.scaler import Scaler
+from watchfloor.model.scoring import MAX_NODES, AnomalyModel
+from watchfloor.schemas import FEATURES, TABLES
+from watchfloor.sources import files
+from watchfloor.sources.tables import overwrite_table, read_table, table_path
+from watchfloor.sources.versions import Version, Versions
+
+SCALER, FOREST = "saved_scaler", "saved_forest"
+
+
+def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
+    """Write the scaler table into ``folder``."""
+    overwrite_table(scaler.to_table(spark).coalesce(1), table_path(folder, SCALER))
+
+
+def save_model(spark: SparkSession, model: AnomalyModel, model_dir: str) -> None:
+    """Make ``model`` the one that ``load_model`` gives from now on.
+
+    Both tables go into a new version, so a reader never pairs one model's scaler with another's
+    forest, and a stop halfway leaves the earlier model in use.
+    """
+    versions = Versions(spark, model_dir)
+    forest = spark.createDataFrame(model.trees).withColumn("score_offset", F.lit(model.threshold))
+    with versions.commit(f"model-{len(versions.committed) + 1}", whole=True) as folder:
+        save_scaler(spark, model.scaler, folder)
+        forest.select(*TABLES[FOREST].names).coalesce(1).write.parquet(table_path(folder, FOREST))
+
+
+def latest_version(spark: SparkSession, model_dir: str) -> Version | None:
+    """The version that ``save_model`` committed last, if any."""
+    live = Versions(spark, model_dir).live()
+    return live[-1] if live else None
+
+
+def load_model(spark: SparkSession, model_dir: str | None) -> AnomalyModel | None:
+    """The latest model saved in a folder, or else the one whose two tables lie directly in it.
+
+    None if either table is missing or empty, which callers take as "analyse without a model".
+    """
+    if model_dir is None:
+        return None
+    version = latest_version(spark, model_dir)
+    folder = version.folder if version else model_dir
+    if not all(files.exists(spark, table_path(folder, name)) for name in (SCALER, FOREST)):
+        return None
+
+    forest = read_table(spark, folder, FOREST)
+    nodes = forest.agg(F.sum(F.array_size("nodes"))).first()[0]
+    rows = read_table(spark, folder, SCALER).take(len(FEATURES) + 1)
+    if not nodes or not rows:
+        return None
+    if nodes > MAX_NODES:
+        raise ValueError(f"The forest in {folder} has {nodes} nodes; the limit is {MAX_NODES}.")
+    if sorted(row.feature for row in rows) != sorted(FEATURES):
+        raise ValueError(f"The scaler in {folder} needs one row for each of {FEATURES}.")
+
+    _, means, scales = zip(*sorted(rows, key=lambda row: FEATURES.index(row.feature)))
+    trees = forest.toArrow()
+    threshold = trees["score_offset"][0].as_py()
+    return AnomalyModel(Scaler(means, scales), trees.drop_columns("score_offset"), threshold)
+
+
+def require_model(spark: SparkSession, model_dir: str) -> AnomalyModel:
+    """``load_model`` for work that means nothing without a model."""
+    model = load_model(spark, model_dir)
+    if model is None:
+        raise FileNotFoundError(f"There is no saved model in {model_dir}.")
+    return model

@@ -1,0 +1,27 @@
+"""Saved per-address profiles that take in new events batch by batch."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from watchfloor.operators import profiles
+from watchfloor.sources.versions import VersionedTable
+
+
+class ProfileStore:
+    """Profiles that always equal one run over all events merged so far, in whatever batches."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = VersionedTable(spark, path, profiles.SUMMARY, key=["ip"])
+
+    def has(self, batch: str) -> bool:
+        """Whether this batch has been added."""
+        return self._table.has(batch)
+
+    def read(self) -> DataFrame:
+        """One profile per address."""
+        return profiles.finish(self._table.read())
+
+    def add(self, events: DataFrame, batch: str) -> None:
+        """Update or insert the profiles of the clean events' addresses, once per ``batch`` name."""
+        if not self.has(batch):
+            changed = profiles.merge(self._table.read(), profiles.summarize(events))
+            self._table.upsert(changed, batch)
