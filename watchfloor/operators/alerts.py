@@ -132,16 +132,17 @@ def tallies(alerts: DataFrame) -> DataFrame:
 
     This is one aggregation, so it also runs on a stream.
     """
-    entries = alerts.selectExpr(
-        """stack(4,
+    values_by_dimension = F.expr(
+        """map(
             'level',     array(coalesce(risk_level, '')),
             'ip',        array(ip),
             'username',  array(username),
             'technique', mitre_tags
-        ) AS (dimension, entries)"""
+        )"""
     )
     return (
-        entries.select("dimension", F.explode("entries").alias("value"))
+        alerts.select(F.explode(values_by_dimension).alias("dimension", "values"))
+        .select("dimension", F.explode("values").alias("value"))
         .where("value IS NOT NULL")
         .groupBy("dimension", "value")
         .agg(F.count("*").alias("tally"))
