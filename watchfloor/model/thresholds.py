@@ -1,9 +1,10 @@
 """The raw score below which events count as anomalous, and how well a saved one still fits."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import utc_date
+from watchfloor.model.scaler import feature_values
 from watchfloor.model.scoring import AnomalyModel, with_raw_score
 from watchfloor.operators.quantiles import exact_percentile
 from watchfloor.sources.scratch import materialize
@@ -11,25 +12,31 @@ from watchfloor.sources.scratch import materialize
 CONTAMINATION = 0.05
 
 
-def written_scores(events: DataFrame, model: AnomalyModel) -> DataFrame:
-    """Just the events' ``raw_score``, written out so that reading it again does not score again."""
-    return materialize(with_raw_score(events, model).select("raw_score"), "scores")
+def score_counts(events: DataFrame, model: AnomalyModel) -> DataFrame:
+    """The ``raw_score`` of each different feature vector and the ``count`` of its events.
+
+    The features are mostly small whole numbers, so there are far fewer vectors than events. The
+    result is written out, and reading it again does not score again.
+    """
+    vectors = events.groupBy(*feature_values(events)).count()
+    return materialize(with_raw_score(vectors, model).select("raw_score", "count"), "scores")
 
 
 def exact_threshold(scores: DataFrame, contamination: float = CONTAMINATION) -> float | None:
-    """The interpolated percentile of ``written_scores`` that cuts off this share of them."""
-    return exact_percentile(scores, "raw_score", contamination, low=-1.0, high=0.0)
+    """The interpolated percentile of ``score_counts`` that cuts off this share of the events."""
+    return exact_percentile(scores, contamination, low=-1.0, high=0.0)
 
 
 def recalibration(
     events: DataFrame, model: AnomalyModel, contamination: float = CONTAMINATION
 ) -> DataFrame:
-    """One row: how many events the saved threshold flags, and the exact one they would call for."""
-    scores = written_scores(events, model)
+    """One row: how many events the saved threshold flags, and the exact one that they call for."""
+    scores = score_counts(events, model)
+    flagged = F.when(F.col("raw_score") < model.threshold, F.col("count"))
     return scores.agg(
-        F.count("*").alias("event_count"),
+        F.zeroifnull(F.sum("count")).alias("event_count"),
         F.lit(model.threshold).alias("saved_threshold"),
-        _flagged_by(model),
+        F.zeroifnull(F.sum(flagged)).alias("flagged_by_saved"),
         F.lit(exact_threshold(scores, contamination)).cast("double").alias("new_threshold"),
     )
 
@@ -46,11 +53,7 @@ def daily_drift(
         .groupBy(utc_date(F.col("event_time")).alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),
-            _flagged_by(model),
+            F.count_if(F.col("raw_score") < model.threshold).alias("flagged_by_saved"),
             F.percentile_approx("raw_score", contamination, accuracy).alias("threshold"),
         )
     )
-
-
-def _flagged_by(model: AnomalyModel) -> Column:
-    return F.count_if(F.col("raw_score") < model.threshold).alias("flagged_by_saved")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from watchfloor.model.scaler import Scaler, feature_values, fit_scaler
 from watchfloor.model.scoring import MAX_NODES, AnomalyModel
-from watchfloor.model.thresholds import CONTAMINATION, exact_threshold, written_scores
+from watchfloor.model.thresholds import CONTAMINATION, exact_threshold, score_counts
 from watchfloor.model.trees import grow_tree
 from watchfloor.schemas import FEATURES, INT, LONG, TREE_NODES, record
 
@@ -46,7 +46,7 @@ def train_model(
         return None
     candidates = _draw_candidates(events, id_column, event_count, settings)
     model = AnomalyModel(scaler, _grow_trees(candidates, scaler, settings).toArrow(), 0.0)
-    threshold = exact_threshold(written_scores(events, model), settings.contamination)
+    threshold = exact_threshold(score_counts(events, model), settings.contamination)
     return replace(model, threshold=threshold)
 
 
@@ -94,6 +94,4 @@ def _grow_trees(candidates: DataFrame, scaler: Scaler, settings: ForestSettings)
         tree = {"tree_id": tree_id, "sample_size": len(sample), "nodes": nodes}
         return pa.Table.from_pylist([tree], schema)
 
-    # The candidates are few, so adaptive execution would otherwise merge them into one task.
-    tasks = min(settings.trees, candidates.sparkSession.sparkContext.defaultParallelism)
-    return candidates.repartition(tasks, "tree_id").groupBy("tree_id").applyInArrow(grow, TREES)
+    return candidates.groupBy("tree_id").applyInArrow(grow, TREES)

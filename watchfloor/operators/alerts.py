@@ -4,6 +4,7 @@ Retried writes may have stored an alert several times. Rows that share an ``aler
 and count as one alert.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -178,26 +179,18 @@ def statistics_from_tallies(shown: DataFrame) -> DataFrame:
     )
 
 
-def dominant_addresses(alerts: DataFrame, share: float = 0.001) -> DataFrame:
+def dominant_addresses(alerts: DataFrame, share: float = 0.002) -> DataFrame:
     """The addresses that hold more than ``share`` of the stored rows, copies included.
 
-    A frequent-items sketch names at most ``1 / share`` candidates and misses none. Only those are
-    then counted, so neither memory nor the shuffle grows with the number of addresses.
+    One pass fills a frequent-items sketch, so neither memory nor the shuffle grows with the number
+    of addresses. ``estimated_rows`` is never too low, so no such address is missed, and it is too
+    high by less than ``share / 2`` of ``total_rows``.
     """
-    addresses = alerts.select("ip").where("ip IS NOT NULL")
-    candidates = addresses.freqItems(["ip"], share).select(
-        F.explode("ip_freqItems").alias("candidate")
-    )
-    counts = (
-        addresses.join(F.broadcast(candidates), F.expr("ip = candidate"), "left")
-        .groupBy(F.col("candidate").alias("ip"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
+    candidates = math.ceil(2 / share)
+    sketch = f"approx_top_k(ip, {candidates}, {4 * candidates})"
     return (
-        counts.agg(
-            F.collect_list(F.struct("ip", "estimated_rows")).alias("counts"),
-            F.sum("estimated_rows").alias("total_rows"),
-        )
-        .select(F.inline("counts"), "total_rows")
-        .where(F.col("ip").isNotNull() & (F.col("estimated_rows") > share * F.col("total_rows")))
+        alerts.where("ip IS NOT NULL")
+        .agg(F.expr(sketch).alias("frequent"), F.count("*").alias("total_rows"))
+        .select(F.inline("frequent").alias("ip", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") > share * F.col("total_rows"))
     )

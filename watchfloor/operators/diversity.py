@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.scores import DECIMALS
 from watchfloor.functions.text import short_key
-from watchfloor.operators.skew import HotKeys, lookup
+from watchfloor.operators.skew import HotKeys, lookup, salted_join
 
 
 def entropy(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -44,14 +44,13 @@ def rarity_of_rows(rows: DataFrame, id_column: str, value: str) -> DataFrame:
         .withColumn("total", keyed.select(F.count("*")).scalar())
         .withColumn("rarity", rarity(F.col("occurrences"), F.col("total")))
     )
-    hot = HotKeys.find(keyed, ["_key"], id_column)
-    return lookup(keyed, scores, ["_key"], hot=hot).drop("_key")
+    return lookup(keyed, scores, ["_key"], spread_by=id_column).drop("_key")
 
 
 def rarity_within_groups(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Score each non-null pair of ``group`` and ``value`` against its ``group_total``."""
     pairs = _pair_counts(rows, group, value)
-    return lookup(pairs, _group_totals(pairs, group), [group]).withColumn(
+    return lookup(pairs, _group_totals(pairs, group), [group], spread_by=value).withColumn(
         "rarity", rarity(F.col("occurrences"), F.col("group_total"))
     )
 
@@ -61,9 +60,10 @@ def rarity_against_baseline(
 ) -> DataFrame:
     """Score each event's ``value`` against the ``baseline`` rows of its ``group``, if any."""
     pairs = _pair_counts(baseline, group, value)
-    scored = events
-    for table, keys in ((pairs, [group, value]), (_group_totals(pairs, group), [group])):
-        scored = lookup(scored, table, keys, hot=HotKeys.find(events, keys, id_column))
+    with_total = lookup(events, _group_totals(pairs, group), [group], spread_by=id_column)
+    # Searching the events for hot pairs, not the joined rows, keeps the first join from running twice.
+    hot_pairs = HotKeys.find(events, [group, value])
+    scored = salted_join(with_total, pairs, hot_pairs, spread_by=id_column)
     return scored.fillna(0, ["occurrences", "group_total"]).withColumn(
         "rarity", rarity(F.col("occurrences"), F.col("group_total"))
     )

@@ -16,39 +16,26 @@ TIMES_KEPT = 100
 def enrich(records: DataFrame, history: DataFrame, order_by: str) -> DataFrame:
     """Add what was known about each record's address just before the record arrived.
 
-    The new columns are ``brute_force_store_count`` and ``total_events_seen``. A running count per
-    address would put a busy address on one task, so arrival order is cut into slices: a record's
-    count is its slice's opening balance plus the earlier records in that slice.
+    The new columns are ``brute_force_store_count`` and ``total_events_seen``: an opening balance
+    plus a running count. For most addresses the balance is the stored one. A running count would
+    put a hot address on one task, so its records are cut into slices with a balance each.
     """
-    marked = with_slice(records, order_by, "_slice").withColumns(
+    marked = records.withColumns(
         {"_failed": has_tag(BRUTE_FORCE).cast("bigint"), "_timed": _has_time().cast("bigint")}
     )
-    stored = history.select(
-        "ip",
-        F.lit(-1).alias("_slice"),
-        F.col("brute_force_count").alias("_failed"),
-        F.array_size("event_times").alias("_timed"),
-    )
-    per_slice = (
-        marked.where(_has_address())
-        .groupBy("ip", "_slice")
-        .agg(F.sum("_failed").alias("_failed"), F.sum("_timed").alias("_timed"))
-    )
-    slices = Window.partitionBy("ip").orderBy("_slice")
-    openings = per_slice.unionByName(stored).select(
-        "ip",
-        "_slice",
-        _sum_before("_failed", slices).alias("_failed_before"),
-        _sum_before("_timed", slices).alias("_timed_before"),
-    )
-    arrivals = Window.partitionBy("ip", "_slice").orderBy(order_by)
-    failed = F.col("_failed_before") + _sum_before("_failed", arrivals)
-    timed = F.col("_timed_before") + _sum_before("_timed", arrivals)
-    return marked.join(openings.where("_slice >= 0"), ["ip", "_slice"], "left").select(
-        *records.columns,
-        failed.alias("brute_force_store_count"),
-        F.when(_has_address(), F.least(timed, F.lit(TIMES_KEPT))).alias("total_events_seen"),
+    stored = history.selectExpr(
+        "ip", "brute_force_count AS _failed_before", "array_size(event_times) AS _timed_before"
     )
+    hot = HotKeys.find(records, ["ip"])
+    cold = marked.where(~hot.match()) if hot else marked
+    counted = _with_running_counts(cold, stored, ["ip"], order_by)
+    if hot:
+        sliced = with_slice(marked.where(hot.match()), order_by, "_slice")
+        balances = _slice_balances(sliced, stored.where(hot.match()))
+        counted = counted.unionByName(
+            _with_running_counts(sliced, balances, ["ip", "_slice"], order_by).drop("_slice")
+        )
+    return counted.select(*records.columns, "brute_force_store_count", "total_events_seen")
 
 
 def changed_history(history: DataFrame, records: DataFrame, order_by: str) -> DataFrame:
@@ -103,7 +90,7 @@ def with_stored_history(events: DataFrame, history: DataFrame, id_column: str) -
     """
     summary = history.where(_has_address()).select("ip", "brute_force_count", *_frequency())
     counts = ("brute_force_count", "total_events")
-    return lookup(events, summary, ["ip"], HotKeys.find(events, ["ip"], id_column)).withColumns(
+    return lookup(events, summary, ["ip"], spread_by=id_column).withColumns(
         {name: F.when(_has_address(), F.zeroifnull(name)) for name in counts}
     )
 
@@ -116,8 +103,39 @@ def _has_time() -> Column:
     return (F.col("event_time").cast("string") != "").eqNullSafe(True)
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+def _with_running_counts(
+    marked: DataFrame, balances: DataFrame, keys: list[str], order_by: str
+) -> DataFrame:
+    arrivals = Window.partitionBy(*keys).orderBy(order_by)
+    failed, timed = _count_before("_failed", arrivals), _count_before("_timed", arrivals)
+    return marked.join(balances, keys, "left").withColumns(
+        {
+            "brute_force_store_count": F.when(_has_address(), failed),
+            "total_events_seen": F.when(_has_address(), F.least(timed, F.lit(TIMES_KEPT))),
+        }
+    )
+
+
+def _slice_balances(sliced: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each slice's opening balance: the stored counts plus those of the address's earlier slices."""
+    slices = Window.partitionBy("ip").orderBy("_slice")
+    return (
+        sliced.groupBy("ip", "_slice")
+        .agg(F.sum("_failed").alias("_failed"), F.sum("_timed").alias("_timed"))
+        .join(stored, "ip", "left")
+        .select(
+            "ip",
+            "_slice",
+            _count_before("_failed", slices).alias("_failed_before"),
+            _count_before("_timed", slices).alias("_timed_before"),
+        )
+    )
+
+
+def _count_before(name: str, window: WindowSpec) -> Column:
+    """The opening balance of a count plus the window's earlier rows."""
+    earlier = F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return F.zeroifnull(f"{name}_before") + F.zeroifnull(earlier)
 
 
 def _new_failures(tracked: DataFrame) -> DataFrame:

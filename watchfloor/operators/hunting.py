@@ -8,13 +8,12 @@ from watchfloor.functions.times import utc_date
 from watchfloor.operators import rules
 from watchfloor.operators.alerts import distinct_alerts, serious
 from watchfloor.operators.flags import with_flags
-from watchfloor.operators.trailing import trailing_totals, with_totals
+from watchfloor.operators.trailing import with_window_features
 
 
 def guessing_sources(events: DataFrame) -> DataFrame:
     """The addresses that trip the brute-force rule: when, how hard and against how many targets."""
-    addressed = events.where("ip IS NOT NULL")
-    windowed = with_totals(addressed, trailing_totals(addressed, {"attempts_5min": F.lit(1)}))
+    windowed = with_window_features(events.where("ip IS NOT NULL"))
     return (
         windowed.where(rules.GUESSING.fires(windowed.columns))
         .groupBy("ip")
@@ -31,11 +30,7 @@ def guessing_sources(events: DataFrame) -> DataFrame:
 
 def spraying_sources(events: DataFrame) -> DataFrame:
     """The addresses that trip the many-accounts rule, with their peak and when they first hit it."""
-    addressed = events.where("ip IS NOT NULL")
-    totals = trailing_totals(addressed, {}, distinct=F.col("username"))
-    windowed = with_totals(
-        addressed, totals.withColumnRenamed("distinct_values", "distinct_users_5min")
-    )
+    windowed = with_window_features(events.where("ip IS NOT NULL"))
     per_level = (
         windowed.where(rules.SPRAYING.fires(windowed.columns))
         .groupBy("ip", "distinct_users_5min")
@@ -56,13 +51,9 @@ def spraying_sources(events: DataFrame) -> DataFrame:
 def logins_after_failures(events: DataFrame, min_failures: int = 5) -> DataFrame:
     """Likely break-ins: logins whose address has at least ``min_failures`` as ``failures_5min``."""
     failed, succeeded = has_tag(BRUTE_FORCE), has_tag(LOGIN_SUCCESS)
-    addressed = events.where("ip IS NOT NULL")
-    totals = trailing_totals(
-        addressed.where(failed | succeeded), {"failures_5min": failed.cast("int")}
-    )
-    return with_totals(
-        addressed.where(succeeded), totals.where(F.col("failures_5min") >= min_failures)
-    )
+    attempts = events.where(F.col("ip").isNotNull() & (failed | succeeded))
+    windowed = with_window_features(attempts, extra_sums={"failures_5min": failed.cast("int")})
+    return windowed.where(succeeded & (F.col("failures_5min") >= min_failures))
 
 
 def night_logins(events: DataFrame) -> DataFrame:

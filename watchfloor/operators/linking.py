@@ -3,15 +3,18 @@
 The graph is contracted step by step, each node merging into its neighbour with the lowest hash
 (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A fresh hash per step
 removes a constant share of the nodes whatever the graph's shape, so even one long chain takes a
-logarithmic number of steps, each on a smaller graph than the one before.
+logarithmic number of steps, each on a smaller graph than the one before. Once the edges that are
+left have been counted and are few, union-find saves the remaining steps.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.operators.skew import HotKeys, lookup
+from watchfloor.operators.skew import lookup
+from watchfloor.session import LOCAL_GRAPH_EDGES
 from watchfloor.sources.scratch import materialize
 
 
@@ -21,14 +24,13 @@ def linked_addresses(sightings: DataFrame) -> DataFrame:
     pairs = materialize(known.distinct(), "pairs")
     # Tying an account's addresses to one of them connects them all without listing their pairs.
     anchors = pairs.groupBy("username").agg(F.min("ip").alias("anchor"))
-    tied = lookup(pairs, anchors, ["username"], HotKeys.find(pairs, ["username"], "ip"))
+    tied = materialize(lookup(pairs, anchors, ["username"], spread_by="ip"), "tied")
     labels = components(tied.selectExpr("ip AS node", "anchor AS other"))
 
-    accounts = anchors.groupBy(F.col("anchor").alias("node")).agg(F.count("*").alias("accounts"))
+    # Each account is counted at its anchor, so a group's sum has it once.
     members = materialize(
-        pairs.selectExpr("ip AS node")
-        .distinct()
-        .join(accounts, "node", "left")
+        tied.groupBy(F.col("ip").alias("node"))
+        .agg(F.count_if(F.col("ip") == F.col("anchor")).alias("accounts"))
         .join(labels, "node", "left")
         .selectExpr("node AS ip", "coalesce(label, node) AS label", "accounts"),
         "members",
@@ -38,38 +40,33 @@ def linked_addresses(sightings: DataFrame) -> DataFrame:
         F.count("*").alias("group_ips"),
         F.sum("accounts").alias("group_users"),
     )
-    hot = HotKeys.find(members, ["label"], "ip")
-    return lookup(members.drop("accounts"), groups, ["label"], hot).drop("label")
+    return lookup(members.drop("accounts"), groups, ["label"], spread_by="ip").drop("label")
 
 
 def components(edges: DataFrame) -> DataFrame:
     """A ``label`` for each ``node`` that has an edge to another; connected nodes share theirs.
 
-    ``edges`` has the columns ``node`` and ``other``. A label is one of its component's nodes.
+    ``edges`` has the text columns ``node`` and ``other``. A label is one of its component's nodes.
     """
-    merges = []
-    for step in count():
-        edges = materialize(_simplified(edges), "edges")
-        if edges.isEmpty():
-            break
-        targets = materialize(_merge_targets(edges, step), "merges")
+    edges = _simplified(edges)
+    merges: list[DataFrame] = []
+    while edges.count() > LOCAL_GRAPH_EDGES.of(edges.sparkSession):
+        targets = materialize(_merge_targets(edges, step=len(merges)), "merges")
         merges.append(targets)
-        for _ in ("one end", "the other end"):
-            edges = lookup(edges, targets, ["node"]).selectExpr("other AS node", "label AS other")
+        half_moved = materialize(_moved_and_turned(edges, targets).distinct(), "edges")
+        edges = _simplified(_moved_and_turned(half_moved, targets))
 
-    labels = merges.pop() if merges else edges.toDF("node", "label")
-    for earlier in reversed(merges):
-        followed = lookup(earlier.toDF("start", "node"), labels, ["node"])
+    labels = _union_find(edges)
+    for targets in reversed(merges):
+        followed = lookup(targets.toDF("start", "node"), labels, ["node"], spread_by="start")
         labels = followed.selectExpr("start AS node", "coalesce(label, node) AS label")
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where("node != other")
-        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        .distinct()
-    )
+    """The edges without loops and repeats, written out."""
+    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    return materialize(ordered.where("node != other").distinct(), "edges")
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
@@ -83,3 +80,28 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"least(min({ranked('other')}), {ranked('node')}).label AS label"))
     )
+
+
+def _moved_and_turned(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """Move each edge's ``node`` to its target and swap the ends; twice over, both ends have moved."""
+    moved = lookup(edges, targets, ["node"], spread_by="other")
+    return moved.selectExpr("other AS node", "label AS other")
+
+
+def _union_find(few_edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[str, str] = {}
+
+        def root(node: str) -> str:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parent
+            return node
+
+        for batch in batches:
+            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
+                parents[root(other)] = root(node)
+        if parents:
+            yield pa.record_batch({"node": list(parents), "label": list(map(root, parents))})
+
+    return few_edges.coalesce(1).mapInArrow(label, "node string, label string")

@@ -13,14 +13,14 @@ BINS = 4096
 
 
 def exact_percentile(
-    rows: DataFrame, column: str, fraction: float, low: float, high: float, bins: int = BINS
+    counted: DataFrame, fraction: float, low: float, high: float, bins: int = BINS
 ) -> float | None:
     """The linearly interpolated percentile of the values from ``low`` to ``high``; None if none.
 
-    ``rows`` is read a few times (each pass narrows the range by a factor of ``bins``), so it should
-    be cached or written out.
+    ``counted`` has two columns: a value and how often it occurs. It is read a few times (each pass
+    narrows the range by a factor of ``bins``), so it should be cached or written out.
     """
-    histogram = _histogram(rows, column, low, high, bins)
+    histogram = _histogram(counted, low, high, bins)
     if not histogram:
         return None
     position = fraction * (sum(cell.size for cell in histogram) - 1)
@@ -40,16 +40,16 @@ def exact_percentile(
             return cell.high + weight * step
         if cell.low == cell.high:
             return cell.low
-        histogram = _histogram(rows, column, cell.low, cell.high, bins)
+        histogram = _histogram(counted, cell.low, cell.high, bins)
 
 
-def _histogram(rows: DataFrame, column: str, low: float, high: float, bins: int) -> list[Row]:
-    """The non-empty bins in ascending order, at most ``bins`` + 1, with their size and extremes."""
-    value = F.col(column)
+def _histogram(counted: DataFrame, low: float, high: float, bins: int) -> list[Row]:
+    """The non-empty bins, at most ``bins`` + 1, in ascending order with their size and extremes."""
+    value, times = map(F.col, counted.columns)
     cells = (
-        rows.where(value.between(low, high))
+        counted.where(value.between(low, high))
         .groupBy(F.floor(F.try_divide(value - low, F.lit(high - low)) * bins))
-        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .agg(F.sum(times).alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
         .collect()
     )
     return sorted(cells, key=lambda cell: cell.low)

@@ -17,13 +17,11 @@ from watchfloor.functions.columns import array_of_matches
 from watchfloor.functions.messages import BRUTE_FORCE, LOGIN_SUCCESS, PRIVILEGE_ESC, has_tag
 from watchfloor.functions.scores import CRITICAL, HIGH, LOW, MEDIUM, SEVERITY_WEIGHTS
 from watchfloor.schemas import FEATURES
+from watchfloor.session import INLINED_RULES
 
 COMPARISONS = {">=": operator.ge, "<=": operator.le, "=": operator.eq}
 REPORTED = ("rule_id", "rule_name", "severity", "mitre")
 
-# Up to this many site rules become expressions; more would make the generated code too large.
-MAX_INLINED_RULES = 200
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -97,16 +95,13 @@ def with_fired_rules(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES)
 
 
 def with_fired_site_rules(
-    events: DataFrame,
-    site_rules: DataFrame,
-    id_column: str,
-    also: Sequence[Rule] = (),
-    max_inlined: int = MAX_INLINED_RULES,
+    events: DataFrame, site_rules: DataFrame, id_column: str, also: Sequence[Rule] = ()
 ) -> DataFrame:
     """``with_fired_rules`` for the rules in a table, read now, together with those in ``also``.
 
     A table of usual size is compiled into expressions. A larger one is joined to the events.
     """
+    max_inlined = INLINED_RULES.of(events.sparkSession)
     rows = site_rules.take(max_inlined + 1)
     if len(rows) <= max_inlined:
         return with_fired_rules(events, [*also, *(Rule(**row.asDict()) for row in rows)])

@@ -8,45 +8,71 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows on, so there are at most 100 hot keys.
-HOT_SHARE = 0.01
+from watchfloor.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+
+# At most this many keys, the largest, are treated as hot. Any other key then holds under 0.01% of
+# the rows, and the ordinary plan handles it.
+MAX_HOT_KEYS = 10_000
 MAX_PIECES = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that may be hot in a frame, and the id by which to spread their rows."""
+    """The values of the columns ``keys`` that have too many rows for one task, as hashes."""
 
-    hashes: list[int]
-    id_column: str
+    keys: Sequence[str]
+    hashes: Sequence[int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], id_column: str) -> "HotKeys":
-        """Search in one pass of bounded memory. No hot key is missed; a cold one does no harm."""
-        hashed = rows.select(F.xxhash64(*keys).alias("key"))
-        return cls(hashed.freqItems(["key"], HOT_SHARE).first()[0], id_column)
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the keys of ``rows`` now. Only their hashes and partial counts are shuffled."""
+        if is_small(rows):
+            return cls(keys, [])
+        largest = (
+            rows.groupBy(F.xxhash64(*keys).alias("hash"))
+            .count()
+            .where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls(keys, [row["hash"] for row in largest])
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def match(self) -> Column:
+        """Whether a row has one of these keys, of which there must be some; never null."""
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all ``rows``, by the estimate that Spark uses for broadcasts."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate < SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``facts`` to a ``table`` with one row per key, without piling a key on one task.
 
+    This is ``salted_join`` after a search for hot keys, which reads ``facts`` once more.
+    """
+    return salted_join(facts, table, HotKeys.find(facts, keys), spread_by)
 
-def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
-    """Left-join ``facts`` to a ``table`` with one row per key, without piling a key on one task.
 
-    The facts of ``hot`` keys are salted over all tasks, and only those keys' rows of ``table`` are
-    copied to match.
+def salted_join(facts: DataFrame, table: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
+    """Left-join on ``hot.keys``, with the facts of each hot key spread over all tasks.
 
-    Any skew that is left is split by adaptive execution. It can do that only if both sides come
-    straight from a shuffle, which the extra join key ensures even when ``table`` was just
-    aggregated by ``keys``. Spark broadcasts ``table`` instead if it measures it as small.
+    ``spread_by`` is a column that tells a key's facts apart. Only the hot keys' rows of ``table``
+    are copied to match.
     """
-    fact_salt = table_salt = key_hash = F.xxhash64(*keys)
-    if hot:
-        pieces = F.when(key_hash.isin(hot.hashes), _pieces(facts.sparkSession)).otherwise(1)
-        fact_salt = F.pmod(F.hash(hot.id_column), pieces)
-        table_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    if not hot:
+        return facts.join(table, list(hot.keys), "left")
+    pieces = F.when(hot.match(), _pieces(facts.sparkSession)).otherwise(1)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return (
-        facts.withColumn("_salt", fact_salt)
-        .join(table.withColumn("_salt", table_salt), [*keys, "_salt"], "left")
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+        .join(copies, [*hot.keys, "_salt"], "left")
         .drop("_salt")
     )
 
@@ -73,10 +99,12 @@ def first_per_group(
     a task sends at most ``count`` rows per group, however large the group is.
     """
     place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    if not group_by:
+        return rows.orderBy(*order_by).limit(count).withColumn("place", place)
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def _pieces(spark: SparkSession) -> int:
     """Into how many pieces to cut a hot key so that each is well below an average partition."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(MAX_PIECES, 2 * max(partitions, spark.sparkContext.defaultParallelism))
+    return min(MAX_PIECES, 8 * max(partitions, spark.sparkContext.defaultParallelism))

@@ -4,152 +4,125 @@ An event's window holds the events of its address (null is one address) from 300
 up to its own second, both ends included.
 
 ``RANGE BETWEEN 300 PRECEDING`` would send all events of an address to one task and aggregate every
-frame anew, which is quadratic in a burst. Instead, think of an event as entering the window at its
-own second and leaving it 301 seconds later. A figure then only changes at those seconds, and its
-value is a running sum of the changes:
-
-1. Events are aggregated to stays. The key holds the second or the account, so a busy address
-   spreads over all tasks, and repeats are combined before they are shuffled.
-2. The stays' changes are summed per address and second.
-3. The running sum restarts in every block of 301 seconds, so it never sees more than 301 rows.
-4. Events are joined to the one row of their address and second.
+frame anew, which is quadratic in a burst. Three things avoid that:
+
+* A figure is the difference of two running sums: all that has entered the window, minus all that
+  has left it. An account enters with its first event after a pause and leaves with its last one
+  before a pause, so accounts are counted the same way, exactly and without sets.
+* Time is cut into hours. Each hour gets a copy of the five minutes before it and is then worked on
+  alone, so a busy address spreads over many tasks.
+* An address's hour that is still crowded is first aggregated to one row per second, and its events
+  are joined to those rows. All other events pass through a single shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.columns import named
 from watchfloor.functions.sketch import CouponSketch
+from watchfloor.functions.times import HOUR
+from watchfloor.operators.skew import HotKeys
+from watchfloor.session import BROADCAST_ROWS
 
 WINDOW_SECONDS = 300
 
-
-def trailing_totals(
-    events: DataFrame,
-    sums: Mapping[str, Column],
-    distinct: Column | None = None,
-    seconds: int = WINDOW_SECONDS,
-) -> DataFrame:
-    """One row for each ``ip`` and ``second`` that has an event, with the totals of its window.
-
-    ``sums`` names integer expressions to add up. If ``distinct`` is given, the column
-    ``distinct_values`` counts its different non-null values exactly.
-    """
-    block = seconds + 1
-    second = F.unix_seconds("event_time").alias("second")
-    amounts = list(sums)
-    if distinct is None:
-        stays = events.select("ip", second, *named(sums)).selectExpr(
-            "ip", "second AS enters", f"second + {block} AS leaves", *amounts
-        )
-    else:
-        points = events.select("ip", second, distinct.alias("value"), *named(sums))
-        stays = _stays_with_values(points, amounts, block)
-        amounts.append("distinct_values")
-    return _running_totals(stays, amounts, block)
-
-
-def with_totals(events: DataFrame, totals: DataFrame) -> DataFrame:
-    """Join events to their row of ``trailing_totals``; events whose row was filtered out go too.
-
-    Adaptive execution splits the partition if one address crowds a single second.
-    """
-    keyed = totals.withColumnsRenamed({"ip": "_ip", "second": "_second"})
-    same_moment = F.expr("ip <=> _ip AND unix_seconds(event_time) = _second")
-    return events.join(keyed, same_moment).drop("_ip", "_second")
+_BLOCK = ("_hour", "ip")
+_OWN_HOUR = f"floor(_second / {HOUR})"
+_HOURS_REACHED = f"sequence({_OWN_HOUR}, floor((_second + {WINDOW_SECONDS}) / {HOUR}))"
 
 
 def with_window_features(
     events: DataFrame,
-    seconds: int = WINDOW_SECONDS,
     relative_error: float | None = None,
     extra_sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``attempts_5min``, ``distinct_users_5min`` and ``avg_severity_5min`` to clean events.
 
-    Accounts are counted exactly unless ``relative_error`` asks for an estimate, whose cost per
-    address and block is bounded however many accounts there are. Each of ``extra_sums`` is added up
-    over the window as well. ``events`` is read twice, so write it out first if it is costly.
+    Accounts are counted exactly unless ``relative_error`` asks for an estimate, which shuffles only
+    a bounded number of rows for a crowded second, however many accounts it has. Each integer
+    expression in ``extra_sums`` is added up over the window too, under its name.
+
+    Figures that the caller does not select are not computed. Unless ``events`` is small it is read
+    more than once, so write it out first if it is costly.
     """
     sketch = CouponSketch.for_error(relative_error) if relative_error else None
-    account, found = F.col("username"), F.col("distinct_values")
+    account, accounts = F.col("username"), F.col("_accounts")
     extra_sums = extra_sums or {}
-    totals = trailing_totals(
-        events,
-        {"attempts_5min": F.lit(1), "severity_sum": F.col("severity"), **extra_sums},
-        sketch.coupon(account) if sketch else account,
-        seconds,
-    ).select(
-        "ip",
-        "second",
-        "attempts_5min",
-        (sketch.estimate(found) if sketch else found).alias("distinct_users_5min"),
-        F.expr("severity_sum / attempts_5min AS avg_severity_5min"),
-        *extra_sums,
+    amounts = {"_events": F.lit(1), "_severities": F.col("severity"), **extra_sums}
+    points = events.withColumns(
+        {
+            "_second": F.unix_seconds("event_time"),
+            "_account": sketch.coupon(account) if sketch else account,
+            **amounts,
+        }
+    ).selectExpr("*", f"explode({_HOURS_REACHED}) AS _hour")
+    return (
+        _with_totals(points, list(amounts))
+        .where(f"_hour = {_OWN_HOUR}")
+        .select(
+            *events.columns,
+            F.expr("_events AS attempts_5min"),
+            (sketch.estimate(accounts) if sketch else accounts).alias("distinct_users_5min"),
+            F.expr("_severities / _events AS avg_severity_5min"),
+            *extra_sums,
+        )
     )
-    return with_totals(events, totals)
-
 
-def _stays_with_values(points: DataFrame, amounts: list[str], block: int) -> DataFrame:
-    """When the amounts of each second, and each value, enter and leave an address's window.
 
-    A value must count once however many of its events are in the window. In one block it is there
-    from the start until its last event of the block before leaves, and again from its first event
-    of this block on. If the two stretches overlap, the first ends where the second begins.
-    """
-    sightings = points.selectExpr(
-        "ip",
-        *amounts,
-        f"""stack(3,
-            false, second,                      NULL,  second, second + {block},
-            true,  floor(second / {block}),     value, second, NULL,
-            true,  floor(second / {block}) + 1, value, NULL,   second + {block}
-        ) AS (of_value, slot, value, enters, leaves)""",
-    ).where("value IS NOT NULL OR NOT of_value")
-    return (
-        sightings.groupBy("ip", "slot", "value")
-        .agg(
-            F.expr("min(enters) AS enters"),
-            F.expr("max(leaves) AS leaves"),
-            *[F.expr(f"sum({name}) AS {name}") for name in amounts],
-        )
-        .selectExpr(
-            "ip",
-            "enters",
-            "if(value IS NOT NULL AND leaves > enters, enters, leaves) AS leaves",
-            *[f"if(value IS NULL, {name}, 0) AS {name}" for name in amounts],
-            "if(value IS NULL, 0, 1) AS distinct_values",
-        )
+def _with_totals(points: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Replace each amount by its total over the window, and add the number of ``_accounts``."""
+    crowded = HotKeys.find(points, _BLOCK)
+    calm = points.where(~crowded.match()) if crowded else points
+    totals = _running_totals(_with_visits(calm.repartition(*_BLOCK)), amounts)
+    if not crowded:
+        return totals
+
+    crowd = points.where(crowded.match())
+    per_second = _totals_per_second(crowd, amounts)
+    if len(crowded) * (HOUR + WINDOW_SECONDS) <= BROADCAST_ROWS.of(points.sparkSession):
+        per_second = F.broadcast(per_second)
+    # Inside a struct, a null address equals itself. If this join shuffles, adaptive execution
+    # splits the partition of a single crowded second.
+    moment = F.struct(*_BLOCK, "_second").alias("_moment")
+    joined = crowd.drop(*amounts).select("*", moment).join(
+        per_second.select(moment, *amounts, "_accounts"), "_moment"
     )
+    return totals.unionByName(joined.drop("_moment"))
 
 
-def _running_totals(stays: DataFrame, amounts: list[str], block: int) -> DataFrame:
-    """Add up what is in the window at each second where something enters it.
+def _totals_per_second(crowd: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Aggregate before each window step, so that no step sees more than one row per second."""
 
-    What is in the window when a block starts is exactly what leaves during that block, so no block
-    needs to look at another.
-    """
-    changes = (
-        stays.selectExpr("ip", *amounts, "stack(2, enters, 1L, leaves, -1L) AS (second, sign)")
-        .where("second IS NOT NULL")
-        .groupBy("ip", "second")
-        .agg(
-            F.expr("max(sign) > 0 AS has_event"),
-            F.expr(f"floor(second / {block}) AS block"),
-            *[F.expr(f"sum(sign * {name}) AS {name}_change") for name in amounts],
-            *[F.expr(f"sum(if(sign < 0, {name}, 0)) AS {name}_leaving") for name in amounts],
-        )
-    )
-    in_block = "PARTITION BY ip, block ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    totals = [
-        f"sum({name}_leaving) OVER ({in_block} UNBOUNDED FOLLOWING)"
-        f" + sum({name}_change) OVER ({in_block} CURRENT ROW) AS {name}"
-        for name in amounts
-    ]
-    return (
-        changes.selectExpr("ip", "second", "has_event", *totals)
-        .where("has_event")
-        .drop("has_event")
+    def summed(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*_BLOCK, *keys).agg(*[F.sum(name).alias(name) for name in names])
+
+    visits = _with_visits(summed(crowd, ["_second", "_account"], amounts))
+    return _running_totals(summed(visits, ["_second"], [*amounts, "_enters", "_leaves"]), amounts)
+
+
+def _with_visits(points: DataFrame) -> DataFrame:
+    """Mark with a 1 the points with which an account enters the window and leaves it again."""
+    in_order = "OVER (PARTITION BY _hour, ip, _account ORDER BY _second)"
+
+    def is_pause(gap: str) -> str:
+        return f"if(_account IS NULL OR {gap} <= {WINDOW_SECONDS}, 0, 1)"
+
+    return points.selectExpr(
+        "*",
+        is_pause(f"_second - lag(_second) {in_order}") + " AS _enters",
+        is_pause(f"lead(_second) {in_order} - _second") + " AS _leaves",
     )
+
+
+def _running_totals(visits: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    up_to = "PARTITION BY _hour, ip ORDER BY _second RANGE BETWEEN UNBOUNDED PRECEDING AND"
+
+    def in_window(entering: str, leaving: str) -> Column:
+        entered = f"sum({entering}) OVER ({up_to} CURRENT ROW)"
+        left = f"sum({leaving}) OVER ({up_to} {WINDOW_SECONDS + 1} PRECEDING)"
+        return F.expr(f"{entered} - coalesce({left}, 0)")
+
+    totals = {name: in_window(name, name) for name in amounts}
+    totals["_accounts"] = in_window("_enters", "_leaves")
+    return visits.withColumns(totals).drop("_enters", "_leaves")

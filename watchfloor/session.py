@@ -1,4 +1,6 @@
-"""A Spark session with the settings that the jobs work best with."""
+"""The session settings that the jobs work best with, and the limits that a site can tune."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -8,9 +10,35 @@ SETTINGS = {
     # Adaptive execution splits join partitions that a busy key has made too large.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Unlike the default INT96, this type has statistics, so a time filter skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size at which an operator changes its plan. No result depends on it."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value that the session has under ``key``, else the default."""
+        return int(spark.conf.get(self.key, str(self.default)))
+
+
+# A key with more rows than this is hot: its rows are spread over many tasks.
+HOT_KEY_ROWS = Limit("spark.watchfloor.hotKeyRows", 50_000)
+# An input below this size cannot overload a task, so it is not searched for hot keys.
+SMALL_INPUT_BYTES = Limit("spark.watchfloor.smallInputBytes", 10 * 1024 * 1024)
+# A table of short rows is broadcast only if it is known to have at most this many.
+BROADCAST_ROWS = Limit("spark.watchfloor.broadcastRows", 1_000_000)
+# A graph is contracted by joins until it has at most this many edges; one task does the rest.
+LOCAL_GRAPH_EDGES = Limit("spark.watchfloor.localGraphEdges", 200_000)
+# Up to this many site rules become expressions; more would make the generated code too large.
+INLINED_RULES = Limit("spark.watchfloor.inlinedRules", 200)
+
+
 def build_session(app_name: str = "watchfloor") -> SparkSession:
-    """Get or create a session; master, memory and partition counts are left to ``spark-submit``."""
+    """Get or create a session. Master, memory and partition counts are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()

@@ -7,32 +7,33 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if it is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,14 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, making its folders and replacing earlier content."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
 
@@ -55,7 +56,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path

@@ -8,6 +8,8 @@ from watchfloor.sources import files
 
 # Parquet splits only between row groups, which commonly have this size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 448 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,9 +30,11 @@ def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> Da
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, table_path(data_dir, name)) >= cores * ROW_GROUP_BYTES:
+    size = files.size_in_bytes(spark, table_path(data_dir, name))
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(tasks, table.columns[0])
 
 
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:

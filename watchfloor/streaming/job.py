@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +31,31 @@ class StreamJob(ABC):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's sinks, each under the name of its checkpoint."""
 
-    def start(self, stream: DataFrame, interval: str = "1 minute") -> list[StreamingQuery]:
-        """Keep running in the background, with one batch per ``interval``."""
-        return self._start(stream, processingTime=interval)
+    def running(
+        self, stream: DataFrame, interval: str = "1 minute"
+    ) -> AbstractContextManager[list[StreamingQuery]]:
+        """Run in the background, one batch per ``interval``, until the ``with`` block ends."""
+        return self._queries(stream, processingTime=interval)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived since the last run, then stop."""
-        queries = self._start(stream, availableNow=True)
-        try:
+        with self._queries(stream, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
+
+    @contextmanager
+    def _queries(self, stream: DataFrame, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+        queries = []
+        try:
+            with _defaults(self.spark, self.preferred_settings):
+                for name, writer in self._writers(stream).items():
+                    checkpoint = self._path(f"checkpoints/{name}")
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            yield queries
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        with _defaults(self.spark, self.preferred_settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self._path(f"checkpoints/{name}"))
-                for name, writer in self._writers(stream).items()
-            ]
-
     def _path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
