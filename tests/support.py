@@ -19,7 +19,7 @@ Rows = Iterable[Mapping[str, Any]]
 
 
 def frame(spark: SparkSession, schema: str | StructType, given: Rows) -> DataFrame:
-    """The rows under a schema or a standard table's name; columns that a row leaves out are null."""
+    """Rows under a schema or a standard table's name; columns that a row leaves out are null."""
     schema = TABLES[schema] if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(given), to_arrow_schema(schema)), schema)
 
@@ -52,7 +52,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | pa.Table | Rows) -> None:
-    """Both hold the same rows and columns in any row order; floats may differ in the last digits."""
+    """Both hold the same rows and columns, in any row order; floats may differ by noise."""
     left, right = (
         sorted(rows(side) if isinstance(side, DataFrame | pa.Table) else side, key=_sort_key)
         for side in (actual, expected)

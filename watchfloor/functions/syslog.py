@@ -79,7 +79,7 @@ def facility(priority: Column) -> Column:
 
 
 def severity(priority: Column) -> Column:
-    """The priority modulo 8. As 8 divides 1000, the last three digits decide, however long it is."""
+    """The priority modulo 8. As 8 divides 1000, its last three digits decide."""
     return F.right(priority, F.lit(3)).try_cast("int") % 8
 
 

@@ -50,5 +50,6 @@ def standardize(events: DataFrame, scaler: Scaler, *carried: str) -> DataFrame:
     """The ``carried`` columns and every feature in standard units, as ``z_<feature>``."""
     parts = zip(FEATURES, feature_values(events), scaler.means, scaler.scales)
     return events.select(
-        *carried, *[((value - mean) / scale).alias(f"z_{name}") for name, value, mean, scale in parts]
+        *carried,
+        *[((value - mean) / scale).alias(f"z_{name}") for name, value, mean, scale in parts],
     )

@@ -6,6 +6,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,19 +16,24 @@ from watchfloor.model.scaler import Scaler, feature_values
 from watchfloor.model.trees import raw_scores, tree_arrays
 from watchfloor.schemas import DOUBLE, FEATURES
 
-# Every task gets the whole forest. Its size follows from the training parameters, not from the data:
-# at most 51,100 nodes by default. Training and loading both refuse a forest above this limit.
-MAX_NODES = 2_000_000
+# Every task gets the whole forest, so no model may have more nodes than this. Their number follows
+# from the training settings, not from the data: it is at most 51,100 by default.
+MAX_NODES = 1_000_000
 
 
 @dataclass(frozen=True)
 class AnomalyModel:
-    """A scaler, its ``trees`` (tree_id, sample_size, nodes) and the raw score that is just normal."""
+    """A scaler, its ``trees`` (tree_id, sample_size, nodes) and the lowest normal raw score."""
 
     scaler: Scaler
     trees: pa.Table
     threshold: float
 
+    def __post_init__(self) -> None:
+        nodes = len(pc.list_flatten(self.trees["nodes"]))
+        if nodes > MAX_NODES:
+            raise ValueError(f"The forest has {nodes} nodes; the limit is {MAX_NODES}.")
+
     @cached_property
     def raw_score(self) -> Callable[..., Column]:
         """The vectorised function from the nine feature values to the raw score."""

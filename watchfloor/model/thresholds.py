@@ -47,7 +47,7 @@ def daily_drift(
     contamination: float = CONTAMINATION,
     accuracy: int = 10_000,
 ) -> DataFrame:
-    """Per day: the events flagged, and a threshold whose rank is off by ``1 / accuracy`` at most."""
+    """Per day: the events flagged, and a threshold whose rank is within ``1 / accuracy``."""
     return (
         with_raw_score(events, model)
         .groupBy(utc_date(F.col("event_time")).alias("event_date"))

@@ -15,7 +15,7 @@ KNOWN_FORMATS = (syslog.RFC5424, syslog.RFC3164, syslog.AUTH_LOG)
 
 
 def formats_by_source(lines: DataFrame, source: str = "source_host") -> DataFrame:
-    """Count each sender's raw lines by format, with the share of non-blank lines that were parsed."""
+    """Count each sender's raw lines by format, with the parsed share of its non-blank lines."""
     log_format = F.col("log_format")
     parsed = F.count_if(log_format != syslog.UNKNOWN)
     return (
@@ -66,7 +66,7 @@ def line_accounting(lines: DataFrame) -> DataFrame:
 
 
 def tag_counts(parsed: DataFrame) -> DataFrame:
-    """One row for each tag, used or not: its records, their hosts and their share of all records."""
+    """One row per tag, used or not: its records, their hosts and their share of all records."""
     folded = F.col("folded")
     per_host = (
         parsed.select("hostname", fold_case(F.col("message")).alias("folded"))

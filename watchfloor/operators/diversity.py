@@ -61,7 +61,7 @@ def rarity_against_baseline(
     """Score each event's ``value`` against the ``baseline`` rows of its ``group``, if any."""
     pairs = _pair_counts(baseline, group, value)
     with_total = lookup(events, _group_totals(pairs, group), [group], spread_by=id_column)
-    # Searching the events for hot pairs, not the joined rows, keeps the first join from running twice.
+    # Searching the events, not the joined rows, keeps the first join from running twice.
     hot_pairs = HotKeys.find(events, [group, value])
     scored = salted_join(with_total, pairs, hot_pairs, spread_by=id_column)
     return scored.fillna(0, ["occurrences", "group_total"]).withColumn(

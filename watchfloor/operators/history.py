@@ -117,7 +117,7 @@ def _with_running_counts(
 
 
 def _slice_balances(sliced: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each slice's opening balance: the stored counts plus those of the address's earlier slices."""
+    """Each slice's opening balance: the address's stored counts plus its earlier slices."""
     slices = Window.partitionBy("ip").orderBy("_slice")
     return (
         sliced.groupBy("ip", "_slice")

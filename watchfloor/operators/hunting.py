@@ -15,7 +15,7 @@ def guessing_sources(events: DataFrame) -> DataFrame:
     """The addresses that trip the brute-force rule: when, how hard and against how many targets."""
     windowed = with_window_features(events.where("ip IS NOT NULL"))
     return (
-        windowed.where(rules.GUESSING.fires(windowed.columns))
+        windowed.where(rules.GUESSING.fires(windowed))
         .groupBy("ip")
         .agg(
             F.count("*").alias("hits"),
@@ -29,10 +29,10 @@ def guessing_sources(events: DataFrame) -> DataFrame:
 
 
 def spraying_sources(events: DataFrame) -> DataFrame:
-    """The addresses that trip the many-accounts rule, with their peak and when they first hit it."""
+    """The addresses that trip the many-accounts rule, with their peak and its first time."""
     windowed = with_window_features(events.where("ip IS NOT NULL"))
     per_level = (
-        windowed.where(rules.SPRAYING.fires(windowed.columns))
+        windowed.where(rules.SPRAYING.fires(windowed))
         .groupBy("ip", "distinct_users_5min")
         .agg(
             F.count("*").alias("hits"),
@@ -84,8 +84,8 @@ def night_logins(events: DataFrame) -> DataFrame:
 
 def critical_events(events: DataFrame) -> DataFrame:
     """Per host and day, the events that trip the privilege rule or the grave-severity rule."""
-    escalation = rules.ESCALATION.fires(events.columns)
-    grave = rules.GRAVE_EVENT.fires(events.columns)
+    escalation = rules.ESCALATION.fires(events)
+    grave = rules.GRAVE_EVENT.fires(events)
     return (
         events.where(escalation | grave)
         .groupBy("hostname", utc_date(F.col("event_time")).alias("event_date"))

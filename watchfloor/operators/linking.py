@@ -83,7 +83,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _moved_and_turned(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Move each edge's ``node`` to its target and swap the ends; twice over, both ends have moved."""
+    """Move each edge's ``node`` to its target and swap the ends; done twice, both ends move."""
     moved = lookup(edges, targets, ["node"], spread_by="other")
     return moved.selectExpr("other AS node", "label AS other")
 

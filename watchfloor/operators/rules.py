@@ -4,12 +4,14 @@ A rule is data: a tag that the event must have and a test on one of its features
 be evaluated, because it is broken or the event lacks the value, does not fire.
 """
 
+import logging
 import math
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from watchfloor.functions.scores import CRITICAL, HIGH, LOW, MEDIUM, SEVERITY_WE
 from watchfloor.schemas import FEATURES
 from watchfloor.session import INLINED_RULES
 
+logger = logging.getLogger(__name__)
+
 COMPARISONS = {">=": operator.ge, "<=": operator.le, "=": operator.eq}
 REPORTED = ("rule_id", "rule_name", "severity", "mitre")
 
@@ -41,15 +45,15 @@ class Rule:
     threshold: float | None = None
     condition: str | None = None
 
-    def fires(self, columns: Collection[str]) -> Column:
-        """Whether the rule fires on an event that has these columns; never null."""
+    def fires(self, events: DataFrame) -> Column:
+        """Whether the rule fires on a row of ``events``; never null."""
         tests = []
         if self.required_tag is not None:
-            tests.append(has_tag(self.required_tag) if "tags" in columns else F.lit(False))
+            tests.append(has_tag(self.required_tag) if "tags" in events.columns else F.lit(False))
         if self.feature is not None:
-            tests.append(self._number_test(columns))
+            tests.append(self._number_test(events))
         if self.condition is not None:
-            tests.append(F.expr(self.condition).eqNullSafe(True))
+            tests.append(self._condition_test(events))
         return reduce(operator.and_, tests) if tests else F.lit(True)
 
     def report(self) -> Column:
@@ -58,13 +62,21 @@ class Rule:
         values = [F.lit(getattr(self, name)) for name in REPORTED]
         return F.struct(*values).cast(f"struct<{fields}>")
 
-    def _number_test(self, columns: Collection[str]) -> Column:
-        known = self.feature in FEATURES and self.feature in columns
+    def _number_test(self, events: DataFrame) -> Column:
+        known = self.feature in FEATURES and self.feature in events.columns
         complete = self.threshold is not None and not math.isnan(self.threshold)
         if not (known and complete and self.comparison in COMPARISONS):
             return F.lit(False)
         return COMPARISONS[self.comparison](F.col(self.feature), self.threshold).eqNullSafe(True)
 
+    def _condition_test(self, events: DataFrame) -> Column:
+        try:
+            events.where(self.condition)
+        except AnalysisException as error:
+            logger.warning("Rule %s cannot be evaluated and never fires: %s", self.rule_id, error)
+            return F.lit(False)
+        return F.expr(self.condition).eqNullSafe(True)
+
 
 # The built-in rules, each with its MITRE ATT&CK technique.
 GUESSING = Rule(
@@ -88,9 +100,8 @@ _NEVER = Rule("", "", None, None, condition="false")
 
 def with_fired_rules(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
     """Add ``sigma_alerts``: the rules that fire on each event, in id order. Never shuffles."""
-    columns = events.columns
     in_order = sorted(rules, key=lambda rule: rule.rule_id) or [_NEVER]
-    fired = array_of_matches((rule.fires(columns), rule.report()) for rule in in_order)
+    fired = array_of_matches((rule.fires(events), rule.report()) for rule in in_order)
     return events.withColumn("sigma_alerts", fired)
 
 
@@ -135,11 +146,10 @@ def hits(fired: DataFrame, *carried: str) -> DataFrame:
 
 
 def hit_counts(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
-    """One row per rule: its ``hits``, the ``sole_hits`` that no other rule shares, and ``ip_count``."""
+    """Per rule: its ``hits``, the ``sole_hits`` that no other rule shares, and ``ip_count``."""
     names = [f"rule_{place}" for place in range(len(rules))]
-    columns = events.columns
     flags = events.select(
-        "ip", *[rule.fires(columns).alias(name) for rule, name in zip(rules, names)]
+        "ip", *[rule.fires(events).alias(name) for rule, name in zip(rules, names)]
     )
     fired = " + ".join(f"int({name})" for name in names)
     per_address = (
@@ -167,7 +177,7 @@ def hit_counts(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> Dat
 
 
 def _join_rules(events: DataFrame, site_rules: DataFrame, id_column: str) -> DataFrame:
-    """The hits of a rule table. An event meets only the rules for its tags and those for any tag."""
+    """The hits of a rule table. An event meets only the rules for its tags and for any tag."""
     offered = F.array_append(F.coalesce("tags", F.array()), F.lit(None).cast("string"))
     present = [name for name in FEATURES if name in events.columns]
     values = F.map_from_arrays(

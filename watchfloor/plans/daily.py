@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators.clean import clean
 from watchfloor.sources import files
-from watchfloor.sources.feature_table import FeatureTable
-from watchfloor.sources.profile_store import ProfileStore
 from watchfloor.sources.scratch import scratch_folder
+from watchfloor.stores.features import FeatureTable
+from watchfloor.stores.profiles import ProfileStore
 
 DailyTable = FeatureTable | ProfileStore
 

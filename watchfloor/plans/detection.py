@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import to_utc_text
-from watchfloor.operators.analysis import analyze
+from watchfloor.model.scoring import with_anomaly_scores
+from watchfloor.operators.analysis import analyze, fuse
 from watchfloor.operators.clean import clean
 from watchfloor.operators.normalize import records_from_lines
+from watchfloor.operators.rules import BUILT_IN_RULES, with_fired_site_rules
 from watchfloor.plans.etl import write_features, write_ip_aggregates
 from watchfloor.plans.training import train_and_save
-from watchfloor.sources.alert_store import AlertStore
-from watchfloor.sources.history_store import HistoryStore
-from watchfloor.sources.model_store import load_model
 from watchfloor.sources.tables import read_table_on_all_cores, table_path
+from watchfloor.stores.alerts import AlertStore
+from watchfloor.stores.history import HistoryStore
+from watchfloor.stores.models import load_model
 
 ORIGIN = "syslog"
 
@@ -40,8 +42,12 @@ def run_detection(
     history = HistoryStore(spark, f"{output_dir}/history")
     history.start_from(table_path(input_dir, "ip_history"))
 
+    def enriched_and_analyzed(new: DataFrame) -> DataFrame:
+        return analyze(history.enrich(new, "line_id"), model)
+
+    # An earlier run may have stopped between storing its alerts and updating the history.
     _bring_up_to_date(history, alerts)
-    alerts.add(features, ORIGIN, "line_id", lambda new: analyze(history.enrich(new, "line_id"), model))
+    alerts.add(features, ORIGIN, "line_id", enriched_and_analyzed)
     _bring_up_to_date(history, alerts)
     return alerts
 
@@ -58,6 +64,24 @@ def run_first_detection(spark: SparkSession, input_dir: str, output_dir: str) ->
     return alerts
 
 
+def analyze_events(
+    events: DataFrame,
+    model_dir: str | None,
+    site_rules: DataFrame | None = None,
+    id_column: str = "event_id",
+) -> DataFrame:
+    """Analyse events that have their features, with the built-in rules and any ``site_rules``.
+
+    If ``model_dir`` lacks the model or its scaler, the rules decide alone. Each result keeps the
+    columns of its event and has the time of the analysis in ``analyzed_at``.
+    """
+    model = load_model(events.sparkSession, model_dir)
+    if site_rules is None:
+        return analyze(events, model)
+    fired = with_fired_site_rules(events, site_rules, id_column, also=BUILT_IN_RULES)
+    return fuse(with_anomaly_scores(fired, model))
+
+
 def read_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """The clean events of the raw lines in a folder, each with its ``line_id``."""
     lines = read_table_on_all_cores(spark, input_dir, "syslog_lines")

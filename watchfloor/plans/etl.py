@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators.clean import clean
 from watchfloor.operators.flags import with_flags
 from watchfloor.operators.profiles import profiles
+from watchfloor.operators.skew import is_small
 from watchfloor.operators.trailing import with_window_features
 from watchfloor.sources.json_logs import read_json_logs, read_rejected_lines
 from watchfloor.sources.scratch import materialize
@@ -27,17 +28,18 @@ def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> FeatureOutp
     return FeatureOutputs(features, write_ip_aggregates(features, output_dir))
 
 
-def quarantine(spark: SparkSession, input_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write the lines that ``run_etl`` drops, with their reasons, and return them as written."""
-    return overwrite_table(read_rejected_lines(spark, input_dir), quarantine_dir)
+def quarantine(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the lines that ``run_etl`` drops, with reasons, to ``quarantine`` in ``output_dir``."""
+    return overwrite_table(read_rejected_lines(spark, input_dir), f"{output_dir}/quarantine")
 
 
 def build_features(events: DataFrame) -> DataFrame:
     """Give freshly parsed clean events all nine features.
 
-    The window step reads its input twice, so the events are written out once and not parsed again.
+    The window step reads a large input more than once, so that is written out and not parsed again.
     """
-    return with_flags(with_window_features(materialize(events, "events")))
+    parsed_once = events if is_small(events) else materialize(events, "events")
+    return with_flags(with_window_features(parsed_once))
 
 
 def write_features(events: DataFrame, output_dir: str) -> DataFrame:

@@ -22,11 +22,12 @@ def preview_files(spark: SparkSession, input_path: str, count: int = PREVIEW_LIN
 
 
 def ingest_to_json(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Parse and normalise raw lines into the JSON files that ``plans.etl`` loads.
+    """Parse and normalise raw lines into ``json`` under ``output_dir``, for ``plans.etl`` to load.
 
     Nothing is cleaned, and a ``line_id`` is written along if there is one. Returns the records as
     read back from the files.
     """
+    folder = f"{output_dir}/json"
     ids = [name for name in lines.columns if name == "line_id"]
-    write_json_logs(records_from_lines(lines).select(*ids, *RECORD_FIELDS.names), output_dir)
-    return read_json_logs(lines.sparkSession, output_dir, ids).drop("file_name")
+    write_json_logs(records_from_lines(lines).select(*ids, *RECORD_FIELDS.names), folder)
+    return read_json_logs(lines.sparkSession, folder, ids).drop("file_name")

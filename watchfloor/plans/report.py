@@ -15,7 +15,8 @@ def export_report(alerts: DataFrame, report_path: str, count: int = REPORT_LENGT
 
     The document's size is set by ``count``, not by the store. Returns it as read back.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct(*alerts.columns).alias("alert"))))
+    placed = F.struct("place", F.struct(*alerts.columns).alias("alert"))
+    in_order = F.sort_array(F.collect_list(placed))
     report = statistics(alerts).select(
         to_utc_text(F.current_timestamp()).alias("generated_at"),
         F.struct("*").alias("stats"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import DAY
 from watchfloor.model.scoring import AnomalyModel, with_anomaly_scores
 from watchfloor.model.training import ForestSettings, train_model
-from watchfloor.sources.model_store import load_model, save_model
+from watchfloor.stores.models import load_model, save_model
 
 
 def train_and_save(

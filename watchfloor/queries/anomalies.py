@@ -10,12 +10,12 @@ from watchfloor.model import thresholds
 from watchfloor.model.scaler import fit_scaler, standardize
 from watchfloor.model.scoring import with_anomaly_scores
 from watchfloor.operators import analysis
-from watchfloor.plans.detection import run_detection, run_first_detection
+from watchfloor.plans.detection import analyze_events, run_detection, run_first_detection
 from watchfloor.plans.training import score_held_out_day, train_and_save
 from watchfloor.schemas import FEATURES
-from watchfloor.sources.model_store import SCALER, load_model, require_model, save_scaler
 from watchfloor.sources.scratch import scratch_folder
 from watchfloor.sources.tables import read_table, read_table_on_all_cores
+from watchfloor.stores.models import SCALER, load_model, require_model, save_scaler
 
 _MODEL_COLUMNS = ("event_id", "raw_score", "threshold", "anomaly_score", "is_anomaly")
 
@@ -69,19 +69,19 @@ def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full analysis of each event: rules and the saved model, if any, fused into one risk."""
-    analyzed = analysis.analyze(_events(spark, data_dir), load_model(spark, data_dir))
+    analyzed = analyze_events(_events(spark, data_dir), model_dir=data_dir)
     return analyzed.select("event_id", *analysis.RESULT_COLUMNS)
 
 
 def analysis_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full analysis as nested documents that hold the event too, for tickets and other tools."""
+    """The full analysis as nested documents that hold the event too, for tickets and tools."""
     events = _events(spark, data_dir)
-    analyzed = analysis.analyze(events, load_model(spark, data_dir))
+    analyzed = analyze_events(events, model_dir=data_dir)
     return analysis.as_documents(analyzed, "event_id", events.drop("event_id").columns)
 
 
 def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's threshold beside the one at which 5% of the present events are anomalous."""
+    """The saved threshold beside the one at which 5% of the present events are anomalous."""
     return thresholds.recalibration(_events(spark, data_dir), require_model(spark, data_dir))
 
 

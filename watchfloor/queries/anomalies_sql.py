@@ -7,6 +7,9 @@ from watchfloor.schemas import FEATURES
 
 _NAMES = str(list(FEATURES))
 _VALUES = "[" + ", ".join(f"coalesce({name}, 0)::DOUBLE" for name in FEATURES) + "]"
+_ONE_ROW_PER_VALUE = f"""(
+    SELECT event_id, event_time, unnest({_NAMES}) AS feature, unnest({_VALUES}) AS value
+    FROM feature_rows)"""
 
 
 def _average_path(rows: str) -> str:
@@ -24,7 +27,8 @@ nodes AS MATERIALIZED (
             unnest(nodes, recursive := true)
         FROM saved_forest) LEFT JOIN saved_scaler USING (feature)),
 walks AS (
-    SELECT vector, unnest((SELECT list(tree_id) FROM saved_forest)) AS tree_id, 0 AS place, 0 AS steps
+    SELECT vector, unnest((SELECT list(tree_id) FROM saved_forest)) AS tree_id,
+        0 AS place, 0 AS steps
     FROM (SELECT DISTINCT vector FROM vectors)
     UNION ALL
     SELECT vector, tree_id,
@@ -51,15 +55,14 @@ ANALYZED_EVENTS = analyzed(_SCORED_EVENTS)
 FITTED_SCALER = f"""
 SELECT feature, list_position({_NAMES}, feature) AS feature_no, avg(value) AS feature_mean,
     if(min(value) = max(value), 1, stddev_pop(value)) AS feature_scale
-FROM (SELECT unnest({_NAMES}) AS feature, unnest({_VALUES}) AS value FROM feature_rows)
+FROM {_ONE_ROW_PER_VALUE}
 GROUP BY feature"""
 
 STANDARDIZED_FEATURES = f"""
 SELECT event_id, {", ".join(f"max(z) FILTER (feature = '{name}') AS z_{name}" for name in FEATURES)}
 FROM (
     SELECT event_id, feature, (value - feature_mean) / feature_scale AS z
-    FROM (SELECT event_id, unnest({_NAMES}) AS feature, unnest({_VALUES}) AS value FROM feature_rows)
-        JOIN ({FITTED_SCALER}) USING (feature))
+    FROM {_ONE_ROW_PER_VALUE} JOIN ({FITTED_SCALER}) USING (feature))
 GROUP BY event_id"""
 
 MODEL_SCORES = f"SELECT event_id, raw_score, anomaly_score, is_anomaly FROM {_SCORED_EVENTS}"
@@ -68,7 +71,8 @@ HYBRID_ANALYSIS = f"SELECT {ANALYSIS_COLUMNS} FROM ({ANALYZED_EVENTS})"
 
 RECALIBRATED_THRESHOLD = f"""
 SELECT count(*) AS event_count, any_value(score_offset) AS saved_threshold,
-    count(*) FILTER (is_anomaly) AS flagged_by_saved, quantile_cont(raw_score, 0.05) AS new_threshold
+    count(*) FILTER (is_anomaly) AS flagged_by_saved,
+    quantile_cont(raw_score, 0.05) AS new_threshold
 FROM {_SCORED_EVENTS}"""
 
 UNEXPLAINED_ANOMALIES = f"""

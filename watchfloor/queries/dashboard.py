@@ -12,9 +12,9 @@ from watchfloor.operators.linking import linked_addresses
 from watchfloor.plans.report import export_report
 from watchfloor.queries.ingest import clean_log_records
 from watchfloor.schemas import ALERT_FIELDS
-from watchfloor.sources.alert_store import AlertStore
 from watchfloor.sources.scratch import scratch_folder
 from watchfloor.sources.tables import read_table
+from watchfloor.stores.alerts import AlertStore
 
 
 def alert_store_append(
@@ -80,13 +80,13 @@ def heavy_alert_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspect_ip_dossier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts, stored history and logged activity side by side for each seriously alerting address."""
+    """Alerts, stored history and logged activity of each address with a serious alert."""
     history = read_table(spark, data_dir, "ip_history")
     return dossiers(_alerts(spark, data_dir), history, clean_log_records(spark, data_dir))
 
 
 def linked_alert_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seriously alerting addresses grouped by shared accounts, to handle each group as one incident."""
+    """Addresses with serious alerts, grouped by shared accounts into one incident each."""
     return linked_addresses(alerts.serious(_alerts(spark, data_dir)))
 
 

@@ -8,10 +8,10 @@ from watchfloor.operators.trailing import with_window_features
 from watchfloor.plans.daily import load_all_days
 from watchfloor.queries.ingest import clean_log_records
 from watchfloor.schemas import FLAG_FIELDS, WINDOW_FIELDS
-from watchfloor.sources.feature_table import FeatureTable
-from watchfloor.sources.profile_store import ProfileStore
 from watchfloor.sources.scratch import scratch_folder
 from watchfloor.sources.tables import read_table
+from watchfloor.stores.features import FeatureTable
+from watchfloor.stores.profiles import ProfileStore
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from watchfloor.functions.times import hour_start
 from watchfloor.operators import diversity, history
 from watchfloor.operators.normalize import records_from_lines
 from watchfloor.queries.ingest import clean_log_records
-from watchfloor.sources.history_store import HistoryStore
 from watchfloor.sources.scratch import materialize, scratch_folder
 from watchfloor.sources.tables import read_table, read_table_on_all_cores, table_path
+from watchfloor.stores.history import HistoryStore
 
 
 def enrich_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def message_entropy_by_ip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def username_entropy_by_ip_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widely an address's failed logins spread over accounts each hour: spraying or guessing."""
+    """How widely an address's failed logins spread over accounts each hour: spray or guess."""
     failures = (
         clean_log_records(spark, data_dir)
         .where(has_tag(BRUTE_FORCE) & F.col("ip").isNotNull() & F.col("username").isNotNull())

@@ -10,7 +10,8 @@ def enriched(records: str, order: str) -> str:
     """The relation ``records`` with what ``ip_history`` and earlier rows say about each address."""
     return f"""
 SELECT records.*,
-    CASE WHEN ip != '' THEN coalesce(brute_force_count, 0) + count(*) FILTER ({_FAILED}) OVER earlier
+    CASE WHEN ip != '' THEN
+        coalesce(brute_force_count, 0) + count(*) FILTER ({_FAILED}) OVER earlier
     END AS brute_force_store_count,
     CASE WHEN ip != '' THEN least(100,
         coalesce(len(event_times), 0) + count(nullif(event_time::VARCHAR, '')) OVER earlier)

@@ -24,7 +24,7 @@ def normalize_parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_syslog_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines parsed, normalised, written as JSON files for the batch job, and read back."""
-    return ingest_to_json(_lines(spark, data_dir), f"{scratch_folder(spark, 'ingest')}/json")
+    return ingest_to_json(_lines(spark, data_dir), scratch_folder(spark, "ingest"))
 
 
 def clean_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

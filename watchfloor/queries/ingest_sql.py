@@ -81,7 +81,7 @@ matched AS (
     FROM stripped WHERE raw_line != '')
 SELECT line_id, raw_line, log_format, part.time_text, part.hostname, part.process,
     nullif(part.pid, '') AS pid, part.message,
-    CASE WHEN length(part.priority) <= 18 THEN try_cast(part.priority AS BIGINT) // 8 END AS facility,
+    if(length(part.priority) <= 18, try_cast(part.priority AS BIGINT) // 8, NULL) AS facility,
     if(log_format = 'AUTH_LOG', 6, try_cast(right(part.priority, 9) AS INT) % 8) AS severity,
     coalesce(['EMERGENCY', 'ALERT', 'CRITICAL', 'ERROR', 'WARNING', 'NOTICE', 'INFO', 'DEBUG']
         [severity + 1], 'UNKNOWN') AS severity_label,

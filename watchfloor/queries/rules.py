@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.model.scoring import with_anomaly_scores
 from watchfloor.operators import hunting, rules
-from watchfloor.operators.analysis import RESULT_COLUMNS, analyze, fuse, risk_counts
+from watchfloor.operators.analysis import RESULT_COLUMNS, analyze, risk_counts
 from watchfloor.operators.normalize import records_from_lines
-from watchfloor.plans.detection import read_events
+from watchfloor.plans.detection import analyze_events, read_events
 from watchfloor.plans.etl import build_features
 from watchfloor.queries.ingest import clean_log_records
 from watchfloor.sources.tables import read_table, read_table_on_all_cores
@@ -14,7 +13,8 @@ from watchfloor.sources.tables import read_table, read_table_on_all_cores
 
 def analyze_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor event's fired rules, scores, risk level and alert flag when no model is saved."""
-    return analyze(_events(spark, data_dir), model=None).select("event_id", *RESULT_COLUMNS)
+    analyzed = analyze_events(_events(spark, data_dir), model_dir=None)
+    return analyzed.select("event_id", *RESULT_COLUMNS)
 
 
 def analyze_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,8 @@ def site_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's score under the built-in rules and the site's own together."""
-    events = with_anomaly_scores(_events(spark, data_dir), model=None)
     site_rules = read_table(spark, data_dir, "site_rules")
-    fired = rules.with_fired_site_rules(events, site_rules, "event_id", also=rules.BUILT_IN_RULES)
-    return fuse(fired).select(
+    return analyze_events(_events(spark, data_dir), model_dir=None, site_rules=site_rules).select(
         "event_id", "rule_ids", "sigma_score", "final_score", "risk_level", "alert"
     )
 

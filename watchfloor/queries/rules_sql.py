@@ -57,7 +57,8 @@ SELECT *,
     END AS risk_level,
     final_score >= 0.4 AS alert
 FROM (
-    SELECT *, (SELECT coalesce(list(fired ORDER BY rule_id), []) FROM ({fired}) fired) AS sigma_alerts
+    SELECT *,
+        (SELECT coalesce(list(fired ORDER BY rule_id), []) FROM ({fired}) fired) AS sigma_alerts
     FROM {scored} events)"""
 
 
@@ -79,7 +80,8 @@ SELECT risk_level, count(*) AS event_count, count(DISTINCT ip) AS ip_count
 FROM ({analyzed(unscored(f"({FEATURED_LINES})"))}) GROUP BY risk_level"""
 
 RULE_HITS = f"""
-SELECT event_id, {_REPORTED}, ip, username FROM feature_rows events JOIN {_RULES} ON {_RULE_FIRES}"""
+SELECT event_id, {_REPORTED}, ip, username
+FROM feature_rows events JOIN {_RULES} ON {_RULE_FIRES}"""
 
 RULE_HIT_COUNTS = f"""
 SELECT rules.*, count(event_id) AS hits, count(*) FILTER (fired = 1) AS sole_hits,
@@ -119,7 +121,8 @@ GROUP BY username HAVING night_logins > 0"""
 
 CRITICAL_EVENTS = f"""
 SELECT hostname, event_time::DATE AS event_date,
-    count(*) FILTER ({_RAISED}) AS privilege_events, count(*) FILTER (severity <= 2) AS grave_events,
+    count(*) FILTER ({_RAISED}) AS privilege_events,
+    count(*) FILTER (severity <= 2) AS grave_events,
     count(*) AS critical_events, count(DISTINCT username) FILTER ({_RAISED}) AS privilege_users
 FROM ({CLEAN_RECORDS}) WHERE {_RAISED} OR severity <= 2
 GROUP BY ALL"""

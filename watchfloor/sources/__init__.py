@@ -1 +1 @@
-"""Readers, writers and the stores that carry state from one run to the next."""
+"""Reading and writing: log files, JSON logs, Parquet tables, a broker topic and scratch space."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import evaluated_once
@@ -11,12 +11,17 @@ from watchfloor.schemas import LONG, RECORD_FIELDS, TEXT, record
 from watchfloor.sources.log_files import read_lines
 
 # The record's columns that have another name in JSON.
-JSON_NAMES = {"event_time": "timestamp", "username": "user", "log_format": "format", "raw_line": "raw"}
+JSON_NAMES = {
+    "event_time": "timestamp",
+    "username": "user",
+    "log_format": "format",
+    "raw_line": "raw",
+}
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
+    "columnNameOfCorruptRecord": "_fault",
 }
 
 
@@ -46,31 +51,37 @@ def read_rejected_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_json_lines(lines: DataFrame, id_columns: Sequence[str] = ()) -> DataFrame:
-    """Add the record fields of each non-blank ``line``, and whether it ``is_object``.
-
-    Spark stops reading after a line's first value and would not notice what follows. So the line is
-    wrapped in an envelope that ends with the line's hash: only exactly one value leads up to it.
-    """
+    """Add the record fields of each non-blank ``line``, and whether it ``is_object``."""
     columns = record(record(**dict.fromkeys(id_columns, LONG)), RECORD_FIELDS)
     fields = {JSON_NAMES.get(field.name, field.name): field for field in columns}
-    seal_only = record(seal=LONG, fault=TEXT)
-    envelope = record(seal_only, body=record(**{name: f.dataType for name, f in fields.items()}))
-
-    seal = F.xxhash64("line")
-    wrapped = F.concat(F.lit('{"body":'), "line", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.col("_envelope")
-    # A fault may be just a wrong type. Only such lines are read again, for their syntax alone.
-    intact = F.struct(seal.alias("seal"), F.lit(None).cast("string").alias("fault"))
-    well_formed = F.when(parsed["fault"].isNull(), parsed["seal"] == seal).otherwise(
-        F.from_json(wrapped, seal_only, _STRICT) == intact
-    )
+    declared = record(**{name: field.dataType for name, field in fields.items()}, _fault=TEXT)
+
+    line, parsed = F.col("line"), F.col("_parsed")
+    # Nothing can follow a faultless object if the line's first closing brace is its last character.
+    # Only the few other lines are read again.
+    is_plain = parsed["_fault"].isNull() & (F.instr(line, "}") == F.length(line))
+    body = F.when(is_plain, parsed).when(_is_one_object(line), parsed)
     return (
-        lines.where(F.col("line").rlike(r"[^ \t]"))
-        .withColumn("_envelope", F.from_json(wrapped, envelope, _STRICT))
-        .withColumn("_body", evaluated_once(F.when(well_formed, parsed["body"])))
+        lines.where(F.btrim(line, F.lit(" \t")) != "")
+        .withColumn("_parsed", F.from_json(line, declared, _STRICT))
+        .withColumn("_body", evaluated_once(body))
         .selectExpr(
             *lines.columns,
             *[f"_body.`{name}` AS {field.name}" for name, field in fields.items()],
             "_body IS NOT NULL AS is_object",
         )
     )
+
+
+def _is_one_object(line: Column) -> Column:
+    """Whether a line is one complete JSON object, whatever the types of its fields.
+
+    Spark stops reading after the first value and does not notice what follows. But only a single
+    value makes a list of one when put in brackets, and a list of two together with another value.
+    """
+
+    def list_length(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(ending)))
+
+    starts_with_object = F.from_json(line, record(_fault=TEXT), _STRICT)["_fault"].isNull()
+    return starts_with_object & (list_length("]") == 1) & (list_length(",0]") == 2)

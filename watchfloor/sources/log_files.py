@@ -20,7 +20,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _decoded(spark.read.text(path, recursiveFileLookup=True))
 
 
-def watch_lines(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """``read_lines`` as a stream that reads each file once. Files must appear complete."""
     reader = spark.readStream
     if max_files_per_batch:
@@ -42,7 +44,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     last_line_no = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split_start"))
     shifts = splits.select(*_SPLIT, (last_line_no - F.col("_last_position")).alias("_shift"))
-    return lines.join(shifts, _SPLIT).selectExpr("file_name", "_position + _shift AS line_no", "line")
+    numbered = lines.join(shifts, _SPLIT)
+    return numbered.selectExpr("file_name", "_position + _shift AS line_no", "line")
 
 
 def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:

@@ -3,6 +3,7 @@
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchfloor.sources import files
 
@@ -22,6 +23,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_row_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` if they have ``id_column``; else a written copy with ids, which no retry changes."""
+    if id_column in rows.columns:
+        return rows
+    return materialize(rows.withColumn(id_column, F.monotonically_increasing_id()), "numbered")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.operators.alerts import distinct_alerts
 from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
-from watchfloor.sources.versions import Version, VersionedTable
+from watchfloor.stores.versions import Version, VersionedTable
 
 # An alert is identified by where its event came from and the id that it had there. Columns that a
 # writer has no value for are null.
@@ -72,7 +72,8 @@ class AlertStore:
             # Ids rise with arrival, so their range lets the scan skip most of the store.
             lowest, highest = events.agg(F.min(id_column), F.max(id_column)).first()
             stored = self._table.scan(earlier).where(F.col("source_id").between(lowest, highest))
-            events = events.join(stored.select(F.col("source_id").alias(id_column)), id_column, "anti")
+            stored_ids = stored.select(F.col("source_id").alias(id_column))
+            events = events.join(stored_ids, id_column, "anti")
         self.append(analyze(events), origin, id_column, f"run-{len(earlier)}")
 
     def append(self, analyzed: DataFrame, origin: str, id_column: str, batch: str) -> None:

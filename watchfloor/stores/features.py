@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import DAY, utc_date
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
 from watchfloor.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, WINDOW_FIELDS, record
-from watchfloor.sources.versions import VersionedTable
+from watchfloor.stores.versions import VersionedTable
 
 _INPUTS = record(record_id=LONG, event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
 # ``is_new`` marks the row with which a record entered the table; its later rows are corrections.

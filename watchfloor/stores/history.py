@@ -1,7 +1,6 @@
 """The saved per-address history, carried from one run or micro-batch to the next."""
 
 import logging
-from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from watchfloor.operators.history import changed_history, enrich
 from watchfloor.schemas import TABLES
 from watchfloor.sources import files
-from watchfloor.sources.versions import VersionedTable
+from watchfloor.stores.versions import VersionedTable
 
 logger = logging.getLogger(__name__)
 
 HISTORY = TABLES["ip_history"]
 
+_SPARK_ERRORS = (Py4JJavaError, PySparkException)
 # What Spark and Parquet report for files that are gone or damaged, as opposed to a cluster or
 # network failure, which must stop the job rather than reset the history.
 _DAMAGE = (
@@ -41,24 +41,26 @@ class HistoryStore:
         self._spark = spark
         self._table = VersionedTable(spark, path, HISTORY, key=["ip"])
         live = self._table.versions.live()
-        if live and not _is_readable(lambda: self._table.scan(live), path):
-            self._table.versions.start_afresh()
+        if live:
+            try:
+                self._table.scan(live).write.format("noop").mode("append").save()
+            except _SPARK_ERRORS as error:
+                _tolerate_damage(error, path)
+                self._table.versions.start_afresh()
 
     def start_from(self, table_path: str) -> "HistoryStore":
-        """Fill a store that is still empty from an exported ``ip_history`` table, if it is usable."""
-
-        def exported() -> DataFrame:
-            return self._spark.read.schema(HISTORY).parquet(table_path)
-
-        is_new = not self._table.versions.live()
-        if is_new and files.exists(self._spark, table_path) and _is_readable(exported, table_path):
-            filled = exported().withColumns(
-                {
-                    "brute_force_count": F.zeroifnull("brute_force_count"),
-                    "event_times": F.coalesce("event_times", F.array()),
-                }
-            )
-            self._table.write(filled, "import", whole=True)
+        """Fill a store that is still empty from an exported ``ip_history`` table, if usable."""
+        if self._table.versions.live() or not files.exists(self._spark, table_path):
+            return self
+        defaults = {
+            "brute_force_count": F.zeroifnull("brute_force_count"),
+            "event_times": F.coalesce("event_times", F.array()),
+        }
+        try:
+            exported = self._spark.read.schema(HISTORY).parquet(table_path)
+            self._table.write(exported.withColumns(defaults), "import", whole=True)
+        except _SPARK_ERRORS as error:
+            _tolerate_damage(error, table_path)
         return self
 
     def has(self, batch: str) -> bool:
@@ -79,12 +81,7 @@ class HistoryStore:
             self._table.upsert(changed_history(self.read(), records, order_by), batch)
 
 
-def _is_readable(open_table: Callable[[], DataFrame], path: str) -> bool:
-    try:
-        open_table().write.format("noop").mode("append").save()
-    except (Py4JJavaError, PySparkException) as error:
-        if not any(sign in str(error) for sign in _DAMAGE):
-            raise
-        logger.warning("The history at %s is damaged and counts as empty.", path)
-        return False
-    return True
+def _tolerate_damage(error: Exception, path: str) -> None:
+    if not any(sign in str(error) for sign in _DAMAGE):
+        raise error
+    logger.warning("The history at %s is damaged and counts as empty.", path)

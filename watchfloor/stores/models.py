@@ -8,10 +8,13 @@ from watchfloor.model.scoring import MAX_NODES, AnomalyModel
 from watchfloor.schemas import FEATURES, TABLES
 from watchfloor.sources import files
 from watchfloor.sources.tables import overwrite_table, read_table, table_path
-from watchfloor.sources.versions import Version, Versions
+from watchfloor.stores.versions import Version, Versions
 
 SCALER, FOREST = "saved_scaler", "saved_forest"
 
+# A saved node takes under 16 bytes, so a larger table is refused before it is read.
+MAX_FOREST_BYTES = 16 * MAX_NODES
+
 
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Write the scaler table into ``folder``."""
@@ -49,18 +52,16 @@ def load_model(spark: SparkSession, model_dir: str | None) -> AnomalyModel | Non
     if not all(files.exists(spark, table_path(folder, name)) for name in (SCALER, FOREST)):
         return None
 
-    forest = read_table(spark, folder, FOREST)
-    nodes = forest.agg(F.sum(F.array_size("nodes"))).first()[0]
+    if files.size_in_bytes(spark, table_path(folder, FOREST)) > MAX_FOREST_BYTES:
+        raise ValueError(f"The forest in {folder} takes more than {MAX_FOREST_BYTES} bytes.")
+    trees = read_table(spark, folder, FOREST).toArrow()
     rows = read_table(spark, folder, SCALER).take(len(FEATURES) + 1)
-    if not nodes or not rows:
+    if not trees.num_rows or not rows:
         return None
-    if nodes > MAX_NODES:
-        raise ValueError(f"The forest in {folder} has {nodes} nodes; the limit is {MAX_NODES}.")
     if sorted(row.feature for row in rows) != sorted(FEATURES):
         raise ValueError(f"The scaler in {folder} needs one row for each of {FEATURES}.")
 
     _, means, scales = zip(*sorted(rows, key=lambda row: FEATURES.index(row.feature)))
-    trees = forest.toArrow()
     threshold = trees["score_offset"][0].as_py()
     return AnomalyModel(Scaler(means, scales), trees.drop_columns("score_offset"), threshold)
 

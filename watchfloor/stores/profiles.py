@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import profiles
-from watchfloor.sources.versions import VersionedTable
+from watchfloor.stores.versions import VersionedTable
 
 
 class ProfileStore:

@@ -10,19 +10,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.operators.clean import clean
 from watchfloor.schemas import LONG, TABLES, record
-from watchfloor.sources.history_store import HistoryStore
-from watchfloor.sources.profile_store import ProfileStore
+from watchfloor.stores.history import HistoryStore
+from watchfloor.stores.profiles import ProfileStore
 from watchfloor.streaming.job import StreamJob, cached, each_batch
 
 ENRICHED = record(TABLES["log_records"], brute_force_store_count=LONG, total_events_seen=LONG)
 
 
 class LiveHistory(StreamJob):
-    """Enrich ``log_records``, arriving in ``record_id`` order, and carry ``history`` forward."""
+    """Enrich ``log_records``, arriving in ``record_id`` order, and carry ``history`` forward.
 
-    def __init__(self, spark: SparkSession, output_dir: str, history: HistoryStore) -> None:
+    The store lies under the output folder, unless ``history_dir`` names another one to continue.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str, history_dir: str | None = None
+    ) -> None:
         super().__init__(spark, output_dir)
-        self._history = history
+        self.history = HistoryStore(spark, history_dir or self._path("history"))
         self._enriched = self._table("enriched", ENRICHED)
 
     def read(self) -> DataFrame:
@@ -33,8 +38,8 @@ class LiveHistory(StreamJob):
 
     def _handle(self, records: DataFrame, batch: str) -> None:
         with cached(records):
-            self._enriched.write(self._history.enrich(records, "record_id", batch), batch)
-            self._history.fold(records, "record_id", batch)
+            self._enriched.write(self.history.enrich(records, "record_id", batch), batch)
+            self.history.fold(records, "record_id", batch)
 
 
 class LiveProfiles(StreamJob):
@@ -48,5 +53,7 @@ class LiveProfiles(StreamJob):
         return self._profiles.read()
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events = clean(stream).select("event_time", "hostname", "ip", "username", "severity", "tags")
+        events = clean(stream).select(
+            "event_time", "hostname", "ip", "username", "severity", "tags"
+        )
         return {"profiles": each_batch(events, self._profiles.add)}

@@ -46,7 +46,8 @@ class LiveStatistics(StreamJob):
             .agg(F.max("tally").alias("tally"))
         )
         self._shown.write(alerts.shown_tallies(latest), batch, whole=True)
-        self._statistics.write(alerts.statistics_from_tallies(self._shown.read()), batch, whole=True)
+        overview = alerts.statistics_from_tallies(self._shown.read())
+        self._statistics.write(overview, batch, whole=True)
 
 
 class LiveFeeds(StreamJob):
@@ -61,7 +62,8 @@ class LiveFeeds(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self._count = count
-        self._feeds = self._table("feeds", record(record(feed=TEXT, place=INT), TABLES["stored_alerts"]))
+        placed = record(record(feed=TEXT, place=INT), TABLES["stored_alerts"])
+        self._feeds = self._table("feeds", placed)
 
     def read(self) -> DataFrame:
         return self._feeds.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchfloor.sources.versions import VersionedTable
+from watchfloor.stores.versions import VersionedTable
 
 
 class StreamJob(ABC):

@@ -37,7 +37,7 @@ def is_late(delay: Column, lateness_seconds: int) -> Column:
 
 
 class LatenessMonitor(StreamJob):
-    """Count invalid, late and punctual ``log_records`` per hour of arrival, and keep the late ones."""
+    """Count invalid, late and punctual ``log_records`` per hour of arrival; keep the late ones."""
 
     def __init__(
         self, spark: SparkSession, output_dir: str, lateness_seconds: int = LATENESS_SECONDS

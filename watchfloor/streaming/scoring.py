@@ -9,8 +9,8 @@ from watchfloor.model.training import ForestSettings
 from watchfloor.operators.analysis import analyze
 from watchfloor.plans.training import train_and_save
 from watchfloor.schemas import BOOLEAN, DOUBLE, TABLES, TEXT, TEXTS, record
-from watchfloor.sources.model_store import latest_version, load_model
-from watchfloor.sources.versions import Version
+from watchfloor.stores.models import latest_version, load_model
+from watchfloor.stores.versions import Version
 from watchfloor.streaming.job import StreamJob, each_batch
 
 SCORED_EVENTS = record(
@@ -44,15 +44,16 @@ class LiveScoring(StreamJob):
 class RetrainableScoring(StreamJob):
     """Analyse every event with the latest model, which may be replaced while the stream runs.
 
-    Each micro-batch looks for a newer model in ``model_dir``, whether ``retrain`` or a separate
-    training job put it there. A result names its ``model_version``; null means rules alone.
+    Each micro-batch looks for a newer model in ``model_dir`` (by default ``model`` under the output
+    folder), whether ``retrain`` or a separate training job put it there. A result names its
+    ``model_version``; null means rules alone.
     """
 
     _ROWS = record(SCORED_EVENTS, model_version=TEXT)
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self._model_dir = model_dir
+        self._model_dir = model_dir or self._path("model")
         self._scored = self._table("scored", self._ROWS)
         self._version: Version | None = None
         self._model: AnomalyModel | None = None

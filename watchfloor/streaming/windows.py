@@ -25,9 +25,9 @@ from watchfloor.operators.normalize import records_from_lines
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
 from watchfloor.schemas import BOOLEAN, INSTANT, INT, LONG, TEXT, TEXTS, WINDOW_FIELDS, record
 from watchfloor.sources import files
-from watchfloor.sources.alert_store import AlertStore
-from watchfloor.sources.model_store import load_model
-from watchfloor.sources.versions import Version
+from watchfloor.stores.alerts import AlertStore
+from watchfloor.stores.models import load_model
+from watchfloor.stores.versions import Version
 from watchfloor.streaming.job import StreamJob, each_batch
 from watchfloor.streaming.lateness import LATENESS_SECONDS, delay_micros, is_late
 
@@ -74,7 +74,8 @@ class WindowedJob(StreamJob):
         self._lateness_seconds = lateness_seconds
         self._disorder_seconds = disorder_seconds
         self._event_schema = record(carried, _WINDOW_INPUTS, arrived_at=INSTANT)
-        self._arrivals = self._table("arrivals", record(self._event_schema, second=LONG, late=BOOLEAN))
+        logged = record(self._event_schema, second=LONG, late=BOOLEAN)
+        self._arrivals = self._table("arrivals", logged)
 
     @abstractmethod
     def _events(self, stream: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ class WindowedJob(StreamJob):
         """Store events whose windows are final, once per ``batch`` name."""
 
     def finish(self) -> None:
-        """Close all open windows, also those in the future. For a stream that has ended for good."""
+        """Close all open windows, also future ones. For a stream that has ended for good."""
         versions = self._arrivals.versions
         if not versions.committed:
             return
@@ -136,13 +137,15 @@ class WindowedJob(StreamJob):
             clock = max(before.clock, seen.get["clock"] or before.clock)
             frontier = max(before.frontier, clock - self._lateness_seconds - self._disorder_seconds)
             late_count = before.late_count + (seen.get["late"] or 0)
-            progress = _Progress(before.frontier, frontier, clock, late_count, {**held, batch: clock})
+            held[batch] = clock
+            progress = _Progress(before.frontier, frontier, clock, late_count, held)
             progress.save(self.spark, folder)
 
     def _close_windows(self, version: Version) -> None:
         progress = _Progress.load(self.spark, version)
         if progress.start < progress.frontier:
-            events = self._punctual(progress.held, progress.start - WINDOW_SECONDS, progress.frontier)
+            context_start = progress.start - WINDOW_SECONDS
+            events = self._punctual(progress.held, context_start, progress.frontier)
             featured = with_window_features(events).where(F.col("second") >= progress.start)
             self._emit(featured, version.batch)
 
