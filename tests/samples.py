@@ -64,20 +64,21 @@ def lines(count: int = 300, seed: int = 2) -> list[dict]:
     for event in cleaned(records(count, seed)):
         action = random.choice(["Failed password"] * 4 + ["Accepted password", "sudo", "lookup"])
         message = f"{action} for {event['username'] or '?'} from {event['ip'] or 'console'}"
-        head = f"<{random.choice([34, 38, 38, 86])}>1 {event['event_time'].isoformat()}Z"
+        priority = random.choice([34, 38, 38, 86])
+        head = f"<{priority}>1 {event['event_time'].isoformat()}Z gate sshd 7 - -"
         made.append(
             {
                 "line_id": event["record_id"],
                 "source_host": "gate",
                 "received_at": datetime.fromisoformat(event["parsed_at"]),
-                "line": random.choice([None, " ", "??", *[f"{head} gate sshd 7 - - {message}"] * 40]),
+                "line": random.choice([None, " ", "??", *[f"{head} {message}"] * 40]),
             }
         )
     return made
 
 
 def feature_rows(count: int = 600, seed: int = 3) -> list[dict]:
-    """``feature_rows`` of ordinary traffic over three days, with missing features here and there."""
+    """``feature_rows`` of ordinary traffic over three days, with some features missing."""
     random, made = Random(seed), []
     for number in range(count):
         happened = START + timedelta(days=3) * number / count

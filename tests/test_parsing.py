@@ -1,4 +1,4 @@
-"""Parsing, normalising and cleaning. All lines here, sound or mangled, are made up for the tests."""
+"""Parsing, normalising and cleaning. All lines, sound or mangled, are made up for the tests."""
 
 from datetime import datetime
 from random import Random
@@ -123,7 +123,7 @@ def test_unusable_records_are_dropped_with_a_reason(spark):
     assert reasons == ["bad_timestamp"] * len(times) + ["no_message"]
 
 
-@pytest.mark.parametrize(("step", "times"), [("regexp_replace(", 1), ("Exchange", 0), ("Python", 0)])
+@pytest.mark.parametrize("step, times", [("regexp_replace(", 1), ("Exchange", 0), ("Python", 0)])
 def test_lines_are_matched_once_inside_the_jvm(spark, capsys, step, times):
     lines = spark.range(1).selectExpr("string(id) AS line")
     assert physical_plan(clean(records_from_lines(lines)), capsys).count(step) == times

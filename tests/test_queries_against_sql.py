@@ -25,12 +25,14 @@ STATEMENTS = {
     ingest.clean_log_records: ingest_sql.CLEAN_RECORDS,
     ingest.rejected_log_records: ingest_sql.REJECTED_RECORDS,
     ingest.parse_coverage_by_source: ingest_sql.FORMATS_BY_SOURCE,
+    ingest.unparsed_line_shapes: ingest_sql.UNPARSED_SHAPES,
     ingest.facility_severity_counts: ingest_sql.PRIORITY_COUNTS,
     ingest.tag_frequency: ingest_sql.TAG_COUNTS,
     ingest.ingest_line_accounting: ingest_sql.LINE_ACCOUNTING,
     features.trailing_window_features: features_sql.WINDOW_FEATURES,
     features.event_flags: features_sql.EVENT_FLAGS,
     features.feature_table_daily_refresh: features_sql.DATED_WINDOW_FEATURES,
+    features.late_records_backfill: features_sql.BACKFILLED_WINDOWS,
     features.ip_profiles_incremental: features_sql.IP_PROFILES,
     history.enrich_with_history: history_sql.RUNNING_HISTORY,
     history.history_store_upsert: history_sql.MERGED_HISTORY,
@@ -61,6 +63,8 @@ STATEMENTS = {
     anomalies.analyze_with_saved_model: anomalies_sql.HYBRID_ANALYSIS,
     anomalies.anomaly_threshold: anomalies_sql.RECALIBRATED_THRESHOLD,
     anomalies.anomalies_missed_by_rules: anomalies_sql.UNEXPLAINED_ANOMALIES,
+    anomalies.anomaly_explanations: anomalies_sql.EXPLAINED_ANOMALIES,
+    anomalies.feature_drift_by_day: anomalies_sql.FEATURE_DRIFT,
     anomalies.model_effect_on_risk: anomalies_sql.MODEL_EFFECT,
     anomalies.syslog_to_alert_store: anomalies_sql.ALERTS_FROM_LINES,
     dashboard.alert_store_append: dashboard_sql.APPENDED_STORE,
@@ -72,6 +76,7 @@ STATEMENTS = {
     dashboard.alerts_by_risk: dashboard_sql.HIGH_ALERTS,
     dashboard.recent_alerts_by_risk: dashboard_sql.NEWEST_SERIOUS_ALERTS,
     dashboard.daily_risk_totals: dashboard_sql.DAILY_TOTALS,
+    dashboard.alert_episodes: dashboard_sql.EPISODES,
     dashboard.suspect_ip_dossier: dashboard_sql.DOSSIERS,
     dashboard.linked_alert_sources: dashboard_sql.LINKED_ADDRESSES,
 }

@@ -122,7 +122,7 @@ def test_windows_are_written_once_final_and_leave_out_late_records(run_with_stop
 
 
 @pytest.mark.parametrize(("disorder_seconds", "late_count"), [(0, 1), (3600, 0)])
-def test_a_record_behind_closed_windows_is_kept_as_late(run_with_stops, disorder_seconds, late_count):
+def test_a_record_behind_closed_windows_is_late(run_with_stops, disorder_seconds, late_count):
     times = [datetime(2026, 1, 1, hour).isoformat() for hour in (11, 10)]
     batches = [[{"record_id": 1, "event_time": t, "parsed_at": t, "message": ""}] for t in times]
     job = run_with_stops(LiveFeatures, "log_records", batches, disorder_seconds=disorder_seconds)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NON_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 DIGIT = r"\p{Nd}"
+LETTER = r"\p{L}"
 WORD = r"[\p{L}\p{N}_]"
 NON_WORD = r"[^\p{L}\p{N}_]"
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.text import NON_SPACE
 
+MICROS = 1_000_000
 HOUR = 3600
 DAY = 24 * HOUR
 

@@ -45,7 +45,7 @@ def daily_drift(
     events: DataFrame,
     model: AnomalyModel,
     contamination: float = CONTAMINATION,
-    accuracy: int = 10_000,
+    accuracy: int = 2500,
 ) -> DataFrame:
     """Per day: the events flagged, and a threshold whose rank is within ``1 / accuracy``."""
     return (

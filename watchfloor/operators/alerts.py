@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import array_of_matches
 from watchfloor.functions.scores import CRITICAL, HIGH, INFO, RISK_FLOORS
-from watchfloor.functions.times import to_instant, utc_date
+from watchfloor.functions.times import MICROS, to_instant, utc_date
 from watchfloor.operators.skew import first_per_group
 
 SERIOUS_LEVELS = (CRITICAL, HIGH)
 ALL_LEVELS = "ALL"
 FEED_LENGTH = 20
 TOP_LENGTH = 10
+EPISODE_PAUSE_SECONDS = 1800
 TALLIED_COLUMNS = ("risk_level", "ip", "username", "mitre_tags")
 
 
@@ -122,6 +123,39 @@ def daily_totals(alerts: DataFrame) -> DataFrame:
     )
 
 
+def episodes(alerts: DataFrame, pause_seconds: int = EPISODE_PAUSE_SECONDS) -> DataFrame:
+    """Each address's alerts, merged into episodes that end at a pause of over ``pause_seconds``.
+
+    No such pause fits into a period of that length. So the alerts are first aggregated by address
+    and period, and only those rows, however busy the address is, are put in order.
+    """
+    pause, time = pause_seconds * MICROS, F.col("alert_time")
+    placed = alerts.where("ip IS NOT NULL AND alert_time IS NOT NULL")
+    periods = (
+        distinct_alerts(placed, "ip", "alert_time", "final_score")
+        .withColumn("alert_time", F.unix_micros(to_instant(time)))
+        .groupBy("ip", time - F.pmod(time, F.lit(pause)))
+        .agg(
+            F.min(time).alias("start"),
+            F.max(time).alias("end"),
+            F.count("*").alias("alerts"),
+            F.max("final_score").alias("max_score"),
+        )
+    )
+    in_order = Window.partitionBy("ip").orderBy("start")
+    return (
+        periods.withColumn("after_pause", F.col("start") - F.lag("end").over(in_order) > pause)
+        .withColumn("episode", F.count_if("after_pause").over(in_order) + 1)
+        .groupBy("ip", "episode")
+        .agg(
+            F.timestamp_micros(F.min("start")).alias("first_alert"),
+            F.timestamp_micros(F.max("end")).alias("last_alert"),
+            F.sum("alerts").alias("alerts"),
+            F.max("max_score").alias("max_score"),
+        )
+    )
+
+
 def statistics(alerts: DataFrame, count: int = TOP_LENGTH) -> DataFrame:
     """One row: totals by risk level, top addresses, top accounts and technique coverage."""
     counted = tallies(distinct_alerts(alerts, *TALLIED_COLUMNS))
@@ -187,10 +221,17 @@ def dominant_addresses(alerts: DataFrame, share: float = 0.002) -> DataFrame:
     high by less than ``share / 2`` of ``total_rows``.
     """
     candidates = math.ceil(2 / share)
-    sketch = f"approx_top_k(ip, {candidates}, {4 * candidates})"
-    return (
+    tracked = 4 * candidates
+    # Merging in two steps keeps the sketches of very many tasks from meeting in one.
+    parts = (
         alerts.where("ip IS NOT NULL")
-        .agg(F.expr(sketch).alias("frequent"), F.count("*").alias("total_rows"))
+        .selectExpr("ip", "spark_partition_id() div 256 AS part")
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked}) AS sketch"), F.expr("count(*) AS n"))
+    )
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
+    return (
+        parts.agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_rows"))
         .select(F.inline("frequent").alias("ip", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > share * F.col("total_rows"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions import syslog
 from watchfloor.functions.columns import evaluated_once
 from watchfloor.functions.messages import TAG_PHRASES, earns_tag
-from watchfloor.functions.text import fold_case
+from watchfloor.functions.text import DIGIT, LETTER, fold_case
 from watchfloor.functions.times import to_instant, utc_date
 from watchfloor.operators.normalize import normalize
 from watchfloor.operators.parse import parse_lines
@@ -33,6 +33,25 @@ def formats_by_source(lines: DataFrame, source: str = "source_host") -> DataFram
     )
 
 
+def unparsed_shapes(lines: DataFrame, source: str = "source_host") -> DataFrame:
+    """Group the lines that fit no format by their shape, to see which format to support next.
+
+    In a shape, every run of letters is an "a" and every run of digits a "9".
+    """
+    shape = F.regexp_replace(F.regexp_replace("raw_line", f"{LETTER}+", "a"), f"{DIGIT}+", "9")
+    return (
+        parse_lines(lines)
+        .withColumn("_unknown", evaluated_once(F.col("log_format") == syslog.UNKNOWN))
+        .where("_unknown")
+        .groupBy(shape.alias("shape"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(source).alias("source_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+
+
 def priority_counts(parsed: DataFrame) -> DataFrame:
     """Count the parsed lines that have a priority, and their hosts, per facility and severity."""
     has_priority = F.col("log_format").isin(syslog.RFC5424, syslog.RFC3164)

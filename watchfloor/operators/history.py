@@ -30,7 +30,7 @@ def enrich(records: DataFrame, history: DataFrame, order_by: str) -> DataFrame:
     cold = marked.where(~hot.match()) if hot else marked
     counted = _with_running_counts(cold, stored, ["ip"], order_by)
     if hot:
-        sliced = with_slice(marked.where(hot.match()), order_by, "_slice")
+        sliced = with_slice(marked.where(hot.match()), order_by, "_slice", row_count=hot.row_count)
         balances = _slice_balances(sliced, stored.where(hot.match()))
         counted = counted.unionByName(
             _with_running_counts(sliced, balances, ["ip", "_slice"], order_by).drop("_slice")

@@ -1,7 +1,7 @@
 """Building blocks for data in which one key may hold a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -18,31 +18,36 @@ MAX_PIECES = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of the columns ``keys`` that have too many rows for one task, as hashes."""
+    """The values of the columns ``keys`` that have too many rows for one task."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    rows_by_hash: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the keys of ``rows`` now. Only their hashes and partial counts are shuffled."""
         if is_small(rows):
-            return cls(keys, [])
+            return cls(keys, {})
         largest = (
-            rows.groupBy(F.xxhash64(*keys).alias("hash"))
+            rows.groupBy(F.xxhash64(*keys))
             .count()
             .where(F.col("count") > HOT_KEY_ROWS.of(rows.sparkSession))
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        return cls(keys, [row["hash"] for row in largest])
+        return cls(keys, dict(largest))
+
+    @property
+    def row_count(self) -> int:
+        """How many rows these keys have together."""
+        return sum(self.rows_by_hash.values())
 
     def __len__(self) -> int:
-        return len(self.hashes)
+        return len(self.rows_by_hash)
 
     def match(self) -> Column:
         """Whether a row has one of these keys, of which there must be some; never null."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
+        listed = ", ".join(f"{value}L" for value in self.rows_by_hash)
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
 
 
@@ -77,15 +82,20 @@ def salted_join(facts: DataFrame, table: DataFrame, hot: HotKeys, spread_by: str
     )
 
 
-def with_slice(rows: DataFrame, order_by: str, name: str, slices: int | None = None) -> DataFrame:
+def with_slice(
+    rows: DataFrame, order_by: str, name: str, slices: int | None = None, row_count: int = 0
+) -> DataFrame:
     """Add the number of the row's slice, of about equal slices along a numeric column.
 
     Numbers start at 0 and never fall as ``order_by`` rises, so ordered work on one key can be done
     slice by slice. The cuts are found in one pass and then fixed, which keeps retries consistent.
+    They only balance the work, so with a known ``row_count`` a hundred rows per slice place them.
     """
     slices = slices or _pieces(rows.sparkSession)
+    enough = 100 * slices
+    guides = rows.sample(enough / row_count, seed=0) if row_count > enough else rows
     fractions = [place / slices for place in range(1, slices)]
-    cuts = sorted(set(rows.approxQuantile(order_by, fractions, 0.25 / slices))) or [0.0]
+    cuts = sorted(set(guides.approxQuantile(order_by, fractions, 0.25 / slices))) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by, outputCol=name)
     return slicer.transform(rows).withColumn(name, F.col(name).cast("int"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.model import thresholds
+from watchfloor.model.inspection import explained_anomalies, feature_drift
 from watchfloor.model.scaler import fit_scaler, standardize
 from watchfloor.model.scoring import with_anomaly_scores
 from watchfloor.operators import analysis
@@ -99,6 +100,18 @@ def anomalies_missed_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each anomalous event with the feature that most makes it so, to speed up triage."""
+    explained = explained_anomalies(_events(spark, data_dir), require_model(spark, data_dir))
+    return explained.select("event_id", "anomaly_score", "main_feature", "score_without")
+
+
+def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's features lie from the saved model's training, to know when to retrain."""
+    events = read_table(spark, data_dir, "feature_rows")
+    return feature_drift(events, require_model(spark, data_dir).scaler)
+
+
 def model_effect_on_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How switching the saved model on would move events between risk levels."""
     return analysis.model_effect(_events(spark, data_dir), load_model(spark, data_dir))

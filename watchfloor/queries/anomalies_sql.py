@@ -79,6 +79,26 @@ UNEXPLAINED_ANOMALIES = f"""
 SELECT event_id, event_time, hostname, ip, username, message, anomaly_score, final_score
 FROM ({ANALYZED_EVENTS}) WHERE is_anomaly AND len(rule_ids) = 0"""
 
+_WITH_ONE_RESET = ", ".join(
+    f"if(feature = '{name}', feature_mean, {name}) AS {name}" for name in FEATURES
+)
+_RESET_ANOMALIES = f"""(
+    SELECT event_id, anomaly_score AS own_score, feature AS main_feature, {_WITH_ONE_RESET}
+    FROM {_SCORED_EVENTS} JOIN saved_scaler ON is_anomaly)"""
+
+EXPLAINED_ANOMALIES = f"""
+SELECT event_id, own_score AS anomaly_score, main_feature, reset.anomaly_score AS score_without
+FROM {scored(_RESET_ANOMALIES)} AS reset
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY event_id ORDER BY score_without DESC, list_position({_NAMES}, main_feature))"""
+
+FEATURE_DRIFT = f"""
+SELECT timezone('UTC', event_time)::DATE AS event_date, count(*) AS event_count, feature,
+    avg((value - feature_mean) / feature_scale) AS mean_shift,
+    stddev_pop(value / feature_scale) AS spread_ratio
+FROM {_ONE_ROW_PER_VALUE} JOIN saved_scaler USING (feature)
+GROUP BY ALL"""
+
 MODEL_EFFECT = f"""
 SELECT plain.risk_level AS risk_without, hybrid.risk_level AS risk_with, count(*) AS event_count,
     count(*) FILTER (hybrid.is_anomaly) AS anomaly_count, avg(hybrid.final_score) AS avg_final_score

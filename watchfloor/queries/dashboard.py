@@ -74,6 +74,11 @@ def daily_risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.daily_totals(_alerts(spark, data_dir))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's serious alerts merged into episodes, so that a burst is one item to triage."""
+    return alerts.episodes(alerts.serious(_alerts(spark, data_dir)))
+
+
 def heavy_alert_ips_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that dominate the store, found without counting every address."""
     return alerts.dominant_addresses(_alerts(spark, data_dir))

@@ -68,6 +68,18 @@ SELECT alert_time[:10]::DATE AS alert_date, {_LEVEL_COUNTS},
     total - critical - high - medium - low AS other_levels, avg(final_score) AS avg_score
 FROM {ALERTS} GROUP BY alert_date"""
 
+EPISODES = f"""
+SELECT ip, episode, min(instant) AS first_alert, max(instant) AS last_alert,
+    count(*) AS alerts, max(final_score) AS max_score
+FROM (
+    SELECT *, 1 + count(*) FILTER (after_pause) OVER (PARTITION BY ip ORDER BY instant) AS episode
+    FROM (
+        SELECT ip, final_score, alert_time::TIMESTAMP AS instant,
+            instant - INTERVAL 30 MINUTE > lag(instant) OVER (PARTITION BY ip ORDER BY instant)
+                AS after_pause
+        FROM {_SERIOUS} WHERE ip IS NOT NULL AND alert_time IS NOT NULL))
+GROUP BY ip, episode"""
+
 DOSSIERS = f"""
 SELECT suspects.*, coalesce(brute_force_count, 0) AS stored_failures,
     coalesce(events, 0) AS logged_events, coalesce(users, 0) AS logged_users, last_seen

@@ -1,7 +1,10 @@
 """Window features, event flags and per-address profiles of the normalised records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchfloor.functions.lateness import delay_micros, is_late
+from watchfloor.functions.times import to_instant
 from watchfloor.operators.flags import with_flags
 from watchfloor.operators.profiles import estimated_profiles
 from watchfloor.operators.trailing import with_window_features
@@ -38,6 +41,18 @@ def feature_table_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read().select("record_id", "ip", "event_date", *WINDOW_FIELDS.names)
 
 
+def late_records_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live windows missed: the rows that loading the late records adds or corrects."""
+    events = clean_log_records(spark, data_dir)
+    late = is_late(delay_micros(F.col("event_time"), to_instant(F.col("parsed_at"))))
+    table = FeatureTable(spark, scratch_folder(spark, "feature-table"))
+    table.add(events.where(~late), batch="punctual")
+    table.add(events.where(late), batch="backfill")
+    return table.changes("backfill").selectExpr(
+        "record_id", "ip", "event_time", "is_new AS was_late", *WINDOW_FIELDS.names
+    )
+
+
 def ip_profiles_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved profiles after merging one arrival day at a time."""
     store = ProfileStore(spark, scratch_folder(spark, "profiles"))

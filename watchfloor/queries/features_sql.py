@@ -56,4 +56,10 @@ SELECT record_id, ip, event_time::DATE AS event_date,
     attempts_5min, distinct_users_5min, avg_severity_5min
 FROM ({FEATURED_RECORDS})"""
 
+BACKFILLED_WINDOWS = f"""
+SELECT record_id, ip, event_time,
+    event_time < parsed_at::TIMESTAMP - INTERVAL 600 SECOND AS was_late,
+    attempts_5min, distinct_users_5min, avg_severity_5min
+FROM ({FEATURED_RECORDS}) QUALIFY bool_or(was_late) OVER {FIVE_MINUTES}"""
+
 IP_PROFILES = profiled(f"({CLEAN_RECORDS})")

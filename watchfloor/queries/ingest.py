@@ -44,6 +44,11 @@ def parse_coverage_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.formats_by_source(_lines(spark, data_dir))
 
 
+def unparsed_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that fit no format, grouped by shape, to see which format to support next."""
+    return coverage.unparsed_shapes(_lines(spark, data_dir))
+
+
 def facility_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and hosts per syslog facility and severity."""
     return coverage.priority_counts(parse_lines(_lines(spark, data_dir)))

@@ -112,6 +112,13 @@ SELECT source_host, count(*) AS line_count,
 FROM syslog_lines LEFT JOIN ({PARSED_LINES}) USING (line_id)
 GROUP BY source_host"""
 
+UNPARSED_SHAPES = rf"""
+SELECT regexp_replace(regexp_replace(raw_line, '\pL+', 'a', 'g'), '{_D}+', '9', 'g') AS shape,
+    count(*) AS line_count, count(DISTINCT source_host) AS source_count,
+    min(line_id) AS first_line_id
+FROM syslog_lines JOIN ({PARSED_LINES}) USING (line_id) WHERE log_format = 'UNKNOWN'
+GROUP BY shape"""
+
 PRIORITY_COUNTS = f"""
 SELECT facility, severity, severity_label,
     count(*) AS line_count, count(DISTINCT hostname) AS host_count

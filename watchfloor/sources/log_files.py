@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.text import has_content
 from watchfloor.operators.skew import first_per_group
+from watchfloor.session import BROADCAST_ROWS
 from watchfloor.sources.scratch import materialize
 
 _SPLIT = ["_file", "_split_start"]
@@ -43,7 +44,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.count("*").alias("_lines"), F.max("_position").alias("_last_position")
     )
     last_line_no = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split_start"))
-    shifts = splits.select(*_SPLIT, (last_line_no - F.col("_last_position")).alias("_shift"))
+    shift = (last_line_no - F.col("_last_position")).alias("_shift")
+    shifts = materialize(splits.select(*_SPLIT, shift), "shifts")
+    if shifts.count() <= BROADCAST_ROWS.of(spark):
+        shifts = F.broadcast(shifts)
     numbered = lines.join(shifts, _SPLIT)
     return numbered.selectExpr("file_name", "_position + _shift AS line_no", "line")
 

@@ -53,11 +53,11 @@ class AlertStore:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The alerts that one of ``batches`` added."""
-        return self._table.scan([self._table.versions.find(batch)]).drop("version")
+        return self._table.read_batch(batch)
 
     def add_exported(self, alerts: DataFrame, origin: str) -> None:
         """Take in a ``stored_alerts`` table, each alert once and with its values unchanged."""
-        self.add(alerts, origin, "alert_id", distinct_alerts)
+        self.add(distinct_alerts(alerts), origin, "alert_id", analyze=lambda scored: scored)
 
     def add(
         self,

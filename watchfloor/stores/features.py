@@ -37,6 +37,10 @@ class FeatureTable:
         """One row per event. A filter on ``event_date`` skips the other dates' files."""
         return self._table.read().drop("is_new")
 
+    def changes(self, batch: str) -> DataFrame:
+        """The rows that a batch added (``is_new``) or corrected, for those who must score again."""
+        return self._table.read_batch(batch)
+
     def add(self, events: DataFrame, batch: str) -> None:
         """Add clean events and correct the saved rows that they affect, once per ``batch`` name."""
         if self.has(batch):

@@ -73,12 +73,13 @@ class HistoryStore:
 
     def enrich(self, records: DataFrame, order_by: str, batch: str | None = None) -> DataFrame:
         """Give records their running history, from the store as it was before their ``batch``."""
-        return enrich(records, self._table.read(before=batch), order_by)
+        return enrich(records, self._table.read(before=batch, matching=records), order_by)
 
     def fold(self, records: DataFrame, order_by: str, batch: str) -> None:
         """Add normalised records to the store in arrival order, once per ``batch`` name."""
         if not self.has(batch):
-            self._table.upsert(changed_history(self.read(), records, order_by), batch)
+            saved = self._table.read(matching=records)
+            self._table.upsert(changed_history(saved, records, order_by), batch)
 
 
 def _tolerate_damage(error: Exception, path: str) -> None:

@@ -23,5 +23,5 @@ class ProfileStore:
     def add(self, events: DataFrame, batch: str) -> None:
         """Update or insert the profiles of the clean events' addresses, once per ``batch`` name."""
         if not self.has(batch):
-            changed = profiles.merge(self._table.read(), profiles.summarize(events))
-            self._table.upsert(changed, batch)
+            saved = self._table.read(matching=events)
+            self._table.upsert(profiles.merge(saved, profiles.summarize(events)), batch)

@@ -1,21 +1,15 @@
-"""Records that arrive too late for the live five-minute windows.
+"""A watch on the records that arrive too late for the live five-minute windows."""
 
-Lateness is measured against a record's own arrival time. A watermark would measure it against the
-newest event time seen, so one sender with a wrong clock could make every other record late.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.functions.columns import evaluated_once
-from watchfloor.functions.times import hour_start, to_instant
+from watchfloor.functions.lateness import LATENESS_SECONDS, delay_micros, is_late
+from watchfloor.functions.times import MICROS, hour_start, to_instant
 from watchfloor.schemas import INSTANT, LONG, record
 from watchfloor.streaming.job import StreamJob, each_update
 
-LATENESS_SECONDS = 600
-_MICROS = 1_000_000
-
 HOURLY_COUNTS = record(
     arrival_hour=INSTANT,
     record_count=LONG,
@@ -26,16 +20,6 @@ HOURLY_COUNTS = record(
 )
 
 
-def delay_micros(event_time: Column, arrived_at: Column) -> Column:
-    """How long an event took to arrive; negative if it is dated in the future."""
-    return F.unix_micros(arrived_at) - F.unix_micros(event_time)
-
-
-def is_late(delay: Column, lateness_seconds: int) -> Column:
-    """Whether a ``delay_micros`` is more than the allowed lateness."""
-    return delay > lateness_seconds * _MICROS
-
-
 class LatenessMonitor(StreamJob):
     """Count invalid, late and punctual ``log_records`` per hour of arrival; keep the late ones."""
 
@@ -66,7 +50,7 @@ class LatenessMonitor(StreamJob):
             F.count_if(delay.isNull()).alias("invalid_records"),
             F.count_if(late).alias("late_records"),
             F.count_if(~late).alias("on_time_records"),
-            F.max(F.when(late, F.expr(f"_delay div {_MICROS}"))).alias("max_delay_seconds"),
+            F.max(F.when(late, F.expr(f"_delay div {MICROS}"))).alias("max_delay_seconds"),
         )
         return {
             "late_records": self._append(timed.where(late).select(*stream.columns), "late_records"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from watchfloor.functions.lateness import LATENESS_SECONDS, delay_micros, is_late
 from watchfloor.functions.times import to_instant
 from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
@@ -29,7 +30,6 @@ from watchfloor.stores.alerts import AlertStore
 from watchfloor.stores.models import load_model
 from watchfloor.stores.versions import Version
 from watchfloor.streaming.job import StreamJob, each_batch
-from watchfloor.streaming.lateness import LATENESS_SECONDS, delay_micros, is_late
 
 _WINDOW_INPUTS = record(event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
 _NEVER = 2**62
