@@ -66,3 +66,7 @@ def test_dominant_addresses_are_found_among_very_many(spark, data_dir):
         for ip, row in found.items():
             assert counts[ip] >= 0.001 * total and row["total_rows"] == total
             assert abs(row["estimated_rows"] - counts[ip]) <= 0.001 * total
+
+
+def test_a_store_without_addresses_has_no_dominant_ones(spark):
+    assert rows(alerts.dominant_addresses(frame(spark, "stored_alerts", [{"alert_id": 1}]))) == []

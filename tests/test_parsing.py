@@ -116,6 +116,7 @@ def test_unusable_records_are_dropped_with_a_reason(spark):
     times = [None, "", "-", "1766570400", "2026-01-01", "T12:30:00", "2026-01-01T1:2:3Z"]
     times += [f"2026-{rest}" for rest in ("02-29T00:00:00", "13-01T00:00:00", "01-01T24:00:00")]
     times += [f"2026-01-01T00:00:{rest}" for rest in ("60", "00.1234567", "00 UTC", "00\n", "00z")]
+    times += ["2026-01-01T00:00:00+18:01"]
     given = [{"record_id": n, "event_time": text, "message": ""} for n, text in enumerate(times)]
     records = frame(spark, "log_records", [*given, {"record_id": 99}])
     assert clean(records).count() == 0

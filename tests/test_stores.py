@@ -107,6 +107,19 @@ def test_late_events_correct_the_saved_windows(spark, any_scale, tmp_path):
     assert_same_rows(table.read().select("record_id", *WINDOW_FIELDS.names), expected)
 
 
+def test_windows_reach_across_midnight_at_the_ends_of_the_calendar(spark, tmp_path):
+    table = FeatureTable(spark, str(tmp_path))
+    batches = [
+        {1: "0001-01-02T00:00:00", 2: "9999-12-31T23:59:59"},
+        {3: "0001-01-01T23:55:00", 4: "9999-12-31T23:54:58"},
+    ]
+    for number, times in enumerate(batches):
+        given = [{"record_id": n, "event_time": text, "message": ""} for n, text in times.items()]
+        table.add(clean(frame(spark, "log_records", given)), str(number))
+    changed = table.changes("1").select("record_id", "attempts_5min")
+    assert dict(changed.collect()) == {1: 2, 3: 1, 4: 1}
+
+
 def test_the_alert_store_keeps_each_alert_once(spark, tmp_path):
     exported = frame(spark, "stored_alerts", samples.alerts(50))
     events = frame(spark, "feature_rows", samples.feature_rows(40))

@@ -17,14 +17,19 @@ ALERT_FLOOR = 0.4
 DECIMALS = 4
 
 
+def rounded(score: Column) -> Column:
+    """A score to four decimals. ``F.round`` goes through decimal text, which is far slower."""
+    return F.floor(score * 10**DECIMALS + 0.5) / 10**DECIMALS
+
+
 def ml_score(anomaly_score: Column) -> Column:
     """The anomaly score (negative is unusual) mapped to 0..1, where 0.5 is the threshold."""
-    return F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 0.5 - anomaly_score)), DECIMALS)
+    return rounded(F.greatest(F.lit(0.0), F.least(F.lit(1.0), 0.5 - anomaly_score)))
 
 
 def final_score(rule_score: Column, model_score: Column) -> Column:
     """The weighted mean of both scores, rounded so that it compares cleanly with the floors."""
-    return F.round(RULE_SHARE * rule_score + MODEL_SHARE * model_score, DECIMALS)
+    return rounded(RULE_SHARE * rule_score + MODEL_SHARE * model_score)
 
 
 def risk_level(score: Column) -> Column:

@@ -17,7 +17,10 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 
 def to_instant(text: Column) -> Column:
-    """The instant that an ISO 8601 date and time names (UTC if zoneless), else null."""
+    """The instant that an ISO 8601 date and time names (UTC if zoneless), else null.
+
+    As everywhere in Spark, an offset may be at most 18 hours.
+    """
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchfloor.functions.scores import DECIMALS
+from watchfloor.functions.scores import rounded
 from watchfloor.functions.times import utc_date
 from watchfloor.model.scaler import Scaler, feature_values, standardize
 from watchfloor.model.scoring import AnomalyModel, with_anomaly_scores
@@ -20,7 +20,7 @@ def explained_anomalies(events: DataFrame, model: AnomalyModel) -> DataFrame:
     outcomes = []
     for place, (name, mean) in enumerate(zip(FEATURES, model.scaler.means)):
         raw_score = model.raw_score(*values[:place], F.lit(mean), *values[place + 1 :])
-        score = F.round(raw_score - model.threshold, DECIMALS)
+        score = rounded(raw_score - model.threshold)
         outcomes.append(F.struct(score.alias("score"), F.lit(-place), F.lit(name).alias("feature")))
     return (
         with_anomaly_scores(events, model)

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import evaluated_once
-from watchfloor.functions.scores import DECIMALS
+from watchfloor.functions.scores import rounded
 from watchfloor.model.scaler import Scaler, feature_values
-from watchfloor.model.trees import raw_scores, tree_arrays
+from watchfloor.model.trees import Forest, leaves
 from watchfloor.schemas import DOUBLE, FEATURES
 
 # Every task gets the whole forest, so no model may have more nodes than this. Their number follows
@@ -39,15 +39,13 @@ class AnomalyModel:
         """The vectorised function from the nine feature values to the raw score."""
         means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
         # A fixed order of summation gives equal scores to the last bit, before and after saving.
-        forest = [
-            tree_arrays(tree["nodes"], tree["sample_size"], FEATURES)
-            for tree in self.trees.sort_by("tree_id").to_pylist()
-        ]
+        trees = self.trees.sort_by("tree_id").to_pylist()
+        forest = Forest([leaves(tree["nodes"], tree["sample_size"], FEATURES) for tree in trees])
 
         @F.arrow_udf(DOUBLE)
         def isolation_score(*features: pa.Array) -> pa.Array:
             rows = np.column_stack([feature.to_numpy() for feature in features])
-            return pa.array(raw_scores((rows - means) / scales, forest))
+            return pa.array(forest.raw_scores((rows - means) / scales))
 
         return isolation_score
 
@@ -70,7 +68,7 @@ def with_anomaly_scores(events: DataFrame, model: AnomalyModel | None) -> DataFr
     return with_raw_score(events, model).withColumns(
         {
             "threshold": threshold,
-            "anomaly_score": F.round(raw - threshold, DECIMALS),
+            "anomaly_score": rounded(raw - threshold),
             "is_anomaly": raw < threshold,
         }
     )

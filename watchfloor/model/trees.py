@@ -1,17 +1,24 @@
-"""The two numpy routines that run inside tasks: growing one isolation tree, and walking trees.
+"""The two numpy routines that run inside tasks: growing one isolation tree, and scoring a batch.
 
-See Liu, Ting and Zhou, "Isolation Forest", 2008.
+See Liu, Ting and Zhou, "Isolation Forest", 2008. Rows find their leaves through bit masks instead
+of walking down each tree, after Lucchese and others, "QuickScorer", 2015.
 """
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 
 EULER_GAMMA = 0.5772156649
+WORD_BITS = 64
+# An index grows with the square of its words, so a forest is split over several.
+WORDS_PER_INDEX = 32
+# The masks of this many rows stay in the processor's cache.
+ROWS_PER_STEP = 2000
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,47 +60,78 @@ def grow_tree(
     return nodes
 
 
-class TreeArrays(NamedTuple):
-    """A tree laid out for walking many rows at once. A leaf is its own child."""
+class Leaf(NamedTuple):
+    """Takes the rows that lie above ``low`` and not above ``high`` in every feature."""
 
-    column: np.ndarray
-    cut: np.ndarray
-    children: np.ndarray
-    relative_length: np.ndarray
-    height: int
+    low: list[float]
+    high: list[float]
+    relative_length: float
 
 
-def tree_arrays(nodes: Sequence[dict], sample_size: int, features: Sequence[str]) -> TreeArrays:
-    """Lay out a node list in which the root comes first."""
-    size = len(nodes)
-    column, cut, length = np.zeros(size, np.intp), np.zeros(size), np.zeros(size)
-    children = np.repeat(np.arange(size), 2)
-    queue = [(0, 0)]
-    for place, depth in queue:
-        node = nodes[place]
-        if node.get("feature") is None:
-            length[place] = depth + average_path_length(node["n_rows"])
-            continue
-        if depth >= size:
-            raise ValueError("The nodes do not form a tree.")
-        column[place], cut[place] = features.index(node["feature"]), node["cut"]
-        children[2 * place : 2 * place + 2] = node["left_child"], node["right_child"]
-        queue += [(node["left_child"], depth + 1), (node["right_child"], depth + 1)]
-    # A tree of one row isolates nothing, so it calls every row average.
+def leaves(nodes: Sequence[dict], sample_size: int, features: Sequence[str]) -> Iterator[Leaf]:
+    """The leaves of a node list in which the root comes first, with their path lengths."""
     average = average_path_length(sample_size)
-    relative = length / average if average else np.ones(size)
-    return TreeArrays(column, cut, children, relative, queue[-1][1])
-
-
-def raw_scores(rows: np.ndarray, trees: Sequence[TreeArrays]) -> np.ndarray:
-    """Minus the isolation score of each row: near -1 if it is easily isolated, else nearer 0."""
-    values = np.ascontiguousarray(rows).ravel()
-    row_start = np.arange(len(rows)) * rows.shape[1]
-    total = np.zeros(len(rows))
-    for tree in trees:
-        node = np.zeros(len(rows), np.intp)
-        for _ in range(tree.height):
-            goes_right = values[row_start + tree.column[node]] > tree.cut[node]
-            node = tree.children[2 * node + goes_right]
-        total += tree.relative_length[node]
-    return -np.exp2(-total / len(trees))
+    pending = [(nodes[0], 0, [-math.inf] * len(features), [math.inf] * len(features))]
+    while pending:
+        node, depth, low, high = pending.pop()
+        if depth >= len(nodes):
+            raise ValueError("The nodes do not form a tree.")
+        if node["feature"] is None:
+            length = depth + average_path_length(node["n_rows"])
+            # A tree of one row isolates nothing, so it calls every row average.
+            yield Leaf(low, high, length / average if average else 1.0)
+            continue
+        column = features.index(node["feature"])
+        left_high, right_low = high.copy(), low.copy()
+        left_high[column] = min(high[column], node["cut"])
+        right_low[column] = max(low[column], node["cut"])
+        pending.append((nodes[node["left_child"]], depth + 1, low, left_high))
+        pending.append((nodes[node["right_child"]], depth + 1, right_low, high))
+
+
+class LeafIndex:
+    """For each feature and each stretch between its cuts, one bit per leaf that covers it.
+
+    A word holds leaves of one tree only, so at most one of its bits is set for all features.
+    """
+
+    def __init__(self, words: Sequence[Sequence[Leaf]]) -> None:
+        low, high = np.full((2, len(words), WORD_BITS, len(words[0][0].low)), math.inf)
+        # The last place stands for a word in which no bit is set.
+        self._lengths = np.zeros((len(words), WORD_BITS + 1))
+        for number, word in enumerate(words):
+            used = number, slice(len(word))
+            low[used], high[used], self._lengths[used] = zip(*word)
+        self._cuts, self._masks = [], []
+        for column in range(low.shape[2]):
+            cuts = np.union1d(high[..., column], [math.inf])
+            ends = cuts[:, None, None]
+            covers = (low[..., column] < ends) & (ends <= high[..., column])
+            self._cuts.append(cuts)
+            self._masks.append(np.packbits(covers, axis=2, bitorder="little").view("<u8")[..., 0])
+
+    def total_length(self, rows: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the relative path lengths of the leaves that take it."""
+        taken = ~np.uint64(0)
+        for values, cuts, masks in zip(rows.T, self._cuts, self._masks):
+            taken &= masks.take(np.searchsorted(cuts, values), axis=0, mode="clip")
+        word_starts = np.arange(0, self._lengths.size, WORD_BITS + 1)
+        return self._lengths.take(word_starts + np.bitwise_count(taken - 1)).sum(axis=1)
+
+
+class Forest:
+    """Trees, each given as its ``leaves``, laid out for scoring many rows at once."""
+
+    def __init__(self, trees: Sequence[Iterator[Leaf]]) -> None:
+        words = [word for tree in trees for word in batched(tree, WORD_BITS)]
+        self._indexes = [LeafIndex(group) for group in batched(words, WORDS_PER_INDEX)]
+        self._tree_count = len(trees)
+
+    def raw_scores(self, rows: np.ndarray) -> np.ndarray:
+        """Minus each row's isolation score: near -1 if it is easily isolated, else nearer 0."""
+        total = np.zeros(len(rows))
+        for start in range(0, len(rows), ROWS_PER_STEP):
+            step = slice(start, start + ROWS_PER_STEP)
+            for index in self._indexes:
+                total[step] += index.total_length(rows[step])
+        return -np.exp2(-total / self._tree_count)

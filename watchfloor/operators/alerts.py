@@ -230,8 +230,10 @@ def dominant_addresses(alerts: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(ip, {tracked}) AS sketch"), F.expr("count(*) AS n"))
     )
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
+    # Spark cannot combine zero sketches; with a constant key, an empty store has no group.
     return (
-        parts.agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_rows"))
+        parts.groupBy(F.lit("all"))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("n").alias("total_rows"))
         .select(F.inline("frequent").alias("ip", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") > share * F.col("total_rows"))
     )

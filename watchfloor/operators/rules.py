@@ -142,7 +142,8 @@ def rule_score() -> Column:
 
 def hits(fired: DataFrame, *carried: str) -> DataFrame:
     """One row per event and fired rule: the ``carried`` columns and what the rule reports."""
-    return fired.select(*carried, F.inline("sigma_alerts"))
+    # For a plain ``inline``, Spark would infer a filter that evaluates all rules twice more.
+    return fired.select(*carried, F.inline_outer("sigma_alerts")).where("rule_id IS NOT NULL")
 
 
 def hit_counts(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:

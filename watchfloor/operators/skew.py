@@ -8,7 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchfloor.session import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from watchfloor.session import HOT_KEY_ROWS
+from watchfloor.sources.scratch import is_small
 
 # At most this many keys, the largest, are treated as hot. Any other key then holds under 0.01% of
 # the rows, and the ordinary plan handles it.
@@ -51,12 +52,6 @@ class HotKeys:
         return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all ``rows``, by the estimate that Spark uses for broadcasts."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < SMALL_INPUT_BYTES.of(rows.sparkSession)
-
-
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``facts`` to a ``table`` with one row per key, without piling a key on one task.
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.operators.clean import clean
 from watchfloor.operators.flags import with_flags
 from watchfloor.operators.profiles import profiles
-from watchfloor.operators.skew import is_small
 from watchfloor.operators.trailing import with_window_features
 from watchfloor.sources.json_logs import read_json_logs, read_rejected_lines
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources.scratch import cheap_to_reread
 from watchfloor.sources.tables import overwrite_table
 
 
@@ -38,8 +37,7 @@ def build_features(events: DataFrame) -> DataFrame:
 
     The window step reads a large input more than once, so that is written out and not parsed again.
     """
-    parsed_once = events if is_small(events) else materialize(events, "events")
-    return with_flags(with_window_features(parsed_once))
+    return with_flags(with_window_features(cheap_to_reread(events, "events")))
 
 
 def write_features(events: DataFrame, output_dir: str) -> DataFrame:

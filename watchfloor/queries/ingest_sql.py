@@ -25,7 +25,8 @@ _TAGS = """(VALUES
 
 def instant(text: str) -> str:
     """The zoneless UTC timestamp of a valid time text, else null."""
-    shape = r"\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
+    offset = r"[+-]((0\d|1[0-7]):[0-5]\d|18:00)"
+    shape = rf"\d{{4}}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{1,6}})?(Z|{offset})?"
     zoned = rf"if(regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$'), {text}, {text} || 'Z')"
     in_utc = f"timezone('UTC', try_cast({zoned} AS TIMESTAMPTZ))"
     return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {in_utc} END"

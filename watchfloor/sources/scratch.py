@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.session import SMALL_INPUT_BYTES
 from watchfloor.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,6 +24,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all ``rows``, by the estimate that Spark uses for broadcasts."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate < SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def cheap_to_reread(rows: DataFrame, label: str) -> DataFrame:
+    """``materialize`` costly ``rows``, unless they are so few that writing them would cost more."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def with_row_ids(rows: DataFrame, id_column: str) -> DataFrame:
     """``rows`` if they have ``id_column``; else a written copy with ids, which no retry changes."""
     if id_column in rows.columns:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import DAY, utc_date
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
 from watchfloor.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, WINDOW_FIELDS, record
+from watchfloor.sources.scratch import cheap_to_reread
 from watchfloor.stores.versions import VersionedTable
 
 _INPUTS = record(record_id=LONG, event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
@@ -47,7 +48,7 @@ class FeatureTable:
             return
         rows = events.selectExpr(*_INPUTS.names, "true AS is_new")
         if self._table.versions.live():
-            rows = rows.unionByName(self._saved_near(events))
+            rows = cheap_to_reread(rows.unionByName(self._saved_near(events)), "affected")
         changed = (
             with_window_features(rows, extra_sums={"gained": F.col("is_new").cast("int")})
             .where("gained > 0")
@@ -62,13 +63,13 @@ class FeatureTable:
             first, last = (f"floor({second} / {length})" for second in _REACH)
             return f"explode(sequence({first}, {last})) AS period"
 
-        days = events.selectExpr(periods_reached(DAY)).distinct()
-        dates = [row[0] for row in days.selectExpr("date_from_unix_date(int(period))").collect()]
+        # The calendar bounds this list, however many events there are.
+        days = [row.period for row in events.selectExpr(periods_reached(DAY)).distinct().collect()]
         reached = events.selectExpr("ip AS address", periods_reached(WINDOW_SECONDS)).distinct()
         is_near = F.expr(f"ip <=> address AND floor({_SECOND} / {WINDOW_SECONDS}) = period")
         return (
             self._table.scan(self._table.versions.live())
-            .where(F.col("is_new") & F.col("event_date").isin(dates))
+            .where(F.col("is_new") & F.unix_date("event_date").isin(days))
             .join(reached, is_near, "semi")
             .selectExpr(*_INPUTS.names, "false AS is_new")
         )
