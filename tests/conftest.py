@@ -35,6 +35,8 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         # An awkward zone with daylight saving, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # Hides the working folder from Python workers, which must do without the package.
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -76,8 +76,8 @@ def test_watched_files_are_read_once(spark, tmp_path):
 def test_broker_messages_keep_their_offsets(spark, tmp_path):
     lines = frame(spark, "syslog_lines", samples.lines(60))
     messages = lines.selectExpr(
-        *("binary(source_host) AS key", "binary(line) AS value", "received_at AS timestamp"),
-        *("'syslog' AS topic", "0 AS partition", "line_id AS offset"),
+        "binary(source_host) AS key", "binary(line) AS value", "received_at AS timestamp",
+        "'syslog' AS topic", "0 AS partition", "line_id AS offset",
     )
     for part in ("offset < 90", "offset >= 90"):
         messages.where(part).write.mode("append").parquet(f"{tmp_path}/topic")
@@ -118,7 +118,8 @@ def test_windows_are_written_once_final_and_leave_out_late_records(run_with_stop
     for _ in range(2):
         job.finish()
     assert_same_rows(job.read().select(*FIGURES), expected)
-    assert job.late_count() == job.late_events().count() == len(events) - len(expected)
+    late_count = len(events) - len(expected)
+    assert job.arrivals.late_count() == job.arrivals.late_events().count() == late_count
 
 
 @pytest.mark.parametrize(("disorder_seconds", "late_count"), [(0, 1), (3600, 0)])
@@ -127,7 +128,7 @@ def test_a_record_behind_closed_windows_is_late(run_with_stops, disorder_seconds
     batches = [[{"record_id": 1, "event_time": t, "parsed_at": t, "message": ""}] for t in times]
     job = run_with_stops(LiveFeatures, "log_records", batches, disorder_seconds=disorder_seconds)
     job.finish()
-    assert (job.late_count(), job.read().count()) == (late_count, 2 - late_count)
+    assert (job.arrivals.late_count(), job.read().count()) == (late_count, 2 - late_count)
 
 
 def test_alerts(spark, data_dir, run_with_stops):

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import array_of_matches
-from watchfloor.functions.text import DIGIT, NON_WORD, SPACE, WORD, is_ascii
+from watchfloor.functions.text import unicode_aware
 
 BRUTE_FORCE = "brute_force"
 PRIVILEGE_ESC = "privilege_esc"
@@ -23,23 +23,21 @@ TAG_PHRASES = {
     "malware": ("malware", "trojan", "virus", "ransomware"),
 }
 
-# Four dotted groups of one to three digits that stand alone; their range is not checked.
-ADDRESS = rf"(?:\A|{NON_WORD})((?:{DIGIT}{{1,3}}+\.){{3}}{DIGIT}{{1,3}}+)(?!{WORD})"
-# The same for ASCII text. Starting with the digit lets the search skip all other characters.
-ASCII_ADDRESS = r"\d(?<!\w\d)\d{0,2}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w)"
-# The word after "for", "user" or "by", in any case.
-ACCOUNT = f"(?iu:for|user|by){SPACE}++({WORD}+)"
+# An address is four dotted groups of one to three digits that stand alone, whatever their range.
+ADDRESS = r"\W((?:\d{1,3}\.){3}\d{1,3})(?!\w)"
+# An account is the word after "for", "user" or "by", in any case.
+ACCOUNT = r"(?iu:for|user|by)\s+(\w+)"
 
 
 def first_address(message: Column) -> Column:
     """The leftmost IPv4 address in ``message``, or '' if there is none."""
-    in_ascii = F.regexp_extract(message, ASCII_ADDRESS, 0)
-    return F.when(is_ascii(message), in_ascii).otherwise(F.regexp_extract(message, ADDRESS, 1))
+    # With a space in front, an address at the very start follows a non-word character too.
+    return F.regexp_extract(F.concat(F.lit(" "), message), unicode_aware(ADDRESS), 1)
 
 
 def first_account(message: Column) -> Column:
     """The leftmost account name in ``message``, or '' if there is none."""
-    return F.regexp_extract(message, ACCOUNT, 1)
+    return F.regexp_extract(message, unicode_aware(ACCOUNT), 1)
 
 
 def earns_tag(folded_message: Column, tag: str) -> Column:

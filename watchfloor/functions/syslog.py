@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import DIGIT, NON_SPACE, SPACE, WORD, ascii_digits
+from watchfloor.functions.text import ascii_digits, unicode_aware
 
 RFC5424, RFC3164, AUTH_LOG, UNKNOWN = "RFC5424", "RFC3164", "AUTH_LOG", "UNKNOWN"
 
@@ -14,22 +14,14 @@ DEFAULT_SEVERITY = 6
 # A longer priority may not fit a 64-bit integer, so it gets no facility.
 MAX_PRIORITY_DIGITS = 18
 
-_GAP = f"{SPACE}++"
-_TOKEN = f"{NON_SPACE}++"
-_NUMBER = f"{DIGIT}++"
-
-# Groups 1 to 6: priority, time, host, process, pid, message. The message id and the first
-# structured-data element are skipped.
-_RFC5424_LINE = (
-    f"<({_NUMBER})>1{_GAP}({_TOKEN}){_GAP}({_TOKEN}){_GAP}({_TOKEN}){_GAP}({_TOKEN})"
-    rf"{_GAP}{_TOKEN}{_GAP}(?:\[.*?\]|-){SPACE}*(.*)"
-)
-# Groups 7 to 12: the same six fields. RFC 3164 is an auth.log line with a priority in front.
-_BSD_LINE = (
-    f"(?:<({_NUMBER})>)?({WORD}{{3}}{_GAP}{_NUMBER}{_GAP}{_NUMBER}:{_NUMBER}:{_NUMBER})"
-    rf"{_GAP}({_TOKEN}){_GAP}({NON_SPACE}+?)(?:\[({_NUMBER})\])?:{SPACE}+(.+)"
-)
-_ANY_LINE = rf"(?d)\A(?:{_RFC5424_LINE}|{_BSD_LINE}|)(?s:.*)"
+# The line formats. Each has six groups: priority, time, host, process, pid and message.
+# In RFC 5424, the message id and the first structured-data element are skipped.
+RFC5424_LINE = r"<(\d+)>1\s+(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+\S+\s+(?:\[.*?\]|-)\s*(.*)"
+# A BSD line is RFC 3164 if it has the priority, and an auth.log line if not.
+BSD_LINE = r"(?:<(\d+)>)?(\w{3}\s+\d+\s+\d+:\d+:\d+)\s+(\S+)\s+(\S+?)(?:\[(\d+)\])?:\s+(.+)"
+
+# Takes the whole of any line. With the flag d, only a line feed stops a dot.
+_ANY_LINE = unicode_aware(rf"(?d)\A(?:{RFC5424_LINE}|{BSD_LINE}|)(?s:.*)")
 
 # Where each part comes from. Only the BSD time can hold a line feed, so it comes last.
 _PARTS = {

@@ -1,21 +1,29 @@
 """Unicode character classes and text helpers shared by the parser and the normaliser."""
 
+import re
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java's \s, \d and \w know only ASCII, while account names and padding in logs do not stop there.
-SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-NON_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
-DIGIT = r"\p{Nd}"
-LETTER = r"\p{L}"
-WORD = r"[\p{L}\p{N}_]"
-NON_WORD = r"[^\p{L}\p{N}_]"
+# Java's shorthand classes know only ASCII, while names and padding in logs do not stop there.
+JAVA_CLASSES = {
+    r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
+    r"\S": r"[^\p{IsWhite_Space}\x1c-\x1f]",
+    r"\d": r"\p{Nd}",
+    r"\w": r"[\p{L}\p{N}_]",
+    r"\W": r"[^\p{L}\p{N}_]",
+}
 
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
+def unicode_aware(pattern: str, classes: Mapping[str, str] = JAVA_CLASSES) -> str:
+    """``pattern`` with its shorthand classes widened to all of Unicode."""
+    return re.sub(r"\\.", lambda escape: classes.get(escape[0], escape[0]), pattern)
+
+
 def strip(text: Column) -> Column:
     """``text`` without leading and trailing Unicode white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -23,7 +31,7 @@ def strip(text: Column) -> Column:
 
 def has_content(text: Column) -> Column:
     """Whether ``text`` holds more than white space; null for null."""
-    return text.rlike(NON_SPACE)
+    return text.rlike(unicode_aware(r"\S"))
 
 
 def is_ascii(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchfloor.functions.text import NON_SPACE
+from watchfloor.functions.text import unicode_aware
 
 MICROS = 1_000_000
 HOUR = 3600
@@ -51,7 +51,7 @@ def hour_start(instant: Column) -> Column:
 def time_tokens(time_text: Column) -> Column:
     """The white-space-separated parts of a yearless time; null for text that looks like ISO."""
     looks_iso = time_text.contains("T") | time_text.contains("-")
-    return F.when(~looks_iso, F.regexp_extract_all(time_text, F.lit(f"{NON_SPACE}+"), 0))
+    return F.when(~looks_iso, F.regexp_extract_all(time_text, F.lit(unicode_aware(r"\S+")), 0))
 
 
 def to_iso_text(time_text: Column, tokens: Column, parsed_at: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions import syslog
 from watchfloor.functions.columns import evaluated_once
 from watchfloor.functions.messages import TAG_PHRASES, earns_tag
-from watchfloor.functions.text import DIGIT, LETTER, fold_case
+from watchfloor.functions.text import fold_case
 from watchfloor.functions.times import to_instant, utc_date
 from watchfloor.operators.normalize import normalize
 from watchfloor.operators.parse import parse_lines
@@ -38,7 +38,7 @@ def unparsed_shapes(lines: DataFrame, source: str = "source_host") -> DataFrame:
 
     In a shape, every run of letters is an "a" and every run of digits a "9".
     """
-    shape = F.regexp_replace(F.regexp_replace("raw_line", f"{LETTER}+", "a"), f"{DIGIT}+", "9")
+    shape = F.regexp_replace(F.regexp_replace("raw_line", r"\p{L}+", "a"), r"\p{Nd}+", "9")
     return (
         parse_lines(lines)
         .withColumn("_unknown", evaluated_once(F.col("log_format") == syslog.UNKNOWN))

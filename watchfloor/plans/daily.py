@@ -34,10 +34,10 @@ def load_all_days(records: DataFrame, table: DailyTable) -> None:
     """
     spark = records.sparkSession
     folder = f"{scratch_folder(spark, 'days')}/events"
-    events = clean(records).select(*_USED, F.substring("parsed_at", 1, 10).alias("day"))
-    events.write.partitionBy("day").parquet(folder)
-    reader = spark.read.schema(events.drop("day").schema)
+    day = F.substring("parsed_at", 1, 10)
+    missing = clean(records.where(~day.isin(table.batches())))
+    missing.select(*_USED, day.alias("day")).write.partitionBy("day").parquet(folder)
+    reader = spark.read.schema(missing.select(*_USED).schema)
     for name in files.list_names(spark, folder):
-        day = name.removeprefix("day=")
-        if day != name and not table.has(day):
-            table.add(reader.parquet(f"{folder}/{name}"), batch=day)
+        if name.startswith("day="):
+            table.add(reader.parquet(f"{folder}/{name}"), batch=name.removeprefix("day="))

@@ -57,8 +57,8 @@ def hybrid_scores_fresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     model = train_and_save(events, scratch_folder(spark, "model"))
     return analysis.analyze(events, model).select(
-        *("event_id", "rule_ids", "sigma_score", "anomaly_score", "is_anomaly"),
-        *("ml_score", "final_score", "risk_level", "alert"),
+        "event_id", "rule_ids", "sigma_score", "anomaly_score", "is_anomaly",
+        "ml_score", "final_score", "risk_level", "alert",
     )
 
 
@@ -95,8 +95,8 @@ def anomalies_missed_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalous events on which no rule fires: leads for hunting and for new rules."""
     leads = analysis.unexplained_anomalies(_events(spark, data_dir), require_model(spark, data_dir))
     return leads.select(
-        *("event_id", "event_time", "hostname", "ip", "username", "message"),
-        *("anomaly_score", "final_score"),
+        "event_id", "event_time", "hostname", "ip", "username", "message",
+        "anomaly_score", "final_score",
     )
 
 
@@ -121,9 +121,9 @@ def syslog_to_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after every stage has run on the raw lines, with the saved model."""
     store = run_detection(spark, data_dir, data_dir, scratch_folder(spark, "detection"))
     return store.read().selectExpr(
-        *("source_id AS line_id", "event_time", "ip", "username", "message"),
-        *("brute_force_store_count", "total_events_seen"),
-        *("mitre_tags", "anomaly_score", "final_score", "risk_level", "alert"),
+        "source_id AS line_id", "event_time", "ip", "username", "message",
+        "brute_force_store_count", "total_events_seen",
+        "mitre_tags", "anomaly_score", "final_score", "risk_level", "alert",
     )
 
 
@@ -131,8 +131,8 @@ def syslog_to_trained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after a new site's first run, which trains a model on its own raw lines."""
     store = run_first_detection(spark, data_dir, scratch_folder(spark, "first-detection"))
     return store.read().selectExpr(
-        *("source_id AS line_id", "event_time", "ip", "rule_ids", "sigma_score"),
-        *("anomaly_score", "is_anomaly", "final_score", "risk_level"),
+        "source_id AS line_id", "event_time", "ip", "rule_ids", "sigma_score",
+        "anomaly_score", "is_anomaly", "final_score", "risk_level",
     )
 
 

@@ -1,15 +1,25 @@
 """DuckDB statements of the results in ``ingest``, and the stages that later statements build on."""
 
-_BLANKS = r"\t-\r\x1c-\x1f\x85\p{Z}"
-_S, _NON_S, _D = f"[{_BLANKS}]", f"[^{_BLANKS}]", r"\p{Nd}"
-_W, _NON_W = r"[\pL\pN_]", r"[^\pL\pN_]"
-
-# The line formats; their groups are priority, time, host, process, pid and message.
-_RFC5424 = rf"^<({_D}+)>1{f'{_S}+({_NON_S}+)' * 4}{_S}+{_NON_S}+{_S}+(?:\[.*?\]|-){_S}*(.*)"
-_BSD = (
-    f"^(?:<({_D}+)>)?({_W}{{3}}{_S}+{_D}+{_S}+{_D}+:{_D}+:{_D}+){_S}+({_NON_S}+)"
-    rf"{_S}+({_NON_S}+?)(?:\[({_D}+)\])?:{_S}+(.+)"
-)
+from functools import partial
+
+from watchfloor.functions.syslog import BSD_LINE, RFC5424_LINE
+from watchfloor.functions.text import unicode_aware
+
+# The Unicode classes as DuckDB spells them.
+_RE2_CLASSES = {
+    r"\s": r"[\t-\r\x1c-\x1f\x85\pZ]",
+    r"\S": r"[^\t-\r\x1c-\x1f\x85\pZ]",
+    r"\d": r"\p{Nd}",
+    r"\w": r"[\pL\pN_]",
+    r"\W": r"[^\pL\pN_]",
+}
+_pattern = partial(unicode_aware, classes=_RE2_CLASSES)
+
+_RFC5424, _BSD = _pattern(f"^{RFC5424_LINE}"), _pattern(f"^{BSD_LINE}")
+_PADDING, _TOKEN = _pattern(r"^\s+|\s+$"), _pattern(r"\S+")
+# The address and the account in a message.
+_ADDRESS = _pattern(r"(?:^|\W)((?:\d{1,3}\.){3}\d{1,3})(?:$|\W)")
+_ACCOUNT = _pattern(r"(?i:for|user|by)\s+(\w+)")
 _GROUPS = "['priority', 'time_text', 'hostname', 'process', 'pid', 'message']"
 
 # Each tag's place in the list, its name and its phrases.
@@ -34,7 +44,7 @@ def instant(text: str) -> str:
 
 def normalized(parsed: str, carried: str) -> str:
     """The ``carried`` columns and the common record of each row of the relation ``parsed``."""
-    return rf"""
+    return f"""
 SELECT {carried},
     CASE WHEN coalesce(time_text, '') = '' THEN parsed_at
          WHEN regexp_matches(time_text, '[T-]') OR len(tokens) != 3 THEN time_text
@@ -42,13 +52,12 @@ SELECT {carried},
                      if(length(tokens[2]) = 1, '0', '') || tokens[2], tokens[3])
     END AS event_time,
     coalesce(hostname, 'unknown') AS hostname,
-    nullif(regexp_extract(
-        message, '(?:^|{_NON_W})((?:{_D}{{1,3}}\.){{3}}{_D}{{1,3}})(?:$|{_NON_W})', 1), '') AS ip,
-    nullif(regexp_extract(message, '(?i:for|user|by){_S}+({_W}+)', 1), '') AS username,
+    nullif(regexp_extract(message, '{_ADDRESS}', 1), '') AS ip,
+    nullif(regexp_extract(message, '{_ACCOUNT}', 1), '') AS username,
     coalesce(process, 'unknown') AS process, pid, coalesce(message, '') AS message,
     coalesce(severity, 6) AS severity, severity_label, log_format, raw_line, parsed_at, tags
 FROM (
-    SELECT *, regexp_extract_all(time_text, '{_NON_S}+') AS tokens,
+    SELECT *, regexp_extract_all(time_text, '{_TOKEN}') AS tokens,
         list_position([strftime(make_date(2000, m, 1), '%b') FOR m IN range(1, 13)], tokens[1])
             AS month_no,
         (SELECT coalesce(list(tag ORDER BY place), []) FROM {_TAGS}
@@ -67,7 +76,7 @@ WHERE message IS NOT NULL AND event_time IS NOT NULL"""
 
 PARSED_LINES = f"""
 WITH stripped AS (
-    SELECT line_id, received_at, regexp_replace(line, '^{_S}+|{_S}+$', '', 'g') AS raw_line
+    SELECT line_id, received_at, regexp_replace(line, '{_PADDING}', '', 'g') AS raw_line
     FROM syslog_lines),
 matched AS (
     SELECT *,
@@ -114,7 +123,7 @@ FROM syslog_lines LEFT JOIN ({PARSED_LINES}) USING (line_id)
 GROUP BY source_host"""
 
 UNPARSED_SHAPES = rf"""
-SELECT regexp_replace(regexp_replace(raw_line, '\pL+', 'a', 'g'), '{_D}+', '9', 'g') AS shape,
+SELECT regexp_replace(regexp_replace(raw_line, '\pL+', 'a', 'g'), '\p{{Nd}}+', '9', 'g') AS shape,
     count(*) AS line_count, count(DISTINCT source_host) AS source_count,
     min(line_id) AS first_line_id
 FROM syslog_lines JOIN ({PARSED_LINES}) USING (line_id) WHERE log_format = 'UNKNOWN'

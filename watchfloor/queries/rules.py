@@ -21,8 +21,8 @@ def analyze_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick triage of each raw line on its own. Rules that need window or hour features rest."""
     records = records_from_lines(read_table_on_all_cores(spark, data_dir, "syslog_lines"))
     return analyze(records).select(
-        *("line_id", "ip", "username", "severity", "tags"),
-        *("rule_ids", "mitre_tags", "final_score", "risk_level", "alert"),
+        "line_id", "ip", "username", "severity", "tags",
+        "rule_ids", "mitre_tags", "final_score", "risk_level", "alert",
     )
 
 

@@ -48,8 +48,9 @@ SELECT *,
     [hit.rule_id FOR hit IN sigma_alerts] AS rule_ids,
     [hit.mitre FOR hit IN sigma_alerts] AS mitre_tags,
     coalesce(list_max([
-        CASE hit.severity WHEN 'CRITICAL' THEN 4 WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 ELSE 1 END
-        FOR hit IN sigma_alerts]), 0) / 4 AS sigma_score,
+        CASE hit.severity WHEN 'CRITICAL' THEN 1.0 WHEN 'HIGH' THEN 0.75
+                          WHEN 'MEDIUM' THEN 0.5 ELSE 0.25 END
+        FOR hit IN sigma_alerts]), 0)::DOUBLE AS sigma_score,
     round(greatest(0, least(1, 0.5 - anomaly_score)), 4) AS ml_score,
     round(0.6 * sigma_score + 0.4 * ml_score, 4) AS final_score,
     CASE WHEN final_score >= 0.8 THEN 'CRITICAL' WHEN final_score >= 0.6 THEN 'HIGH'

@@ -62,6 +62,8 @@ RECORD_FIELDS = record(
     tags=TEXTS,
 )
 
+# What the five-minute features are computed from, and the features themselves.
+WINDOW_INPUTS = record(event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
 WINDOW_FIELDS = record(attempts_5min=LONG, distinct_users_5min=LONG, avg_severity_5min=DOUBLE)
 
 FLAG_FIELDS = record(

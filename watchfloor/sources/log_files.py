@@ -7,6 +7,7 @@ dropped, and names that start with a dot or an underscore are skipped.
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from watchfloor.functions.text import has_content
 from watchfloor.operators.skew import first_per_group
@@ -25,11 +26,16 @@ def watch_lines(
     spark: SparkSession, path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """``read_lines`` as a stream that reads each file once. Files must appear complete."""
-    reader = spark.readStream
+    return _decoded(folder_watcher(spark, max_files_per_batch).text(path))
+
+
+def folder_watcher(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files, oldest first. A limit per batch works a backlog off in steps."""
+    # A file moved in from an archive keeps its old date, and by default Spark would ignore it.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A file moved in from an archive keeps its old date, and by default Spark would ignore it.
-    return _decoded(reader.option("maxFileAge", "36500d").text(path, recursiveFileLookup=True))
+    return reader
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from watchfloor.schemas import TABLES
 from watchfloor.sources import files
+from watchfloor.sources.log_files import folder_watcher
 
 # Parquet splits only between row groups, which commonly have this size.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -25,14 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for work that is costly per row, such as parsing.
 
-    A table too small to give every core a row group is spread by its first column, its id. A larger
-    one is read as it lies, without a shuffle.
+    A table whose row groups would leave most cores idle is spread by its first column, its id. A
+    larger one is read as it lies, without a shuffle.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     size = files.size_in_bytes(spark, table_path(data_dir, name))
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * ROW_GROUP_BYTES:
+    if tasks < 2 or size >= cores / 2 * ROW_GROUP_BYTES:
         return table
     return table.repartition(tasks, table.columns[0])
 
@@ -48,6 +49,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def watch_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, as rows of a standard table."""
-    return spark.readStream.schema(TABLES[name]).parquet(folder, recursiveFileLookup=True)
+    return folder_watcher(spark, max_files_per_batch).schema(TABLES[name]).parquet(folder)

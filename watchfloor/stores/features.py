@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.times import DAY, utc_date
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
-from watchfloor.schemas import BOOLEAN, DATE, INSTANT, INT, LONG, TEXT, WINDOW_FIELDS, record
+from watchfloor.schemas import BOOLEAN, DATE, LONG, WINDOW_FIELDS, WINDOW_INPUTS, record
 from watchfloor.sources.scratch import cheap_to_reread
 from watchfloor.stores.versions import VersionedTable
 
-_INPUTS = record(record_id=LONG, event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
+_INPUTS = record(record(record_id=LONG), WINDOW_INPUTS)
 # ``is_new`` marks the row with which a record entered the table; its later rows are corrections.
 _ROWS = record(_INPUTS, WINDOW_FIELDS, is_new=BOOLEAN, event_date=DATE)
 
@@ -30,9 +30,9 @@ class FeatureTable:
             spark, path, _ROWS, key=["event_date", "record_id"], partition_by=["event_date"]
         )
 
-    def has(self, batch: str) -> bool:
-        """Whether this batch has been added."""
-        return self._table.has(batch)
+    def batches(self) -> list[str]:
+        """The names of the batches that have been added, oldest first."""
+        return self._table.batches()
 
     def read(self) -> DataFrame:
         """One row per event. A filter on ``event_date`` skips the other dates' files."""
@@ -44,7 +44,7 @@ class FeatureTable:
 
     def add(self, events: DataFrame, batch: str) -> None:
         """Add clean events and correct the saved rows that they affect, once per ``batch`` name."""
-        if self.has(batch):
+        if self._table.has(batch):
             return
         rows = events.selectExpr(*_INPUTS.names, "true AS is_new")
         if self._table.versions.live():

@@ -12,9 +12,9 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, profiles.SUMMARY, key=["ip"])
 
-    def has(self, batch: str) -> bool:
-        """Whether this batch has been added."""
-        return self._table.has(batch)
+    def batches(self) -> list[str]:
+        """The names of the batches that have been added, oldest first."""
+        return self._table.batches()
 
     def read(self) -> DataFrame:
         """One profile per address."""
@@ -22,6 +22,6 @@ class ProfileStore:
 
     def add(self, events: DataFrame, batch: str) -> None:
         """Update or insert the profiles of the clean events' addresses, once per ``batch`` name."""
-        if not self.has(batch):
+        if not self._table.has(batch):
             saved = self._table.read(matching=events)
             self._table.upsert(profiles.merge(saved, profiles.summarize(events)), batch)

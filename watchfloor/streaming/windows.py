@@ -1,65 +1,34 @@
 """Trailing five-minute features on a live stream, equal to those of the batch operator.
 
-An event that is not late lies at most ten minutes before its own arrival. So once the arrival clock
-has moved on, every second more than ten minutes behind it is final: that is the frontier. Each
-micro-batch is logged to the table ``arrivals``, and the events that the frontier has just passed
-get their features from the batch operator, with the five minutes before them as context. Holding
-the open windows in a table, not in keyed state, keeps a burst from one address off a single task.
+Keyed streaming state would hand a burst from one address to a single task, and a watermark would
+follow the event that is dated furthest into the future. So the open windows are held in an
+``ArrivalLog``, and each micro-batch runs the batch operator on those that have just become final.
 """
 
-import json
 from abc import abstractmethod
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from watchfloor.functions.lateness import LATENESS_SECONDS, delay_micros, is_late
+from watchfloor.functions.lateness import LATENESS_SECONDS
 from watchfloor.functions.times import to_instant
 from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
 from watchfloor.operators.flags import with_flags
 from watchfloor.operators.normalize import records_from_lines
-from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
-from watchfloor.schemas import BOOLEAN, INSTANT, INT, LONG, TEXT, TEXTS, WINDOW_FIELDS, record
-from watchfloor.sources import files
+from watchfloor.schemas import LONG, TEXT, TEXTS, WINDOW_FIELDS, WINDOW_INPUTS, record
 from watchfloor.stores.alerts import AlertStore
+from watchfloor.stores.arrivals import ArrivalLog
 from watchfloor.stores.models import load_model
-from watchfloor.stores.versions import Version
 from watchfloor.streaming.job import StreamJob, each_batch
 
-_WINDOW_INPUTS = record(event_time=INSTANT, ip=TEXT, username=TEXT, severity=INT)
-_NEVER = 2**62
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """Where a batch left the stream. It closed the seconds from ``start`` up to ``frontier``."""
-
-    start: int = -_NEVER
-    frontier: int = -_NEVER
-    clock: int = -_NEVER
-    late_count: int = 0
-    # The batches whose events may still be in an open window, each with its arrival clock.
-    held: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def load(cls, spark: SparkSession, version: Version) -> "_Progress":
-        return cls(**json.loads(files.read_text(spark, f"{version.folder}/_progress.json")))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_text(spark, f"{folder}/_progress.json", json.dumps(asdict(self)))
-
 
 class WindowedJob(StreamJob):
     """Hands each punctual event to ``_emit`` once, with its features, when its window is final.
 
-    The stream should come in arrival order. If it can be out of order, as with several broker
-    partitions, ``disorder_seconds`` holds the frontier back by that much. An event that turns up
-    behind the frontier all the same counts as late.
+    ``arrivals`` counts and keeps the late events.
     """
 
     def __init__(
@@ -71,11 +40,14 @@ class WindowedJob(StreamJob):
         disorder_seconds: int,
     ) -> None:
         super().__init__(spark, output_dir)
-        self._lateness_seconds = lateness_seconds
-        self._disorder_seconds = disorder_seconds
-        self._event_schema = record(carried, _WINDOW_INPUTS, arrived_at=INSTANT)
-        logged = record(self._event_schema, second=LONG, late=BOOLEAN)
-        self._arrivals = self._table("arrivals", logged)
+        self.arrivals = ArrivalLog(
+            spark, self._path("arrivals"), carried, lateness_seconds, disorder_seconds
+        )
+
+    def finish(self) -> None:
+        """Close all open windows, also future ones. For a stream that has ended for good."""
+        for batch in self.arrivals.end():
+            self._emit(self.arrivals.closed_by(batch), batch)
 
     @abstractmethod
     def _events(self, stream: DataFrame) -> DataFrame:
@@ -85,78 +57,13 @@ class WindowedJob(StreamJob):
     def _emit(self, featured: DataFrame, batch: str) -> None:
         """Store events whose windows are final, once per ``batch`` name."""
 
-    def finish(self) -> None:
-        """Close all open windows, also future ones. For a stream that has ended for good."""
-        versions = self._arrivals.versions
-        if not versions.committed:
-            return
-        self._close_windows(versions.committed[-1])
-        progress = self._progress()
-        if progress.frontier < _NEVER:
-            with versions.commit("finish", whole=False) as folder:
-                replace(progress, start=progress.frontier, frontier=_NEVER).save(self.spark, folder)
-            self._close_windows(versions.committed[-1])
-
-    def late_count(self) -> int:
-        """How many events came too late so far."""
-        return self._progress().late_count
-
-    def late_events(self) -> DataFrame:
-        """The events that came too late."""
-        return self._arrivals.read().where("late").select(*self._event_schema.names)
-
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        events = self._events(stream).select(*self._event_schema.names)
+        events = self._events(stream).select(*self.arrivals.columns)
         return {"arrivals": each_batch(events, self._handle)}
 
     def _handle(self, events: DataFrame, batch: str) -> None:
-        if not self._arrivals.has(batch):
-            self._log_arrivals(events, batch)
-        self._close_windows(self._arrivals.versions.find(batch))
-
-    def _log_arrivals(self, events: DataFrame, batch: str) -> None:
-        """Write a batch's events, and with them the progress that they make.
-
-        An earlier batch is let go once no open window reaches back to its clock. Its few events
-        that are dated in the future move into this batch; all others are written only once.
-        """
-        before = self._progress()
-        needed_from = before.frontier - WINDOW_SECONDS
-        held = {name: clock for name, clock in before.held.items() if clock >= needed_from}
-        moved = self._punctual(before.held.keys() - held, needed_from, _NEVER)
-
-        second = F.unix_seconds("event_time")
-        delay = delay_micros(F.col("event_time"), F.col("arrived_at"))
-        late = is_late(delay, self._lateness_seconds) | (second < before.frontier)
-        seen = Observation()
-        arrived = events.withColumns({"second": second, "late": late.eqNullSafe(True)}).observe(
-            seen, F.expr("max(unix_seconds(arrived_at)) AS clock"), F.expr("sum(int(late)) AS late")
-        )
-        with self._arrivals.versions.commit(batch, whole=False) as folder:
-            arrived.unionByName(moved).write.parquet(folder)
-            clock = max(before.clock, seen.get["clock"] or before.clock)
-            frontier = max(before.frontier, clock - self._lateness_seconds - self._disorder_seconds)
-            late_count = before.late_count + (seen.get["late"] or 0)
-            held[batch] = clock
-            progress = _Progress(before.frontier, frontier, clock, late_count, held)
-            progress.save(self.spark, folder)
-
-    def _close_windows(self, version: Version) -> None:
-        progress = _Progress.load(self.spark, version)
-        if progress.start < progress.frontier:
-            context_start = progress.start - WINDOW_SECONDS
-            events = self._punctual(progress.held, context_start, progress.frontier)
-            featured = with_window_features(events).where(F.col("second") >= progress.start)
-            self._emit(featured, version.batch)
-
-    def _punctual(self, batches: Iterable[str], first_second: int, end_second: int) -> DataFrame:
-        logged = self._arrivals.scan([self._arrivals.versions.find(name) for name in batches])
-        wanted = f"NOT late AND second >= {first_second} AND second < {end_second}"
-        return logged.where(wanted).drop("version")
-
-    def _progress(self) -> _Progress:
-        committed = self._arrivals.versions.committed
-        return _Progress.load(self.spark, committed[-1]) if committed else _Progress()
+        self.arrivals.add(events, batch)
+        self._emit(self.arrivals.closed_by(batch), batch)
 
 
 class LiveFeatures(WindowedJob):
@@ -171,7 +78,7 @@ class LiveFeatures(WindowedJob):
     ) -> None:
         carried = record(record_id=LONG)
         super().__init__(spark, output_dir, carried, lateness_seconds, disorder_seconds)
-        self._features = self._table("features", record(carried, _WINDOW_INPUTS, WINDOW_FIELDS))
+        self._features = self._table("features", record(carried, WINDOW_INPUTS, WINDOW_FIELDS))
 
     def read(self) -> DataFrame:
         return self._features.read()
