@@ -76,3 +76,11 @@ def test_daily_and_live_profiles_agree(spark, command, tmp_path):
     command("stream profiles @log_records.parquet @live")
     stores = [ProfileStore(spark, f"{tmp_path}/{run}/profiles") for run in ("daily", "live")]
     assert_same_rows(*[store.read() for store in stores])
+
+
+@pytest.mark.parametrize(
+    "line", ["stats @absent", "stream nonesuch @ @", "stream feeds @ @ --model @"]
+)
+def test_a_mistaken_command_stops_with_a_message(command, line):
+    with pytest.raises(SystemExit, match="no alert store|Unknown job|uses no model"):
+        command(line)

@@ -1,6 +1,6 @@
 """The stores: equal to one run whatever the batches, and safe across stops and reruns."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import batched
 
 import pytest
@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import naive, samples
-from tests.support import assert_same_rows, frame, rows, write_file
+from tests.support import assert_same_rows, column, frame, rows, write_file
 from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
 from watchfloor.operators.profiles import profiles
@@ -130,3 +130,13 @@ def test_the_alert_store_keeps_each_alert_once(spark, tmp_path):
 
     counts = store.read().groupBy("origin").agg(F.count("*"), F.count_distinct("source_id"))
     assert sorted(counts.collect()) == [("earlier", 50, 50), ("sensors", 40, 40)]
+
+
+def test_the_dashboard_shows_event_times_that_do_not_lie_in_the_future(spark, tmp_path):
+    times = [datetime(2026, 1, 1), datetime(2026, 12, 31), None]
+    given = [{"event_id": number, "event_time": time} for number, time in enumerate(times)]
+    analyzed = analyze(frame(spark, "feature_rows", given), analyzed_at="2026-01-02T00:00:00")
+    store = AlertStore(spark, str(tmp_path))
+    store.append(analyzed, "sensors", "event_id", "only")
+    shown = column(store.for_dashboard().select("alert_id.*", "*"), "alert_time", "source_id")
+    assert [time[:10] for time in shown] == ["2026-01-01", "2026-01-02", "2026-01-02"]

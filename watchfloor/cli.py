@@ -17,6 +17,7 @@ from watchfloor.plans.report import export_report
 from watchfloor.plans.training import train_and_save
 from watchfloor.schemas import TABLES
 from watchfloor.session import build_session
+from watchfloor.sources import files
 from watchfloor.sources.broker import read_topic
 from watchfloor.sources.log_files import read_lines, watch_lines
 from watchfloor.sources.scratch import with_row_ids
@@ -111,20 +112,20 @@ def refresh(spark: SparkSession, data: str, output: str, *, day: str | None = No
 
 def stats(spark: SparkSession, store: str) -> None:
     """Show an alert store's totals, top addresses, top accounts and techniques."""
-    alerts.statistics(AlertStore(spark, store).for_dashboard()).show(truncate=False, vertical=True)
+    alerts.statistics(_stored_alerts(spark, store)).show(truncate=False, vertical=True)
 
 
 def feed(
     spark: SparkSession, store: str, *, risk: str | None = None, limit: int = alerts.FEED_LENGTH
 ) -> None:
     """Show an alert store's newest alerts, of one risk level or of all."""
-    chosen = alerts.at_level(AlertStore(spark, store).for_dashboard(), risk)
+    chosen = alerts.at_level(_stored_alerts(spark, store), risk)
     alerts.for_display(alerts.newest(chosen, limit)).orderBy("place").show(limit, truncate=False)
 
 
 def report(spark: SparkSession, store: str, file: str) -> None:
     """Export an alert store's statistics and 1000 newest alerts as one JSON file."""
-    export_report(AlertStore(spark, store).for_dashboard(), file)
+    export_report(_stored_alerts(spark, store), file)
 
 
 def watch(spark: SparkSession, logs: str, output: str, *, every: str | None = None) -> None:
@@ -203,6 +204,12 @@ def _declare(command: Callable[..., None], parser: argparse.ArgumentParser) -> N
             parser.add_argument(parameter.name)
 
 
+def _stored_alerts(spark: SparkSession, store: str) -> DataFrame:
+    if not files.exists(spark, store):
+        raise SystemExit(f"There is no alert store at {store}.")
+    return AlertStore(spark, store).for_dashboard()
+
+
 def _run(job: StreamJob, source: DataFrame, every: str | None) -> None:
     if every is None:
         job.catch_up(source)

@@ -27,10 +27,10 @@ def to_instant(text: Column) -> Column:
 
 
 def to_utc_text(instant: Column) -> Column:
-    """``instant`` as ``YYYY-MM-DDThh:mm:ss.ffffff``."""
+    """``instant`` as ``YYYY-MM-DDThh:mm:ss.ffffff``; null for null."""
     # Unlike date_format, the CSV writer takes the zone as an option.
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.to_csv(F.struct(instant), options)
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), options))
 
 
 def utc_date(instant: Column) -> Column:

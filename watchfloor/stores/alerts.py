@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchfloor.functions.times import to_utc_text
 from watchfloor.operators.alerts import distinct_alerts
 from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
 from watchfloor.stores.versions import Version, VersionedTable
@@ -43,9 +44,15 @@ class AlertStore:
         return self._table.read()
 
     def for_dashboard(self) -> DataFrame:
-        """All alerts with the columns that ``operators.alerts`` works on."""
+        """All alerts with the columns that ``operators.alerts`` works on.
+
+        A whole batch is analysed at one moment, so an alert is shown with the time of its event,
+        unless that is unknown or lies after the analysis.
+        """
         alert_id = F.struct("source_id", "origin").alias("alert_id")
-        return self.read().select(alert_id, *ALERT_FIELDS.names)
+        shown_time = F.least(to_utc_text(F.col("event_time")), "alert_time")
+        timed = self.read().withColumn("alert_time", shown_time)
+        return timed.select(alert_id, *ALERT_FIELDS.names)
 
     def batches(self, origin: str) -> list[str]:
         """The names of the batches that hold an origin's alerts, oldest first."""

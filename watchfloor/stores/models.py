@@ -1,5 +1,7 @@
 """Saved models: a ``saved_scaler`` and a ``saved_forest`` table that belong together."""
 
+import logging
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from watchfloor.sources import files
 from watchfloor.sources.tables import overwrite_table, read_table, table_path
 from watchfloor.stores.versions import Version, Versions
 
+logger = logging.getLogger(__name__)
+
 SCALER, FOREST = "saved_scaler", "saved_forest"
 
 # A saved node takes under 16 bytes, so a larger table is refused before it is read.
@@ -50,6 +54,7 @@ def load_model(spark: SparkSession, model_dir: str | None) -> AnomalyModel | Non
     version = latest_version(spark, model_dir)
     folder = version.folder if version else model_dir
     if not all(files.exists(spark, table_path(folder, name)) for name in (SCALER, FOREST)):
+        logger.warning("There is no saved model in %s.", model_dir)
         return None
 
     if files.size_in_bytes(spark, table_path(folder, FOREST)) > MAX_FOREST_BYTES:
