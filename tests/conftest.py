@@ -28,7 +28,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark() -> Iterator[SparkSession]:
     shared = (
         SparkSession.builder.master("local[*]")
         .config(map=session.SETTINGS)
@@ -43,7 +43,8 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     shared.sparkContext.setLogLevel("ERROR")
-    return shared
+    yield shared
+    shared.stop()
 
 
 @pytest.fixture(scope="session")

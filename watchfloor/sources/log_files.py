@@ -29,7 +29,7 @@ def watch_lines(
     return _decoded(folder_watcher(spark, max_files_per_batch).text(path))
 
 
-def folder_watcher(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of new files, oldest first. A limit per batch works a backlog off in steps."""
     # A file moved in from an archive keeps its old date, and by default Spark would ignore it.
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")

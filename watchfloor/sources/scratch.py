@@ -25,9 +25,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all ``rows``, by the estimate that Spark uses for broadcasts."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < SMALL_INPUT_BYTES.of(rows.sparkSession)
+    """Whether one task could take all that ``rows`` reads. An input of unknown size is large."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size()))
+    return size < SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
 def cheap_to_reread(rows: DataFrame, label: str) -> DataFrame:

@@ -18,15 +18,10 @@ class LiveStatistics(StreamJob):
 
     Spark's state holds the alert ids seen and every tally. A batch passes on only the tallies that
     it changed. As tallies never fall, the new top ten are among those and the earlier top ten.
-    """
 
-    # A copy may follow its alert at any time, so ids never expire and must not fill the heap.
-    preferred_settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
+    A copy may follow its alert at any time, so ids never expire. Use the RocksDB state store, as
+    ``build_session`` does, to keep them off the heap.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)

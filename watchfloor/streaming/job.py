@@ -1,9 +1,8 @@
 """What all streaming jobs share: starting, checkpoints and the two kinds of sink."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,9 +14,6 @@ from watchfloor.stores.versions import VersionedTable
 class StreamJob(ABC):
     """A job whose tables and checkpoints all lie under ``output_dir``."""
 
-    # Settings that the job's queries start with, unless the session has chosen its own.
-    preferred_settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
@@ -47,10 +43,9 @@ class StreamJob(ABC):
     def _queries(self, stream: DataFrame, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with _defaults(self.spark, self.preferred_settings):
-                for name, writer in self._writers(stream).items():
-                    checkpoint = self._path(f"checkpoints/{name}")
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            for name, writer in self._writers(stream).items():
+                checkpoint = self._path(f"checkpoints/{name}")
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             yield queries
         finally:
             for query in queries:
@@ -111,15 +106,3 @@ def cached(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
