@@ -1,15 +1,16 @@
 """The Spark session and the data folder that the tests share."""
 
 import os
+import shutil
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import samples
+from tests.support import write_file
 from watchfloor import session
 
-pytest.register_assert_rewrite("tests.support")
-
 # Limits so low that small test data takes the plans that are meant for large data.
 LARGE_SCALE = {
     session.HOT_KEY_ROWS.key: 12,
@@ -20,6 +21,8 @@ LARGE_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 Configure = Callable[[Mapping[str, object]], None]
 
 
@@ -37,6 +40,9 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         # Hides the working folder from Python workers, which must do without the package.
         .config("spark.executorEnv.PYTHONSAFEPATH", "1")
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_JIT)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -52,6 +58,30 @@ def data_dir(pytestconfig: pytest.Config) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{pytestconfig.getoption('tables', 'sf0.01')}"
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of the odd rows in ``samples``, with the model and rules of ``data_dir``."""
+    folder = tmp_path_factory.mktemp("samples")
+    built = {
+        "syslog_lines": samples.lines(),
+        "parsed_logs": samples.parsed_lines(),
+        "log_records": samples.records(),
+        "feature_rows": samples.feature_rows(),
+        "stored_alerts": samples.alerts(),
+        "ip_history": samples.HISTORY,
+    }
+    for name, given in built.items():
+        write_file(folder / f"{name}.parquet", name, given)
+    for name in ("saved_scaler", "saved_forest", "site_rules"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "sample_dir"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Configure]:
     """Change session settings for one test."""

@@ -6,12 +6,20 @@ All addresses, accounts and messages here are made up for the tests.
 from datetime import datetime, timedelta
 from random import Random
 
-START = datetime(2025, 12, 31, 23, 30)
+from tests import naive
+
+START = datetime(2023, 12, 31, 23, 30)
 HOT_IP = "203.0.113.9"
+HISTORY = [
+    {"ip": HOT_IP, "brute_force_count": 7, "event_times": ["b", "a", "not a time"]},
+    {"ip": "192.0.2.1", "brute_force_count": None, "event_times": list(map(str, range(100)))},
+    {"ip": "192.0.2.200", "brute_force_count": 1, "event_times": None},
+]
 
 _IPS = [HOT_IP] * 4 + [None, None, "", "192.0.2.1", "192.0.2.2", "198.51.100.3"]
 _USERS = [None, "", "root", "Root", "zoë", *(f"user{number}" for number in range(12))]
 _TAGS = [None, [], ["brute_force"], ["brute_force"] * 2, ["BRUTE_FORCE"], ["privilege_esc"]]
+_TAGS += [["login_success", None], ["login_success", "brute_force"]]
 # Seconds from event to arrival, around the edge of lateness and also negative.
 _DELAYS = [0] * 12 + [1, 299, 300, 301, 599.5, 600, 600.5, 2000, -45, -1500, -30_000_000]
 _INVALID_TIMES = [None, "", "-", "2025-13-01T00:00:00Z"]
@@ -77,6 +85,20 @@ def lines(count: int = 300, seed: int = 2) -> list[dict]:
     return made
 
 
+def parsed_lines() -> list[dict]:
+    """``parsed_logs`` of the ``lines`` that are not blank."""
+    return [
+        {
+            "parsed_id": line["line_id"],
+            "parsed_at": line["received_at"].isoformat(),
+            "severity_label": "INFO",
+            **naive.line_fields(line["line"]),
+        }
+        for line in lines()
+        if (line["line"] or "").strip()
+    ]
+
+
 def feature_rows(count: int = 600, seed: int = 3) -> list[dict]:
     """``feature_rows`` of ordinary traffic over three days, with some features missing."""
     random, made = Random(seed), []

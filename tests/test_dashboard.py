@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import assert_same_rows, frame, rows, run_sql, write_file
+from tests.support import assert_same_rows, column, frame, rows, run_sql, write_file
 from watchfloor.operators import alerts
 from watchfloor.plans.report import export_report
 from watchfloor.queries import dashboard, dashboard_sql
@@ -22,12 +22,21 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-@pytest.mark.parametrize("stored", [samples.alerts(), []], ids=["copies and ties", "empty"])
-def test_awkward_stores_give_the_stated_rows(spark, tmp_path, query, stored):
-    write_file(tmp_path / "stored_alerts.parquet", "stored_alerts", stored)
+def test_an_empty_store_gives_zeros_or_no_rows(spark, tmp_path, query):
+    write_file(tmp_path / "stored_alerts.parquet", "stored_alerts", [])
     assert_same_rows(query(spark, str(tmp_path)), run_sql(STATEMENTS[query], tmp_path))
 
 
+def test_an_episode_ends_only_after_more_than_half_an_hour(spark):
+    clocks = ["10:00:00", "10:30:00", "10:59:00", "11:29:00.000001", "11:29:01"]
+    given = [
+        {"alert_id": number, "ip": samples.HOT_IP, "alert_time": f"2026-01-01T{clock}"}
+        for number, clock in enumerate(clocks)
+    ]
+    episodes = alerts.episodes(frame(spark, "stored_alerts", given * 2))
+    assert column(episodes, "alerts", "episode") == [3, 2]
+
+
 def test_no_risk_level_means_all_alerts(spark, data_dir):
     everything = dashboard.alerts_by_risk(spark, data_dir, risk_level=None)
     assert_same_rows(everything, run_sql(dashboard_sql.ALERTS, data_dir))

@@ -94,6 +94,13 @@ def test_a_forest_too_large_to_hand_to_every_task_is_refused():
         ForestSettings(trees=10_000, sample_size=4096)
 
 
+def test_the_latest_day_never_affects_the_model(spark, model, tmp_path):
+    extreme = {"event_id": -1, "event_time": samples.START + timedelta(days=9), "severity": 10**6}
+    with_later_day = frame(spark, "feature_rows", [extreme, *samples.feature_rows()])
+    scored = score_held_out_day(with_later_day, str(tmp_path))
+    assert_same_rows(scored, with_anomaly_scores(frame(spark, "feature_rows", [extreme]), model))
+
+
 def test_a_single_day_leaves_nothing_to_train_on(spark, tmp_path):
     times = [samples.START + timedelta(minutes=minutes) for minutes in (-1410, 29)]
     one_day = [{"event_id": number, "event_time": time} for number, time in enumerate(times)]
@@ -109,9 +116,9 @@ def test_percentiles_are_exact_with_ties_and_few_bins(spark, fraction):
     assert exact_percentile(counted, fraction, -1.0, 0.0, bins=6) == pytest.approx(expected)
 
 
-def test_trained_scores_agree_with_an_independent_forest(spark, data_dir):
-    values = matrix(in_order(run_sql("FROM feature_rows", data_dir)))
-    found = in_order(anomalies.train_anomaly_model(spark, data_dir))
+def test_trained_scores_agree_with_an_independent_forest(spark, any_tables):
+    values = matrix(in_order(run_sql("FROM feature_rows", any_tables)))
+    found = in_order(anomalies.train_anomaly_model(spark, any_tables))
     independent = naive.isolation_scores(values, values)
     assert np.abs(found.raw_score - independent).mean() <= 0.03
     assert_ranked_alike(found.raw_score, independent)
@@ -119,11 +126,11 @@ def test_trained_scores_agree_with_an_independent_forest(spark, data_dir):
     assert found.is_anomaly.equals(found.raw_score < found.threshold)
 
 
-def test_the_latest_day_is_scored_by_the_earlier_ones(spark, data_dir):
-    table = in_order(run_sql("FROM feature_rows", data_dir))
+def test_the_latest_day_is_scored_by_the_earlier_ones(spark, any_tables):
+    table = in_order(run_sql("FROM feature_rows", any_tables))
     is_latest = table.event_time.dt.date == table.event_time.max().date()
     independent = naive.isolation_scores(matrix(table[~is_latest]), matrix(table))
-    found = in_order(anomalies.score_latest_day(spark, data_dir))
+    found = in_order(anomalies.score_latest_day(spark, any_tables))
     assert list(found.event_id) == list(table.event_id[is_latest])
     assert np.abs(found.raw_score - independent[is_latest]).mean() <= 0.03
     assert abs(found.threshold[0] - np.quantile(independent[~is_latest], 0.05)) <= 0.04
@@ -147,9 +154,9 @@ def test_a_fresh_model_is_fused_with_the_rules(spark, data_dir, query, relation,
     assert list(found.final_score) == pytest.approx(list(fused.round(4)))
 
 
-def test_daily_thresholds_cut_off_about_five_percent(spark, data_dir):
-    scored = in_order(run_sql(anomalies_sql.ANALYZED_EVENTS, data_dir))
-    found = rows(anomalies.anomaly_threshold_approx(spark, data_dir), "event_date")
+def test_daily_thresholds_cut_off_about_five_percent(spark, any_tables):
+    scored = in_order(run_sql(anomalies_sql.ANALYZED_EVENTS, any_tables))
+    found = rows(anomalies.anomaly_threshold_approx(spark, any_tables), "event_date")
     for row, (date, day) in zip(found, scored.groupby(scored.event_time.dt.date), strict=True):
         assert (row["event_date"], row["event_count"]) == (date, len(day))
         assert row["flagged_by_saved"] == day.is_anomaly.sum()
@@ -157,8 +164,9 @@ def test_daily_thresholds_cut_off_about_five_percent(spark, data_dir):
         assert (day.raw_score <= row["threshold"] + 1e-9).sum() >= 0.049 * len(day) - 1
 
 
-def test_documents_hold_the_event_and_its_analysis(spark, data_dir):
-    documents = anomalies.analysis_documents(spark, data_dir)
+def test_documents_hold_the_event_and_its_analysis(spark, any_tables):
+    documents = anomalies.analysis_documents(spark, any_tables)
     analysis = documents.select("event_id", "sigma_alerts", "ml_result.*", "scores.*", "alert")
-    assert_same_rows(analysis, run_sql(anomalies_sql.HYBRID_ANALYSIS, data_dir))
-    assert_same_rows(documents.select("event_id", "log.*"), run_sql("FROM feature_rows", data_dir))
+    assert_same_rows(analysis, run_sql(anomalies_sql.HYBRID_ANALYSIS, any_tables))
+    held = documents.select("event_id", "log.*")
+    assert_same_rows(held, run_sql("FROM feature_rows", any_tables))

@@ -1,6 +1,8 @@
 """Whole jobs, from the command line and across a stop."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +10,7 @@ from tests import samples
 from tests.support import assert_same_rows, write_file
 from watchfloor import cli
 from watchfloor.plans.detection import run_detection
+from watchfloor.queries.catalog import QUERIES
 from watchfloor.stores.history import HistoryStore
 from watchfloor.stores.profiles import ProfileStore
 
@@ -71,16 +74,34 @@ def test_from_a_first_run_over_more_lines_to_the_report(command, tmp_path, capsy
 
 def test_daily_and_live_profiles_agree(spark, command, tmp_path):
     write_file(tmp_path / "log_records.parquet/1.parquet", "log_records", samples.records())
-    command("refresh @ @daily --day 2025-12-31")
+    command("refresh @ @daily --day 2023-12-31")
     command("refresh @ @daily")
     command("stream profiles @log_records.parquet @live")
     stores = [ProfileStore(spark, f"{tmp_path}/{run}/profiles") for run in ("daily", "live")]
     assert_same_rows(*[store.read() for store in stores])
 
 
+def test_a_query_is_written_whole(spark, command, sample_dir, tmp_path):
+    command(f"query rule_hits {sample_dir} --output @")
+    written = spark.read.parquet(f"{tmp_path}/rule_hits")
+    assert_same_rows(written, QUERIES["rule_hits"](spark, sample_dir))
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"(?m)^\| `(\w+)`", listing) == list(QUERIES)
+
+
 @pytest.mark.parametrize(
-    "line", ["stats @absent", "stream nonesuch @ @", "stream feeds @ @ --model @"]
+    ("line", "message"),
+    [
+        ("stats @absent", "no alert store"),
+        ("query nonesuch @", "Unknown query"),
+        ("stream nonesuch @ @", "Unknown job"),
+        ("stream feeds @ @ --model @", "uses no model"),
+        ("refresh @ @ --day 9999-01-01", "not over yet"),
+    ],
 )
-def test_a_mistaken_command_stops_with_a_message(command, line):
-    with pytest.raises(SystemExit, match="no alert store|Unknown job|uses no model"):
+def test_a_mistaken_command_stops_with_a_message(command, line, message):
+    with pytest.raises(SystemExit, match=message):
         command(line)

@@ -100,8 +100,8 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(STATEMENTS[query], data_dir))
+def test_query_matches_its_statement(spark, any_tables, query):
+    assert_same_rows(query(spark, any_tables), run_sql(STATEMENTS[query], any_tables))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)

@@ -22,11 +22,6 @@ from watchfloor.stores.versions import VersionedTable
 
 PAIRS = record(name=TEXT, value=LONG)
 SEEN = ("record_id", "brute_force_store_count", "total_events_seen")
-STORED_HISTORY = [
-    {"ip": samples.HOT_IP, "brute_force_count": 7, "event_times": ["b", "a", "not a time"]},
-    {"ip": "192.0.2.1", "brute_force_count": None, "event_times": list(map(str, range(100)))},
-    {"ip": "192.0.2.200", "brute_force_count": 1, "event_times": None},
-]
 
 
 def pairs(spark, values):
@@ -61,7 +56,7 @@ def test_a_failed_write_leaves_the_earlier_state_and_can_be_retried(spark, tmp_p
 
 def test_history_in_batches_equals_one_record_at_a_time(spark, any_scale, tmp_path):
     records = samples.records()
-    write_file(tmp_path / "export.parquet", "ip_history", STORED_HISTORY)
+    write_file(tmp_path / "export.parquet", "ip_history", samples.HISTORY)
     seen = []
     for number, batch in enumerate(batched(records, 220)):
         store = HistoryStore(spark, f"{tmp_path}/store").start_from(f"{tmp_path}/export.parquet")
@@ -70,7 +65,7 @@ def test_history_in_batches_equals_one_record_at_a_time(spark, any_scale, tmp_pa
             store.fold(arrived, "record_id", str(number))
         seen += rows(store.enrich(arrived, "record_id", str(number)).select(*SEEN))
 
-    expected_seen, expected_store = naive.replay_history(STORED_HISTORY, records)
+    expected_seen, expected_store = naive.replay_history(samples.HISTORY, records)
     assert_same_rows(seen, expected_seen)
     assert_same_rows(store.read(), expected_store)
 
@@ -91,7 +86,7 @@ def test_a_missing_or_damaged_history_counts_as_empty(spark, tmp_path):
 
 def test_profiles_merged_day_by_day_equal_one_run(spark, tmp_path):
     records = frame(spark, "log_records", samples.records())
-    load_day(records, ProfileStore(spark, str(tmp_path)), date(2025, 12, 31))
+    load_day(records, ProfileStore(spark, str(tmp_path)), date(2023, 12, 31))
     for _ in range(2):
         store = ProfileStore(spark, str(tmp_path))
         load_all_days(records, store)

@@ -76,9 +76,9 @@ def test_estimated_accounts_stay_close_from_few_to_very_many(spark, large_scale)
     assert all(is_close(row["distinct_users_5min"], row["attempts_5min"]) for row in seconds)
 
 
-def test_estimated_accounts_stay_close_on_the_tables(spark, data_dir):
-    exact = rows(features.trailing_window_features(spark, data_dir), "record_id")
-    estimated = rows(features.trailing_distinct_users_approx(spark, data_dir), "record_id")
+def test_estimated_accounts_stay_close_on_the_tables(spark, any_tables):
+    exact = rows(features.trailing_window_features(spark, any_tables), "record_id")
+    estimated = rows(features.trailing_distinct_users_approx(spark, any_tables), "record_id")
     for found, truth in zip(estimated, exact, strict=True):
         assert found["attempts_5min"] == truth["attempts_5min"]
         assert is_close(found["distinct_users_5min"], truth["distinct_users_5min"])
@@ -99,12 +99,12 @@ def test_profiles_list_each_name_once_in_order(spark):
         assert profile["hosts_seen"] == sorted({event["hostname"] for event in own} - {None})
 
 
-def test_estimated_profiles_stay_close(spark, data_dir):
+def test_estimated_profiles_stay_close(spark, any_tables):
     (flooding,) = rows(estimated_profiles(flood(spark, 70_000)))
     assert is_close(flooding["user_count"], 70_000) and is_close(flooding["host_count"], 10_000)
 
-    exact = rows(profiles(features.clean_log_records(spark, data_dir)), "ip")
-    estimated = rows(features.ip_profiles_approx(spark, data_dir), "ip")
+    exact = rows(profiles(features.clean_log_records(spark, any_tables)), "ip")
+    estimated = rows(features.ip_profiles_approx(spark, any_tables), "ip")
     for found, truth in zip(estimated, exact, strict=True):
         assert is_close(found.pop("user_count"), len(truth["users_seen"]))
         assert is_close(found.pop("host_count"), len(truth["hosts_seen"]))

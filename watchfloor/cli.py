@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from watchfloor.plans.etl import quarantine, run_etl
 from watchfloor.plans.ingest import ingest_to_json, preview_files
 from watchfloor.plans.report import export_report
 from watchfloor.plans.training import train_and_save
+from watchfloor.queries.catalog import QUERIES
 from watchfloor.schemas import TABLES
 from watchfloor.session import build_session
 from watchfloor.sources import files
@@ -100,14 +101,18 @@ def detect(spark: SparkSession, data: str, output: str, *, model: str | None = N
 
 
 def refresh(spark: SparkSession, data: str, output: str, *, day: str | None = None) -> None:
-    """Load one arrival day of log_records, or all missing days, into features and profiles."""
+    """Load one finished day of log_records, or all missing ones, into features and profiles."""
+    # A day is loaded only once, so one that is still running would lose its later records.
+    yesterday = datetime.now(UTC).date() - timedelta(days=1)
+    if day and date.fromisoformat(day) > yesterday:
+        raise SystemExit(f"The day {day} is not over yet.")
     records = read_table(spark, data, "log_records")
     features = FeatureTable(spark, f"{output}/daily_features")
     for table in (features, ProfileStore(spark, f"{output}/profiles")):
         if day:
             daily.load_day(records, table, date.fromisoformat(day))
         else:
-            daily.load_all_days(records, table)
+            daily.load_all_days(records, table, last_day=yesterday)
 
 
 def stats(spark: SparkSession, store: str) -> None:
@@ -128,6 +133,19 @@ def report(spark: SparkSession, store: str, file: str) -> None:
     export_report(_stored_alerts(spark, store), file)
 
 
+def query(
+    spark: SparkSession, name: str, data: str, *, output: str | None = None, limit: int = 20
+) -> None:
+    """Show the start of a ready-made query's result, or write all of it under an output folder."""
+    if name not in QUERIES:
+        raise SystemExit(f"Unknown query {name}; choose from {', '.join(QUERIES)}.")
+    result = QUERIES[name](spark, data)
+    if output:
+        overwrite_table(result, f"{output}/{name}")
+    else:
+        result.show(limit, truncate=False)
+
+
 def watch(spark: SparkSession, logs: str, output: str, *, every: str | None = None) -> None:
     """Parse and normalise each raw log file that appears in a folder."""
     _run(RecordIngest(spark, output), watch_lines(spark, logs), every)
@@ -171,6 +189,7 @@ COMMANDS = (
     stats,
     feed,
     report,
+    query,
     watch,
     consume,
     stream,

@@ -27,15 +27,15 @@ def load_day(records: DataFrame, table: DailyTable, day: date) -> None:
     table.add(clean(records.where(F.col("parsed_at").startswith(name))), batch=name)
 
 
-def load_all_days(records: DataFrame, table: DailyTable) -> None:
-    """Catch up: add every arrival day that the table lacks, one after the other, oldest first.
+def load_all_days(records: DataFrame, table: DailyTable, last_day: date = date.max) -> None:
+    """Catch up: add every arrival day up to ``last_day`` that the table lacks, oldest first.
 
     One pass sorts the records into days, so that each day reads only its own.
     """
     spark = records.sparkSession
     folder = f"{scratch_folder(spark, 'days')}/events"
     day = F.substring("parsed_at", 1, 10)
-    missing = clean(records.where(~day.isin(table.batches())))
+    missing = clean(records.where((day <= last_day.isoformat()) & ~day.isin(table.batches())))
     missing.select(*_USED, day.alias("day")).write.partitionBy("day").parquet(folder)
     reader = spark.read.schema(missing.select(*_USED).schema)
     for name in files.list_names(spark, folder):
