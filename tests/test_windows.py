@@ -13,7 +13,7 @@ from watchfloor.operators.profiles import estimated_profiles, profiles
 from watchfloor.operators.trailing import with_window_features
 from watchfloor.queries import features
 from watchfloor.schemas import WINDOW_FIELDS
-from watchfloor.session import BROADCAST_ROWS
+from watchfloor.session import BROADCAST_ROWS, HOT_KEY_ROWS
 
 FIGURES = ("record_id", *WINDOW_FIELDS.names)
 
@@ -62,6 +62,22 @@ def test_a_crowded_hour_is_aggregated_first(spark, large_scale, configure, capsy
     assert featured.agg(F.count("*"), F.count_if(right)).first() == (60_000, 60_000)
 
 
+def test_a_single_crowded_second_is_split_in_the_join(spark, large_scale, configure, capsys):
+    configure(
+        {
+            HOT_KEY_ROWS.key: 1000,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    is_copy = F.expr("record_id % 3 = 0")
+    time = F.when(is_copy, F.timestamp_seconds(F.lit(0))).otherwise(F.col("event_time"))
+    featured = with_window_features(flood(spark, 60_000).withColumn("event_time", time))
+    figures = featured.select(is_copy, "attempts_5min")
+    assert {attempts for copy, attempts in figures.collect() if copy} == {20_000}
+    assert "skew=true" in physical_plan(figures, capsys)
+
+
 def test_calm_hours_take_one_shuffle_and_skip_unused_figures(spark, capsys):
     featured = with_window_features(clean(frame(spark, "log_records", samples.records())))
     plan = physical_plan(featured, capsys)

@@ -2,6 +2,7 @@
 
 The input folder holds the table ``syslog_lines``. Under the output folder, ``features`` and
 ``ip_aggregates`` describe the latest run's input, while ``history`` and ``alerts`` accumulate.
+Windows see only the input of their own run; ``stores.features`` keeps them exact across runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,7 +10,7 @@ import json
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,20 +75,17 @@ class ArrivalLog:
         second = F.unix_seconds("event_time")
         delay = delay_micros(F.col("event_time"), F.col("arrived_at"))
         late = is_late(delay, self._lateness_seconds) | (second < before.frontier)
-        seen = Observation()
-        arrived = events.withColumns({"second": second, "late": late.eqNullSafe(True)}).observe(
-            seen,
-            F.greatest(F.max(F.unix_seconds("arrived_at")), F.lit(before.clock)).alias("clock"),
-            F.count_if("late").alias("late_count"),
-        )
+        arrived = events.withColumns({"second": second, "late": late.eqNullSafe(True)})
         with self._table.versions.commit(batch, whole=False) as folder:
             arrived.unionByName(moved).write.parquet(folder)
-            clock = seen.get["clock"]
+            written = self._spark.read.schema(self._table.schema).parquet(folder)
+            latest = F.greatest(F.max(F.unix_seconds("arrived_at")), F.lit(before.clock))
+            clock, late_count = written.agg(latest, F.count_if("late")).first()
             after = _Progress(
                 start=before.frontier,
                 frontier=max(before.frontier, clock - self._wait_seconds),
                 clock=clock,
-                late_count=before.late_count + seen.get["late_count"],
+                late_count=before.late_count + late_count,
                 held=held | {batch: clock},
             )
             self._save(after, folder)
