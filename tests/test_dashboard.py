@@ -27,6 +27,13 @@ def test_an_empty_store_gives_zeros_or_no_rows(spark, tmp_path, query):
     assert_same_rows(query(spark, str(tmp_path)), run_sql(STATEMENTS[query], tmp_path))
 
 
+@pytest.mark.parametrize("count", [1, 10, 190])
+def test_the_newest_alerts_with_ties_copies_and_missing_times(spark, sample_dir, any_scale, count):
+    newest = alerts.newest(frame(spark, "stored_alerts", samples.alerts()), count)
+    expected = f"FROM {dashboard_sql.ALERTS} {dashboard_sql.NEWEST_FIRST} LIMIT {count}"
+    assert rows(newest.orderBy("place").drop("place")) == rows(run_sql(expected, sample_dir))
+
+
 def test_an_episode_ends_only_after_more_than_half_an_hour(spark):
     clocks = ["10:00:00", "10:30:00", "10:59:00", "11:29:00.000001", "11:29:01"]
     given = [

@@ -55,6 +55,10 @@ def test_the_risk_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(risk_level,HIGH)" in plan_of(dashboard.alerts_by_risk(spark, sample_dir))
 
 
+def test_the_feed_skips_old_alerts_in_the_scan(spark, sample_dir, large_scale, plan_of):
+    assert "GreaterThanOrEqual(alert_time," in plan_of(dashboard.alert_feed(spark, sample_dir))
+
+
 def test_a_date_filter_skips_folders_of_the_feature_table(spark, plan_of, tmp_path):
     table = FeatureTable(spark, str(tmp_path))
     for number in range(2):

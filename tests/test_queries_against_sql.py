@@ -95,6 +95,8 @@ SIZE_DEPENDENT = [
     rules.password_spray_sources,
     rules.login_after_brute_force,
     anomalies.syslog_to_alert_store,
+    dashboard.alert_feed,
+    dashboard.recent_alerts_by_risk,
     dashboard.linked_alert_sources,
 ]
 

@@ -14,6 +14,7 @@ from watchfloor.functions.columns import array_of_matches
 from watchfloor.functions.scores import CRITICAL, HIGH, INFO, RISK_FLOORS
 from watchfloor.functions.times import MICROS, to_instant, utc_date
 from watchfloor.operators.skew import first_per_group
+from watchfloor.sources.scratch import is_small
 
 SERIOUS_LEVELS = (CRITICAL, HIGH)
 ALL_LEVELS = "ALL"
@@ -47,9 +48,8 @@ def newest(alerts: DataFrame, count: int = FEED_LENGTH, per: Sequence[str] = ())
     order = [F.desc_nulls_last("_instant"), F.asc("alert_id")]
     in_task = Window.partitionBy("_task", *per).orderBy(*order)
     candidates = (
-        alerts.withColumns(
-            {"_instant": to_instant(F.col("alert_time")), "_task": F.spark_partition_id()}
-        )
+        _recent_enough(alerts, count, per)
+        .withColumns({"_instant": to_instant(F.col("alert_time")), "_task": F.spark_partition_id()})
         .withColumn("_rank", F.dense_rank().over(in_task))
         .where(F.col("_rank") <= count)
         .drop("_task", "_rank")
@@ -59,6 +59,20 @@ def newest(alerts: DataFrame, count: int = FEED_LENGTH, per: Sequence[str] = ())
     return ranked.select(*per, "place", *[name for name in alerts.columns if name not in per])
 
 
+def _recent_enough(alerts: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+    """A large store without the rows that cannot be among the newest, by their time alone.
+
+    The ``count`` newest alerts lie within the ``count`` latest seconds that have an alert. Finding
+    those reads one column, and the filter then lets the scan skip older row groups unread.
+    """
+    if is_small(alerts):
+        return alerts
+    second = F.coalesce(F.substring_index("alert_time", ".", 1), F.lit("")).alias("second")
+    latest = first_per_group(alerts.select(*per, second).distinct(), per, [F.desc("second")], count)
+    earliest = latest.agg(F.min("second")).first()[0]
+    return alerts.where(F.col("alert_time") >= earliest) if earliest else alerts
+
+
 def in_feeds(alerts: DataFrame) -> DataFrame:
     """Each row once for every ``feed`` that draws on it: ALL, and its own level if serious."""
     level = F.col("risk_level")
