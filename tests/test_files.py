@@ -2,6 +2,9 @@
 
 import gzip
 from random import Random
+from types import SimpleNamespace
+
+import pytest
 
 from tests import naive, samples
 from tests.support import assert_same_rows, frame, rows
@@ -9,6 +12,7 @@ from watchfloor.operators.normalize import records_from_lines
 from watchfloor.plans.etl import quarantine, run_etl
 from watchfloor.plans.ingest import ingest_to_json, parse_files, preview_files
 from watchfloor.sources.json_logs import read_json_logs
+from watchfloor.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
 SOUND = '{"timestamp":"2026-01-01T00:00:00Z","message":"m","ip":"192.0.2.1","user":"kim"}'
 JSON_LINES = {
@@ -102,3 +106,14 @@ def test_records_come_back_from_json_unchanged(spark, tmp_path):
     lines = frame(spark, "syslog_lines", [*samples.lines(), samples.lines()[0] | awkward])
     expected = records_from_lines(lines).drop("source_host", "received_at")
     assert_same_rows(ingest_to_json(lines, str(tmp_path)), expected)
+
+
+def test_intermediate_tables_go_to_the_shared_folder(spark):
+    (path, *_) = materialize(spark.range(1), "test").inputFiles()
+    assert (spark.conf.get(CHECKPOINT_SETTING, None) or "/watchfloor-") in path
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")

@@ -9,10 +9,13 @@ import pytest
 from tests import samples
 from tests.support import assert_same_rows, write_file
 from watchfloor import cli
+from watchfloor.operators import alerts
 from watchfloor.plans.detection import run_detection
 from watchfloor.queries.catalog import QUERIES
+from watchfloor.stores.alerts import AlertStore
 from watchfloor.stores.history import HistoryStore
 from watchfloor.stores.profiles import ProfileStore
+from watchfloor.streaming.dashboard import LiveFeeds, LiveStatistics
 
 
 @pytest.fixture
@@ -46,6 +49,10 @@ def test_from_log_files_to_analysed_events(spark, command, tmp_path, capsys):
 
     command("preview @auth.log --limit 2")
     assert lines[1] in capsys.readouterr().out
+    command("triage @auth.log @out")
+    triaged = spark.read.json(f"{tmp_path}/out/triage").select("source.line_no", "log.raw_line")
+    assert sorted(triaged.collect()) == list(enumerate(lines, 1))
+
     command("ingest @auth.log @out")
     command("etl @out/json @out")
     command("train @out/features @model")
@@ -56,7 +63,7 @@ def test_from_log_files_to_analysed_events(spark, command, tmp_path, capsys):
     assert 0 < analysis.where("is_anomaly").count() <= 0.05 * len(lines) + 1
 
 
-def test_from_a_first_run_over_more_lines_to_the_report(command, tmp_path, capsys):
+def test_from_a_first_run_over_more_lines_to_the_report(spark, command, tmp_path, capsys):
     lines = samples.lines()
     write_file(tmp_path / "syslog_lines.parquet/1.parquet", "syslog_lines", lines[:150])
     command("first-run @ @out")
@@ -70,6 +77,24 @@ def test_from_a_first_run_over_more_lines_to_the_report(command, tmp_path, capsy
     assert samples.HOT_IP in capsys.readouterr().out
     command("feed @out/alerts --risk CRITICAL --limit 3")
     assert capsys.readouterr().out.count("CRITICAL") == 3
+    command("export @out/alerts @out --risk HIGH")
+    exported = spark.read.parquet(f"{tmp_path}/out/exported_alerts")
+    assert exported.count() == report["stats"]["high"] > 0
+
+
+def test_the_live_dashboard_follows_live_detection(spark, command, tmp_path):
+    lines = samples.lines()
+    for number, part in enumerate((lines[:150], lines[150:])):
+        write_file(tmp_path / f"inbox/{number}.parquet", "syslog_lines", part)
+        command("stream alerts @inbox @live")
+        command("dashboard @live/alerts @board")
+
+    stored = AlertStore(spark, f"{tmp_path}/live/alerts").for_dashboard()
+    assert_same_rows(LiveStatistics(spark, f"{tmp_path}/board").read(), alerts.statistics(stored))
+    feed = LiveFeeds(spark, f"{tmp_path}/board").read().where("feed = 'ALL'")
+    newest = alerts.newest(stored).selectExpr("place", "alert_id.source_id AS alert_id")
+    assert newest.count() == alerts.FEED_LENGTH
+    assert_same_rows(feed.select("place", "alert_id"), newest)
 
 
 def test_daily_and_live_profiles_agree(spark, command, tmp_path):

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import UTC, date, datetime, timedelta
 from typing import get_args
 
@@ -12,7 +13,7 @@ from watchfloor.operators import alerts
 from watchfloor.plans import daily
 from watchfloor.plans.detection import analyze_events, run_detection, run_first_detection
 from watchfloor.plans.etl import quarantine, run_etl
-from watchfloor.plans.ingest import ingest_to_json, preview_files
+from watchfloor.plans.ingest import ingest_to_json, preview_files, triage_files
 from watchfloor.plans.report import export_report
 from watchfloor.plans.training import train_and_save
 from watchfloor.queries.catalog import QUERIES
@@ -55,6 +56,11 @@ def preview(spark: SparkSession, logs: str, *, limit: int = 20) -> None:
     first.show(limit, truncate=False, vertical=True)
 
 
+def triage(spark: SparkSession, logs: str, output: str) -> None:
+    """Score each line of raw log files on its own, and write JSON results to the folder triage."""
+    triage_files(spark, logs).write.json(f"{output}/triage", mode="overwrite")
+
+
 def ingest(spark: SparkSession, logs: str, output: str) -> None:
     """Parse and normalise raw log files into the folder json under the output folder."""
     ingest_to_json(read_lines(spark, logs), output)
@@ -128,6 +134,12 @@ def feed(
     alerts.for_display(alerts.newest(chosen, limit)).orderBy("place").show(limit, truncate=False)
 
 
+def export(spark: SparkSession, store: str, output: str, *, risk: str | None = None) -> None:
+    """Write all of a store's alerts, or those of one risk level, to the table exported_alerts."""
+    chosen = alerts.at_level(_stored_alerts(spark, store), risk)
+    overwrite_table(chosen, f"{output}/exported_alerts")
+
+
 def report(spark: SparkSession, store: str, file: str) -> None:
     """Export an alert store's statistics and 1000 newest alerts as one JSON file."""
     export_report(_stored_alerts(spark, store), file)
@@ -148,14 +160,14 @@ def query(
 
 def watch(spark: SparkSession, logs: str, output: str, *, every: str | None = None) -> None:
     """Parse and normalise each raw log file that appears in a folder."""
-    _run(RecordIngest(spark, output), watch_lines(spark, logs), every)
+    _run([RecordIngest(spark, output)], watch_lines(spark, logs), every)
 
 
 def consume(
     spark: SparkSession, servers: str, topic: str, output: str, *, every: str | None = None
 ) -> None:
     """Parse and normalise the lines of a Kafka topic."""
-    _run(BrokerIngest(spark, output), read_topic(spark, servers, topic), every)
+    _run([BrokerIngest(spark, output)], read_topic(spark, servers, topic), every)
 
 
 def stream(
@@ -174,11 +186,25 @@ def stream(
     if model and "model_dir" not in inspect.signature(job_class).parameters:
         raise SystemExit(f"The job {job} uses no model.")
     options = {"model_dir": model} if model else {}
-    _run(job_class(spark, output, **options), watch_table(spark, inbox, table), every)
+    _run([job_class(spark, output, **options)], watch_table(spark, inbox, table), every)
+
+
+def dashboard(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    *,
+    origin: str = LiveAlerts.ORIGIN,
+    every: str | None = None,
+) -> None:
+    """Keep the statistics and the feeds current while an alert store grows."""
+    jobs = [LiveStatistics(spark, output), LiveFeeds(spark, output)]
+    _run(jobs, AlertStore(spark, store).watch(origin), every)
 
 
 COMMANDS = (
     preview,
+    triage,
     ingest,
     etl,
     train,
@@ -188,11 +214,13 @@ COMMANDS = (
     refresh,
     stats,
     feed,
+    export,
     report,
     query,
     watch,
     consume,
     stream,
+    dashboard,
 )
 
 
@@ -229,9 +257,12 @@ def _stored_alerts(spark: SparkSession, store: str) -> DataFrame:
     return AlertStore(spark, store).for_dashboard()
 
 
-def _run(job: StreamJob, source: DataFrame, every: str | None) -> None:
+def _run(jobs: Sequence[StreamJob], source: DataFrame, every: str | None) -> None:
     if every is None:
-        job.catch_up(source)
+        for job in jobs:
+            job.catch_up(source)
         return
-    with job.running(source, every):
-        job.spark.streams.awaitAnyTermination()
+    with ExitStack() as started:
+        for job in jobs:
+            started.enter_context(job.running(source, every))
+        source.sparkSession.streams.awaitAnyTermination()

@@ -53,7 +53,7 @@ def newest(alerts: DataFrame, count: int = FEED_LENGTH, per: Sequence[str] = ())
         .withColumn("_rank", F.dense_rank().over(in_task))
         .where(F.col("_rank") <= count)
         .drop("_task", "_rank")
-        .distinct()
+        .dropDuplicates([*per, "alert_id"])
     )
     ranked = first_per_group(candidates, per, order, count)
     return ranked.select(*per, "place", *[name for name in alerts.columns if name not in per])

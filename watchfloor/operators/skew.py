@@ -49,7 +49,8 @@ class HotKeys:
     def match(self) -> Column:
         """Whether a row has one of these keys, of which there must be some; never null."""
         listed = ", ".join(f"{value}L" for value in self.rows_by_hash)
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({listed})")
+        columns = ", ".join(f"`{name}`" for name in self.keys)
+        return F.expr(f"xxhash64({columns}) IN ({listed})")
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

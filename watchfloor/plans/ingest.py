@@ -1,7 +1,9 @@
-"""Ingestion: raw lines in, parsed or normalised records out."""
+"""Ingestion: raw lines in, parsed, normalised or triaged records out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchfloor.operators.analysis import analyze, as_documents
 from watchfloor.operators.normalize import records_from_lines
 from watchfloor.operators.parse import parse_lines
 from watchfloor.schemas import RECORD_FIELDS
@@ -21,6 +23,13 @@ def preview_files(spark: SparkSession, input_path: str, count: int = PREVIEW_LIN
     return parse_lines(read_first_lines(spark, input_path, count)).drop("parsed_at")
 
 
+def triage_files(spark: SparkSession, input_path: str) -> DataFrame:
+    """Analyse each line of raw log files on its own, as a nested document with its place."""
+    analyzed = analyze(records_from_lines(read_numbered_lines(spark, input_path)))
+    placed = analyzed.withColumn("source", F.struct("file_name", "line_no"))
+    return as_documents(placed, "source", RECORD_FIELDS.names)
+
+
 def ingest_to_json(lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse and normalise raw lines into ``json`` under ``output_dir``, for ``plans.etl`` to load.
 

@@ -10,13 +10,13 @@ def enriched(records: str, order: str) -> str:
     """The relation ``records`` with what ``ip_history`` and earlier rows say about each address."""
     return f"""
 SELECT records.*,
-    CASE WHEN ip != '' THEN
-        coalesce(brute_force_count, 0) + count(*) FILTER ({_FAILED}) OVER earlier
+    CASE WHEN ip != '' THEN coalesce(failures, 0) + count(nullif({_FAILED}, false)) OVER earlier
     END AS brute_force_store_count,
-    CASE WHEN ip != '' THEN least(100,
-        coalesce(len(event_times), 0) + count(nullif(event_time::VARCHAR, '')) OVER earlier)
+    CASE WHEN ip != '' THEN
+        least(100, coalesce(times, 0) + count(nullif(event_time::VARCHAR, '')) OVER earlier)
     END AS total_events_seen
-FROM {records} records LEFT JOIN ip_history USING (ip)
+FROM {records} records LEFT JOIN (
+    SELECT ip, brute_force_count AS failures, len(event_times) AS times FROM ip_history) USING (ip)
 WINDOW earlier AS (
     PARTITION BY ip ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 

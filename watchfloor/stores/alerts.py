@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.functions.times import to_utc_text
 from watchfloor.operators.alerts import distinct_alerts
 from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
+from watchfloor.sources.log_files import folder_watcher
 from watchfloor.stores.versions import Version, VersionedTable
 
 # An alert is identified by where its event came from and the id that it had there. Columns that a
@@ -44,15 +45,18 @@ class AlertStore:
         return self._table.read()
 
     def for_dashboard(self) -> DataFrame:
-        """All alerts with the columns that ``operators.alerts`` works on.
+        """All alerts with the columns that ``operators.alerts`` works on."""
+        return _as_shown(self.read(), alert_id=F.struct("source_id", "origin"))
 
-        A whole batch is analysed at one moment, so an alert is shown with the time of its event,
-        unless that is unknown or lies after the analysis.
+    def watch(self, origin: str) -> DataFrame:
+        """One origin's alerts as a stream of ``stored_alerts``, for the live dashboard.
+
+        A batch that a stopped writer had not yet marked appears twice. The dashboard's jobs count
+        such copies once.
         """
-        alert_id = F.struct("source_id", "origin").alias("alert_id")
-        shown_time = F.least(to_utc_text(F.col("event_time")), "alert_time")
-        timed = self.read().withColumn("alert_time", shown_time)
-        return timed.select(alert_id, *ALERT_FIELDS.names)
+        reader = folder_watcher(self._table.spark).schema(ALERT_ROWS)
+        stream = reader.parquet(self._table.versions.path).where(F.col("origin") == origin)
+        return _as_shown(stream, alert_id=F.col("source_id"))
 
     def batches(self, origin: str) -> list[str]:
         """The names of the batches that hold an origin's alerts, oldest first."""
@@ -92,6 +96,14 @@ class AlertStore:
         return [each for each in self._table.versions.live() if each.batch.startswith(prefix)]
 
 
+def _as_shown(rows: DataFrame, alert_id: Column) -> DataFrame:
+    # A whole batch is analysed at one moment, so an alert is shown with the time of its event,
+    # unless that is unknown or lies after the analysis.
+    shown_time = F.least(to_utc_text(F.col("event_time")), "alert_time")
+    timed = rows.withColumn("alert_time", shown_time)
+    return timed.select(alert_id.alias("alert_id"), *ALERT_FIELDS.names)
+
+
 def _prefix(origin: str) -> str:
     if "." in origin:
         raise ValueError("An origin cannot hold a dot.")
