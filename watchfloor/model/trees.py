@@ -104,7 +104,8 @@ class LeafIndex:
             low[used], high[used], self._lengths[used] = zip(*word)
         self._cuts, self._masks = [], []
         for column in range(low.shape[2]):
-            cuts = np.union1d(high[..., column], [math.inf])
+            # A leaf's neighbour may be in another index, so both of its bounds are cuts.
+            cuts = np.union1d([low[..., column], high[..., column]], [math.inf])
             ends = cuts[:, None, None]
             covers = (low[..., column] < ends) & (ends <= high[..., column])
             self._cuts.append(cuts)

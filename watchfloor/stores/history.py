@@ -22,7 +22,6 @@ _SPARK_ERRORS = (Py4JJavaError, PySparkException)
 _DAMAGE = (
     "PATH_NOT_FOUND",
     "FILE_NOT_EXIST",
-    "CANNOT_READ_FILE_FOOTER",
     "is not a Parquet file",
     "ChecksumException",
     "ParquetDecodingException",
