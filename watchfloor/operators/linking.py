@@ -1,20 +1,10 @@
-"""Groups of addresses that are tied together through shared accounts: connected components.
+"""Groups of addresses that are tied together through shared accounts."""
 
-The graph is contracted step by step, each node merging into its neighbour with the lowest hash
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A fresh hash per step
-removes a constant share of the nodes whatever the graph's shape, so even one long chain takes a
-logarithmic number of steps, each on a smaller graph than the one before. Once the edges that are
-left have been counted and are few, union-find saves the remaining steps.
-"""
-
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchfloor.operators.components import components
 from watchfloor.operators.skew import lookup
-from watchfloor.session import LOCAL_GRAPH_EDGES
 from watchfloor.sources.scratch import materialize
 
 
@@ -41,67 +31,3 @@ def linked_addresses(sightings: DataFrame) -> DataFrame:
         F.sum("accounts").alias("group_users"),
     )
     return lookup(members.drop("accounts"), groups, ["label"], spread_by="ip").drop("label")
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` that has an edge to another; connected nodes share theirs.
-
-    ``edges`` has the text columns ``node`` and ``other``. A label is one of its component's nodes.
-    """
-    edges = _simplified(edges)
-    merges: list[DataFrame] = []
-    while edges.count() > LOCAL_GRAPH_EDGES.of(edges.sparkSession):
-        targets = materialize(_merge_targets(edges, step=len(merges)), "merges")
-        merges.append(targets)
-        half_moved = materialize(_moved_and_turned(edges, targets).distinct(), "edges")
-        edges = _simplified(_moved_and_turned(half_moved, targets))
-
-    labels = _union_find(edges)
-    for targets in reversed(merges):
-        followed = lookup(targets.toDF("start", "node"), labels, ["node"], spread_by="start")
-        labels = followed.selectExpr("start AS node", "coalesce(label, node) AS label")
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, written out."""
-    ordered = edges.selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return materialize(ordered.where("node != other").distinct(), "edges")
-
-
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours with this step's lowest hash."""
-
-    def ranked(name: str) -> str:
-        return f"struct(xxhash64({step}, {name}) AS priority, {name} AS label)"
-
-    return (
-        edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        .groupBy("node")
-        .agg(F.expr(f"least(min({ranked('other')}), {ranked('node')}).label AS label"))
-    )
-
-
-def _moved_and_turned(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Move each edge's ``node`` to its target and swap the ends; done twice, both ends move."""
-    moved = lookup(edges, targets, ["node"], spread_by="other")
-    return moved.selectExpr("other AS node", "label AS other")
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(other)] = root(node)
-        if parents:
-            yield pa.record_batch({"node": list(parents), "label": list(map(root, parents))})
-
-    return few_edges.coalesce(1).mapInArrow(label, "node string, label string")

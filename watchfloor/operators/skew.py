@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from watchfloor.session import HOT_KEY_ROWS
+from watchfloor.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from watchfloor.sources.scratch import is_small
 
 # At most this many keys, the largest, are treated as hot. Any other key then holds under 0.01% of
@@ -53,11 +53,21 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({listed})")
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    table_rows: int | None = None,
+) -> DataFrame:
     """Left-join ``facts`` to a ``table`` with one row per key, without piling a key on one task.
 
-    This is ``salted_join`` after a search for hot keys, which reads ``facts`` once more.
+    ``table_rows`` is a proven upper bound on the rows of a table whose rows are short. If it is low
+    enough the table is broadcast. Otherwise this is ``salted_join`` after a search for hot keys,
+    which reads ``facts`` once more.
     """
+    if table_rows is not None and table_rows <= BROADCAST_ROWS.of(facts.sparkSession):
+        return facts.join(F.broadcast(table), list(keys), "left")
     return salted_join(facts, table, HotKeys.find(facts, keys), spread_by)
 
 

@@ -38,8 +38,6 @@ HOT_KEY_ROWS = Limit("spark.watchfloor.hotKeyRows", 50_000)
 SMALL_INPUT_BYTES = Limit("spark.watchfloor.smallInputBytes", 10 * 1024 * 1024)
 # A table of short rows is broadcast only if it is known to have at most this many.
 BROADCAST_ROWS = Limit("spark.watchfloor.broadcastRows", 1_000_000)
-# A graph is contracted by joins until it has at most this many edges; one task does the rest.
-LOCAL_GRAPH_EDGES = Limit("spark.watchfloor.localGraphEdges", 200_000)
 # Up to this many site rules become expressions; more would make the generated code too large.
 INLINED_RULES = Limit("spark.watchfloor.inlinedRules", 200)
 
