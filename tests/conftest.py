@@ -16,7 +16,6 @@ LARGE_SCALE = {
     session.HOT_KEY_ROWS.key: 12,
     session.SMALL_INPUT_BYTES.key: 0,
     session.BROADCAST_ROWS.key: 0,
-    session.INLINED_RULES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -3,6 +3,9 @@
 All addresses, accounts and messages here are made up for the tests.
 """
 
+import bz2
+import gzip
+import lzma
 from datetime import datetime, timedelta
 from random import Random
 
@@ -16,6 +19,18 @@ HISTORY = [
     {"ip": "192.0.2.200", "brute_force_count": 1, "event_times": None},
 ]
 
+# Files that each hold the lines "one" and "two". Their damage is made up for the tests.
+_TWO_LINES = b"one\ntwo\n"
+AWKWARD_FILES = {
+    **dict.fromkeys(["_a.log", ".a.log", "a-10:00.log", "a[1]*.log", "plain.gz"], _TWO_LINES),
+    "marked.log": b"\xef\xbb\xbf" + _TWO_LINES,
+    "sound.bz2": bz2.compress(_TWO_LINES),
+    "sound.xz": lzma.compress(_TWO_LINES),
+    "cut.gz": gzip.compress(_TWO_LINES)[:-6],
+    "trailing.gz": gzip.compress(_TWO_LINES) + b"rubbish",
+}
+DAMAGED_FILES = ["cut.gz", "plain.gz", "trailing.gz"]
+
 _IPS = [HOT_IP] * 4 + [None, None, "", "192.0.2.1", "192.0.2.2", "198.51.100.3"]
 _USERS = [None, "", "root", "Root", "zoë", *(f"user{number}" for number in range(12))]
 _TAGS = [None, [], ["brute_force"], ["brute_force"] * 2, ["BRUTE_FORCE"], ["privilege_esc"]]

@@ -11,8 +11,10 @@ from tests.support import assert_same_rows, frame, rows
 from watchfloor.operators.normalize import records_from_lines
 from watchfloor.plans.etl import quarantine, run_etl
 from watchfloor.plans.ingest import ingest_to_json, parse_files, preview_files
+from watchfloor.session import SPLIT_BYTES
+from watchfloor.sources import file_splits, files
 from watchfloor.sources.json_logs import read_json_logs
-from watchfloor.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from watchfloor.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 
 SOUND = '{"timestamp":"2026-01-01T00:00:00Z","message":"m","ip":"192.0.2.1","user":"kim"}'
 JSON_LINES = {
@@ -55,7 +57,7 @@ def json_folder(tmp_path):
 
 
 def test_lines_keep_their_numbers_whatever_the_bytes_and_splits(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
+    configure({SPLIT_BYTES.key: 700})
     random = Random(5)
     pieces = [b"\n", b"\r", b"\r\n", b" ", b"word", b"\x0b", "é 日🙂".encode()]
     pieces += [bytes([byte]) for byte in b"\x00\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"]
@@ -78,6 +80,31 @@ def test_lines_keep_their_numbers_whatever_the_bytes_and_splits(spark, configure
         assert_same_rows(job(spark, str(tmp_path)).select(*names), expected)
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_splits_of_any_size_give_each_line_once(tmp_path, monkeypatch, size):
+    monkeypatch.setattr(file_splits, "BLOCK_BYTES", 2)
+    monkeypatch.setattr(file_splits, "BATCH_BYTES", 3)
+    content = b"".join(Random(size).choices([b"\r", b"\n", b"a", b"longer"], k=300))
+    (tmp_path / "a.log").write_bytes(content)
+    (file,) = file_splits.list_files(tmp_path.as_uri())
+    ranges = (file_splits.read_range(file, at, at + size) for at in range(0, file.size, size))
+    assert [line for it in ranges for lines in it for line in lines] == content.splitlines()
+
+
+def test_every_file_is_read_and_the_damaged_ones_are_listed(spark, tmp_path):
+    logs, output = tmp_path / "my logs", f"{tmp_path}/out"
+    logs.mkdir()
+    for name, content in {**samples.AWKWARD_FILES, "_SUCCESS": b"x", ".b.crc": b"x"}.items():
+        (logs / name).write_bytes(content)
+    found = parse_files(spark, str(logs), output).select("file_name", "line_no", "raw_line")
+    expected = [(name, *line) for name in samples.AWKWARD_FILES for line in ((1, "one"), (2, "two"))]
+    assert sorted(found.collect()) == sorted(expected)
+    damaged = spark.read.parquet(f"{output}/damaged_files").select("path", "lines_read")
+    assert dict(damaged.collect()) == dict.fromkeys(samples.DAMAGED_FILES, 2)
+    assert preview_files(spark, str(logs)).count() == len(expected)
+    assert quarantine(spark, str(logs), output).count() == len(expected)
+
+
 def test_rotated_files_are_unpacked(spark, tmp_path):
     (tmp_path / "auth.log.2.gz").write_bytes(gzip.compress(b"\nFeb 1 00:00:00 lab cron: ran"))
     (line,) = rows(parse_files(spark, str(tmp_path)))
@@ -113,6 +140,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert (spark.conf.get(CHECKPOINT_SETTING, None) or "/watchfloor-") in path
 
 
+def test_a_scope_removes_its_scratch_folders_and_no_other_path(spark, tmp_path):
+    outer = scratch_folder(spark, "outer")
+    with scratch_scope(spark):
+        inner = scratch_folder(spark, "inner")
+    files.remove_own(spark, str(tmp_path))
+    assert [files.exists(spark, it) for it in (inner, outer, str(tmp_path))] == [False, True, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

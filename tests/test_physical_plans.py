@@ -1,13 +1,17 @@
 """Queries read only what they need, and per-event work neither shuffles nor scores twice."""
 
+import os
 import re
 
 import pytest
 
 from tests import samples
 from tests.support import frame, physical_plan
+from watchfloor.operators import alerts
 from watchfloor.operators.clean import clean
+from watchfloor.plans.ingest import parse_files
 from watchfloor.queries import anomalies, dashboard, features, history, ingest, rules
+from watchfloor.stores.alerts import AlertStore
 from watchfloor.stores.features import FeatureTable
 
 COLUMNS_READ = {
@@ -45,8 +49,8 @@ def test_only_needed_columns_are_read(spark, sample_dir, any_scale, plan_of, que
 
 
 @pytest.mark.parametrize("query", PYTHON_STEPS)
-def test_per_event_work_is_one_pass(spark, sample_dir, plan_of, query):
-    plan = plan_of(query(spark, sample_dir))
+def test_per_event_work_is_one_pass(spark, plan_of, query):
+    plan = plan_of(query(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1"))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 0)
     assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == PYTHON_STEPS[query]
 
@@ -65,3 +69,27 @@ def test_a_date_filter_skips_folders_of_the_feature_table(spark, plan_of, tmp_pa
         table.add(clean(frame(spark, "log_records", samples.records(40)[number::2])), str(number))
     plan = plan_of(table.read().where("event_date = DATE '2024-01-01'"))
     assert re.search(r"PartitionFilters: \[[^\]]*2024-01-01", plan)
+    assert "Exchange" not in plan
+
+
+def test_the_feed_of_an_alert_store_skips_the_folders_of_older_days(spark, plan_of, tmp_path):
+    given = [{"alert_id": day, "alert_time": f"2026-01-0{day}T12:00:00"} for day in range(1, 10)]
+    store = AlertStore(spark, str(tmp_path))
+    store.add_exported(frame(spark, "stored_alerts", given), "stored")
+    plan = plan_of(alerts.newest(store.for_dashboard(newest=2), 2))
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2026-01-08", plan)
+
+
+@pytest.mark.parametrize("query", [history.enrich_with_history, history.message_rarity])
+def test_hot_key_plans_read_a_narrow_copy_and_not_the_records(
+    spark, sample_dir, large_scale, plan_of, query
+):
+    plan = plan_of(query(spark, sample_dir))
+    assert "log_records.parquet" not in plan
+    assert len(re.findall(r"FileScan .*/rows\]", plan)) == 3
+
+
+def test_log_files_are_numbered_in_one_pass_without_a_shuffle(spark, plan_of, tmp_path):
+    (tmp_path / "auth.log").write_text("one")
+    plan = plan_of(parse_files(spark, str(tmp_path)))
+    assert [plan.count(step) for step in ("MapInArrow", "FileScan", "Exchange")] == [1, 0, 0]

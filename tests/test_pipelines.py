@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,8 @@ from tests import samples
 from tests.support import assert_same_rows, write_file
 from watchfloor import cli
 from watchfloor.operators import alerts
-from watchfloor.plans.detection import run_detection
+from watchfloor.plans.detection import Detector, run_detection
+from watchfloor.plans.settings import Settings
 from watchfloor.queries.catalog import QUERIES
 from watchfloor.stores.alerts import AlertStore
 from watchfloor.stores.history import HistoryStore
@@ -18,6 +20,13 @@ from watchfloor.stores.profiles import ProfileStore
 from watchfloor.streaming.dashboard import LiveFeeds, LiveStatistics
 
 
+# Eight failed logins in eight seconds, made up for the tests.
+FAILURES = [
+    f"Oct 11 22:14:1{second} gate sshd[7]: Failed password for kim from {samples.HOT_IP} port 22"
+    for second in range(8)
+]
+
+
 @pytest.fixture
 def command(spark, monkeypatch, tmp_path):
     """Run a command line in which ``@`` stands for the test's folder."""
@@ -30,18 +39,65 @@ def test_detection_resumed_after_a_stop_equals_one_run(spark, data_dir, tmp_path
         raise InterruptedError
 
     write_file(tmp_path / "syslog_lines.parquet", "syslog_lines", samples.lines())
-    expected = run_detection(spark, str(tmp_path), data_dir, f"{tmp_path}/once")
+    expected = run_detection(spark, str(tmp_path), f"{tmp_path}/once", Settings(data_dir))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(HistoryStore, "fold", stop)
-        run_detection(spark, str(tmp_path), data_dir, f"{tmp_path}/resumed")
+        run_detection(spark, str(tmp_path), f"{tmp_path}/resumed", Settings(data_dir))
     for _ in range(2):
-        resumed = run_detection(spark, str(tmp_path), data_dir, f"{tmp_path}/resumed")
+        resumed = run_detection(spark, str(tmp_path), f"{tmp_path}/resumed", Settings(data_dir))
 
     assert_same_rows(resumed.read().drop("alert_time"), expected.read().drop("alert_time"))
     histories = [HistoryStore(spark, f"{tmp_path}/{run}/history") for run in ("resumed", "once")]
     assert_same_rows(*[history.read() for history in histories])
 
 
+def test_windows_reach_across_runs_and_origins_may_share_ids(spark, tmp_path):
+    received = {"received_at": datetime(2025, 10, 12)}
+    for origin, lines in (("east", FAILURES[4:]), ("west", FAILURES[:4])):
+        given = [{"line_id": number, "line": line, **received} for number, line in enumerate(lines)]
+        write_file(tmp_path / origin / "syslog_lines.parquet", "syslog_lines", given)
+        store = run_detection(spark, f"{tmp_path}/{origin}", f"{tmp_path}/out", origin=origin)
+
+    found = store.read().orderBy("event_time").select("alert", "brute_force_store_count").collect()
+    assert found == [(False, 4 + n) for n in range(4)] + [(True, n) for n in range(4)]
+    detector = Detector(spark, f"{tmp_path}/out")
+    assert detector.profiles.read().first().brute_force_count == 8
+    assert detector.history.describe(samples.HOT_IP).first().last_seen == "2025-10-11T22:14:13Z"
+    handed_in = spark.range(6).selectExpr("'west' AS origin", "id AS source_id")
+    assert sorted(detector.features.unseen(handed_in).collect()) == [("west", 4), ("west", 5)]
+
+
+@pytest.mark.parametrize("detect", ["detect-files", "detect-live"])
+def test_from_log_files_to_the_feed_and_the_report(spark, command, tmp_path, capsys, detect):
+    (tmp_path / "logs").mkdir()
+    calm = {"feature": "attempts_5min", "comparison": "<=", "threshold": 1.0}
+    lone = {"rule_id": "LONE", "rule_name": "Lone event", "severity": "CRITICAL", **calm}
+    write_file(tmp_path / "rules.parquet", "site_rules", [lone])
+    ids = set()
+    for name, lines in (("auth.log", FAILURES[4:]), ("_auth.log", FAILURES[:4])):
+        (tmp_path / "logs" / name).write_text("\n".join(lines))
+        command(f"{detect} @logs @out --year 2021 --rules @rules.parquet")
+        stored = AlertStore(spark, f"{tmp_path}/out/alerts").read().orderBy("event_time").collect()
+        assert ids < (ids := {(row.origin, row.source_id) for row in stored})
+    assert [row.risk_level for row in stored] == ["CRITICAL", *["LOW"] * 3, *["HIGH"] * 4]
+
+    command("compact @out/alerts")
+    command("feed @out/alerts --limit 1")
+    assert "2021-10-11T22:14:17" in capsys.readouterr().out
+    command("report @out/alerts @report.json")
+    assert json.loads((tmp_path / "report.json").read_text())["stats"]["high"] == 4
+
+
+def test_a_history_is_rebuilt_in_place_and_asked_about_one_address(command, tmp_path, capsys):
+    given = [{"line_id": number, "line": line} for number, line in enumerate(FAILURES)]
+    write_file(tmp_path / "syslog_lines.parquet", "syslog_lines", given)
+    for year in (2020, 2021):
+        command(f"rebuild @ @history --year {year}")
+    command(f"address @history {samples.HOT_IP}")
+    shown = " ".join(capsys.readouterr().out.split())
+    assert "brute_force_count | 8 " in shown and "first_seen | 2021-10-11T22:14:10Z" in shown
+
+
 def test_from_log_files_to_analysed_events(spark, command, tmp_path, capsys):
     lines = [row["line"] for row in samples.lines() if row["line"] and row["line"].strip()]
     (tmp_path / "auth.log").write_text("\n".join(lines), encoding="utf-8")
@@ -86,7 +142,7 @@ def test_the_live_dashboard_follows_live_detection(spark, command, tmp_path):
     lines = samples.lines()
     for number, part in enumerate((lines[:150], lines[150:])):
         write_file(tmp_path / f"inbox/{number}.parquet", "syslog_lines", part)
-        command("stream alerts @inbox @live")
+        command("stream alerts @inbox @live --disorder-seconds 60" + " --finish" * number)
         command("dashboard @live/alerts @board")
 
     stored = AlertStore(spark, f"{tmp_path}/live/alerts").for_dashboard()
@@ -124,7 +180,8 @@ def test_every_query_is_documented():
         ("query nonesuch @", "Unknown query"),
         ("stream nonesuch @ @", "Unknown job"),
         ("stream feeds @ @ --model @", "uses no model"),
-        ("refresh @ @ --day 9999-01-01", "not over yet"),
+        ("stream feeds @ @ --finish", "has no windows"),
+        ("address @absent 192.0.2.1", "no history store"),
     ],
 )
 def test_a_mistaken_command_stops_with_a_message(command, line, message):

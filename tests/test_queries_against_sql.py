@@ -89,14 +89,10 @@ SIZE_DEPENDENT = [
     history.message_rarity,
     history.process_rarity_by_host,
     history.login_source_rarity,
-    rules.site_rule_hits,
-    rules.site_rule_scores,
     rules.brute_force_sources,
     rules.password_spray_sources,
     rules.login_after_brute_force,
     anomalies.syslog_to_alert_store,
-    dashboard.alert_feed,
-    dashboard.recent_alerts_by_risk,
     dashboard.linked_alert_sources,
 ]
 

@@ -51,7 +51,7 @@ def test_levels_begin_at_their_floors_and_the_model_score_is_clipped(spark):
     )
 
 
-def test_broken_site_rules_never_fire(spark, any_scale):
+def test_broken_site_rules_never_fire(spark):
     site_rules = [
         Rule("always", "", "high", None),
         Rule("sound", "", None, None, "logout", "severity", ">=", 6.0),
@@ -78,6 +78,29 @@ def test_a_rule_in_code_can_have_any_condition(spark, condition, fired):
     assert column(analyzed, "alert", "event_id") == fired
 
 
+@pytest.mark.parametrize("count", [1, 201, 3000])
+def test_any_number_of_site_rules_judges_each_row_on_its_own(spark, count):
+    grave = Rule("grave", "", "LOW", None, None, "severity", "<=", 4.0)
+    idle = [Rule(f"idle {number}", "", "HIGH", None, "beacon") for number in range(count - 1)]
+    events = spark.sql("VALUES (1, 4), (1, 5), (NULL, 3)").toDF("event_id", "severity")
+    analyzed = analyze_events(events, None, frame(spark, "site_rules", map(asdict, [grave, *idle])))
+    assert column(analyzed, "rule_ids", "severity") == [["grave"], ["grave"], []]
+
+
+def test_a_rule_that_raises_an_error_does_not_fire_and_harms_no_other(spark):
+    conditions = {
+        "cast": "int(username) > 0",
+        "constant": "1 / 0 > 0",
+        "ratio": "12 / users > 3",
+        "same ratio": "12 / users > 3",
+        "sound": "users >= 0",
+    }
+    rules = [Rule(name, "", "HIGH", None, condition=text) for name, text in conditions.items()]
+    events = spark.range(2).selectExpr("id AS users", "if(id = 0, 'kim', '7') AS username")
+    fired = column(analyze(events, rules=rules).where("alert"), "rule_ids", "users")
+    assert fired == [["sound"], ["cast", "ratio", "same ratio", "sound"]]
+
+
 def test_rules_without_hits_are_counted_as_zero(spark):
     counts = rows(hit_counts(events_frame(spark, [])))
     assert [(row["hits"], row["sole_hits"], row["ip_count"]) for row in counts] == [(0, 0, 0)] * 5

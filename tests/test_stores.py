@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 
 from tests import naive, samples
 from tests.support import assert_same_rows, column, frame, rows, write_file
+from watchfloor.operators import alerts
 from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
 from watchfloor.operators.profiles import profiles
 from watchfloor.plans.daily import load_all_days, load_day
 from watchfloor.schemas import LONG, TEXT, WINDOW_FIELDS, record
-from watchfloor.stores.alerts import AlertStore
+from watchfloor.session import KEEP_REPLACED_SECONDS
+from watchfloor.sources import files
+from watchfloor.stores import tables
+from watchfloor.stores.alerts import AlertStore, keyed
 from watchfloor.stores.features import FeatureTable
 from watchfloor.stores.history import HistoryStore
 from watchfloor.stores.profiles import ProfileStore
-from watchfloor.stores.versions import VersionedTable
+from watchfloor.stores.tables import KeyedTable, VersionedTable
+from watchfloor.stores.versions import Piece, Versions
 
 PAIRS = record(name=TEXT, value=LONG)
 SEEN = ("record_id", "brute_force_store_count", "total_events_seen")
@@ -28,16 +34,55 @@ def pairs(spark, values):
     return frame(spark, PAIRS, [{"name": name, "value": value} for name, value in values.items()])
 
 
-def test_later_rows_replace_earlier_ones_also_across_a_rewrite(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIRS, key=["name"])
+def test_later_rows_replace_earlier_ones(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "name")
     batches = [{"a": 1, None: 1}, {"b": 2}, {None: 3, "c": 3}, {"a": 4}]
     for number, values in enumerate(batches):
-        table.upsert(pairs(spark, values), f"day {number}/x: [*]", max_versions=2)
+        changed = pairs(spark, values)
+        table.update(changed, f"day {number}/x: [*]", lambda saved: changed)
 
-    reopened = VersionedTable(spark, str(tmp_path), PAIRS, key=["name"])
-    assert len(reopened.versions.live()) == 2
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, "name")
     assert dict(reopened.read().collect()) == {"a": 4, "b": 2, "c": 3, None: 3}
-    assert dict(reopened.read(before="day 2/x: [*]").collect()) == {"a": 1, "b": 2, None: 1}
+    before = reopened.read(before="day 3/x: [*]")
+    assert dict(before.collect()) == {"a": 1, "b": 2, "c": 3, None: 3}
+    assert len(reopened.read(pairs(spark, {"a": 0})).inputFiles()) == 1
+
+
+def test_a_thousand_batches_leave_few_folders_and_rewrite_little(
+    spark, configure, tmp_path, monkeypatch
+):
+    configure({KEEP_REPLACED_SECONDS.key: 0})
+    table, written = VersionedTable(spark, str(tmp_path), PAIRS, partition_by="name"), []
+
+    # Here a size stands in for the rows, and plain files for those of Spark and Hadoop.
+    def write_size(size):
+        version = table.versions.new_version()
+        (tmp_path / version / "name=a").mkdir(parents=True)
+        written.append(size)
+        return [Piece(version, "name=a", size)]
+
+    monkeypatch.setattr(table, "_written", write_size)
+    monkeypatch.setattr(table, "read", lambda pieces: sum(piece.size for piece in pieces))
+    monkeypatch.setattr(files, "write_text", lambda _, path, text: Path(path).write_text(text))
+    for number in range(1000):
+        table.write(1, f"stream#{number}")
+
+    assert len(list(tmp_path.iterdir())) <= 2 * tables.MAX_PIECES + 2
+    assert sum(written) < 10 * 1000
+    reopened = Versions(spark, str(tmp_path))
+    assert sum(piece.size for piece in reopened.state.pieces) == 1000
+    assert len(reopened.state.batches) == 1
+    assert reopened.has("stream#7") and not reopened.has("stream#1000")
+
+
+def test_a_stop_while_the_state_is_written_leaves_the_earlier_state(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS)
+    for batch in ("first", "second"):
+        table.overwrite(pairs(spark, {batch: 1}), batch)
+    # The cut file is made up for the test.
+    (tmp_path / "_state-0.json").write_text('{"number": 2, "pie')
+    reopened = VersionedTable(spark, str(tmp_path), PAIRS)
+    assert dict(reopened.read().collect()) == {"first": 1} and not reopened.has("second")
 
 
 def test_a_failed_write_leaves_the_earlier_state_and_can_be_retried(spark, tmp_path):
@@ -84,6 +129,38 @@ def test_a_missing_or_damaged_history_counts_as_empty(spark, tmp_path):
     assert_same_rows(HistoryStore(spark, folder).read(), naive.replay_history([], records)[1])
 
 
+def test_opening_a_damaged_history_changes_nothing(spark, tmp_path):
+    records = samples.records(60)
+    HistoryStore(spark, str(tmp_path)).fold(frame(spark, "log_records", records), "record_id", "day")
+    expected = naive.replay_history([], records)[1]
+    path = next(tmp_path.rglob("*.parquet"))
+    intact = path.read_bytes()
+    # The damage is made up for the test.
+    path.write_bytes(b"")
+    assert 0 < HistoryStore(spark, str(tmp_path)).read().count() < len(expected)
+    path.write_bytes(intact)
+    assert_same_rows(HistoryStore(spark, str(tmp_path)).read(), expected)
+
+
+def test_one_address_is_read_from_one_bucket(spark, tmp_path):
+    write_file(tmp_path / "export.parquet", "ip_history", samples.HISTORY)
+    store = HistoryStore(spark, f"{tmp_path}/store").start_from(f"{tmp_path}/export.parquet")
+    known = store.describe(samples.HOT_IP)
+    assert known.collect() == [(samples.HOT_IP, 7, 3, "b", "not a time")]
+    assert len(known.inputFiles()) == 1
+    assert store.describe("unknown").collect() == [("unknown", 0, 0, None, None)]
+
+
+def test_a_day_that_has_grown_gives_its_further_records(spark, tmp_path):
+    records = frame(spark, "log_records", samples.records(30))
+    store = ProfileStore(spark, str(tmp_path))
+    for so_far in (records.where("record_id < 40"), records):
+        load_all_days(so_far, store)
+    assert_same_rows(store.read(), profiles(clean(records)))
+    with pytest.raises(ValueError, match="below the last id"):
+        load_all_days(records.union(records.withColumn("record_id", F.col("record_id") - 1)), store)
+
+
 def test_profiles_merged_day_by_day_equal_one_run(spark, tmp_path):
     records = frame(spark, "log_records", samples.records())
     load_day(records, ProfileStore(spark, str(tmp_path)), date(2023, 12, 31))
@@ -111,7 +188,7 @@ def test_windows_reach_across_midnight_at_the_ends_of_the_calendar(spark, tmp_pa
     for number, times in enumerate(batches):
         given = [{"record_id": n, "event_time": text, "message": ""} for n, text in times.items()]
         table.add(clean(frame(spark, "log_records", given)), str(number))
-    changed = table.changes("1").select("record_id", "attempts_5min")
+    changed = table.last_changes().select("record_id", "attempts_5min")
     assert dict(changed.collect()) == {1: 2, 3: 1, 4: 1}
 
 
@@ -132,6 +209,51 @@ def test_the_dashboard_shows_event_times_that_do_not_lie_in_the_future(spark, tm
     given = [{"event_id": number, "event_time": time} for number, time in enumerate(times)]
     analyzed = analyze(frame(spark, "feature_rows", given), analyzed_at="2026-01-02T00:00:00")
     store = AlertStore(spark, str(tmp_path))
-    store.append(analyzed, "sensors", "event_id", "only")
+    store.put(keyed(analyzed, "sensors", "event_id"), "only")
     shown = column(store.for_dashboard().select("alert_id.*", "*"), "alert_time", "source_id")
     assert [time[:10] for time in shown] == ["2026-01-01", "2026-01-02", "2026-01-02"]
+
+
+def test_the_latest_days_of_a_store_give_the_feed_of_all_of_it(spark, tmp_path):
+    times = [datetime(2026, month, day) for month in (1, 12) for day in range(1, 7)] + [None]
+    given = [{"event_id": number, "event_time": time} for number, time in enumerate(times * 2)]
+    analyzed = analyze(frame(spark, "feature_rows", given), analyzed_at="2026-01-05T01:00:00+09:00")
+    store = AlertStore(spark, str(tmp_path))
+    store.put(keyed(analyzed, "sensors", "event_id"), "only")
+    for count in (3, 21):
+        recent, everything = store.for_dashboard(newest=count), store.for_dashboard()
+        assert_same_rows(alerts.newest(recent, count), alerts.newest(everything, count))
+
+
+def test_compaction_survives_a_stop_and_removes_only_what_its_own_run_wrote(
+    spark, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    stored = samples.alerts(40)
+    appends = [frame(spark, "stored_alerts", stored[number::3]) for number in range(3)]
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr(files, "_own_folders", set())
+        AlertStore(spark, str(tmp_path)).add_exported(appends[0], "stored")
+    of_earlier_run = set(tmp_path.rglob("*.parquet"))
+    store = AlertStore(spark, str(tmp_path))
+    for append in appends[1:]:
+        store.add_exported(append, "stored")
+    expected = rows(store.read())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Versions, "commit", stop)
+        store.compact()
+    assert_same_rows(AlertStore(spark, str(tmp_path)).read(), expected)
+
+    replaced = {store.versions.folder(*piece[:2]) for piece in store.versions.state.pieces}
+    leftovers = store.compact()
+    pieces = store.versions.state.pieces
+    replaced -= {store.versions.folder(*piece[:2]) for piece in pieces}
+    assert len(pieces) == len({piece.part for piece in pieces})
+    remaining = {folder for folder in replaced if Path(folder).exists()}
+    assert remaining == replaced & {str(path.parent) for path in of_earlier_run} != replaced
+    assert all(folder.startswith(tuple(leftovers)) for folder in remaining)
+    store.add_exported(appends[0], "stored")
+    assert len(expected) == 40
+    assert_same_rows(store.read(), expected)

@@ -1,8 +1,10 @@
 """Live jobs give the results of the batch operators, across restarts and replayed batches."""
 
+import time
 from collections.abc import Callable
 from datetime import datetime
 from itertools import batched
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +17,17 @@ from watchfloor.operators.normalize import records_from_lines
 from watchfloor.operators.profiles import profiles
 from watchfloor.plans.detection import analyze_events
 from watchfloor.plans.etl import build_features
+from watchfloor.plans.settings import Settings
 from watchfloor.schemas import RECORD_FIELDS, WINDOW_FIELDS
-from watchfloor.sources.log_files import watch_lines
+from watchfloor.session import KEEP_REPLACED_SECONDS
 from watchfloor.sources.tables import watch_table
+from watchfloor.sources.watchers import watch_log_files
+from watchfloor.stores import arrivals
+from watchfloor.streaming import windows
 from watchfloor.streaming.addresses import LiveHistory, LiveProfiles
 from watchfloor.streaming.dashboard import LiveFeeds, LiveStatistics
-from watchfloor.streaming.ingest import BrokerIngest, CleanIngest, RecordIngest
+from watchfloor.streaming.folders import FolderIngest
+from watchfloor.streaming.ingest import BrokerIngest, CleanIngest
 from watchfloor.streaming.job import StreamJob
 from watchfloor.streaming.lateness import LatenessMonitor
 from watchfloor.streaming.scoring import LiveScoring, RetrainableScoring
@@ -61,16 +68,21 @@ def test_ingestion(spark, run_with_stops):
     assert_same_rows(job.read(), clean(records_from_lines(frame(spark, "syslog_lines", lines))))
 
 
-def test_watched_files_are_read_once(spark, tmp_path):
-    logs = tmp_path / "logs"
+def test_watched_files_are_read_once_whatever_their_names_and_damage(spark, tmp_path):
+    logs, output = tmp_path / "logs", tmp_path / "output"
     logs.mkdir()
     # The broken byte is made up for the test.
-    for name, content in {"a.log": b"one\r\none\r\r", "b.log": b"", "c.log": b"tw\xff"}.items():
-        (logs / name).write_bytes(content)
-        job = RecordIngest(spark, f"{tmp_path}/output")
-        job.catch_up(watch_lines(spark, str(logs)))
-    found = job.read().select("file_name", "raw_line").collect()
-    assert sorted(found) == [("a.log", "one"), ("a.log", "one"), ("c.log", "tw�")]
+    first = {"a.log": b"one\r\none\r\r", "b.log": b"", "c.log": b"tw\xff"}
+    for arriving in (first, samples.AWKWARD_FILES):
+        forget_last_batch(output)
+        for name, content in arriving.items():
+            (logs / name).write_bytes(content)
+        job = FolderIngest(spark, str(output))
+        job.catch_up(watch_log_files(spark, str(logs)))
+    expected = [("a.log", "one"), ("a.log", "one"), ("c.log", "tw�")]
+    expected += [(name, line) for name in samples.AWKWARD_FILES for line in ("one", "two")]
+    assert sorted(job.read().select("file_name", "raw_line").collect()) == sorted(expected)
+    assert sorted(row.path for row in job.damaged_files().collect()) == samples.DAMAGED_FILES
 
 
 def test_broker_messages_keep_their_offsets(spark, tmp_path):
@@ -122,18 +134,60 @@ def test_windows_are_written_once_final_and_leave_out_late_records(run_with_stop
     assert job.arrivals.late_count() == job.arrivals.late_events().count() == late_count
 
 
-@pytest.mark.parametrize(("disorder_seconds", "late_count"), [(0, 1), (3600, 0)])
-def test_a_record_behind_closed_windows_is_late(run_with_stops, disorder_seconds, late_count):
-    times = [datetime(2026, 1, 1, hour).isoformat() for hour in (11, 10)]
-    batches = [[{"record_id": 1, "event_time": t, "parsed_at": t, "message": ""}] for t in times]
-    job = run_with_stops(LiveFeatures, "log_records", batches, disorder_seconds=disorder_seconds)
+def punctual(record_id, moment):
+    text = moment.isoformat()
+    return {"record_id": record_id, "event_time": text, "parsed_at": text, "message": ""}
+
+
+def test_records_out_of_turn_are_not_late_and_correct_the_closed_windows(run_with_stops):
+    records = samples.records()
+    job = run_with_stops(LiveFeatures, "log_records", [records[number::3] for number in range(3)])
+    job.finish()
+    events = samples.cleaned(records)
+    expected = naive.window_features([event for event in events if not samples.is_late(event)])
+    assert_same_rows(job.read().select(*FIGURES), expected)
+    assert job.arrivals.late_count() == len(events) - len(expected)
+
+
+@pytest.mark.parametrize(("disorder_seconds", "written"), [(0, 1), (3600, 0)])
+def test_windows_wait_for_the_allowed_disorder(run_with_stops, disorder_seconds, written):
+    batch = [punctual(hour, datetime(2026, 1, 1, hour)) for hour in (11, 10)]
+    job = run_with_stops(LiveFeatures, "log_records", [batch], disorder_seconds=disorder_seconds)
+    assert (job.arrivals.late_count(), job.read().count()) == (0, written)
+
+
+def test_a_quiet_stream_closes_its_windows(spark, tmp_path, monkeypatch):
+    write_file(tmp_path / "inbox/0.parquet", "log_records", [punctual(1, datetime(2024, 1, 1))])
+    monkeypatch.setattr(windows, "QUIET_SECONDS", 4)
+    job = LiveFeatures(spark, f"{tmp_path}/output")
+    with job.running(watch_table(spark, f"{tmp_path}/inbox", "log_records"), "0 seconds") as queries:
+        queries[0].processAllAvailable()
+        assert job.read().isEmpty()
+        for module in (windows, arrivals):
+            monkeypatch.setattr(module, "time", SimpleNamespace(time=lambda: time.time() + 700))
+        deadline = time.monotonic() + 60
+        while job.read().isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+    assert job.read().count() == 1
+
+
+def test_old_context_is_removed_and_future_records_are_written_once(
+    configure, tmp_path, run_with_stops
+):
+    configure({KEEP_REPLACED_SECONDS.key: 0})
+    batches = [[punctual(month, datetime(2024, month, 1))] for month in range(1, 5)]
+    batches[0].append(batches[0][0] | {"record_id": 0, "event_time": "2024-12-31T00:00:00"})
+    job = run_with_stops(LiveFeatures, "log_records", batches)
+    kept = sorted(tmp_path.glob("output/arrivals/version=*/event_date=*"))
+    assert [path.name[-5:] for path in kept] == ["12-31", "02-01", "03-01", "04-01"]
     job.finish()
-    assert (job.arrivals.late_count(), job.read().count()) == (late_count, 2 - late_count)
+    assert job.read().count() == 5
 
 
-def test_alerts(spark, data_dir, run_with_stops):
+def test_alerts_also_of_a_collector_that_delivers_last(spark, data_dir, run_with_stops):
     lines = samples.lines()
-    job = run_with_stops(LiveAlerts, "syslog_lines", batched(lines, 100), model_dir=data_dir)
+    batches = [*batched(lines[::2], 80), lines[1::2]]
+    job = run_with_stops(LiveAlerts, "syslog_lines", batches, settings=Settings(data_dir))
     job.finish()
 
     events = clean(records_from_lines(frame(spark, "syslog_lines", lines)))
@@ -159,7 +213,8 @@ def test_late_records_are_counted_and_kept(run_with_stops):
 @pytest.mark.parametrize("has_model", [True, False])
 def test_scoring(spark, data_dir, tmp_path, run_with_stops, has_model):
     events, model_dir = samples.feature_rows(), data_dir if has_model else f"{tmp_path}/absent"
-    job = run_with_stops(LiveScoring, "feature_rows", batched(events, 300), model_dir=model_dir)
+    batches = batched(events, 300)
+    job = run_with_stops(LiveScoring, "feature_rows", batches, settings=Settings(model_dir))
     found = job.read().drop("analyzed_at")
     expected = analyze_events(frame(spark, "feature_rows", events), model_dir)
     assert_same_rows(found, expected.select(*found.columns))
@@ -168,7 +223,7 @@ def test_scoring(spark, data_dir, tmp_path, run_with_stops, has_model):
 def test_a_running_stream_switches_to_each_new_model(spark, tmp_path):
     inbox, model_dir = tmp_path / "inbox", f"{tmp_path}/model"
     inbox.mkdir()
-    job = RetrainableScoring(spark, f"{tmp_path}/output", model_dir)
+    job = RetrainableScoring(spark, f"{tmp_path}/output", Settings(model_dir))
     batches = zip([None, "model-1", "model-2"], batched(samples.feature_rows(), 200))
     with job.running(watch_table(spark, str(inbox), "feature_rows"), "0 seconds") as (query,):
         for version, batch in batches:

@@ -1,39 +1,58 @@
-"""The command line. Each command is a function; its parameters are the command's arguments."""
+"""The command line. Each command is a function; its parameters are the command's arguments.
+
+A parameter ``settings`` stands for the options ``--model``, ``--rules``, ``--year`` and ``--clock``.
+"""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import alerts
-from watchfloor.plans import daily
-from watchfloor.plans.detection import analyze_events, run_detection, run_first_detection
+from watchfloor.plans import daily, detection
 from watchfloor.plans.etl import quarantine, run_etl
-from watchfloor.plans.ingest import ingest_to_json, preview_files, triage_files
-from watchfloor.plans.report import export_report
+from watchfloor.plans.history import rebuild_history
+from watchfloor.plans.ingest import (
+    ingest_to_json,
+    preview_files,
+    report_damaged_files,
+    triage_files,
+)
+from watchfloor.plans.report import export_store_report
+from watchfloor.plans.settings import Settings
 from watchfloor.plans.training import train_and_save
 from watchfloor.queries.catalog import QUERIES
-from watchfloor.schemas import TABLES
 from watchfloor.session import build_session
 from watchfloor.sources import files
 from watchfloor.sources.broker import read_topic
-from watchfloor.sources.log_files import read_lines, watch_lines
+from watchfloor.sources.log_files import read_lines
 from watchfloor.sources.scratch import with_row_ids
 from watchfloor.sources.tables import overwrite_table, read_table, watch_table
+from watchfloor.sources.watchers import watch_log_files
 from watchfloor.stores.alerts import AlertStore
 from watchfloor.stores.features import FeatureTable
+from watchfloor.stores.history import HistoryStore
 from watchfloor.stores.profiles import ProfileStore
 from watchfloor.streaming.addresses import LiveHistory, LiveProfiles
 from watchfloor.streaming.dashboard import LiveFeeds, LiveStatistics
-from watchfloor.streaming.ingest import BrokerIngest, CleanIngest, RecordIngest
+from watchfloor.streaming.folders import FolderDetection, FolderIngest
+from watchfloor.streaming.ingest import BrokerIngest, CleanIngest
 from watchfloor.streaming.job import StreamJob
 from watchfloor.streaming.lateness import LatenessMonitor
 from watchfloor.streaming.scoring import LiveScoring, RetrainableScoring
-from watchfloor.streaming.windows import LiveAlerts, LiveFeatures
+from watchfloor.streaming.windows import LiveAlerts, LiveFeatures, WindowedJob
+
+# For each field of ``Settings``: its option, its type and its help.
+SETTING_OPTIONS = {
+    "model_dir": ("--model", str, "the folder of a saved anomaly model"),
+    "rules_path": ("--rules", str, "a Parquet table of the site's own rules"),
+    "year": ("--year", int, "the year of times that name none"),
+    "clock": ("--clock", str, "an ISO time to use as the time of arrival and of the analysis"),
+}
 
 # The jobs of the ``stream`` command, each with the standard table whose rows it takes.
 STREAM_JOBS: dict[str, tuple[type[StreamJob], str]] = {
@@ -56,14 +75,16 @@ def preview(spark: SparkSession, logs: str, *, limit: int = 20) -> None:
     first.show(limit, truncate=False, vertical=True)
 
 
-def triage(spark: SparkSession, logs: str, output: str) -> None:
+def triage(spark: SparkSession, logs: str, output: str, *, settings: Settings) -> None:
     """Score each line of raw log files on its own, and write JSON results to the folder triage."""
-    triage_files(spark, logs).write.json(f"{output}/triage", mode="overwrite")
+    triage_files(spark, logs, settings).write.json(f"{output}/triage", mode="overwrite")
+    report_damaged_files(spark, logs, output)
 
 
-def ingest(spark: SparkSession, logs: str, output: str) -> None:
+def ingest(spark: SparkSession, logs: str, output: str, *, year: int | None = None) -> None:
     """Parse and normalise raw log files into the folder json under the output folder."""
-    ingest_to_json(read_lines(spark, logs), output)
+    ingest_to_json(read_lines(spark, logs), output, Settings(year=year))
+    report_damaged_files(spark, logs, output)
 
 
 def etl(spark: SparkSession, json_logs: str, output: str) -> None:
@@ -79,70 +100,112 @@ def train(spark: SparkSession, features: str, model: str, *, id_column: str = "e
         raise SystemExit(f"There are no events to train on in {features}.")
 
 
-def analyze(
+def analyze(spark: SparkSession, features: str, output: str, *, settings: Settings) -> None:
+    """Write the table analysis: a Parquet table of features, scored by rules and the model."""
+    overwrite_table(settings.analyzer(spark)(spark.read.parquet(features)), f"{output}/analysis")
+
+
+def detect_files(
     spark: SparkSession,
-    features: str,
+    logs: str,
     output: str,
     *,
-    model: str | None = None,
-    rules: str | None = None,
-    id_column: str = "event_id",
+    settings: Settings,
+    history: str | None = None,
+    origin: str = detection.FILES,
 ) -> None:
-    """Write the table analysis: a Parquet table of features, scored by rules and the model."""
-    events, site_rules = spark.read.parquet(features), None
-    if rules:
-        events = with_row_ids(events, id_column)
-        site_rules = spark.read.schema(TABLES["site_rules"]).parquet(rules)
-    overwrite_table(analyze_events(events, model, site_rules, id_column), f"{output}/analysis")
+    """Run every stage from raw log files to the alert store. Safe to run again."""
+    detection.detect_log_files(spark, logs, output, settings, history, origin)
+
+
+def detect_json(
+    spark: SparkSession,
+    json_logs: str,
+    output: str,
+    *,
+    settings: Settings,
+    origin: str = detection.FILES,
+) -> None:
+    """Run every stage from JSON logs to the alert store and its report. Safe to run again."""
+    detection.report_json_logs(spark, json_logs, output, settings, origin)
 
 
-def first_run(spark: SparkSession, data: str, output: str) -> None:
+def first_run(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    *,
+    rules: str | None = None,
+    year: int | None = None,
+    origin: str = detection.SYSLOG,
+) -> None:
     """Train a model on a new site's syslog_lines, and store the alerts that it gives."""
-    run_first_detection(spark, data, output)
+    settings = Settings(rules_path=rules, year=year)
+    detection.run_first_detection(spark, data, output, settings, origin)
 
 
-def detect(spark: SparkSession, data: str, output: str, *, model: str | None = None) -> None:
-    """Run every stage from syslog_lines to the alert store. Safe to run again."""
-    run_detection(spark, data, model, output)
+def detect(
+    spark: SparkSession,
+    data: str,
+    output: str,
+    *,
+    settings: Settings,
+    origin: str = detection.SYSLOG,
+) -> None:
+    """Run every stage from a collector's syslog_lines to the alert store. Safe to run again."""
+    detection.run_detection(spark, data, output, settings, origin)
 
 
 def refresh(spark: SparkSession, data: str, output: str, *, day: str | None = None) -> None:
-    """Load one finished day of log_records, or all missing ones, into features and profiles."""
-    # A day is loaded only once, so one that is still running would lose its later records.
-    yesterday = datetime.now(UTC).date() - timedelta(days=1)
-    if day and date.fromisoformat(day) > yesterday:
-        raise SystemExit(f"The day {day} is not over yet.")
+    """Load the log_records of one day or of all, as far as missing, into features and profiles."""
     records = read_table(spark, data, "log_records")
     features = FeatureTable(spark, f"{output}/daily_features")
     for table in (features, ProfileStore(spark, f"{output}/profiles")):
         if day:
             daily.load_day(records, table, date.fromisoformat(day))
         else:
-            daily.load_all_days(records, table, last_day=yesterday)
+            daily.load_all_days(records, table)
+
+
+def address(spark: SparkSession, store: str, ip: str) -> None:
+    """Show what a history store knows about one address."""
+    history = HistoryStore(spark, _existing(spark, store, "history store"))
+    history.describe(ip).show(truncate=False, vertical=True)
+
+
+def rebuild(spark: SparkSession, data: str, store: str, *, year: int | None = None) -> None:
+    """Build a lost or damaged history store anew from syslog_lines."""
+    rebuild_history(spark, data, store, Settings(year=year))
 
 
 def stats(spark: SparkSession, store: str) -> None:
     """Show an alert store's totals, top addresses, top accounts and techniques."""
-    alerts.statistics(_stored_alerts(spark, store)).show(truncate=False, vertical=True)
+    overview = alerts.statistics(_alert_store(spark, store).for_dashboard())
+    overview.show(truncate=False, vertical=True)
 
 
 def feed(
     spark: SparkSession, store: str, *, risk: str | None = None, limit: int = alerts.FEED_LENGTH
 ) -> None:
     """Show an alert store's newest alerts, of one risk level or of all."""
-    chosen = alerts.at_level(_stored_alerts(spark, store), risk)
-    alerts.for_display(alerts.newest(chosen, limit)).orderBy("place").show(limit, truncate=False)
+    recent = _alert_store(spark, store).for_dashboard(risk, newest=limit)
+    alerts.for_display(alerts.newest(recent, limit)).orderBy("place").show(limit, truncate=False)
 
 
 def export(spark: SparkSession, store: str, output: str, *, risk: str | None = None) -> None:
     """Write all of a store's alerts, or those of one risk level, to the table exported_alerts."""
-    chosen = alerts.at_level(_stored_alerts(spark, store), risk)
-    overwrite_table(chosen, f"{output}/exported_alerts")
+    overwrite_table(_alert_store(spark, store).for_dashboard(risk), f"{output}/exported_alerts")
 
 
 def report(spark: SparkSession, store: str, file: str) -> None:
     """Export an alert store's statistics and 1000 newest alerts as one JSON file."""
-    export_report(_stored_alerts(spark, store), file)
+    export_store_report(_alert_store(spark, store), file)
+
+
+def compact(spark: SparkSession, store: str) -> None:
+    """Rewrite each day of an alert store as one piece, and list the folders that are now unused."""
+    for folder in _alert_store(spark, store).compact():
+        print(folder)
 
 
 def query(
@@ -158,9 +221,24 @@ def query(
         result.show(limit, truncate=False)
 
 
-def watch(spark: SparkSession, logs: str, output: str, *, every: str | None = None) -> None:
+def watch(
+    spark: SparkSession, logs: str, output: str, *, year: int | None = None, every: str | None = None
+) -> None:
     """Parse and normalise each raw log file that appears in a folder."""
-    _run([RecordIngest(spark, output)], watch_lines(spark, logs), every)
+    _run([FolderIngest(spark, output, Settings(year=year))], watch_log_files(spark, logs), every)
+
+
+def detect_live(
+    spark: SparkSession,
+    logs: str,
+    output: str,
+    *,
+    settings: Settings,
+    origin: str = detection.FILES,
+    every: str | None = None,
+) -> None:
+    """Score each raw log file that appears in a folder, into an alert store."""
+    _run([FolderDetection(spark, output, settings, origin)], watch_log_files(spark, logs), every)
 
 
 def consume(
@@ -176,17 +254,28 @@ def stream(
     inbox: str,
     output: str,
     *,
-    model: str | None = None,
+    settings: Settings,
+    disorder_seconds: int = 0,
+    finish: bool = False,
     every: str | None = None,
 ) -> None:
-    """Run a live job on the Parquet files that appear in a folder."""
+    """Run a live job on the Parquet files that appear in a folder; --finish closes its windows."""
     if job not in STREAM_JOBS:
         raise SystemExit(f"Unknown job {job}; choose from {', '.join(STREAM_JOBS)}.")
     job_class, table = STREAM_JOBS[job]
-    if model and "model_dir" not in inspect.signature(job_class).parameters:
-        raise SystemExit(f"The job {job} uses no model.")
-    options = {"model_dir": model} if model else {}
-    _run([job_class(spark, output, **options)], watch_table(spark, inbox, table), every)
+    options = {}
+    if "settings" in inspect.signature(job_class).parameters:
+        options["settings"] = settings
+    elif settings != Settings():
+        raise SystemExit(f"The job {job} uses no model, rules, year or clock.")
+    if issubclass(job_class, WindowedJob):
+        options["disorder_seconds"] = disorder_seconds
+    elif disorder_seconds or finish:
+        raise SystemExit(f"The job {job} has no windows.")
+    live = job_class(spark, output, **options)
+    _run([live], watch_table(spark, inbox, table), every)
+    if finish:
+        live.finish()
 
 
 def dashboard(
@@ -209,15 +298,21 @@ COMMANDS = (
     etl,
     train,
     analyze,
+    detect_files,
+    detect_json,
     first_run,
     detect,
     refresh,
+    address,
+    rebuild,
     stats,
     feed,
     export,
     report,
+    compact,
     query,
     watch,
+    detect_live,
     consume,
     stream,
     dashboard,
@@ -236,6 +331,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         _declare(command, commands.add_parser(name, help=summary, description=summary))
     options = vars(parser.parse_args(arguments))
+    if SETTING_OPTIONS.keys() <= options.keys():
+        options["settings"] = Settings(**{name: options.pop(name) for name in SETTING_OPTIONS})
     options.pop("command")(build_session(), **options)
 
 
@@ -243,18 +340,27 @@ def _declare(command: Callable[..., None], parser: argparse.ArgumentParser) -> N
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-            flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, type=kind, default=parameter.default)
-        else:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+        if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(parameter.name)
+        elif kind is Settings:
+            for name, (option, option_type, meaning) in SETTING_OPTIONS.items():
+                parser.add_argument(option, dest=name, type=option_type, help=meaning)
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
+        else:
+            parser.add_argument(flag, type=kind, default=parameter.default)
+
+
+def _alert_store(spark: SparkSession, path: str) -> AlertStore:
+    return AlertStore(spark, _existing(spark, path, "alert store"))
 
 
-def _stored_alerts(spark: SparkSession, store: str) -> DataFrame:
-    if not files.exists(spark, store):
-        raise SystemExit(f"There is no alert store at {store}.")
-    return AlertStore(spark, store).for_dashboard()
+def _existing(spark: SparkSession, path: str, what: str) -> str:
+    if not files.exists(spark, path):
+        raise SystemExit(f"There is no {what} at {path}.")
+    return path
 
 
 def _run(jobs: Sequence[StreamJob], source: DataFrame, every: str | None) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,20 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def holds_without_error(spark: SparkSession, predicate: str) -> Column:
+    """Whether an SQL predicate is true; false for a row on which it is null or raises an error.
+
+    Spark's ``try_`` functions each forgive one operation. This wraps the whole predicate in the
+    expression that they are built from, for which SQL has no name.
+    """
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseExpression(predicate)
+    tried = getattr(spark._jvm, "org.apache.spark.sql.catalyst.expressions.TryEval")(parsed)
+    test = Column(getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(tried))
+    # Inside a branch inside a lambda, no part of it is folded early or shared with another column.
+    guarded = F.exists(F.array(F.lit(True)), lambda always: F.when(always, test))
+    return F.coalesce(guarded, F.lit(False))
+
+
 def array_of_matches(candidates: Iterable[tuple[Column, Column]]) -> Column:
     """The values of the ``(test, value)`` pairs whose test is true, in order.
 

@@ -54,17 +54,19 @@ def time_tokens(time_text: Column) -> Column:
     return F.when(~looks_iso, F.regexp_extract_all(time_text, F.lit(unicode_aware(r"\S+")), 0))
 
 
-def to_iso_text(time_text: Column, tokens: Column, parsed_at: Column) -> Column:
+def to_iso_text(
+    time_text: Column, tokens: Column, parsed_at: Column, year: int | None = None
+) -> Column:
     """A log line's time as ISO 8601 text, given its ``time_tokens``. The result is not validated.
 
-    ``Dec 24 10:00:00`` takes the year of ``parsed_at``, and January for a month that is not spelled
-    as in ``MONTHS``. A missing time becomes ``parsed_at``; any other text stays as it is.
+    ``Dec 24 10:00:00`` takes ``year`` or else that of ``parsed_at``, and January for a month that is
+    not spelled as in ``MONTHS``. A missing time becomes ``parsed_at``; any other text stays as it is.
     """
     month_name, day, clock = (F.get(tokens, place) for place in range(3))
     month = F.greatest(F.array_position(F.lit(list(MONTHS)), month_name), F.lit(1))
     date = F.concat_ws(
         "-",
-        F.substring(parsed_at, 1, 4),
+        F.substring(parsed_at, 1, 4) if year is None else F.lit(f"{year:04d}"),
         F.lpad(month.cast("string"), 2, "0"),
         F.when(F.length(day) < 2, F.lpad(day, 2, "0")).otherwise(day),
     )

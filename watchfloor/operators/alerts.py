@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import array_of_matches
 from watchfloor.functions.scores import CRITICAL, HIGH, INFO, RISK_FLOORS
-from watchfloor.functions.times import MICROS, to_instant, utc_date
+from watchfloor.functions.times import HOUR, MICROS, to_instant, to_utc_text, utc_date
 from watchfloor.operators.skew import first_per_group
-from watchfloor.sources.scratch import is_small
 
 SERIOUS_LEVELS = (CRITICAL, HIGH)
 ALL_LEVELS = "ALL"
@@ -60,17 +59,18 @@ def newest(alerts: DataFrame, count: int = FEED_LENGTH, per: Sequence[str] = ())
 
 
 def _recent_enough(alerts: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
-    """A large store without the rows that cannot be among the newest, by their time alone.
+    """The store without the days that cannot hold one of the newest alerts, at any size.
 
     The ``count`` newest alerts lie within the ``count`` latest seconds that have an alert. Finding
     those reads one column, and the filter then lets the scan skip older row groups unread.
     """
-    if is_small(alerts):
-        return alerts
-    second = F.coalesce(F.substring_index("alert_time", ".", 1), F.lit("")).alias("second")
+    second = F.unix_seconds(to_instant(F.col("alert_time"))).alias("second")
     latest = first_per_group(alerts.select(*per, second).distinct(), per, [F.desc("second")], count)
-    earliest = latest.agg(F.min("second")).first()[0]
-    return alerts.where(F.col("alert_time") >= earliest) if earliest else alerts
+    # An offset can make a time read up to 18 hours earlier than it is.
+    earliest = F.timestamp_seconds(F.min("second") - 18 * HOUR)
+    first_day = F.when(F.count("second") == F.count("*"), F.substring(to_utc_text(earliest), 1, 10))
+    first_day = latest.agg(first_day).first()[0]
+    return alerts.where(F.col("alert_time") >= first_day) if first_day else alerts
 
 
 def in_feeds(alerts: DataFrame) -> DataFrame:

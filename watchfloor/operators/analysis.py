@@ -30,22 +30,25 @@ def analyze(
     model: AnomalyModel | None = None,
     rules: Sequence[Rule] = BUILT_IN_RULES,
     analyzed_at: str | None = None,
+    site_rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Run the rules and the model, if there is one, and ``fuse`` them. All input columns stay."""
-    return fuse(with_fired_rules(with_anomaly_scores(events, model), rules), analyzed_at)
+    fired = with_fired_rules(with_anomaly_scores(events, model), rules, site_rules)
+    return fuse(fired, analyzed_at)
 
 
 def fuse(scored: DataFrame, analyzed_at: str | None = None) -> DataFrame:
     """Turn ``sigma_alerts`` and ``anomaly_score`` into the final score, risk level and alert flag.
 
-    Also adds ``rule_ids``, ``mitre_tags`` and the time text ``analyzed_at``, by default now.
+    Also adds ``rule_ids``, the ``mitre_tags`` of the rules that have one, and the time text
+    ``analyzed_at``, by default now.
     """
     final = F.col("final_score")
     return (
         scored.withColumns(
             {
                 "rule_ids": F.col("sigma_alerts.rule_id"),
-                "mitre_tags": F.col("sigma_alerts.mitre"),
+                "mitre_tags": F.array_compact("sigma_alerts.mitre"),
                 "sigma_score": rule_score(),
                 "ml_score": scores.ml_score(F.col("anomaly_score")),
             }

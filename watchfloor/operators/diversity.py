@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.scores import DECIMALS
 from watchfloor.functions.text import short_key
 from watchfloor.operators.skew import HotKeys, lookup, salted_join
+from watchfloor.sources.scratch import cheap_to_reread
 
 
 def entropy(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -34,15 +35,12 @@ def rarity(occurrences: Column, total: Column) -> Column:
 
 
 def rarity_of_rows(rows: DataFrame, id_column: str, value: str) -> DataFrame:
-    """Score each row with a non-null text ``value`` against all such rows."""
-    keyed = rows.where(F.col(value).isNotNull()).select(
-        id_column, short_key(F.col(value)).alias("_key")
-    )
-    scores = (
-        keyed.groupBy("_key")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("total", keyed.select(F.count("*")).scalar())
-        .withColumn("rarity", rarity(F.col("occurrences"), F.col("total")))
+    """Score each row with a non-null text ``value`` against all such rows. Texts are read once."""
+    known = rows.where(F.col(value).isNotNull())
+    keyed = cheap_to_reread(known.select(id_column, short_key(F.col(value)).alias("_key")), "keys")
+    counts = keyed.groupBy("_key").agg(F.count("*").alias("occurrences"))
+    scores = counts.withColumn("total", counts.agg(F.sum("occurrences")).scalar()).withColumn(
+        "rarity", rarity(F.col("occurrences"), F.col("total"))
     )
     return lookup(keyed, scores, ["_key"], spread_by=id_column).drop("_key")
 

@@ -11,6 +11,7 @@ from watchfloor.functions.messages import BRUTE_FORCE, has_tag
 from watchfloor.operators.skew import HotKeys, first_per_group, lookup, with_slice
 
 TIMES_KEPT = 100
+HISTORY_COUNTS = ("brute_force_store_count", "total_events_seen")
 
 
 def enrich(records: DataFrame, history: DataFrame, order_by: str) -> DataFrame:
@@ -18,24 +19,26 @@ def enrich(records: DataFrame, history: DataFrame, order_by: str) -> DataFrame:
 
     The new columns are ``brute_force_store_count`` and ``total_events_seen``: an opening balance
     plus a running count. For most addresses the balance is the stored one. A running count would
-    put a hot address on one task, so its records are cut into slices with a balance each.
+    put a hot address on one task, so its records are cut into slices with a balance each. Records
+    without an address get nulls and are not shuffled.
     """
-    marked = records.withColumns(
+    marked = records.where(_has_address()).withColumns(
         {"_failed": has_tag(BRUTE_FORCE).cast("bigint"), "_timed": _has_time().cast("bigint")}
     )
-    stored = history.selectExpr(
+    balances = history.selectExpr(
         "ip", "brute_force_count AS _failed_before", "array_size(event_times) AS _timed_before"
     )
-    hot = HotKeys.find(records, ["ip"])
-    cold = marked.where(~hot.match()) if hot else marked
-    counted = _with_running_counts(cold, stored, ["ip"], order_by)
-    if hot:
-        sliced = with_slice(marked.where(hot.match()), order_by, "_slice", row_count=hot.row_count)
-        balances = _slice_balances(sliced, stored.where(hot.match()))
-        counted = counted.unionByName(
-            _with_running_counts(sliced, balances, ["ip", "_slice"], order_by).drop("_slice")
-        )
-    return counted.select(*records.columns, "brute_force_store_count", "total_events_seen")
+    keys = ["ip"]
+    if hot := HotKeys.find(marked, keys):
+        keys, is_hot = ["ip", "_slice"], hot.match()
+        sliced = with_slice(marked, order_by, "_slice", among=is_hot, row_count=hot.row_count)
+        marked = sliced.withColumn("_slice", F.when(is_hot, F.col("_slice")).otherwise(-1))
+        of_slices = _slice_balances(sliced.where(is_hot), balances.where(is_hot))
+        balances = balances.withColumn("_slice", F.lit(-1)).unionByName(of_slices)
+    counted = _with_running_counts(marked, balances, keys, order_by)
+    return counted.select(*records.columns, *HISTORY_COUNTS).unionByName(
+        records.where("ip IS NULL OR ip = ''"), allowMissingColumns=True
+    )
 
 
 def changed_history(history: DataFrame, records: DataFrame, order_by: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parsed lines to the common 13-field record. Works on batch and streaming frames."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.functions.messages import first_account, first_address, message_tags
@@ -19,10 +19,11 @@ DEFAULTS = {
 }
 
 
-def normalize(parsed: DataFrame) -> DataFrame:
+def normalize(parsed: DataFrame, year: int | None = None) -> DataFrame:
     """Derive the ISO time text, source address, account and tags, and fill in the defaults.
 
-    Columns that the parser did not make, such as an id, pass through in front.
+    A time without a year takes ``year``, by default that of ``parsed_at``. Columns that the parser
+    did not make, such as an id, pass through in front.
     """
     own = {*PARSED_FIELDS.names, *RECORD_FIELDS.names}
     carried = [name for name in parsed.columns if name not in own]
@@ -38,7 +39,7 @@ def normalize(parsed: DataFrame) -> DataFrame:
     )
     return scanned.withColumns(
         {
-            "event_time": to_iso_text(time_text, F.col("_tokens"), F.col("parsed_at")),
+            "event_time": to_iso_text(time_text, F.col("_tokens"), F.col("parsed_at"), year),
             "ip": F.nullif("ip", empty),
             "username": F.nullif("username", empty),
             "tags": message_tags(F.col("_folded")),
@@ -47,6 +48,8 @@ def normalize(parsed: DataFrame) -> DataFrame:
     ).select(*carried, *RECORD_FIELDS.names)
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
+def records_from_lines(
+    lines: DataFrame, clock: Column | None = None, year: int | None = None
+) -> DataFrame:
     """Parse and normalise: one record for each line that is neither null nor blank."""
-    return normalize(parse_lines(lines))
+    return normalize(parse_lines(lines, clock), year)

@@ -1,30 +1,33 @@
 """Detection rules: the built-in five, and a site's own rules given as a table.
 
 A rule is data: a tag that the event must have and a test on one of its features. A rule that cannot
-be evaluated, because it is broken or the event lacks the value, does not fire.
+be evaluated, because it is broken, raises an error or the event lacks the value, does not fire.
 """
 
+import json
 import logging
 import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from watchfloor.functions.columns import array_of_matches
+from watchfloor.functions.columns import array_of_matches, holds_without_error
 from watchfloor.functions.messages import BRUTE_FORCE, LOGIN_SUCCESS, PRIVILEGE_ESC, has_tag
 from watchfloor.functions.scores import CRITICAL, HIGH, LOW, MEDIUM, SEVERITY_WEIGHTS
-from watchfloor.schemas import FEATURES
-from watchfloor.session import INLINED_RULES
+from watchfloor.schemas import FEATURES, TABLES
 
 logger = logging.getLogger(__name__)
 
 COMPARISONS = {">=": operator.ge, "<=": operator.le, "=": operator.eq}
 REPORTED = ("rule_id", "rule_name", "severity", "mitre")
+# Every task gets all of a site's rules, so a larger table is refused.
+MAX_SITE_RULES = 100_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,7 @@ class Rule:
         except AnalysisException as error:
             logger.warning("Rule %s cannot be evaluated and never fires: %s", self.rule_id, error)
             return F.lit(False)
-        return F.expr(self.condition).eqNullSafe(True)
+        return holds_without_error(events.sparkSession, self.condition)
 
 
 # The built-in rules, each with its MITRE ATT&CK technique.
@@ -95,39 +98,30 @@ GRAVE_EVENT = Rule(
 BUILT_IN_RULES = (GUESSING, ESCALATION, NIGHT_LOGIN, SPRAYING, GRAVE_EVENT)
 
 # Stands in for an empty rule list, to give the empty result its type.
-_NEVER = Rule("", "", None, None, condition="false")
+_NEVER = Rule("", "", None, None, feature="none")
 
 
-def with_fired_rules(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> DataFrame:
-    """Add ``sigma_alerts``: the rules that fire on each event, in id order. Never shuffles."""
-    in_order = sorted(rules, key=lambda rule: rule.rule_id) or [_NEVER]
-    fired = array_of_matches((rule.fires(events), rule.report()) for rule in in_order)
-    return events.withColumn("sigma_alerts", fired)
+def rules_of(site_rules: DataFrame) -> list[Rule]:
+    """The rules of a ``site_rules`` table, read now."""
+    rows = site_rules.select(*TABLES["site_rules"].names).take(MAX_SITE_RULES + 1)
+    if len(rows) > MAX_SITE_RULES:
+        raise ValueError(f"There are more than {MAX_SITE_RULES} site rules.")
+    return [Rule(**row.asDict()) for row in rows]
 
 
-def with_fired_site_rules(
-    events: DataFrame, site_rules: DataFrame, id_column: str, also: Sequence[Rule] = ()
+def with_fired_rules(
+    events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES, site_rules: Sequence[Rule] = ()
 ) -> DataFrame:
-    """``with_fired_rules`` for the rules in a table, read now, together with those in ``also``.
+    """Add ``sigma_alerts``: the rules that fire on each event, in id order. Never shuffles.
 
-    A table of usual size is compiled into expressions. A larger one is joined to the events.
+    ``rules`` become expressions. ``site_rules``, from ``rules_of``, stay data: each event filters
+    their list, so the plan is the same for any number of them.
     """
-    max_inlined = INLINED_RULES.of(events.sparkSession)
-    rows = site_rules.take(max_inlined + 1)
-    if len(rows) <= max_inlined:
-        return with_fired_rules(events, [*also, *(Rule(**row.asDict()) for row in rows)])
-    joined = (
-        _join_rules(events, site_rules, id_column)
-        .groupBy(id_column)
-        .agg(F.collect_list(F.struct(*REPORTED)).alias("_site_alerts"))
-    )
-    both = F.concat("sigma_alerts", F.coalesce("_site_alerts", F.array()))
-    return (
-        with_fired_rules(events, also)
-        .join(joined, id_column, "left")
-        .withColumn("sigma_alerts", F.sort_array(both))
-        .drop("_site_alerts")
-    )
+    in_order = sorted(rules, key=lambda rule: rule.rule_id) or [_NEVER]
+    fired = array_of_matches((rule.fires(events), rule.report()) for rule in in_order)
+    if site_rules:
+        fired = F.sort_array(F.concat(fired, _fired_site_rules(events, site_rules)))
+    return events.withColumn("sigma_alerts", fired)
 
 
 def rule_score() -> Column:
@@ -177,22 +171,22 @@ def hit_counts(events: DataFrame, rules: Sequence[Rule] = BUILT_IN_RULES) -> Dat
     )
 
 
-def _join_rules(events: DataFrame, site_rules: DataFrame, id_column: str) -> DataFrame:
-    """The hits of a rule table. An event meets only the rules for its tags and for any tag."""
-    offered = F.array_append(F.coalesce("tags", F.array()), F.lit(None).cast("string"))
-    present = [name for name in FEATURES if name in events.columns]
-    values = F.map_from_arrays(
-        F.lit(present), F.array(*[F.col(name).cast("double") for name in present])
-    )
-    candidates = events.select(
-        id_column, values.alias("_values"), F.explode(F.array_distinct(offered)).alias("_tag")
-    ).join(site_rules, F.expr("_tag <=> required_tag"))
-    value = F.try_element_at("_values", F.col("feature"))
-    threshold = F.nanvl("threshold", F.lit(None))
-    passes = F.coalesce(
-        *[
-            F.when(F.col("comparison") == sign, compare(value, threshold))
+def _fired_site_rules(events: DataFrame, site_rules: Sequence[Rule]) -> Column:
+    tags = F.col("tags") if "tags" in events.columns else F.lit(None).cast("array<string>")
+
+    def fires(rule: Column) -> Column:
+        value = F.coalesce(
+            *[F.when(rule["feature"] == it, F.col(it)) for it in FEATURES if it in events.columns],
+            F.lit(None).cast("double"),
+        )
+        threshold = F.nanvl(rule["threshold"], F.lit(None))
+        passes = [
+            F.when(rule["comparison"] == sign, compare(value, threshold))
             for sign, compare in COMPARISONS.items()
         ]
-    )
-    return candidates.where(F.col("feature").isNull() | passes)
+        is_tagged = rule["required_tag"].isNull() | F.array_contains(tags, rule["required_tag"])
+        return is_tagged & (rule["feature"].isNull() | F.coalesce(*passes))
+
+    listed = F.lit(json.dumps(list(map(asdict, site_rules))))
+    fired = F.filter(F.from_json(listed, ArrayType(TABLES["site_rules"])), fires)
+    return F.transform(fired, lambda rule: F.struct(*[rule[name].alias(name) for name in REPORTED]))

@@ -89,17 +89,24 @@ def salted_join(facts: DataFrame, table: DataFrame, hot: HotKeys, spread_by: str
 
 
 def with_slice(
-    rows: DataFrame, order_by: str, name: str, slices: int | None = None, row_count: int = 0
+    rows: DataFrame,
+    order_by: str,
+    name: str,
+    slices: int | None = None,
+    among: Column | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add the number of the row's slice, of about equal slices along a numeric column.
 
     Numbers start at 0 and never fall as ``order_by`` rises, so ordered work on one key can be done
     slice by slice. The cuts are found in one pass and then fixed, which keeps retries consistent.
-    They only balance the work, so with a known ``row_count`` a hundred rows per slice place them.
+    They only balance the rows ``among`` those that matter, so with a known ``row_count`` of these a
+    hundred rows per slice place them.
     """
     slices = slices or _pieces(rows.sparkSession)
     enough = 100 * slices
-    guides = rows.sample(enough / row_count, seed=0) if row_count > enough else rows
+    guides = rows if among is None else rows.where(among)
+    guides = guides.sample(enough / row_count, seed=0) if row_count > enough else guides
     fractions = [place / slices for place in range(1, slices)]
     cuts = sorted(set(guides.approxQuantile(order_by, fractions, 0.25 / slices))) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by, outputCol=name)

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.sketch import CouponSketch
 from watchfloor.functions.times import HOUR
-from watchfloor.operators.skew import HotKeys
-from watchfloor.session import BROADCAST_ROWS
+from watchfloor.operators.skew import HotKeys, lookup
 
 WINDOW_SECONDS = 300
 
@@ -79,16 +78,14 @@ def _with_totals(points: DataFrame, amounts: Sequence[str]) -> DataFrame:
         return totals
 
     crowd = points.where(crowded.match())
-    per_second = _totals_per_second(crowd, amounts)
-    if len(crowded) * (HOUR + WINDOW_SECONDS) <= BROADCAST_ROWS.of(points.sparkSession):
-        per_second = F.broadcast(per_second)
-    # Inside a struct, a null address equals itself. If this join shuffles, adaptive execution
-    # splits the partition of a single crowded second.
+    # Inside a struct, a null address equals itself.
     moment = F.struct(*_BLOCK, "_second").alias("_moment")
-    joined = crowd.drop(*amounts).select("*", moment).join(
-        per_second.select(moment, *amounts, "_accounts"), "_moment"
-    )
-    return totals.unionByName(joined.drop("_moment"))
+    per_second = _totals_per_second(crowd, amounts).select(moment, *amounts, "_accounts")
+    # The events of one crowded second may all be alike, so their place in the input spreads them.
+    placed = crowd.drop(*amounts).select("*", moment, F.spark_partition_id().alias("_task"))
+    seconds = len(crowded) * (HOUR + WINDOW_SECONDS)
+    joined = lookup(placed, per_second, ["_moment"], spread_by="_task", table_rows=seconds)
+    return totals.unionByName(joined.drop("_moment", "_task"))
 
 
 def _totals_per_second(crowd: DataFrame, amounts: Sequence[str]) -> DataFrame:

@@ -1,43 +1,63 @@
 """Daily loads that keep the feature table and the profiles current.
 
-A record belongs to the day on which it arrived (the date of ``parsed_at``), whatever its event
-time. Each day is one batch, so a day that is repeated or resumed changes nothing twice. Load a day
-only once all its records are there.
+A record belongs to the day on which it arrived (the date of ``parsed_at``), whatever its event time.
+A load is one batch, named for its day, its highest id and the day's number of records. So a load
+that is repeated or resumed changes nothing twice, and a day that has grown since gives just its
+further records, as ids rise with arrival.
 """
 
+import json
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchfloor.operators.clean import clean
-from watchfloor.sources import files
-from watchfloor.sources.scratch import scratch_folder
+from watchfloor.sources.scratch import scratch_folder, scratch_scope
 from watchfloor.stores.features import FeatureTable
 from watchfloor.stores.profiles import ProfileStore
 
 DailyTable = FeatureTable | ProfileStore
 
 _USED = ("record_id", "event_time", "hostname", "ip", "username", "severity", "tags")
+_LOAD = re.compile(r"(?P<day>\S+) up to (?P<last_id>-?\d+), (?P<records>\d+) records")
 
 
 def load_day(records: DataFrame, table: DailyTable, day: date) -> None:
-    """Add the normalised records that arrived on ``day``. The filter reaches the scan."""
-    name = day.isoformat()
-    table.add(clean(records.where(F.col("parsed_at").startswith(name))), batch=name)
+    """``load_all_days`` for the records that arrived on ``day``. The filter reaches the scan."""
+    load_all_days(records.where(F.col("parsed_at").startswith(day.isoformat())), table)
 
 
-def load_all_days(records: DataFrame, table: DailyTable, last_day: date = date.max) -> None:
-    """Catch up: add every arrival day up to ``last_day`` that the table lacks, oldest first.
+def load_all_days(records: DataFrame, table: DailyTable) -> None:
+    """Catch up: add the normalised records that the table lacks, one arrival day at a time.
 
-    One pass sorts the records into days, so that each day reads only its own.
+    One pass sorts the records into days, so that each day reads only its own. If a day has gained
+    records below an id that was already loaded, nothing is loaded and a ValueError says so.
     """
     spark = records.sparkSession
-    folder = f"{scratch_folder(spark, 'days')}/events"
-    day = F.substring("parsed_at", 1, 10)
-    missing = clean(records.where((day <= last_day.isoformat()) & ~day.isin(table.batches())))
-    missing.select(*_USED, day.alias("day")).write.partitionBy("day").parquet(folder)
-    reader = spark.read.schema(missing.select(*_USED).schema)
-    for name in files.list_names(spark, folder):
-        if name.startswith("day="):
-            table.add(reader.parquet(f"{folder}/{name}"), batch=name.removeprefix("day="))
+    loaded = {
+        load["day"]: {name: int(load[name]) for name in ("last_id", "records")}
+        for load in filter(None, map(_LOAD.fullmatch, table.versions.state.batches))
+    }
+    marks = F.from_json(F.lit(json.dumps(loaded)), "map<string, struct<last_id: long>>")
+    dated = records.withColumn("day", F.substring("parsed_at", 1, 10))
+    is_old = (F.col("record_id") <= marks[F.col("day")]["last_id"]).eqNullSafe(True)
+    days = dated.groupBy("day").agg(F.max("record_id"), F.count_if(is_old), F.count_if(~is_old))
+
+    loads = {}
+    for day, last_id, old, new in sorted(days.collect()):
+        known = loaded.get(day, {"records": 0})["records"]
+        if old > known:
+            raise ValueError(f"{day} has gained {old - known} records below the last id loaded.")
+        if new:
+            loads[day] = f"{day} up to {last_id}, {known + new} records"
+    if not loads:
+        return
+    with scratch_scope(spark):
+        folder = f"{scratch_folder(spark, 'days')}/events"
+        events = clean(dated.where(~is_old)).select(*_USED, "day")
+        events.write.partitionBy("day").parquet(folder)
+        by_day = spark.read.schema(events.schema).parquet(folder)
+        for day, batch in loads.items():
+            table.add(by_day.where(F.col("day") == day), batch)

@@ -1,97 +1,212 @@
-"""Detection from end to end: raw lines in, an alert store out.
+"""Detection from end to end: raw lines, log files or JSON logs in, an alert store out.
 
-The input folder holds the table ``syslog_lines``. Under the output folder, ``features`` and
-``ip_aggregates`` describe the latest run's input, while ``history`` and ``alerts`` accumulate.
-Windows see only the input of their own run; ``stores.features`` keeps them exact across runs.
+Under the output folder, ``features``, ``alerts``, ``history`` and ``ip_aggregates`` grow with every
+run. A run parses only the lines that no earlier one kept, and corrects the stored events into whose
+windows they fall. Features and scores are therefore those of one run over all lines, however these
+were split into runs, and a run can be repeated after a stop at any point.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import to_utc_text
-from watchfloor.model.scoring import with_anomaly_scores
-from watchfloor.operators.analysis import analyze, fuse
+from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
-from watchfloor.operators.normalize import records_from_lines
-from watchfloor.operators.rules import BUILT_IN_RULES, with_fired_site_rules
-from watchfloor.plans.etl import write_features, write_ip_aggregates
+from watchfloor.operators.flags import with_flags
+from watchfloor.operators.history import HISTORY_COUNTS
+from watchfloor.operators.rules import rules_of
+from watchfloor.plans.ingest import report_damaged_files
+from watchfloor.plans.report import export_store_report
+from watchfloor.plans.settings import Analyzer, Settings
 from watchfloor.plans.training import train_and_save
-from watchfloor.sources.tables import read_table_on_all_cores, table_path
-from watchfloor.stores.alerts import AlertStore
+from watchfloor.schemas import FLAG_FIELDS, LONG, TEXT, TEXTS, WINDOW_INPUTS, record
+from watchfloor.sources.json_logs import decode_json_lines
+from watchfloor.sources.log_files import Source, list_log_files, read_numbered_lines
+from watchfloor.sources.scratch import materialize, scratch_scope
+from watchfloor.sources.tables import read_table, table_path
+from watchfloor.stores.alerts import ALERT_KEY, AlertStore, keyed
+from watchfloor.stores.features import FeatureTable
 from watchfloor.stores.history import HistoryStore
 from watchfloor.stores.models import load_model
+from watchfloor.stores.profiles import ProfileStore
+
+SYSLOG, FILES = "syslog", "files"
+
+# History takes a run's events by ``arrival``, and keeps ``time_text`` as the line gave it.
+_EVENTS = record(
+    ALERT_KEY,
+    WINDOW_INPUTS,
+    FLAG_FIELDS,
+    file_name=TEXT,
+    line_no=LONG,
+    arrival=LONG,
+    time_text=TEXT,
+    hostname=TEXT,
+    process=TEXT,
+    message=TEXT,
+    tags=TEXTS,
+)
+
+
+class Detector:
+    """The stores under one output folder, and the steps that keep them in agreement.
+
+    A run is one batch of the feature table. The other stores then take in what that batch changed,
+    under the same name, so the next run first completes one that was stopped. Without
+    ``per_address``, no history and no profiles are kept.
+    """
 
-ORIGIN = "syslog"
+    def __init__(self, spark: SparkSession, output_dir: str, per_address: bool = True) -> None:
+        self._spark = spark
+        self._per_address = per_address
+        self.features = FeatureTable(spark, f"{output_dir}/features", _EVENTS, ALERT_KEY.names)
+        self.alerts = AlertStore(spark, f"{output_dir}/alerts")
+        self.history = HistoryStore(spark, f"{output_dir}/history")
+        self.profiles = ProfileStore(spark, f"{output_dir}/ip_aggregates")
+
+    def run(
+        self, lines: DataFrame, to_records: Callable[[DataFrame], DataFrame], analyzer: Analyzer
+    ) -> AlertStore:
+        """Take in the new ones of ``lines``, which have an ``ALERT_KEY`` and a rising ``arrival``."""
+        with scratch_scope(self._spark):
+            self._complete_last_batch(analyzer)
+            records = to_records(self.features.unseen(lines))
+            events = with_flags(clean(records.withColumn("time_text", F.col("event_time"))))
+            events = materialize(events.to(_EVENTS), "events")
+            if not events.isEmpty():
+                self.features.add(events)
+                self._complete_last_batch(analyzer)
+        return self.alerts
+
+    def _complete_last_batch(self, analyzer: Analyzer) -> None:
+        batch = self.features.versions.state.last_batch
+        last_store = self.profiles if self._per_address else self.alerts
+        if batch is None or last_store.versions.has(batch):
+            return
+        changes = self.features.last_changes()
+        added = changes.where("is_new")
+        if not self.alerts.versions.has(batch):
+            corrected = changes.where("NOT is_new") if self.features.versions.state.earlier else None
+            if self._per_address:
+                changes = self._with_history(added, corrected)
+            self.alerts.put(analyzer(changes), batch, stale=corrected)
+        if self._per_address:
+            self.history.fold(added.withColumn("event_time", F.col("time_text")), "arrival", batch)
+            self.profiles.add(added, batch)
+
+    def _with_history(self, added: DataFrame, corrected: DataFrame | None) -> DataFrame:
+        """New events with their running history; corrected ones keep what they were given."""
+        enriched = self.history.enrich(added, "arrival")
+        if corrected is None:
+            return enriched
+        days = [row[0] for row in corrected.select(F.unix_date("event_date")).distinct().collect()]
+        stored = self.alerts.read().where(F.unix_date("alert_date").isin(days))
+        counts = stored.select(*ALERT_KEY.names, *HISTORY_COUNTS)
+        return enriched.unionByName(corrected.join(counts, ALERT_KEY.names, "left"))
 
 
 def run_detection(
-    spark: SparkSession, input_dir: str, model_dir: str | None, output_dir: str
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: Settings = Settings(),
+    origin: str = SYSLOG,
 ) -> AlertStore:
-    """Parse, normalise and clean the lines, add features and history, analyse and store them.
+    """Detect on a collector's table ``syslog_lines``. Give each collector its own ``origin``.
 
-    A new history starts from the table ``ip_history`` in the input folder, if it is there. Without
-    a saved model the rules decide alone.
+    A new history starts from the table ``ip_history`` in the input folder, if it is there.
+    """
+    detector = Detector(spark, output_dir)
+    detector.history.start_from(table_path(input_dir, "ip_history"))
+    lines = _collected_lines(spark, input_dir, origin)
+    return detector.run(lines, settings.records, settings.analyzer(spark))
+
+
+def run_first_detection(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: Settings = Settings(),
+    origin: str = SYSLOG,
+) -> AlertStore:
+    """``run_detection`` at a site that has no model: one is trained on the site's own lines first.
 
-    The run can be repeated after a stop, also on an input that has grown: only lines that the alert
-    store lacks are added to it, and the history then takes in exactly what the store gained.
+    The model is saved to ``model`` under the output folder, for later runs to use.
     """
-    features = write_features(read_events(spark, input_dir), output_dir)
-    write_ip_aggregates(features, output_dir)
+    detector = Detector(spark, output_dir)
+    detector.history.start_from(table_path(input_dir, "ip_history"))
 
-    model = load_model(spark, model_dir)
-    alerts = AlertStore(spark, f"{output_dir}/alerts")
-    history = HistoryStore(spark, f"{output_dir}/history")
-    history.start_from(table_path(input_dir, "ip_history"))
+    def train_and_analyze(events: DataFrame) -> DataFrame:
+        model = train_and_save(detector.features.read(), f"{output_dir}/model", "source_id")
+        return settings.analyzer(spark)(events, model=model)
 
-    def enriched_and_analyzed(new: DataFrame) -> DataFrame:
-        return analyze(history.enrich(new, "line_id"), model)
+    lines = _collected_lines(spark, input_dir, origin)
+    return detector.run(lines, settings.records, train_and_analyze)
 
-    # An earlier run may have stopped between storing its alerts and updating the history.
-    _bring_up_to_date(history, alerts)
-    alerts.add(features, ORIGIN, "line_id", enriched_and_analyzed)
-    _bring_up_to_date(history, alerts)
-    return alerts
 
+def detect_log_files(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    settings: Settings = Settings(),
+    history_table: str | None = None,
+    origin: str = FILES,
+) -> AlertStore:
+    """Detect on a raw log file or a folder of them, taken by file name and then line by line.
 
-def run_first_detection(spark: SparkSession, input_dir: str, output_dir: str) -> AlertStore:
-    """Start at a site that has no model: train one on its own lines, then analyse them with it.
+    A new history starts from the exported ``history_table``, if one is given. Files that cannot be
+    read to their end are listed in ``damaged_files``.
+    """
+    detector, listed = Detector(spark, output_dir), list_log_files(spark, input_path)
+    if history_table:
+        detector.history.start_from(history_table)
+    report_damaged_files(spark, listed, output_dir)
+    return detector.run(file_lines(spark, listed, origin), settings.records, settings.analyzer(spark))
+
+
+def report_json_logs(
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    settings: Settings = Settings(),
+    origin: str = FILES,
+) -> DataFrame:
+    """Detect on a folder of JSON logs, export ``report.json`` and return that report as read back."""
+    detector, listed = Detector(spark, output_dir), list_log_files(spark, input_path)
+    report_damaged_files(spark, listed, output_dir)
+    store = detector.run(file_lines(spark, listed, origin), decode_json_lines, settings.analyzer(spark))
+    return export_store_report(store, f"{output_dir}/report.json")
+
+
+def file_lines(spark: SparkSession, source: Source, origin: str = FILES) -> DataFrame:
+    """The lines of log files, with ids that every run gives them again.
 
-    The model is saved to ``model`` under the output folder, for ``run_detection`` to use.
+    The origin of a line is ``origin`` and its file's path. Its id is its number followed by 31 bits
+    of its hash, so a file that has grown gives only new lines, and one that was replaced gives all.
     """
-    features = write_features(read_events(spark, input_dir), output_dir)
-    model = train_and_save(features, f"{output_dir}/model", "line_id")
-    alerts = AlertStore(spark, f"{output_dir}/alerts")
-    alerts.add(features, ORIGIN, "line_id", lambda new: analyze(new, model))
-    return alerts
+    return read_numbered_lines(spark, source).select(
+        F.concat(F.lit(f"{origin}/"), "path").alias("origin"),
+        F.expr(f"shiftleft(line_no, 31) + pmod(xxhash64(line), {2**31}) AS source_id"),
+        F.expr("shiftleft(file_no, 32) + line_no AS arrival"),
+        "file_name",
+        "line_no",
+        "line",
+    )
 
 
 def analyze_events(
-    events: DataFrame,
-    model_dir: str | None,
-    site_rules: DataFrame | None = None,
-    id_column: str = "event_id",
+    events: DataFrame, model_dir: str | None, site_rules: DataFrame | None = None
 ) -> DataFrame:
     """Analyse events that have their features, with the built-in rules and any ``site_rules``.
 
     If ``model_dir`` lacks the model or its scaler, the rules decide alone. Each result keeps the
     columns of its event and has the time of the analysis in ``analyzed_at``.
     """
-    model = load_model(events.sparkSession, model_dir)
-    if site_rules is None:
-        return analyze(events, model)
-    fired = with_fired_site_rules(events, site_rules, id_column, also=BUILT_IN_RULES)
-    return fuse(with_anomaly_scores(fired, model))
-
-
-def read_events(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clean events of the raw lines in a folder, each with its ``line_id``."""
-    lines = read_table_on_all_cores(spark, input_dir, "syslog_lines")
-    return clean(records_from_lines(lines)).drop("source_host", "received_at")
+    own_rules = () if site_rules is None else rules_of(site_rules)
+    return analyze(events, load_model(events.sparkSession, model_dir), site_rules=own_rules)
 
 
-def _bring_up_to_date(history: HistoryStore, alerts: AlertStore) -> None:
-    for batch in alerts.batches(ORIGIN):
-        if not history.has(batch):
-            stored = alerts.read_batch(batch)
-            records = stored.withColumn("event_time", to_utc_text(F.col("event_time")))
-            history.fold(records, "source_id", batch)
+def _collected_lines(spark: SparkSession, input_dir: str, origin: str) -> DataFrame:
+    lines = read_table(spark, input_dir, "syslog_lines").withColumn("arrival", F.col("line_id"))
+    return keyed(lines, origin, "line_id")

@@ -8,6 +8,7 @@ from watchfloor.operators.clean import clean
 from watchfloor.operators.flags import with_flags
 from watchfloor.operators.profiles import profiles
 from watchfloor.operators.trailing import with_window_features
+from watchfloor.plans.ingest import report_damaged_files
 from watchfloor.sources.json_logs import read_json_logs, read_rejected_lines
 from watchfloor.sources.scratch import cheap_to_reread
 from watchfloor.sources.tables import overwrite_table
@@ -23,12 +24,17 @@ class FeatureOutputs(NamedTuple):
 def run_etl(spark: SparkSession, input_dir: str, output_dir: str) -> FeatureOutputs:
     """Load and clean a folder of JSON logs and write both tables, replacing earlier ones."""
     events = clean(read_json_logs(spark, input_dir).drop("file_name"))
-    features = write_features(events, output_dir)
-    return FeatureOutputs(features, write_ip_aggregates(features, output_dir))
+    features = overwrite_table(build_features(events), f"{output_dir}/features")
+    aggregates = overwrite_table(profiles(features), f"{output_dir}/ip_aggregates")
+    return FeatureOutputs(features, aggregates)
 
 
 def quarantine(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Write the lines that ``run_etl`` drops, with reasons, to ``quarantine`` in ``output_dir``."""
+    """Write the lines that ``run_etl`` drops, with reasons, to ``quarantine`` in ``output_dir``.
+
+    The files that it cannot read to their end are listed in ``damaged_files`` beside it.
+    """
+    report_damaged_files(spark, input_dir, output_dir)
     return overwrite_table(read_rejected_lines(spark, input_dir), f"{output_dir}/quarantine")
 
 
@@ -38,13 +44,3 @@ def build_features(events: DataFrame) -> DataFrame:
     The window step reads a large input more than once, so that is written out and not parsed again.
     """
     return with_flags(with_window_features(cheap_to_reread(events, "events")))
-
-
-def write_features(events: DataFrame, output_dir: str) -> DataFrame:
-    """Write clean events with their features to ``features`` under ``output_dir``."""
-    return overwrite_table(build_features(events), f"{output_dir}/features")
-
-
-def write_ip_aggregates(events: DataFrame, output_dir: str) -> DataFrame:
-    """Write the profiles of clean events to ``ip_aggregates`` under ``output_dir``."""
-    return overwrite_table(profiles(events), f"{output_dir}/ip_aggregates")

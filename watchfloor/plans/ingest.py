@@ -3,19 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.operators.analysis import analyze, as_documents
-from watchfloor.operators.normalize import records_from_lines
+from watchfloor.operators.analysis import as_documents
 from watchfloor.operators.parse import parse_lines
+from watchfloor.plans.settings import Settings
 from watchfloor.schemas import RECORD_FIELDS
 from watchfloor.sources.json_logs import read_json_logs, write_json_logs
-from watchfloor.sources.log_files import read_first_lines, read_numbered_lines
+from watchfloor.sources.log_files import (
+    Source,
+    damaged_files,
+    read_first_lines,
+    read_numbered_lines,
+)
+from watchfloor.sources.tables import overwrite_table
 
 PREVIEW_LINES = 5
 
 
-def parse_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Parse every non-blank line of a log file or folder, with its file name and line number."""
-    return parse_lines(read_numbered_lines(spark, input_path))
+def parse_files(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:
+    """Parse every non-blank line of a log file or folder, with its file name and line number.
+
+    With an ``output_dir``, the files that could not be read to their end are listed there.
+    """
+    if output_dir:
+        report_damaged_files(spark, input_path, output_dir)
+    return parse_lines(read_numbered_lines(spark, input_path).drop("path", "file_no"))
+
+
+def report_damaged_files(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
+    """Write the quarantine table ``damaged_files`` under ``output_dir``, replacing an earlier one."""
+    damaged = damaged_files(spark, source).hint("rebalance")
+    return overwrite_table(damaged, f"{output_dir}/damaged_files")
 
 
 def preview_files(spark: SparkSession, input_path: str, count: int = PREVIEW_LINES) -> DataFrame:
@@ -23,14 +40,16 @@ def preview_files(spark: SparkSession, input_path: str, count: int = PREVIEW_LIN
     return parse_lines(read_first_lines(spark, input_path, count)).drop("parsed_at")
 
 
-def triage_files(spark: SparkSession, input_path: str) -> DataFrame:
+def triage_files(
+    spark: SparkSession, input_path: str, settings: Settings = Settings()
+) -> DataFrame:
     """Analyse each line of raw log files on its own, as a nested document with its place."""
-    analyzed = analyze(records_from_lines(read_numbered_lines(spark, input_path)))
+    analyzed = settings.analyzer(spark)(settings.records(read_numbered_lines(spark, input_path)))
     placed = analyzed.withColumn("source", F.struct("file_name", "line_no"))
     return as_documents(placed, "source", RECORD_FIELDS.names)
 
 
-def ingest_to_json(lines: DataFrame, output_dir: str) -> DataFrame:
+def ingest_to_json(lines: DataFrame, output_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Parse and normalise raw lines into ``json`` under ``output_dir``, for ``plans.etl`` to load.
 
     Nothing is cleaned, and a ``line_id`` is written along if there is one. Returns the records as
@@ -38,5 +57,5 @@ def ingest_to_json(lines: DataFrame, output_dir: str) -> DataFrame:
     """
     folder = f"{output_dir}/json"
     ids = [name for name in lines.columns if name == "line_id"]
-    write_json_logs(records_from_lines(lines).select(*ids, *RECORD_FIELDS.names), folder)
+    write_json_logs(settings.records(lines).select(*ids, *RECORD_FIELDS.names), folder)
     return read_json_logs(lines.sparkSession, folder, ids).drop("file_name")

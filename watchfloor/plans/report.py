@@ -6,21 +6,31 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import to_utc_text
 from watchfloor.operators.alerts import newest, statistics
 from watchfloor.sources import files
+from watchfloor.stores.alerts import AlertStore
 
 REPORT_LENGTH = 1000
 
 
-def export_report(alerts: DataFrame, report_path: str, count: int = REPORT_LENGTH) -> DataFrame:
+def export_store_report(store: AlertStore, report_path: str) -> DataFrame:
+    """``export_report`` for an alert store, whose newest alerts come from its latest days alone."""
+    recent = store.for_dashboard(newest=REPORT_LENGTH)
+    return export_report(store.for_dashboard(), report_path, recent=recent)
+
+
+def export_report(
+    alerts: DataFrame, report_path: str, count: int = REPORT_LENGTH, recent: DataFrame | None = None
+) -> DataFrame:
     """Write ``generated_at``, ``stats`` and ``alerts`` to one file, in place of an earlier report.
 
-    The document's size is set by ``count``, not by the store. Returns it as read back.
+    The document's size is set by ``count``, not by the store. ``recent`` may name a part of
+    ``alerts`` that is known to hold the newest ones. Returns the report as read back.
     """
     placed = F.struct("place", F.struct(*alerts.columns).alias("alert"))
     in_order = F.sort_array(F.collect_list(placed))
     report = statistics(alerts).select(
         to_utc_text(F.current_timestamp()).alias("generated_at"),
         F.struct("*").alias("stats"),
-        newest(alerts, count).agg(in_order["alert"]).scalar().alias("alerts"),
+        newest(alerts if recent is None else recent, count).agg(in_order["alert"]).scalar().alias("alerts"),
     )
     document = report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
     files.write_text(alerts.sparkSession, report_path, f"{document}\n")

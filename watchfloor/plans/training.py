@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from watchfloor.functions.times import DAY
 from watchfloor.model.scoring import AnomalyModel, with_anomaly_scores
 from watchfloor.model.training import ForestSettings, train_model
+from watchfloor.sources.scratch import scratch_scope
 from watchfloor.stores.models import load_model, save_model
 
 
@@ -19,7 +20,8 @@ def train_and_save(
 
     Without events there is nothing to learn: the folder stays as it is and the result is None.
     """
-    model = train_model(events, id_column, settings)
+    with scratch_scope(events.sparkSession):
+        model = train_model(events, id_column, settings)
     if model is None:
         return None
     save_model(events.sparkSession, model, model_dir)

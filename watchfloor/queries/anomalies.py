@@ -12,10 +12,11 @@ from watchfloor.model.scaler import fit_scaler, standardize
 from watchfloor.model.scoring import with_anomaly_scores
 from watchfloor.operators import analysis
 from watchfloor.plans.detection import analyze_events, run_detection, run_first_detection
+from watchfloor.plans.settings import Settings
 from watchfloor.plans.training import score_held_out_day, train_and_save
 from watchfloor.schemas import FEATURES
 from watchfloor.sources.scratch import scratch_folder
-from watchfloor.sources.tables import read_table, read_table_on_all_cores
+from watchfloor.sources.tables import read_table
 from watchfloor.stores.models import SCALER, load_model, require_model, save_scaler
 
 _MODEL_COLUMNS = ("event_id", "raw_score", "threshold", "anomaly_score", "is_anomaly")
@@ -23,7 +24,7 @@ _MODEL_COLUMNS = ("event_id", "raw_score", "threshold", "anomaly_score", "is_ano
 
 def feature_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of each of the nine features, as saved for later scoring."""
-    scaler, _ = fit_scaler(read_table(spark, data_dir, "feature_rows"))
+    scaler, _ = fit_scaler(_events(spark, data_dir))
     folder = scratch_folder(spark, "scaler")
     save_scaler(spark, scaler, folder)
     number = F.array_position(F.lit(list(FEATURES)), F.col("feature")).cast("int")
@@ -34,7 +35,7 @@ def feature_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's model input, standardised over all events."""
-    events = read_table(spark, data_dir, "feature_rows")
+    events = _events(spark, data_dir)
     scaler, _ = fit_scaler(events)
     return standardize(events, scaler, "event_id")
 
@@ -108,7 +109,7 @@ def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's features lie from the saved model's training, to know when to retrain."""
-    events = read_table(spark, data_dir, "feature_rows")
+    events = _events(spark, data_dir)
     return feature_drift(events, require_model(spark, data_dir).scaler)
 
 
@@ -119,7 +120,7 @@ def model_effect_on_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def syslog_to_alert_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert store after every stage has run on the raw lines, with the saved model."""
-    store = run_detection(spark, data_dir, data_dir, scratch_folder(spark, "detection"))
+    store = run_detection(spark, data_dir, scratch_folder(spark, "detection"), Settings(data_dir))
     return store.read().selectExpr(
         "source_id AS line_id", "event_time", "ip", "username", "message",
         "brute_force_store_count", "total_events_seen",
@@ -137,4 +138,4 @@ def syslog_to_trained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_on_all_cores(spark, data_dir, "feature_rows")
+    return read_table(spark, data_dir, "feature_rows")

@@ -48,7 +48,7 @@ def late_records_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = FeatureTable(spark, scratch_folder(spark, "feature-table"))
     table.add(events.where(~late), batch="punctual")
     table.add(events.where(late), batch="backfill")
-    return table.changes("backfill").selectExpr(
+    return table.last_changes().selectExpr(
         "record_id", "ip", "event_time", "is_new AS was_late", *WINDOW_FIELDS.names
     )
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from watchfloor.functions.messages import BRUTE_FORCE, LOGIN_SUCCESS, has_tag
 from watchfloor.functions.times import hour_start
 from watchfloor.operators import diversity, history
-from watchfloor.operators.normalize import records_from_lines
+from watchfloor.plans.history import rebuild_history
 from watchfloor.queries.ingest import clean_log_records
-from watchfloor.sources.scratch import materialize, scratch_folder
-from watchfloor.sources.tables import read_table, read_table_on_all_cores, table_path
+from watchfloor.sources.scratch import cheap_to_reread, scratch_folder
+from watchfloor.sources.tables import read_table, table_path
 from watchfloor.stores.history import HistoryStore
 
 
 def enrich_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with its address's history just before it arrived; the store is carried on."""
-    store, records = _saved_store(spark, data_dir), _records(spark, data_dir)
+    needed = _records(spark, data_dir).select("record_id", "ip", "event_time", "tags")
+    store, records = _saved_store(spark, data_dir), cheap_to_reread(needed, "records")
     enriched = store.enrich(records, "record_id")
     store.fold(records, "record_id", batch="log_records")
     return enriched.select("record_id", "ip", "brute_force_store_count", "total_events_seen")
@@ -30,11 +31,7 @@ def history_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_store_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store started afresh from the raw lines, for when the saved one is lost."""
-    store = HistoryStore(spark, scratch_folder(spark, "history"))
-    records = records_from_lines(read_table_on_all_cores(spark, data_dir, "syslog_lines"))
-    parsed_once = materialize(records.select("line_id", "ip", "event_time", "tags"), "records")
-    store.fold(parsed_once, "line_id", batch="syslog_lines")
-    return store.read()
+    return rebuild_history(spark, data_dir, scratch_folder(spark, "history")).read()
 
 
 def brute_force_totals(spark: SparkSession, data_dir: str) -> DataFrame:

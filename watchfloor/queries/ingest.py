@@ -9,7 +9,7 @@ from watchfloor.operators.parse import parse_lines
 from watchfloor.plans.ingest import ingest_to_json
 from watchfloor.schemas import PARSED_FIELDS
 from watchfloor.sources.scratch import scratch_folder
-from watchfloor.sources.tables import read_table, read_table_on_all_cores
+from watchfloor.sources.tables import read_table
 
 
 def parse_syslog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def parse_syslog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_parsed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed lines as common records: ISO time text, address, account, tags and defaults."""
-    return normalize(read_table_on_all_cores(spark, data_dir, "parsed_logs"))
+    return normalize(read_table(spark, data_dir, "parsed_logs"))
 
 
 def ingest_syslog_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def ingest_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_on_all_cores(spark, data_dir, "syslog_lines")
+    return read_table(spark, data_dir, "syslog_lines")

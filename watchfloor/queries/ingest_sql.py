@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from watchfloor.functions.syslog import BSD_LINE, RFC5424_LINE
 from watchfloor.functions.text import unicode_aware
 
 # The Unicode classes as DuckDB spells them.
@@ -15,7 +14,9 @@ _RE2_CLASSES = {
 }
 _pattern = partial(unicode_aware, classes=_RE2_CLASSES)
 
-_RFC5424, _BSD = _pattern(f"^{RFC5424_LINE}"), _pattern(f"^{BSD_LINE}")
+# The line formats, stated apart from the parser's so that a change to those is noticed.
+_RFC5424 = _pattern(r"^<(\d+)>1\s+(\S+)\s+(\S+)\s+(\S+)\s+(\S+)\s+\S+\s+(?:\[.*?\]|-)\s*(.*)")
+_BSD = _pattern(r"^(?:<(\d+)>)?(\w{3}\s+\d+\s+\d+:\d+:\d+)\s+(\S+)\s+(\S+?)(?:\[(\d+)\])?:\s+(.+)")
 _PADDING, _TOKEN = _pattern(r"^\s+|\s+$"), _pattern(r"\S+")
 # The address and the account in a message.
 _ADDRESS = _pattern(r"(?:^|\W)((?:\d{1,3}\.){3}\d{1,3})(?:$|\W)")

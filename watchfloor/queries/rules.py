@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import hunting, rules
 from watchfloor.operators.analysis import RESULT_COLUMNS, analyze, risk_counts
+from watchfloor.operators.clean import clean
 from watchfloor.operators.normalize import records_from_lines
-from watchfloor.plans.detection import analyze_events, read_events
+from watchfloor.plans.detection import analyze_events
 from watchfloor.plans.etl import build_features
 from watchfloor.queries.ingest import clean_log_records
-from watchfloor.sources.tables import read_table, read_table_on_all_cores
+from watchfloor.sources.tables import read_table
 
 
 def analyze_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def analyze_without_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick triage of each raw line on its own. Rules that need window or hour features rest."""
-    records = records_from_lines(read_table_on_all_cores(spark, data_dir, "syslog_lines"))
+    records = records_from_lines(read_table(spark, data_dir, "syslog_lines"))
     return analyze(records).select(
         "line_id", "ip", "username", "severity", "tags",
         "rule_ids", "mitre_tags", "final_score", "risk_level", "alert",
@@ -28,7 +29,8 @@ def analyze_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def syslog_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines to the number of events and addresses at each risk level."""
-    events = read_events(spark, data_dir).select("event_time", "ip", "username", "severity", "tags")
+    records = records_from_lines(read_table(spark, data_dir, "syslog_lines"))
+    events = clean(records).select("event_time", "ip", "username", "severity", "tags")
     return risk_counts(analyze(build_features(events)))
 
 
@@ -47,9 +49,8 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of the site's own rules."""
-    site_rules = read_table(spark, data_dir, "site_rules")
-    fired = rules.with_fired_site_rules(_events(spark, data_dir), site_rules, "event_id")
-    return rules.hits(fired, "event_id")
+    site_rules = rules.rules_of(read_table(spark, data_dir, "site_rules"))
+    return rules.hits(rules.with_fired_rules(_events(spark, data_dir), (), site_rules), "event_id")
 
 
 def site_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:

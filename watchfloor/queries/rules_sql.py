@@ -34,6 +34,7 @@ END)"""
 _REPORTED = "rule_id, rule_name, rules.severity, mitre"
 _FIRED = f"SELECT {_REPORTED} FROM {_RULES} WHERE {_RULE_FIRES}"
 _SITE_FIRED = f"SELECT {_REPORTED} FROM site_rules rules WHERE {_SITE_RULE_FIRES}"
+ALL_FIRED = f"{_FIRED} UNION ALL {_SITE_FIRED}"
 
 
 def unscored(events: str) -> str:
@@ -46,7 +47,7 @@ def analyzed(scored: str, fired: str = _FIRED) -> str:
     return f"""
 SELECT *,
     [hit.rule_id FOR hit IN sigma_alerts] AS rule_ids,
-    [hit.mitre FOR hit IN sigma_alerts] AS mitre_tags,
+    [hit.mitre FOR hit IN sigma_alerts IF hit.mitre IS NOT NULL] AS mitre_tags,
     coalesce(list_max([
         CASE hit.severity WHEN 'CRITICAL' THEN 1.0 WHEN 'HIGH' THEN 0.75
                           WHEN 'MEDIUM' THEN 0.5 ELSE 0.25 END
@@ -96,7 +97,7 @@ SELECT event_id, {_REPORTED} FROM feature_rows events JOIN site_rules rules ON {
 
 SITE_RULE_SCORES = f"""
 SELECT event_id, rule_ids, sigma_score, final_score, risk_level, alert
-FROM ({analyzed(unscored("feature_rows"), f"{_FIRED} UNION ALL {_SITE_FIRED}")})"""
+FROM ({analyzed(unscored("feature_rows"), ALL_FIRED)})"""
 
 GUESSING_SOURCES = f"""
 SELECT ip, count(*) AS hits, min(event_time) AS first_hit, max(event_time) AS last_hit,

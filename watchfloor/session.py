@@ -22,7 +22,7 @@ SETTINGS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes its plan. No result depends on it."""
+    """A setting that shapes a plan or a store's files, but never the rows of a result."""
 
     key: str
     default: int
@@ -38,8 +38,12 @@ HOT_KEY_ROWS = Limit("spark.watchfloor.hotKeyRows", 50_000)
 SMALL_INPUT_BYTES = Limit("spark.watchfloor.smallInputBytes", 10 * 1024 * 1024)
 # A table of short rows is broadcast only if it is known to have at most this many.
 BROADCAST_ROWS = Limit("spark.watchfloor.broadcastRows", 1_000_000)
-# Up to this many site rules become expressions; more would make the generated code too large.
-INLINED_RULES = Limit("spark.watchfloor.inlinedRules", 200)
+# A task reads this much of a raw log file.
+SPLIT_BYTES = Limit("spark.watchfloor.splitBytes", 128 * 1024 * 1024)
+# A new per-address store has this many hash buckets, and keeps that number.
+STORE_BUCKETS = Limit("spark.watchfloor.storeBuckets", 8)
+# The files that a store has replaced stay this long, for the readers that still use them.
+KEEP_REPLACED_SECONDS = Limit("spark.watchfloor.keepReplacedSeconds", 600)
 
 
 def build_session(app_name: str = "watchfloor") -> SparkSession:

@@ -4,8 +4,12 @@ from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The folders that this run has named and made. No other path is ever removed.
+_own_folders: set[str] = set()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for ``path``."""
@@ -40,10 +44,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+    """The content of a small UTF-8 file. It is a ValueError if that is damaged."""
     system, location = locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    try:
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            raise ValueError(f"{path} does not match its checksum.") from error
+        raise
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -53,10 +62,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def new_own_path(parent: str, label: str) -> str:
+    """A path in ``parent`` that nothing has had before, for a folder that ``remove_own`` accepts."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    _own_folders.add(path)
+    return path
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    path = new_own_path(parent, label)
     system, location = locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+def remove_own(spark: SparkSession, folder: str, subfolder: str = "") -> None:
+    """Remove a folder from ``new_own_path``, or one of its subfolders. Any other is left alone."""
+    if folder in _own_folders:
+        system, location = locate(spark, f"{folder}/{subfolder}")
+        system.delete(location, True)
+        if not subfolder:
+            system.cancelDeleteOnExit(location)
+            _own_folders.remove(folder)

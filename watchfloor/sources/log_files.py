@@ -1,81 +1,152 @@
-"""Folders of raw log files, read as lines.
+"""Raw log files, read as lines.
 
-Lines end at LF, CR LF or a lone CR, and each invalid UTF-8 sequence becomes U+FFFD. Large files are
-split over many tasks. As everywhere in Spark, compressed files are unpacked, a byte-order mark is
-dropped, and names that start with a dot or an underscore are skipped.
+Every file is read whatever its name, except the markers that Spark and Hadoop write. Lines end at
+LF, CR LF or a lone CR, each invalid UTF-8 sequence becomes U+FFFD, and a byte-order mark is dropped.
+Large files are split over many tasks, and ``.gz``, ``.bz2`` and ``.xz`` files are unpacked. A damaged
+file gives the lines that can be read and never fails a job; ``damaged_files`` lists such files.
+
+A source is the path of a file or folder, or a list of files from ``list_log_files`` or a watcher.
 """
 
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from watchfloor.functions.text import has_content
 from watchfloor.operators.skew import first_per_group
-from watchfloor.session import BROADCAST_ROWS
-from watchfloor.sources.scratch import materialize
+from watchfloor.schemas import LONG, TEXT, record
+from watchfloor.session import SPLIT_BYTES
+from watchfloor.sources import files
+from watchfloor.sources.file_splits import DamagedFile, LogFile, list_files, read_range
 
-_SPLIT = ["_file", "_split_start"]
+Source = str | Sequence[LogFile]
+LineBatches = Iterator[list[bytes]]
 
+DAMAGED_FILES = record(path=TEXT, lines_read=LONG, fault=TEXT)
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` for every line under ``path``, in one pass without a shuffle."""
-    return _decoded(spark.read.text(path, recursiveFileLookup=True))
+_SPLITS = "root string, path string, size long, file_no long, start long, end long, before long"
+_FOUND = "path string, file_no long, start long, line_no long, line binary, fault string"
+# The paths that Spark's own text reader would skip, refuse, expand as a pattern or try to unpack.
+_AWKWARD = re.compile(r"(^|/)[._]|[:*?\[\]{}\\]|\.(gz|gzip|bz2|xz|zst|zstd|lz4|snappy|deflate)$")
 
 
-def watch_lines(
-    spark: SparkSession, path: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_lines`` as a stream that reads each file once. Files must appear complete."""
-    return _decoded(folder_watcher(spark, max_files_per_batch).text(path))
+def list_log_files(spark: SparkSession, source: Source) -> Sequence[LogFile]:
+    """The files of a source as they are now, ordered by name and then by folder."""
+    return list_files(files.qualified(spark, source)) if isinstance(source, str) else source
 
 
-def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of new files, oldest first. A limit per batch works a backlog off in steps."""
-    # A file moved in from an archive keeps its old date, and by default Spark would ignore it.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """``file_name`` and ``line`` for every line, in one pass without a shuffle."""
+    listed = list_log_files(spark, source)
+    if isinstance(source, str) and not any(_AWKWARD.search(file.path) for file in listed):
+        # Spark's reader gives the same lines here and keeps them in the JVM. It percent-encodes
+        # names but leaves "+", which url_decode would make a space.
+        return spark.read.text(source, recursiveFileLookup=True).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "make_valid_utf8(value) AS line",
+        )
+    return _lines(_splits(spark, listed)).select("file_name", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, source: Source) -> DataFrame:
     """``read_lines`` with ``line_no``, which counts all lines of a file from 1.
 
-    A line's number is its place in its split plus the lines of the file's earlier splits, so no
-    file has to pass through one task. The lines are written out once, because a second scan could
-    cut the files differently.
+    ``path`` is the file's path below the folder, and ``file_no`` its place in ``list_log_files``. A
+    line's number is its place in its split plus the lines of the file's earlier splits. Only files
+    of several splits are read twice for that, and no line is shuffled or copied.
+    """
+    listed = list_log_files(spark, source)
+    splits, split_bytes = _splits(spark, listed), SPLIT_BYTES.of(spark)
+    if any(file.size > split_bytes and not file.is_packed for file in listed):
+        counts = _summaries(splits.where("end < size")).select("file_no", "start", "line_no")
+        in_order = Window.partitionBy("file_no").orderBy("start")
+        earlier = F.sum("line_no").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        counted = splits.join(counts, ["file_no", "start"], "left")
+        splits = counted.withColumn("before", F.zeroifnull(earlier))
+        splits = splits.repartition(_task_count(spark, listed))
+    return _lines(splits).select("path", "file_no", "file_name", "line_no", "line")
+
+
+def read_first_lines(spark: SparkSession, source: Source, count: int) -> DataFrame:
+    """Each file's first ``count`` lines that are not blank, numbered from 1 in ``place``.
+
+    The reading of a split stops as soon as it has given that many.
     """
-    lines = materialize(_positioned_lines(spark, path), "lines")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("_lines"), F.max("_position").alias("_last_position")
-    )
-    last_line_no = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split_start"))
-    shift = (last_line_no - F.col("_last_position")).alias("_shift")
-    shifts = materialize(splits.select(*_SPLIT, shift), "shifts")
-    if shifts.count() <= BROADCAST_ROWS.of(spark):
-        shifts = F.broadcast(shifts)
-    numbered = lines.join(shifts, _SPLIT)
-    return numbered.selectExpr("file_name", "_position + _shift AS line_no", "line")
-
-
-def read_first_lines(spark: SparkSession, path: str, count: int) -> DataFrame:
-    """Each file's first ``count`` lines that are not blank, numbered from 1 in ``place``."""
-    lines = _positioned_lines(spark, path).where(has_content(F.col("line")))
-    first = first_per_group(lines, ["_file"], ["_split_start", "_position"], count)
+
+    def first_filled(batches: LineBatches) -> LineBatches:
+        lines = (it for it in chain.from_iterable(batches) if it.decode(errors="replace").strip())
+        return ([line] for line in islice(lines, count))
+
+    lines = _lines(_splits(spark, list_log_files(spark, source)), first_filled)
+    first = first_per_group(lines, ["file_no"], ["start", "line_no"], count)
     return first.select("file_name", "place", "line")
 
 
-def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their split, and a ``_position`` that rises by one from line to line within it."""
-    return _decoded(
-        spark.read.text(path, recursiveFileLookup=True),
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split_start",
-        "monotonically_increasing_id() AS _position",
-    )
+def damaged_files(spark: SparkSession, source: Source) -> DataFrame:
+    """``DAMAGED_FILES``: those that cannot be opened, and archives that are broken or are none."""
+    # An archive has to be unpacked to its end, while opening a plain file is enough.
+    listed = [it if it.is_packed else it._replace(size=0) for it in list_log_files(spark, source)]
+    faults = _summaries(_splits(spark, listed)).where("fault IS NOT NULL")
+    return faults.selectExpr("path", "line_no AS lines_read", "fault")
+
+
+def _splits(spark: SparkSession, listed: Sequence[LogFile]) -> DataFrame:
+    split_bytes = SPLIT_BYTES.of(spark)
+    splits = [
+        (*file, number, start, file.size if file.is_packed else start + split_bytes, 0)
+        for number, file in enumerate(listed)
+        for start in range(0, 1 if file.is_packed else max(1, file.size), split_bytes)
+    ]
+    # The optimiser would take a local table's size for that of the lines, and broadcast them.
+    tasks = max(1, min(len(splits), _task_count(spark, listed)))
+    return spark.createDataFrame(spark.sparkContext.parallelize(splits, tasks), _SPLITS)
 
 
-def _decoded(text: DataFrame, *extra: str) -> DataFrame:
-    # Spark gives the name percent-encoded but leaves "+", which url_decode would make a space.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return text.selectExpr(name, "make_valid_utf8(value) AS line", *extra)
+def _task_count(spark: SparkSession, listed: Sequence[LogFile]) -> int:
+    by_size = math.ceil(sum(file.size for file in listed) / SPLIT_BYTES.of(spark))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
+def _lines(splits: DataFrame, choose: Callable[[LineBatches], LineBatches] = iter) -> DataFrame:
+    decoded = {
+        "file_name": F.substring_index("path", "/", -1),
+        "line": F.make_valid_utf8(F.col("line").cast("string")),
+    }
+    return _read(splits, choose, summarize=False).withColumns(decoded)
+
+
+def _summaries(splits: DataFrame) -> DataFrame:
+    """One row per split, with its number of lines in ``line_no`` and any ``fault``."""
+    return _read(splits, iter, summarize=True)
+
+
+def _read(
+    splits: DataFrame, choose: Callable[[LineBatches], LineBatches], summarize: bool
+) -> DataFrame:
+    def rows(split: dict, lines: list, last_number: int, fault: str | None) -> pa.RecordBatch:
+        columns = {name: pa.repeat(split[name], len(lines)) for name in ("path", "file_no", "start")}
+        columns["line_no"] = np.arange(last_number - len(lines), last_number) + 1
+        columns["line"] = pa.array(lines, pa.binary())
+        columns["fault"] = pa.repeat(pa.scalar(fault, pa.string()), len(lines))
+        return pa.record_batch(columns)
+
+    def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            file = LogFile(split["root"], split["path"], split["size"])
+            number, fault = split["before"], None
+            try:
+                for lines in choose(read_range(file, split["start"], split["end"])):
+                    number += len(lines)
+                    if not summarize:
+                        yield rows(split, lines, number, None)
+            except DamagedFile as error:
+                fault = str(error)
+            if summarize:
+                yield rows(split, [None], number, fault)
+
+    return splits.mapInArrow(read_splits, _FOUND)

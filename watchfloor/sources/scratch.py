@@ -1,6 +1,10 @@
 """Working space in the cluster's shared checkpoint folder, where it survives lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +14,30 @@ from watchfloor.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach and that lasts until the application ends."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"watchfloor-{label}")
+    """A new folder that every executor can reach.
+
+    It lasts until the surrounding ``scratch_scope`` ends, or without one until the application does.
+    """
+    folder = files.make_temporary_folder(spark, _shared_folder(spark), f"watchfloor-{label}")
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, once the block ends."""
+    folders: list[str] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -48,7 +72,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchfloor-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="watchfloor-")

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from watchfloor.schemas import TABLES
-from watchfloor.sources import files
-from watchfloor.sources.log_files import folder_watcher
-
-# Parquet splits only between row groups, which commonly have this size.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-# Less input than this is not worth a task of its own.
-MIN_TASK_BYTES = 448 * 1024
+from watchfloor.sources.watchers import folder_watcher
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,21 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table`` for work that is costly per row, such as parsing.
-
-    A table whose row groups would leave most cores idle is spread by its first column, its id. A
-    larger one is read as it lies, without a shuffle.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = files.size_in_bytes(spark, table_path(data_dir, name))
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores / 2 * ROW_GROUP_BYTES:
-        return table
-    return table.repartition(tasks, table.columns[0])
-
-
 def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of the earlier output, and return the written table."""
     rows.write.mode("overwrite").parquet(path)

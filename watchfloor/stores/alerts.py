@@ -5,19 +5,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import to_utc_text
-from watchfloor.operators.alerts import distinct_alerts
-from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
-from watchfloor.sources.log_files import folder_watcher
-from watchfloor.stores.versions import Version, VersionedTable
-
-# An alert is identified by where its event came from and the id that it had there. Columns that a
-# writer has no value for are null.
+from watchfloor.functions.times import to_instant, to_utc_text, utc_date
+from watchfloor.operators.alerts import at_level, distinct_alerts
+from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
+from watchfloor.sources.watchers import folder_watcher
+from watchfloor.stores.tables import VersionedTable
+
+# An alert is identified by where its event came from and the id that it had there.
+ALERT_KEY = record(origin=TEXT, source_id=LONG)
+
+# Columns that a writer has no value for are null. ``alert_date`` is the date of the event, or else
+# of ``alert_time``. A whole batch is analysed at one moment, so an alert is ``shown_at`` the time of
+# its event, unless that is unknown or lies after the analysis.
 ALERT_ROWS = record(
-    record(origin=TEXT, source_id=LONG),
+    ALERT_KEY,
     ALERT_FIELDS,
+    file_name=TEXT,
+    line_no=LONG,
     event_time=INSTANT,
     tags=TEXTS,
+    attempts_5min=LONG,
+    distinct_users_5min=LONG,
     rule_ids=TEXTS,
     sigma_score=DOUBLE,
     anomaly_score=DOUBLE,
@@ -25,50 +33,67 @@ ALERT_ROWS = record(
     alert=BOOLEAN,
     brute_force_store_count=LONG,
     total_events_seen=LONG,
+    shown_at=INSTANT,
+    alert_date=DATE,
 )
 
 
-def flatten(analyzed: DataFrame, origin: str, id_column: str) -> DataFrame:
-    """Analysed events as ``ALERT_ROWS``; the time of the analysis becomes ``alert_time``."""
-    renamed = analyzed.withColumnsRenamed({id_column: "source_id", "analyzed_at": "alert_time"})
-    return renamed.withColumn("origin", F.lit(origin)).to(ALERT_ROWS)
+def keyed(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
+    """``rows`` with an ``ALERT_KEY`` in place of their id. Ids of different origins are unrelated."""
+    return rows.withColumnRenamed(id_column, "source_id").withColumn("origin", F.lit(origin))
+
+
+def flatten(analyzed: DataFrame) -> DataFrame:
+    """Keyed, analysed events as ``ALERT_ROWS``; the time of the analysis becomes ``alert_time``."""
+    times = (F.col("event_time"), to_instant(F.col("alert_time")))
+    placed = {"shown_at": F.least(*times), "alert_date": utc_date(F.coalesce(*times))}
+    return analyzed.withColumnRenamed("analyzed_at", "alert_time").to(ALERT_ROWS).withColumns(placed)
 
 
 class AlertStore:
-    """An append-only table of ``ALERT_ROWS``."""
+    """A table of ``ALERT_ROWS``, split by ``alert_date``. Small pieces are merged as it grows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, ALERT_ROWS)
+        key = ALERT_KEY.names
+        self._table = VersionedTable(spark, path, ALERT_ROWS, key, "alert_date", key)
+        self.versions = self._table.versions
 
     def read(self) -> DataFrame:
-        """All alerts."""
+        """All alerts. A filter on ``alert_date`` skips the other days' files."""
         return self._table.read()
 
-    def for_dashboard(self) -> DataFrame:
-        """All alerts with the columns that ``operators.alerts`` works on."""
-        return _as_shown(self.read(), alert_id=F.struct("source_id", "origin"))
+    def for_dashboard(self, risk_level: str | None = None, newest: int | None = None) -> DataFrame:
+        """The alerts of one risk level or of all, with the columns that ``operators.alerts`` needs.
+
+        With ``newest``, only as many of the latest days are read as surely hold that many.
+        """
+        alerts = at_level(self.read(), risk_level)
+        days = sorted(day for day in self._table.partitions() if day and day[0].isdigit())
+        reach = 1
+        while newest is not None and reach < len(days):
+            # An alert is never shown with a later time than the one that gave it its date.
+            recent = alerts.where(F.col("alert_date") >= F.lit(days[-reach]).cast("date"))
+            recent = recent.where(F.col("shown_at") >= to_instant(F.lit(f"{days[-reach]}T00:00:00")))
+            if recent.limit(newest).count() == newest:
+                alerts = recent
+                break
+            reach *= 2
+        return _as_shown(alerts, alert_id=F.struct("source_id", "origin"))
 
     def watch(self, origin: str) -> DataFrame:
         """One origin's alerts as a stream of ``stored_alerts``, for the live dashboard.
 
-        A batch that a stopped writer had not yet marked appears twice. The dashboard's jobs count
-        such copies once.
+        An alert appears again whenever its piece is merged or corrected, so a file that has gone is
+        no loss. The dashboard's jobs count it once, as they first saw it.
         """
-        reader = folder_watcher(self._table.spark).schema(ALERT_ROWS)
-        stream = reader.parquet(self._table.versions.path).where(F.col("origin") == origin)
-        return _as_shown(stream, alert_id=F.col("source_id"))
-
-    def batches(self, origin: str) -> list[str]:
-        """The names of the batches that hold an origin's alerts, oldest first."""
-        return [version.batch for version in self._versions_of(origin)]
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The alerts that one of ``batches`` added."""
-        return self._table.read_batch(batch)
+        reader = folder_watcher(self._table.spark).option("ignoreMissingFiles", True)
+        stream = reader.schema(ALERT_ROWS).parquet(self.versions.path)
+        return _as_shown(stream.where(F.col("origin") == origin), alert_id=F.col("source_id"))
 
     def add_exported(self, alerts: DataFrame, origin: str) -> None:
         """Take in a ``stored_alerts`` table, each alert once and with its values unchanged."""
-        self.add(distinct_alerts(alerts), origin, "alert_id", analyze=lambda scored: scored)
+        unseen = self._table.unseen(keyed(alerts, origin, "alert_id"))
+        self.put(distinct_alerts(unseen), self._table.next_batch("added"))
 
     def add(
         self,
@@ -78,33 +103,30 @@ class AlertStore:
         analyze: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Run ``analyze`` on those ``events`` that are not stored yet, and store the results."""
-        earlier = self._versions_of(origin)
-        if earlier:
-            # Ids rise with arrival, so their range lets the scan skip most of the store.
-            lowest, highest = events.agg(F.min(id_column), F.max(id_column)).first()
-            stored = self._table.scan(earlier).where(F.col("source_id").between(lowest, highest))
-            stored_ids = stored.select(F.col("source_id").alias(id_column))
-            events = events.join(stored_ids, id_column, "anti")
-        self.append(analyze(events), origin, id_column, f"run-{len(earlier)}")
+        unseen = self._table.unseen(keyed(events, origin, id_column))
+        self.put(analyze(unseen), self._table.next_batch("added"))
 
-    def append(self, analyzed: DataFrame, origin: str, id_column: str, batch: str) -> None:
-        """Store results that are known to be new, once per ``batch`` name of their origin."""
-        self._table.write(flatten(analyzed, origin, id_column), _prefix(origin) + batch)
+    def put(self, analyzed: DataFrame, batch: str, stale: DataFrame | None = None) -> None:
+        """Store keyed results, once per ``batch`` name.
 
-    def _versions_of(self, origin: str) -> list[Version]:
-        prefix = _prefix(origin)
-        return [each for each in self._table.versions.live() if each.batch.startswith(prefix)]
+        They must be new, or among the ``stale`` events, whose stored alerts are taken out.
+        """
+        if stale is None:
+            self._table.write(flatten(analyzed), batch)
+        else:
+            self._table.amend(flatten(analyzed), batch, flatten(stale))
 
+    def compact(self) -> list[str]:
+        """Rewrite each day as one piece. A stop at any point leaves the store whole.
 
-def _as_shown(rows: DataFrame, alert_id: Column) -> DataFrame:
-    # A whole batch is analysed at one moment, so an alert is shown with the time of its event,
-    # unless that is unknown or lies after the analysis.
-    shown_time = F.least(to_utc_text(F.col("event_time")), "alert_time")
-    timed = rows.withColumn("alert_time", shown_time)
-    return timed.select(alert_id.alias("alert_id"), *ALERT_FIELDS.names)
+        The replaced pieces that this run wrote are removed. Returns those of other runs, which the
+        library never deletes: they no longer count, and can be deleted while no job uses the store.
+        """
+        self._table.compact()
+        return self.versions.leftovers()
 
 
-def _prefix(origin: str) -> str:
-    if "." in origin:
-        raise ValueError("An origin cannot hold a dot.")
-    return f"{origin}."
+def _as_shown(rows: DataFrame, alert_id: Column) -> DataFrame:
+    of_event = F.when(F.col("shown_at") == F.col("event_time"), to_utc_text(F.col("event_time")))
+    timed = rows.withColumn("alert_time", F.coalesce(of_event, "alert_time"))
+    return timed.select(alert_id.alias("alert_id"), *ALERT_FIELDS.names)

@@ -1,47 +1,54 @@
-"""The events of a live stream, held until their five-minute windows are final.
+"""The events of a live stream, kept as context for their five-minute windows.
 
 An event that is not late lies at most ten minutes before its own arrival. So once the arrival clock
-has moved on, every second more than ten minutes behind it is final: that is the frontier. The
-events that a batch moves the frontier past get their features from the batch operator, with the
-five minutes before them as context.
+has moved on, every second more than ten minutes behind it is final: that is the frontier. Spark's
+state store cannot keep these events, because it would hand a burst from one address to one task and
+its watermark would drop events that arrive out of turn. Here they are a table, written once.
 """
 
-import json
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+import time
+from dataclasses import asdict, dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchfloor.functions.lateness import delay_micros, is_late
+from watchfloor.functions.times import DAY
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
-from watchfloor.schemas import BOOLEAN, INSTANT, LONG, WINDOW_INPUTS, record
-from watchfloor.sources import files
-from watchfloor.stores.versions import VersionedTable
+from watchfloor.schemas import INSTANT, TEXT, WINDOW_INPUTS, record
+from watchfloor.stores.features import PLACE, changed_windows, with_place
+from watchfloor.stores.tables import VersionedTable
+from watchfloor.stores.versions import Piece
 
-_FAR_PAST, _FAR_FUTURE = -(2**62), 2**62
-_LAST_BATCH = "end"
+CONTEXT_DAYS = 7
+_FAR_PAST, _FAR_FUTURE = -(2**46), 2**46
 
 
 @dataclass(frozen=True)
-class _Progress:
-    """Where a batch left the stream. It closed the seconds from ``start`` up to ``frontier``."""
+class Progress:
+    """Where the last step, taken at the wall time ``taken_at``, left the stream.
+
+    It closed the seconds from ``start`` up to ``frontier``, and brought some ``stragglers``: events
+    that are not late but belong before ``start``.
+    """
 
     start: int = _FAR_PAST
     frontier: int = _FAR_PAST
     clock: int = _FAR_PAST
+    stragglers: int = 0
     late_count: int = 0
-    # The batches whose events may still be in an open window, each with its arrival clock.
-    held: dict[str, int] = field(default_factory=dict)
+    taken_at: int = _FAR_FUTURE
 
 
 class ArrivalLog:
     """Takes clean events that have the ``carried`` columns and the instant ``arrived_at``.
 
-    Batches should come in arrival order. If they can be out of order, as with several broker
-    partitions, ``disorder_seconds`` holds the frontier back by that much. An event that turns up
-    behind the frontier all the same counts as late.
+    Batches may come in any order. ``disorder_seconds`` holds the frontier back, so that windows wait
+    for events that are so much out of turn. A straggler beyond that is released at once, together
+    with corrections of the windows that it falls into. Events are let go ``context_days`` behind the
+    frontier; a straggler that is older still shares its window only with those of its own batch.
     """
 
     def __init__(
@@ -51,79 +58,83 @@ class ArrivalLog:
         carried: StructType,
         lateness_seconds: int,
         disorder_seconds: int,
+        context_days: int = CONTEXT_DAYS,
     ) -> None:
-        self._spark = spark
         self._lateness_seconds = lateness_seconds
         self._wait_seconds = lateness_seconds + disorder_seconds
+        self._context_days = context_days
         events = record(carried, WINDOW_INPUTS, arrived_at=INSTANT)
         self.columns = events.names
-        self._table = VersionedTable(spark, path, record(events, second=LONG, late=BOOLEAN))
+        rows = record(events, PLACE, batch=TEXT)
+        self._table = VersionedTable(spark, path, rows, (), "event_date", ["second"])
+
+    @property
+    def progress(self) -> Progress:
+        """The progress that the last step made."""
+        return Progress(**self._table.versions.state.notes)
+
+    @property
+    def last_step(self) -> str | None:
+        """The name of the batch or advance that ``released`` is about."""
+        return self._table.versions.state.last_batch
 
     def add(self, events: DataFrame, batch: str) -> None:
-        """Write a batch's events together with the progress that they make, once per name.
-
-        An earlier batch is let go once no open window reaches back to its clock. Its events that
-        are dated in the future move into this batch; all others are written only once.
-        """
-        if self._table.has(batch):
-            return
-        before = self._latest_progress()
-        needed_from = before.frontier - WINDOW_SECONDS
-        held = {name: clock for name, clock in before.held.items() if clock >= needed_from}
-        moved = self._punctual(before.held.keys() - held, needed_from, _FAR_FUTURE)
-
-        second = F.unix_seconds("event_time")
-        delay = delay_micros(F.col("event_time"), F.col("arrived_at"))
-        late = is_late(delay, self._lateness_seconds) | (second < before.frontier)
-        arrived = events.withColumns({"second": second, "late": late.eqNullSafe(True)})
-        with self._table.versions.commit(batch, whole=False) as folder:
-            arrived.unionByName(moved).write.parquet(folder)
-            written = self._spark.read.schema(self._table.schema).parquet(folder)
-            latest = F.greatest(F.max(F.unix_seconds("arrived_at")), F.lit(before.clock))
-            clock, late_count = written.agg(latest, F.count_if("late")).first()
-            after = _Progress(
-                start=before.frontier,
-                frontier=max(before.frontier, clock - self._wait_seconds),
-                clock=clock,
-                late_count=before.late_count + late_count,
-                held=held | {batch: clock},
-            )
-            self._save(after, folder)
-
-    def end(self) -> list[str]:
-        """Close all windows, future ones too. Returns the last batch and the one that does this."""
-        if not self._table.has(_LAST_BATCH):
-            before = self._latest_progress()
-            with self._table.versions.commit(_LAST_BATCH, whole=False) as folder:
-                self._save(replace(before, start=before.frontier, frontier=_FAR_FUTURE), folder)
-        return self._table.batches()[-2:]
-
-    def closed_by(self, batch: str) -> DataFrame:
-        """The punctual events whose windows became final with this batch, with their features."""
-        progress = self._progress(batch)
-        events = self._punctual(progress.held, progress.start - WINDOW_SECONDS, progress.frontier)
-        return with_window_features(events).where(F.col("second") >= progress.start)
+        """Write a batch's events together with the progress that they make, once per name."""
+        before, now = self.progress, int(time.time())
+
+        def progress_made(written: DataFrame) -> dict:
+            latest, late_count, stragglers = written.agg(
+                F.coalesce(F.max(F.unix_seconds("arrived_at")), F.lit(_FAR_PAST)),
+                F.expr("count_if(event_date IS NULL)"),
+                F.expr(f"count_if(event_date IS NOT NULL AND second < {before.frontier})"),
+            ).first()
+            # Nothing can have arrived in the future, whatever a collector's clock says.
+            clock = max(before.clock, min(latest, now))
+            frontier = max(before.frontier, clock - self._wait_seconds)
+            late_count += before.late_count
+            return asdict(Progress(before.frontier, frontier, clock, stragglers, late_count, now))
+
+        # Late events lie apart, in the partition without a date.
+        late = is_late(delay_micros(F.col("event_time"), F.col("arrived_at")), self._lateness_seconds)
+        columns = {"event_date": F.when(~late.eqNullSafe(True), F.col("event_date"))}
+        rows = with_place(events).withColumns(columns | {"batch": F.lit(batch)})
+        self._table.write(rows, batch, replacing=self._expired(before), notes=progress_made)
+
+    def advance(self, seconds: int = 2 * _FAR_FUTURE) -> None:
+        """Move the frontier on without new events; by default past all of them, future ones too."""
+        before = self.progress
+        frontier = min(before.frontier + seconds, _FAR_FUTURE)
+        moved = replace(before, start=before.frontier, frontier=frontier)
+        notes = asdict(replace(moved, stragglers=0, taken_at=int(time.time())))
+        self._table.versions.commit(self._table.next_batch("advance"), notes=notes)
+
+    def released(self) -> DataFrame:
+        """The events that the last step released (``is_new``) or corrected, with their features."""
+        progress, punctual = self.progress, self._table.read().where("event_date IS NOT NULL")
+        first, last = progress.start - WINDOW_SECONDS, progress.frontier - 1
+        closing = punctual.where(F.unix_date("event_date").between(first // DAY, last // DAY))
+        closing = closing.where(F.col("second").between(first, last)).select(*self.columns)
+        is_open = F.unix_seconds("event_time") >= progress.start
+        closed = with_window_features(closing).where(is_open).withColumn("is_new", F.lit(True))
+        if not progress.stragglers:
+            return closed
+        is_behind = F.col("event_date").isNotNull() & (F.col("second") < progress.start)
+        is_own = F.col("batch") == self.last_step
+        stragglers = self._table.read_last_written().where(is_behind & is_own).select(*self.columns)
+        return closed.unionByName(changed_windows(stragglers, punctual.where(is_behind & ~is_own)))
 
     def late_count(self) -> int:
         """How many events came too late so far."""
-        return self._latest_progress().late_count
+        return self.progress.late_count
 
     def late_events(self) -> DataFrame:
         """The events that came too late, for a backfill."""
-        return self._table.read().where("late").select(*self.columns)
-
-    def _punctual(self, batches: Iterable[str], first_second: int, end_second: int) -> DataFrame:
-        logged = self._table.scan([self._table.versions.find(name) for name in batches])
-        wanted = f"NOT late AND second >= {first_second} AND second < {end_second}"
-        return logged.where(wanted).drop("version")
-
-    def _latest_progress(self) -> _Progress:
-        committed = self._table.versions.committed
-        return self._progress(committed[-1].batch) if committed else _Progress()
-
-    def _progress(self, batch: str) -> _Progress:
-        folder = self._table.versions.find(batch).folder
-        return _Progress(**json.loads(files.read_text(self._spark, f"{folder}/_progress.json")))
-
-    def _save(self, progress: _Progress, folder: str) -> None:
-        files.write_text(self._spark, f"{folder}/_progress.json", json.dumps(asdict(progress)))
+        return self._table.read(self._table.pieces({None})).select(*self.columns)
+
+    def _expired(self, progress: Progress) -> list[Piece]:
+        first_day = (min(progress.frontier, progress.clock) - WINDOW_SECONDS) // DAY
+        if first_day <= self._context_days:
+            return []
+        kept_from = str(date(1970, 1, 1) + timedelta(first_day - self._context_days))
+        # A date past the year 9999 starts with a sign, which sorts before the digits.
+        return self._table.pieces({it for it in self._table.partitions() if "0" <= (it or "") < kept_from})

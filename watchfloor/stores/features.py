@@ -1,75 +1,111 @@
 """A saved table of window features that stays exact when events arrive late."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchfloor.functions.times import DAY, utc_date
 from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
-from watchfloor.schemas import BOOLEAN, DATE, LONG, WINDOW_FIELDS, WINDOW_INPUTS, record
-from watchfloor.sources.scratch import cheap_to_reread
-from watchfloor.stores.versions import VersionedTable
-
-_INPUTS = record(record(record_id=LONG), WINDOW_INPUTS)
-# ``is_new`` marks the row with which a record entered the table; its later rows are corrections.
-_ROWS = record(_INPUTS, WINDOW_FIELDS, is_new=BOOLEAN, event_date=DATE)
+from watchfloor.schemas import BOOLEAN, DATE, LONG, TEXT, WINDOW_FIELDS, WINDOW_INPUTS, record
+from watchfloor.sources.scratch import cheap_to_reread, materialize, scratch_scope
+from watchfloor.stores.tables import VersionedTable
 
-# A new event changes the windows of the next five minutes, which in turn look five minutes back.
-_SECOND = "unix_seconds(event_time)"
-_REACH = (f"({_SECOND} - {WINDOW_SECONDS})", f"({_SECOND} + {WINDOW_SECONDS})")
+# Where a saved event lies in time. Files are split by the date and sorted by the second.
+PLACE = record(second=LONG, event_date=DATE)
 
 
 class FeatureTable:
-    """Window features that always equal one run over all events added so far.
+    """Events with window features that always equal one run over all events added so far.
 
-    A batch reads only the saved dates near its own events, and writes only its own rows and the
-    saved ones whose windows it changed.
+    An event has the ``carried`` columns, of which ``key`` identifies it. A batch reads only the saved
+    events near its own, and rewrites only the pieces in which it changes a window.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(
-            spark, path, _ROWS, key=["event_date", "record_id"], partition_by=["event_date"]
-        )
-
-    def batches(self) -> list[str]:
-        """The names of the batches that have been added, oldest first."""
-        return self._table.batches()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        carried: StructType = record(record_id=LONG),
+        key: Sequence[str] = ("record_id",),
+    ) -> None:
+        self._events = record(carried, WINDOW_INPUTS)
+        # ``batch`` wrote a row last, and ``is_new`` says that it added the row, not corrected it.
+        rows = record(self._events, WINDOW_FIELDS, PLACE, batch=TEXT, is_new=BOOLEAN)
+        self._table = VersionedTable(spark, path, rows, key, "event_date", ["second"])
+        self.versions = self._table.versions
 
     def read(self) -> DataFrame:
-        """One row per event. A filter on ``event_date`` skips the other dates' files."""
-        return self._table.read().drop("is_new")
+        """One row per event, without a shuffle. A filter on ``event_date`` skips the other dates."""
+        return self._table.read().drop("second", "batch", "is_new")
 
-    def changes(self, batch: str) -> DataFrame:
-        """The rows that a batch added (``is_new``) or corrected, for those who must score again."""
-        return self._table.read_batch(batch)
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those ``rows`` whose key the table lacks."""
+        return self._table.unseen(rows)
 
-    def add(self, events: DataFrame, batch: str) -> None:
+    def last_changes(self) -> DataFrame:
+        """The rows that the last batch added (``is_new``) or corrected, to be scored again."""
+        written = self._table.read_last_written()
+        return written.where(F.col("batch") == self.versions.state.last_batch)
+
+    def add(self, events: DataFrame, batch: str | None = None) -> None:
         """Add clean events and correct the saved rows that they affect, once per ``batch`` name."""
+        batch = batch or self._table.next_batch("run")
         if self._table.has(batch):
             return
-        rows = events.selectExpr(*_INPUTS.names, "true AS is_new")
-        if self._table.versions.live():
-            rows = cheap_to_reread(rows.unionByName(self._saved_near(events)), "affected")
-        changed = (
-            with_window_features(rows, extra_sums={"gained": F.col("is_new").cast("int")})
-            .where("gained > 0")
-            .withColumn("event_date", utc_date(F.col("event_time")))
-        )
-        self._table.write(changed, batch)
-
-    def _saved_near(self, events: DataFrame) -> DataFrame:
-        """At least all saved events within five minutes of a new event of the same address."""
-
-        def periods_reached(length: int) -> str:
-            first, last = (f"floor({second} / {length})" for second in _REACH)
-            return f"explode(sequence({first}, {last})) AS period"
-
-        # The calendar bounds this list, however many events there are.
-        days = [row.period for row in events.selectExpr(periods_reached(DAY)).distinct().collect()]
-        reached = events.selectExpr("ip AS address", periods_reached(WINDOW_SECONDS)).distinct()
-        is_near = F.expr(f"ip <=> address AND floor({_SECOND} / {WINDOW_SECONDS}) = period")
-        return (
-            self._table.scan(self._table.versions.live())
-            .where(F.col("is_new") & F.unix_date("event_date").isin(days))
-            .join(reached, is_near, "semi")
-            .selectExpr(*_INPUTS.names, "false AS is_new")
-        )
+        events = events.to(self._events)
+
+        def rows(featured: DataFrame) -> DataFrame:
+            return with_place(featured).withColumn("batch", F.lit(batch))
+
+        if not self._table.pieces():
+            first = with_window_features(events).withColumn("is_new", F.lit(True))
+            self._table.write(rows(first), batch)
+            return
+        with scratch_scope(events.sparkSession):
+            changed = materialize(rows(changed_windows(events, self._table.read())), "changed")
+            self._table.amend(changed, batch, stale=changed.where("NOT is_new"))
+
+
+def with_place(events: DataFrame) -> DataFrame:
+    """Add the columns of ``PLACE``."""
+    time = F.col("event_time")
+    return events.withColumns({"second": F.unix_seconds(time), "event_date": utc_date(time)})
+
+
+def changed_windows(arrived: DataFrame, saved: DataFrame) -> DataFrame:
+    """The ``arrived`` events (``is_new``) and the ``saved`` ones whose windows they fall into.
+
+    All come with their window features over both. ``saved`` has the columns of ``PLACE`` too.
+    """
+    near = _near(saved, arrived).selectExpr(*arrived.columns, "false AS is_new")
+    both = cheap_to_reread(arrived.withColumn("is_new", F.lit(True)).union(near), "affected")
+    featured = with_window_features(both, extra_sums={"gained": F.col("is_new").cast("int")})
+    return featured.where("gained > 0").drop("gained")
+
+
+def _near(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+    """At least all saved events within five minutes of an arrived event of the same address.
+
+    A new event changes the windows of the next five minutes, which in turn look five minutes back.
+    """
+    reach = arrived.selectExpr(
+        "ip AS address",
+        f"unix_seconds(event_time) - {WINDOW_SECONDS} AS low",
+        f"unix_seconds(event_time) + {WINDOW_SECONDS} AS high",
+    )
+
+    def periods_reached(length: int) -> DataFrame:
+        periods = f"sequence(floor(low / {length}), floor(high / {length}))"
+        return reach.selectExpr("*", f"explode({periods}) AS period")
+
+    # The calendar bounds this list, however many events there are.
+    days = periods_reached(DAY).groupBy("period").agg(F.min("low"), F.max("high")).collect()
+    in_range = " OR ".join(f"second BETWEEN {low} AND {high}" for _, low, high in days) or "false"
+    reached = periods_reached(WINDOW_SECONDS).select("address", "period").distinct()
+    return (
+        saved.where(F.unix_date("event_date").isin([day.period for day in days]))
+        .where(in_range)
+        .join(reached, F.expr(f"ip <=> address AND floor(second / {WINDOW_SECONDS}) = period"), "semi")
+    )

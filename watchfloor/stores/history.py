@@ -7,18 +7,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.operators.history import changed_history, enrich
+from watchfloor.operators.history import changed_history, enrich, with_stored_history
 from watchfloor.schemas import TABLES
 from watchfloor.sources import files
-from watchfloor.stores.versions import VersionedTable
+from watchfloor.sources.tables import empty_table
+from watchfloor.stores.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 HISTORY = TABLES["ip_history"]
 
-_SPARK_ERRORS = (Py4JJavaError, PySparkException)
 # What Spark and Parquet report for files that are gone or damaged, as opposed to a cluster or
-# network failure, which must stop the job rather than reset the history.
+# network failure, which must stop the job.
 _DAMAGE = (
     "PATH_NOT_FOUND",
     "FILE_NOT_EXIST",
@@ -31,26 +31,21 @@ _DAMAGE = (
 
 
 class HistoryStore:
-    """Failed-login counts and the last event times per address.
+    """Failed-login counts and the last event times per address, in hash buckets.
 
-    A store that is missing or damaged counts as empty, and the next batch starts it afresh. The
-    damaged files stay where they are.
+    Opening reads no data and changes nothing. A missing store is empty. So is a bucket whose files
+    are gone or have another size than they were written with, until they are put back or a batch
+    replaces it; the other buckets keep their history. Subtler damage fails the job that meets it,
+    and ``rebuild`` repairs it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._table = VersionedTable(spark, path, HISTORY, key=["ip"])
-        live = self._table.versions.live()
-        if live:
-            try:
-                self._table.scan(live).write.format("noop").mode("append").save()
-            except _SPARK_ERRORS as error:
-                _tolerate_damage(error, path)
-                self._table.versions.start_afresh()
+        self._table = KeyedTable(spark, path, HISTORY, "ip", damaged_is_empty=True)
 
     def start_from(self, table_path: str) -> "HistoryStore":
-        """Fill a store that is still empty from an exported ``ip_history`` table, if usable."""
-        if self._table.versions.live() or not files.exists(self._spark, table_path):
+        """Fill a store that has had no batch from an exported ``ip_history`` table, if usable."""
+        if self._table.versions.state.batches or not files.exists(self._spark, table_path):
             return self
         defaults = {
             "brute_force_count": F.zeroifnull("brute_force_count"),
@@ -58,31 +53,36 @@ class HistoryStore:
         }
         try:
             exported = self._spark.read.schema(HISTORY).parquet(table_path)
-            self._table.write(exported.withColumns(defaults), "import", whole=True)
-        except _SPARK_ERRORS as error:
-            _tolerate_damage(error, table_path)
+            self._table.overwrite(exported.withColumns(defaults), "import")
+        except (Py4JJavaError, PySparkException) as error:
+            if not any(sign in str(error) for sign in _DAMAGE):
+                raise
+            logger.warning("The history at %s is damaged and counts as empty.", table_path)
         return self
 
-    def has(self, batch: str) -> bool:
-        """Whether this batch has been folded in."""
-        return self._table.has(batch)
-
     def read(self) -> DataFrame:
         """One row per address; no column is null."""
         return self._table.read()
 
+    def describe(self, ip: str) -> DataFrame:
+        """One address's failed logins and event frequency, read from its bucket alone."""
+        asked = self._spark.range(1, numPartitions=1).select(F.lit(ip).alias("ip"))
+        return with_stored_history(asked, self._table.read(asked).where(F.col("ip") == ip), "ip")
+
     def enrich(self, records: DataFrame, order_by: str, batch: str | None = None) -> DataFrame:
         """Give records their running history, from the store as it was before their ``batch``."""
-        return enrich(records, self._table.read(before=batch, matching=records), order_by)
+        return enrich(records, self._table.read(_tracked(records), before=batch), order_by)
 
     def fold(self, records: DataFrame, order_by: str, batch: str) -> None:
         """Add normalised records to the store in arrival order, once per ``batch`` name."""
-        if not self.has(batch):
-            saved = self._table.read(matching=records)
-            self._table.upsert(changed_history(saved, records, order_by), batch)
+        tracked = _tracked(records)
+        self._table.update(tracked, batch, lambda saved: changed_history(saved, tracked, order_by))
+
+    def rebuild(self, records: DataFrame, order_by: str) -> None:
+        """Replace whatever the store holds, readable or not, by the history of these records."""
+        history = changed_history(empty_table(self._spark, HISTORY), records, order_by)
+        self._table.overwrite(history, f"rebuild#{self._table.versions.state.number}")
 
 
-def _tolerate_damage(error: Exception, path: str) -> None:
-    if not any(sign in str(error) for sign in _DAMAGE):
-        raise error
-    logger.warning("The history at %s is damaged and counts as empty.", path)
+def _tracked(records: DataFrame) -> DataFrame:
+    return records.where("ip != ''")

@@ -1,6 +1,7 @@
 """Saved models: a ``saved_scaler`` and a ``saved_forest`` table that belong together."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from watchfloor.model.scoring import MAX_NODES, AnomalyModel
 from watchfloor.schemas import FEATURES, TABLES
 from watchfloor.sources import files
 from watchfloor.sources.tables import overwrite_table, read_table, table_path
-from watchfloor.stores.versions import Version, Versions
+from watchfloor.stores.versions import Piece, Versions
 
 logger = logging.getLogger(__name__)
 
@@ -20,6 +21,13 @@ SCALER, FOREST = "saved_scaler", "saved_forest"
 MAX_FOREST_BYTES = 16 * MAX_NODES
 
 
+class Version(NamedTuple):
+    """A saved model's name, such as ``model-2``, and the folder with its tables."""
+
+    name: str
+    folder: str
+
+
 def save_scaler(spark: SparkSession, scaler: Scaler, folder: str) -> None:
     """Write the scaler table into ``folder``."""
     overwrite_table(scaler.to_table(spark).coalesce(1), table_path(folder, SCALER))
@@ -33,15 +41,19 @@ def save_model(spark: SparkSession, model: AnomalyModel, model_dir: str) -> None
     """
     versions = Versions(spark, model_dir)
     forest = spark.createDataFrame(model.trees).withColumn("score_offset", F.lit(model.threshold))
-    with versions.commit(f"model-{len(versions.committed) + 1}", whole=True) as folder:
-        save_scaler(spark, model.scaler, folder)
-        forest.select(*TABLES[FOREST].names).coalesce(1).write.parquet(table_path(folder, FOREST))
+    version, state = versions.new_version(), versions.state
+    folder = versions.folder(version)
+    save_scaler(spark, model.scaler, folder)
+    forest.select(*TABLES[FOREST].names).coalesce(1).write.parquet(table_path(folder, FOREST))
+    saved = Piece(version, "", files.size_in_bytes(spark, folder))
+    versions.commit(f"model#{state.number + 1}", added=[saved], removed=state.pieces)
 
 
 def latest_version(spark: SparkSession, model_dir: str) -> Version | None:
     """The version that ``save_model`` committed last, if any."""
-    live = Versions(spark, model_dir).live()
-    return live[-1] if live else None
+    versions = Versions(spark, model_dir)
+    name, pieces = f"model-{versions.state.number}", versions.state.pieces
+    return Version(name, versions.folder(pieces[0].version)) if pieces else None
 
 
 def load_model(spark: SparkSession, model_dir: str | None) -> AnomalyModel | None:

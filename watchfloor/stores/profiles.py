@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor.operators import profiles
-from watchfloor.stores.versions import VersionedTable
+from watchfloor.stores.tables import KeyedTable
 
 
 class ProfileStore:
     """Profiles that always equal one run over all events merged so far, in whatever batches."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, profiles.SUMMARY, key=["ip"])
-
-    def batches(self) -> list[str]:
-        """The names of the batches that have been added, oldest first."""
-        return self._table.batches()
+        self._table = KeyedTable(spark, path, profiles.SUMMARY, "ip")
+        self.versions = self._table.versions
 
     def read(self) -> DataFrame:
         """One profile per address."""
@@ -22,6 +19,6 @@ class ProfileStore:
 
     def add(self, events: DataFrame, batch: str) -> None:
         """Update or insert the profiles of the clean events' addresses, once per ``batch`` name."""
-        if not self._table.has(batch):
-            saved = self._table.read(matching=events)
-            self._table.upsert(profiles.merge(saved, profiles.summarize(events)), batch)
+        self._table.update(
+            events, batch, lambda saved: profiles.merge(saved, profiles.summarize(events))
+        )

@@ -1,9 +1,5 @@
 """The dashboard's statistics and feeds, kept current from a stream of ``stored_alerts``."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,13 +25,12 @@ class LiveStatistics(StreamJob):
         self._statistics = self._table("statistics", STATISTICS)
 
     def read(self) -> DataFrame:
-        if self._statistics.versions.live():
+        if self._statistics.pieces():
             return self._statistics.read()
         return alerts.statistics_from_tallies(self._shown.read())
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        tallied = _without_nearby_copies(stream.select("alert_id", *alerts.TALLIED_COLUMNS))
-        distinct = tallied.dropDuplicates(["alert_id"])
+        distinct = stream.select("alert_id", *alerts.TALLIED_COLUMNS).dropDuplicates(["alert_id"])
         return {"statistics": each_update(alerts.tallies(distinct), self._publish)}
 
     def _publish(self, changed: DataFrame, batch: str) -> None:
@@ -45,9 +40,9 @@ class LiveStatistics(StreamJob):
             .groupBy("dimension", "value")
             .agg(F.max("tally").alias("tally"))
         )
-        self._shown.write(alerts.shown_tallies(latest), batch, whole=True)
+        self._shown.overwrite(alerts.shown_tallies(latest), batch)
         overview = alerts.statistics_from_tallies(self._shown.read())
-        self._statistics.write(overview, batch, whole=True)
+        self._statistics.overwrite(overview, batch)
 
 
 class LiveFeeds(StreamJob):
@@ -73,19 +68,4 @@ class LiveFeeds(StreamJob):
 
     def _publish(self, arrived: DataFrame, batch: str) -> None:
         candidates = self._feeds.read().drop("place").unionByName(arrived)
-        self._feeds.write(alerts.newest(candidates, self._count, per=["feed"]), batch, whole=True)
-
-
-def _without_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch of a task.
-
-    On a stream, ``dropDuplicates`` has no step before its shuffle, so a flood of retries of one
-    alert would otherwise all reach the same task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["alert_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
-
-    return stream.mapInArrow(first_of_each, stream.schema)
+        self._feeds.overwrite(alerts.newest(candidates, self._count, per=["feed"]), batch)

@@ -10,7 +10,7 @@ from watchfloor.streaming.job import StreamJob
 
 
 class RecordIngest(StreamJob):
-    """Parse and normalise raw lines, such as those of ``watch_lines``, into the table ``records``.
+    """Parse and normalise a stream of raw lines into the table ``records``.
 
     Columns other than ``line`` are kept, so a record can be traced to its file or id.
     """

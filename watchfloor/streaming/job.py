@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchfloor.stores.versions import VersionedTable
+from watchfloor.sources import files
+from watchfloor.sources.scratch import scratch_scope
+from watchfloor.stores.tables import VersionedTable
 
 
 class StreamJob(ABC):
@@ -35,9 +37,19 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Handle everything that has arrived since the last run, then stop."""
-        with self._queries(stream, availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+        # With some sources, a run that has to repeat an interrupted batch does no more than that.
+        for _ in range(1 + self._was_interrupted()):
+            with self._queries(stream, availableNow=True) as queries:
+                for query in queries:
+                    query.awaitTermination()
+
+    def _was_interrupted(self) -> bool:
+        def last_entry(log: str) -> int:
+            names = files.list_names(self.spark, self._path(f"checkpoints/{log}"))
+            return max(map(int, filter(str.isdecimal, names)), default=-1)
+
+        sinks = files.list_names(self.spark, self._path("checkpoints"))
+        return any(last_entry(f"{it}/offsets") > last_entry(f"{it}/commits") for it in sinks)
 
     @contextmanager
     def _queries(self, stream: DataFrame, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
@@ -54,8 +66,8 @@ class StreamJob(ABC):
     def _path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def _table(self, name: str, schema: StructType, key: tuple[str, ...] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self._path(name), schema, key)
+    def _table(self, name: str, schema: StructType) -> VersionedTable:
+        return VersionedTable(self.spark, self._path(name), schema)
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Spark's own Parquet sink, which writes each row exactly once."""
@@ -74,11 +86,13 @@ def each_batch(rows: DataFrame, handle: Callable[[DataFrame, str], None]) -> Dat
 
     A batch that is replayed after a stop has the same name again. The name holds the query's id, so
     batches of another stream, or from a new checkpoint, are never mistaken for ones already done.
+    The scratch tables of a batch go when it ends.
     """
 
     def named(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}#{number}")
 
     return rows.writeStream.foreachBatch(named)
 

@@ -28,7 +28,7 @@ class LatenessMonitor(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self._lateness_seconds = lateness_seconds
-        self._hours = self._table("hourly_counts", HOURLY_COUNTS, key=("arrival_hour",))
+        self._hours = self._table("hourly_counts", HOURLY_COUNTS)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -54,5 +54,10 @@ class LatenessMonitor(StreamJob):
         )
         return {
             "late_records": self._append(timed.where(late).select(*stream.columns), "late_records"),
-            "hourly_counts": each_update(hours, self._hours.upsert),
+            "hourly_counts": each_update(hours, self._publish),
         }
+
+    def _publish(self, changed: DataFrame, batch: str) -> None:
+        same_hour = F.expr("saved.arrival_hour <=> changed.arrival_hour")
+        unchanged = self._hours.read().alias("saved").join(changed.alias("changed"), same_hour, "anti")
+        self._hours.overwrite(unchanged.unionByName(changed).hint("rebalance"), batch)

@@ -1,16 +1,17 @@
 """Live analysis of ``feature_rows``: events whose features the sensors have already computed."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from watchfloor.model.scoring import AnomalyModel
 from watchfloor.model.training import ForestSettings
-from watchfloor.operators.analysis import analyze
+from watchfloor.plans.settings import Settings
 from watchfloor.plans.training import train_and_save
 from watchfloor.schemas import BOOLEAN, DOUBLE, TABLES, TEXT, TEXTS, record
-from watchfloor.stores.models import latest_version, load_model
-from watchfloor.stores.versions import Version
+from watchfloor.stores.models import Version, latest_version, load_model
 from watchfloor.streaming.job import StreamJob, each_batch
 
 SCORED_EVENTS = record(
@@ -27,17 +28,19 @@ SCORED_EVENTS = record(
 
 
 class LiveScoring(StreamJob):
-    """Analyse every event with the rules and the model that was saved when the job was made."""
+    """Analyse every event with the rules and the model that were saved when the job was made."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, settings: Settings = Settings()
+    ) -> None:
         super().__init__(spark, output_dir)
-        self._model = load_model(spark, model_dir)
+        self._analyzer = settings.analyzer(spark)
 
     def read(self) -> DataFrame:
         return self._read_appended("scored")
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        scored = analyze(stream, self._model).select(*SCORED_EVENTS.names)
+        scored = self._analyzer(stream).select(*SCORED_EVENTS.names)
         return {"scored": self._append(scored, "scored")}
 
 
@@ -51,9 +54,12 @@ class RetrainableScoring(StreamJob):
 
     _ROWS = record(SCORED_EVENTS, model_version=TEXT)
 
-    def __init__(self, spark: SparkSession, output_dir: str, model_dir: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str, settings: Settings = Settings()
+    ) -> None:
         super().__init__(spark, output_dir)
-        self._model_dir = model_dir or self._path("model")
+        self._model_dir = settings.model_dir or self._path("model")
+        self._analyzer = replace(settings, model_dir=None).analyzer(spark)
         self._scored = self._table("scored", self._ROWS)
         self._version: Version | None = None
         self._model: AnomalyModel | None = None
@@ -72,5 +78,6 @@ class RetrainableScoring(StreamJob):
         version = latest_version(self.spark, self._model_dir)
         if version and version != self._version:
             self._version, self._model = version, load_model(self.spark, version.folder)
-        name = F.lit(self._version.batch if self._version else None).cast("string")
-        self._scored.write(analyze(events, self._model).withColumn("model_version", name), batch)
+        name = F.lit(self._version.name if self._version else None).cast("string")
+        scored = self._analyzer(events, model=self._model)
+        self._scored.write(scored.withColumn("model_version", name), batch)

@@ -5,36 +5,50 @@ follow the event that is dated furthest into the future. So the open windows are
 ``ArrivalLog``, and each micro-batch runs the batch operator on those that have just become final.
 """
 
+import logging
+import threading
+import time
 from abc import abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from watchfloor.functions.lateness import LATENESS_SECONDS
 from watchfloor.functions.times import to_instant
-from watchfloor.operators.analysis import analyze
 from watchfloor.operators.clean import clean
 from watchfloor.operators.flags import with_flags
-from watchfloor.operators.normalize import records_from_lines
-from watchfloor.schemas import LONG, TEXT, TEXTS, WINDOW_FIELDS, WINDOW_INPUTS, record
-from watchfloor.stores.alerts import AlertStore
+from watchfloor.plans.settings import Settings
+from watchfloor.schemas import DATE, LONG, TEXT, TEXTS, WINDOW_FIELDS, WINDOW_INPUTS, record
+from watchfloor.sources.scratch import materialize, scratch_scope
+from watchfloor.stores.alerts import AlertStore, keyed
 from watchfloor.stores.arrivals import ArrivalLog
-from watchfloor.stores.models import load_model
+from watchfloor.stores.features import with_place
+from watchfloor.stores.tables import VersionedTable
+from watchfloor.stores.versions import Versions
 from watchfloor.streaming.job import StreamJob, each_batch
 
+logger = logging.getLogger(__name__)
+
+# After this long without a batch, wall time moves the windows on in place of the arrival clock.
+QUIET_SECONDS = 120
+
 
 class WindowedJob(StreamJob):
-    """Hands each punctual event to ``_emit`` once, with its features, when its window is final.
+    """Hands each punctual event to ``_emit``, with its features, when its window is final.
 
-    ``arrivals`` counts and keeps the late events.
+    An event that arrives out of turn is never lost: it is emitted at once, and the events whose
+    windows it changes are emitted again. ``arrivals`` counts and keeps the late events.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output_dir: str,
+        emitted: Versions,
         carried: StructType,
         lateness_seconds: int,
         disorder_seconds: int,
@@ -43,27 +57,81 @@ class WindowedJob(StreamJob):
         self.arrivals = ArrivalLog(
             spark, self._path("arrivals"), carried, lateness_seconds, disorder_seconds
         )
+        self._emitted = emitted
+        self._one_step = threading.Lock()
+
+    @contextmanager
+    def running(
+        self, stream: DataFrame, interval: str = "1 minute"
+    ) -> Iterator[list[StreamingQuery]]:
+        """``StreamJob.running`` with a timer, as Spark runs no batch while nothing arrives."""
+        stopped = threading.Event()
+
+        def keep_time() -> None:
+            while not stopped.wait(QUIET_SECONDS / 2):
+                try:
+                    self.close_quiet_windows()
+                except Exception:
+                    logger.exception("Closing quiet windows failed and will be tried again.")
+
+        timer = threading.Thread(target=keep_time, name="quiet-windows")
+        with super().running(stream, interval) as queries:
+            timer.start()
+            try:
+                yield queries
+            finally:
+                stopped.set()
+                timer.join()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.close_quiet_windows()
+
+    def close_quiet_windows(self) -> None:
+        """If the stream has been quiet for a while, move the windows on by as much."""
+        with self._step():
+            quiet_seconds = int(time.time()) - self.arrivals.progress.taken_at
+            if quiet_seconds >= QUIET_SECONDS:
+                self.arrivals.advance(quiet_seconds)
 
     def finish(self) -> None:
-        """Close all open windows, also future ones. For a stream that has ended for good."""
-        for batch in self.arrivals.end():
-            self._emit(self.arrivals.closed_by(batch), batch)
+        """Close all open windows, also future ones. Any later event is emitted as it arrives."""
+        with self._step():
+            self.arrivals.advance()
 
     @abstractmethod
     def _events(self, stream: DataFrame) -> DataFrame:
         """The stream as clean events with the instant ``arrived_at``."""
 
     @abstractmethod
-    def _emit(self, featured: DataFrame, batch: str) -> None:
-        """Store events whose windows are final, once per ``batch`` name."""
+    def _emit(self, featured: DataFrame, batch: str, corrected: DataFrame | None) -> None:
+        """Store events as the batch ``batch`` of ``emitted``; the ``corrected`` ones anew."""
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         events = self._events(stream).select(*self.arrivals.columns)
         return {"arrivals": each_batch(events, self._handle)}
 
     def _handle(self, events: DataFrame, batch: str) -> None:
-        self.arrivals.add(events, batch)
-        self._emit(self.arrivals.closed_by(batch), batch)
+        with self._step():
+            self.arrivals.add(events, batch)
+
+    @contextmanager
+    def _step(self) -> Iterator[None]:
+        """Emit what a change of ``arrivals`` releases, after what a stop may have left undone."""
+        with self._one_step, scratch_scope(self.spark):
+            self._emit_released()
+            yield
+            self._emit_released()
+
+    def _emit_released(self) -> None:
+        step = self.arrivals.last_step
+        if step is None or self._emitted.has(step):
+            return
+        featured, corrected = self.arrivals.released(), None
+        if self.arrivals.progress.stragglers:
+            featured = materialize(featured, "released")
+            corrected = featured.where("NOT is_new")
+        self._emit(featured, step, corrected)
 
 
 class LiveFeatures(WindowedJob):
@@ -77,8 +145,11 @@ class LiveFeatures(WindowedJob):
         disorder_seconds: int = 0,
     ) -> None:
         carried = record(record_id=LONG)
-        super().__init__(spark, output_dir, carried, lateness_seconds, disorder_seconds)
-        self._features = self._table("features", record(carried, WINDOW_INPUTS, WINDOW_FIELDS))
+        rows = record(carried, WINDOW_INPUTS, WINDOW_FIELDS, event_date=DATE)
+        path = f"{output_dir}/features"
+        self._features = VersionedTable(spark, path, rows, carried.names, "event_date")
+        emitted = self._features.versions
+        super().__init__(spark, output_dir, emitted, carried, lateness_seconds, disorder_seconds)
 
     def read(self) -> DataFrame:
         return self._features.read()
@@ -86,12 +157,15 @@ class LiveFeatures(WindowedJob):
     def _events(self, stream: DataFrame) -> DataFrame:
         return clean(stream).withColumn("arrived_at", to_instant(F.col("parsed_at")))
 
-    def _emit(self, featured: DataFrame, batch: str) -> None:
-        self._features.write(featured, batch)
+    def _emit(self, featured: DataFrame, batch: str, corrected: DataFrame | None) -> None:
+        if corrected is None:
+            self._features.write(with_place(featured), batch)
+        else:
+            self._features.amend(with_place(featured), batch, with_place(corrected))
 
 
 class LiveAlerts(WindowedJob):
-    """Turn ``syslog_lines`` into stored alerts by windows, rules and the model in ``model_dir``."""
+    """Turn ``syslog_lines`` into stored alerts by windows, rules and the model."""
 
     ORIGIN = "live"
 
@@ -99,21 +173,23 @@ class LiveAlerts(WindowedJob):
         self,
         spark: SparkSession,
         output_dir: str,
-        model_dir: str | None = None,
+        settings: Settings = Settings(),
         lateness_seconds: int = LATENESS_SECONDS,
         disorder_seconds: int = 0,
     ) -> None:
-        carried = record(line_id=LONG, message=TEXT, tags=TEXTS)
-        super().__init__(spark, output_dir, carried, lateness_seconds, disorder_seconds)
-        self._model = load_model(spark, model_dir)
-        self._alerts = AlertStore(spark, self._path("alerts"))
+        self._settings = settings
+        self._analyzer = settings.analyzer(spark)
+        self._alerts = AlertStore(spark, f"{output_dir}/alerts")
+        emitted, carried = self._alerts.versions, record(line_id=LONG, message=TEXT, tags=TEXTS)
+        super().__init__(spark, output_dir, emitted, carried, lateness_seconds, disorder_seconds)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _events(self, stream: DataFrame) -> DataFrame:
-        return clean(records_from_lines(stream)).withColumnRenamed("received_at", "arrived_at")
+        return clean(self._settings.records(stream)).withColumnRenamed("received_at", "arrived_at")
 
-    def _emit(self, featured: DataFrame, batch: str) -> None:
-        alerts = analyze(with_flags(featured), self._model).where("alert")
-        self._alerts.append(alerts, self.ORIGIN, "line_id", batch)
+    def _emit(self, featured: DataFrame, batch: str, corrected: DataFrame | None) -> None:
+        alerts = self._analyzer(with_flags(featured)).where("alert")
+        stale = None if corrected is None else keyed(corrected, self.ORIGIN, "line_id")
+        self._alerts.put(keyed(alerts, self.ORIGIN, "line_id"), batch, stale)
