@@ -74,7 +74,7 @@ def run_statement(statement: str, folder: str | Path, name: str) -> pa.Table:
 
 
 def smallest_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
-    """For each of the items from 0 up to ``count``, the smallest one that ``links`` connect it to."""
+    """For each item from 0 up to ``count``, the smallest one that ``links`` connect it to."""
     smallest = list(range(count))
     for one, other in links:
         low, high = sorted((smallest[one], smallest[other]))

@@ -60,7 +60,7 @@ def test_the_recursion_within_a_task_counts_every_link_once(intervals):
 def test_distant_intervals_are_skipped(spark):
     line = spark.range(1000).selectExpr("0 AS space", "id AS block", "array(double(id)) AS point")
     pairs = {(row.one, row.other) for row in close_blocks(line, 1, reach=1.5).collect()}
-    assert pairs == {(one, other) for one in range(1000) for other in (one, one + 1) if other < 1000}
+    assert pairs == {(one, min(one + step, 999)) for one in range(1000) for step in (0, 1)}
 
 
 def test_odd_rows(spark):

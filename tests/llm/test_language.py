@@ -30,7 +30,8 @@ def test_the_kernel_counts_shared_n_grams_and_folding_changes_no_output():
     landmarks = Landmarks(each[:4])
     index = GramIndex(landmarks.grams)
     kernel = landmarks.kernel(each, index)
-    assert kernel == pytest.approx(np.array([[plain_kernel(a, b) for b in texts[:4]] for a in texts]))
+    expected = [[plain_kernel(text, landmark) for landmark in texts[:4]] for text in texts]
+    assert kernel == pytest.approx(np.array(expected))
     coefficients = np.random.default_rng(0).normal(size=(4, 3))
     presence, used = index.presence(each)
     assert presence @ landmarks.folded(coefficients)[used] == pytest.approx(kernel @ coefficients)
@@ -64,7 +65,8 @@ def test_a_rare_language_is_learned_and_the_end_of_a_text_counts(spark):
     random = Random(10)
     alphabets = [("common", "abcdef")] * 400 + [("rare", "uvwxyz")] * 3
     given = [(key, prose(random, 40, it[1]), it[0]) for key, it in enumerate(alphabets)]
-    model = train_language_model(table(spark, DOCUMENTS, given), sample_per_language=20, landmarks=8)
+    docs = table(spark, DOCUMENTS, given)
+    model = train_language_model(docs, sample_per_language=20, landmarks=8)
     texts = [prose(random, 9, "ABCDEF"), "1 " * 200_000 + prose(random, 9, "uvwxyz"), "12 + 3"]
     found = column(model.predict(corpus(spark, texts)), "lang_pred", "doc_id")
     assert found == ["common", "rare", "und"]

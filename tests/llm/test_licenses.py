@@ -62,7 +62,8 @@ def test_a_folder_of_texts_is_a_catalogue(spark, tmp_path):
 
 def test_odd_rows(spark):
     known = [("empty", ""), ("null", None), (None, "x"), ("b", "日本語"), ("a", "日本 語")]
-    found = rows(scan_licenses(odd_corpus(spark), table(spark, "license string, text string", known)))
+    catalogue = table(spark, "license string, text string", known)
+    found = rows(scan_licenses(odd_corpus(spark), catalogue))
     assert len(found) == 9
     assert [row["licenses"] for row in found if row["licenses"]] == [["a"]]
     assert sum(row["text_digest"] == sha256().hexdigest() for row in found) == 4

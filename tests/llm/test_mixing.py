@@ -68,9 +68,10 @@ def test_the_query_brings_each_source_near_its_target(spark, data_dir, documents
 
 def test_overlapping_sources_repeat_nothing_that_they_need_not(spark):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text")
+    memberships = F.lit([["news"], ["news", "news"], ["science", "news"], ["spam"]])
     options = {
         "weights": {"news": 1, "science": 1},
-        "sources": F.expr("split(elt(1 + int(doc_id % 4), 'news', 'news', 'science,news', 'spam'), ',')"),
+        "sources": memberships[F.expr("int(doc_id % 4)")],
         "size": F.expr("1 + doc_id DIV 4 % 50"),
         "share": 0.5,
     }
@@ -84,7 +85,7 @@ def test_overlapping_sources_repeat_nothing_that_they_need_not(spark):
         taken[tuple(row["sources"])] += row["taken"]
     assert taken == {("news",): quarter, ("news", "science"): quarter, ("spam",): 0}
     assert {row["copies"] for row in chosen} == {0, 1}
-    assert_same_rows(mix.apply(docs).select("doc_id"), mix.documents.where("copies = 1")[["doc_id"]])
+    assert_same_rows(mix.apply(docs)[["doc_id"]], mix.documents.where("copies = 1")[["doc_id"]])
     assert rows(plan_mix(docs.repartition(3), **options).documents, "doc_id") == chosen
     assert rows(plan_mix(docs, seed=1, **options).documents, "doc_id") != chosen
 

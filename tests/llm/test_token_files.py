@@ -28,8 +28,8 @@ def library_ids(path, texts):
 
 def test_the_query_matches_the_library_on_whole_texts(spark, data_dir, documents, tokenizer_dir):
     expected = library_ids(tokenizer_dir / "word_bpe_49k.json", [row["text"] for row in documents])
-    start = 0
-    for ids, row in zip(expected, rows(queries.token_files(spark, data_dir), "doc_id"), strict=True):
+    found, start = rows(queries.token_files(spark, data_dir), "doc_id"), 0
+    for ids, row in zip(expected, found, strict=True):
         checksum = zlib.crc32(np.array([*ids, 1], "<u4"))
         assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids) + 1, checksum)
         start += len(ids) + 1
@@ -58,7 +58,8 @@ def test_shards_are_plain_zstandard_and_only_wanted_frames_are_read(spark, tmp_p
     shards = sorted(tmp_path.glob("frames/*.zst"))
     joined = io.BytesIO(b"".join(path.read_bytes() for path in shards))
     stream = zstandard.ZstdDecompressor().stream_reader(joined, read_across_frames=True).read()
-    assert np.frombuffer(stream, "<u2").tolist() == sum((row["token_ids"] for row in everything), [])
+    all_ids = [number for row in everything for number in row["token_ids"]]
+    assert np.frombuffer(stream, "<u2").tolist() == all_ids
 
     shards[0].write_bytes(b"\x00" + shards[0].read_bytes()[1:])
     (tmp_path / "frames/0000000-0.zst").write_bytes(b"left by a lost executor")

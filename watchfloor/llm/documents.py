@@ -44,7 +44,7 @@ def packed(docs: DataFrame, **working: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
-    """The columns that ``packed`` put away, with ``results`` added or in place of their namesakes."""
+    """The columns that ``packed`` put away, with ``results`` added or replacing namesakes."""
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)

@@ -4,8 +4,8 @@ See Böhm, Braunmüller, Krebs and Kriegel, "Epsilon grid order", 2001. Unit vec
 at least c lie within epsilon = sqrt(2 - 2c) of each other, and so do their projections on the
 leading principal axes. The vectors are sorted by their cells in a grid of that width. The sequence
 is then joined with itself from the top down: a pair of intervals is dropped if their bounding boxes
-are more than epsilon apart, and split otherwise. Spark does this down to pairs of blocks, and a task
-goes on within each pair.
+are more than epsilon apart, and split otherwise. Spark does this down to pairs of blocks, and a
+task goes on within each pair.
 
 No link is missed, and no task holds more than two blocks, however large a label or a group of
 copies is. How much is skipped depends on the data: if the variance is spread evenly over many
@@ -43,10 +43,10 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if they are equal and not null in the column ``within``, have vectors of one length
-    and a cosine of ``min_cosine`` or more, in double precision. Equal vectors have the cosine 1.
-    ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id that links
-    reach, and ``kept`` says whether that is the row's own.
+    Two rows link if they are equal and not null in the column ``within``, have vectors of one
+    length and a cosine of ``min_cosine`` or more, in double precision. Equal vectors have the
+    cosine 1. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest id
+    that links reach, and ``kept`` says whether that is the row's own.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows link with each other and get the same result. A null id is never the smallest,
@@ -91,12 +91,11 @@ def near_duplicate_vectors(
 def close_blocks(sequence: DataFrame, dimensions: int, reach: float) -> DataFrame:
     """The pairs of blocks (``space``, ``one`` <= ``other``) whose boxes are within ``reach``.
 
-    ``sequence`` has ``space``, ``block`` and ``point``. An interval is the blocks whose numbers agree
-    in their high bits. Only the parts of close intervals are ever paired.
+    ``sequence`` has ``space``, ``block`` and ``point``. An interval is the blocks whose numbers
+    agree in their high bits. Only the parts of close intervals are ever paired.
     """
-    boxes = materialize(
-        _enclosing(sequence.selectExpr("*", "point AS low", "point AS high"), 0, dimensions), "boxes"
-    )
+    corners = sequence.selectExpr("*", "point AS low", "point AS high")
+    boxes = materialize(_enclosing(corners, 0, dimensions), "boxes")
     extents = boxes.groupBy("space").agg(F.min("block").alias("start"), F.max("block").alias("end"))
     differing = extents.agg(F.expr("coalesce(max(start ^ end), 0)")).first()[0].bit_length()
     shifts = range(0, differing, SPLIT_BITS)
@@ -193,7 +192,7 @@ def _enclosing(boxes: DataFrame, shift: int, dimensions: int) -> DataFrame:
 
 
 def _links(sequence: DataFrame, pairs: DataFrame, min_cosine: float, reach: float) -> DataFrame:
-    """Per pair of blocks and linked ``node``: its ``links`` there, and an ``other`` that it reaches."""
+    """Per pair of blocks and linked ``node``: its ``links`` there and a connected ``other``."""
 
     def join_blocks(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")

@@ -11,9 +11,9 @@ from watchfloor.sources.scratch import materialize
 def grouped_classes(classes: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """The classes whose group has more than one item, and how many such classes there are.
 
-    A class has a ``node``, its number of ``copies`` and its ``first`` item; ``edges`` ties a ``node``
-    to an ``other``. In the result, ``first`` is the smallest of the whole connected group. Items
-    that stand alone, as most do, are left out, so that they need no further shuffle.
+    A class has a ``node``, its number of ``copies`` and its ``first`` item; ``edges`` ties a
+    ``node`` to an ``other``. In the result, ``first`` is the smallest of the whole connected group.
+    Items that stand alone, as most do, are left out, so that they need no further shuffle.
     """
     members = materialize(
         classes.join(components(edges), "node", "left")

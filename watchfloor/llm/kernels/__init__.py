@@ -1 +1 @@
-"""NumPy and Arrow routines that work on one bounded batch. Spark partitions and shuffles for them."""
+"""NumPy and Arrow routines on one bounded batch. Spark partitions and shuffles for them."""

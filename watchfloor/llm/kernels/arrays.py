@@ -51,7 +51,7 @@ def regrouped(lists: pa.ListArray, offsets: pa.Array | np.ndarray) -> pa.ListArr
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of each pair, in place. ``roots`` maps every item to its set's smallest item."""
+    """Join the sets of each pair, in place. ``roots`` maps an item to its set's smallest."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -39,7 +39,8 @@ def near_pairs(
     probe = np.repeat(np.arange(len(probes)), block_counts)
     block = ranges(starts // LANES, block_counts)
     # Lanes outside a probe's range start out as too far.
-    too_far = ~_lanes_from(starts[probe] - block * LANES) | _lanes_from(stops[probe] - block * LANES)
+    first_lane = block * LANES
+    too_far = ~_lanes_from(starts[probe] - first_lane) | _lanes_from(stops[probe] - first_lane)
 
     # The counters start so high that they overflow with the first difference beyond the radius.
     digits = max(1, radius.bit_length())

@@ -106,7 +106,7 @@ def train_language_model(
 def _best_outputs(
     texts: pa.Array, longest: int, index: GramIndex, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's best column of ``weights`` and its output; one past the last where there is none."""
+    """Each text's best column of ``weights`` and its output; without one, the column count."""
     best, scores = np.full(len(texts), weights.shape[1]), np.zeros(len(texts))
     numbered = enumerate(text.as_py() for text in texts) if weights.size else ()
     lettered = ((row, text) for row, text in numbered if _has_letter(text))

@@ -73,11 +73,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known licence with that digest, or null. A notice is usually one line of a longer text, so each
     entire line is looked up as well; ``licenses`` lists all that matched, sorted.
 
-    ``known`` has ``license`` and ``text`` and defaults to ``built_in_licenses``. Of known texts with
-    one canonical form the smallest name counts; those with a null name or an empty form are ignored.
-    Null and empty documents have the digest of the empty text and match nothing. Rows that repeat an
-    id and a text give one row, a null id is reported as it is, and other columns are ignored. Only
-    digests are shuffled: with a catalogue small enough to broadcast, one per document and match.
+    ``known`` has ``license`` and ``text`` and defaults to ``built_in_licenses``. Of known texts
+    with one canonical form the smallest name counts; those with a null name or an empty form are
+    ignored. Null and empty documents have the digest of the empty text and match nothing. Rows that
+    repeat an id and a text give one row, a null id is reported as it is, and other columns are
+    ignored. Only digests are shuffled: with a catalogue small enough to broadcast, one per document
+    and match.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
     catalogue = (

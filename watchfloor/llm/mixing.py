@@ -66,18 +66,18 @@ def plan_mix(
     """Plan a mix of ``share`` times the corpus, in which each source has its weight's part.
 
     ``sources`` is each document's list of sources, by default its one ``source``. ``size`` is its
-    number of tokens, by default its words. ``weights`` maps sources to weights, 0 where it has none,
-    or is a function from the sources, by code point and null last, to their weights.
+    number of tokens, by default its words. ``weights`` maps sources to weights, 0 where it has
+    none, or is a function from the sources, by code point and null last, to their weights.
 
     No document is taken more than ``max_repeats`` times. A target stops at that multiple of its
-    source's size, and the excess goes to the others by weight. Overlapping sources may still ask for
-    more than their documents can give together; ``routed`` is then below ``target``. Documents are
-    taken whole, so a pattern misses its part by half a document at most.
+    source's size, and the excess goes to the others by weight. Overlapping sources may still ask
+    for more than their documents can give together; ``routed`` is then below ``target``. Documents
+    are taken whole, so a pattern misses its part by half a document at most.
 
     A null source is a source like any other, while a null or empty list is in none and never taken.
     Null and negative sizes count as 0, like null and empty texts; such a document adds nothing
-    whether it is drawn or not. The choice depends only on ``seed``, ids and texts. Repeated rows all
-    count, and are chosen together. Other columns are ignored.
+    whether it is drawn or not. The choice depends only on ``seed``, ids and texts. Repeated rows
+    all count, and are chosen together. Other columns are ignored.
     """
     spark = docs.sparkSession
     listed = (F.array("source") if sources is None else sources).cast("array<string>")
@@ -111,7 +111,8 @@ def plan_mix(
         for name, tokens, count in totals
         if tokens
     ]
-    choices = _choose(rows, _table(spark, "pattern string, passes int, rest long, width long", parts))
+    part_columns = "pattern string, passes int, rest long, width long"
+    choices = _choose(rows, _table(spark, part_columns, parts))
     return Mix(
         sources=_table(
             spark,
@@ -179,7 +180,7 @@ def _choose(rows: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _overflowing(rows: DataFrame, order: str) -> DataFrame:
-    """The values of ``order`` that no longer fit the ``rest``, with the ``room`` left before each."""
+    """The values of ``order`` that no longer fit the ``rest``, with the ``room`` before each."""
     running = F.sum("size").over(Window.partitionBy("pattern").orderBy(order))
     return (
         rows.groupBy("pattern", "passes", "rest", order)

@@ -80,8 +80,8 @@ RULES = (
 class QualityFilter:
     """Calibrated rules. ``cutoffs`` has one row for each stratum that had labels.
 
-    It gives the chosen ``level`` with each rule's cutoff, the strictest ``safe_level``, the labelled
-    counts and the exact upper bound on the share of good documents that the level rejects.
+    It gives the chosen ``level`` with each rule's cutoff, the strictest ``safe_level``, the
+    labelled counts and the exact upper bound on the share of good documents that the level rejects.
     """
 
     stratum: str
@@ -120,15 +120,15 @@ def calibrate(
 ) -> QualityFilter:
     """Choose a level for each value of the column ``stratum``, from all labelled documents.
 
-    With probability ``confidence``, the rules reject in no stratum more than ``max_false_rejection``
-    of the good documents that pass the fixed base rules, provided that the labelled ones are a
-    random sample. Among the safe levels, the middle one of those with the fewest labelled mistakes
-    is chosen, so the allowance is not spent for nothing. A stratum with too few good labels to prove
-    any level safe gets level 0, which rejects nothing.
+    With probability ``confidence``, the rules reject in no stratum more than
+    ``max_false_rejection`` of the good documents that pass the fixed base rules, provided that the
+    labelled ones are a random sample. Among the safe levels, the middle one of those with the
+    fewest labelled mistakes is chosen, so the allowance is not spent for nothing. A stratum with
+    too few good labels to prove any level safe gets level 0, which rejects nothing.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Labels with a null or
-    without a document are ignored. Copies of a text are one observation, which is good if any of its
-    labels is. A null stratum is the stratum of the empty text.
+    without a document are ignored. Copies of a text are one observation, which is good if any of
+    its labels is. A null stratum is the stratum of the empty text.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("The false-rejection rate and the confidence must lie between 0 and 1.")

@@ -1,7 +1,7 @@
 """Each operator on the whole of its table in a data folder, with the settings used in production.
 
-The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Vocabularies are
-read from ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Vocabularies
+are read from ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -42,7 +42,7 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """A mix as large as the corpus, whose sources weigh 5, 2 and 1 in turn, repeated 3 times at most."""
+    """A mix as large as the corpus, whose sources weigh 5, 2 and 1 in turn."""
     return plan_mix(docs, weights=lambda sources: cycle(SOURCE_WEIGHTS), share=1.0, max_repeats=3)
 
 
@@ -104,7 +104,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without its runs of 20 or more words of earlier lines or clauses, and their spans."""
+    """Each text without its runs of 20 or more words of earlier lines or clauses."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs, units=(LINES, CLAUSES), min_words=MIN_PASSAGE_WORDS)
 

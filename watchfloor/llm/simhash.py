@@ -42,7 +42,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        return pa.array([_simhash(it.as_py() or b"", shingle_words) for it in texts], pa.int64())
 
     return simhash(F.to_binary(text, F.lit("utf-8")))
 
@@ -53,10 +53,10 @@ def near_duplicates(
     """For every row: ``doc_id``, ``fingerprint`` in hexadecimal, ``component_id`` and ``kept``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits. ``component_id`` is the
-    smallest id that links reach, null only if all are null. ``kept`` marks the first-ranked document
-    of each component. Null and wordless texts share the fingerprint 0, which links like any other.
-    Repeated rows get the same result, and other columns are ignored. A task compares about
-    ``tile_side`` fingerprints with as many at a time; the result does not depend on it.
+    smallest id that links reach, null only if all are null. ``kept`` marks the first-ranked
+    document of each component. Null and wordless texts share the fingerprint 0, which links like
+    any other. Repeated rows get the same result, and other columns are ignored. A task compares
+    about ``tile_side`` fingerprints with as many at a time; the result does not depend on it.
     """
     return _grouped(docs, shingle_words, max_distance, tile_side).select(
         "doc_id",
