@@ -61,7 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, with the digests of the ids and of the bytes that they decode to."""
+    """Each row's ``token_ids``, with the digests of the ids and of the decoded bytes."""
     encoded = encode_and_verify(docs.select("doc_id", "text"), byte_vocabulary())
     decoded = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", "ids_sha256", decoded, "token_ids")
