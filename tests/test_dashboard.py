@@ -37,7 +37,8 @@ def test_the_newest_alerts_with_ties_copies_and_missing_times(spark, sample_dir,
 def test_zoned_times_are_ordered_as_instants(spark, any_scale):
     times = ["2026-01-02T10:00:00", "2026-01-01T23:00:00-12:00", "2026-01-03 01:00:00+16:00"]
     given = [{"alert_id": number, "alert_time": time} for number, time in enumerate(times)]
-    assert column(alerts.newest(frame(spark, "stored_alerts", given), 1), "alert_id", "place") == [1]
+    newest = alerts.newest(frame(spark, "stored_alerts", given), 1)
+    assert column(newest, "alert_id", "place") == [1]
 
 
 def test_an_episode_ends_only_after_more_than_half_an_hour(spark):

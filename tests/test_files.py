@@ -14,7 +14,12 @@ from watchfloor.plans.ingest import ingest_to_json, parse_files, preview_files
 from watchfloor.session import SPLIT_BYTES
 from watchfloor.sources import file_splits, files
 from watchfloor.sources.json_logs import read_json_logs
-from watchfloor.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from watchfloor.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 
 SOUND = '{"timestamp":"2026-01-01T00:00:00Z","message":"m","ip":"192.0.2.1","user":"kim"}'
 JSON_LINES = {
@@ -97,7 +102,7 @@ def test_every_file_is_read_and_the_damaged_ones_are_listed(spark, tmp_path):
     for name, content in {**samples.AWKWARD_FILES, "_SUCCESS": b"x", ".b.crc": b"x"}.items():
         (logs / name).write_bytes(content)
     found = parse_files(spark, str(logs), output).select("file_name", "line_no", "raw_line")
-    expected = [(name, *line) for name in samples.AWKWARD_FILES for line in ((1, "one"), (2, "two"))]
+    expected = [(name, *it) for name in samples.AWKWARD_FILES for it in ((1, "one"), (2, "two"))]
     assert sorted(found.collect()) == sorted(expected)
     damaged = spark.read.parquet(f"{output}/damaged_files").select("path", "lines_read")
     assert dict(damaged.collect()) == dict.fromkeys(samples.DAMAGED_FILES, 2)

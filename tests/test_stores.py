@@ -75,6 +75,13 @@ def test_a_thousand_batches_leave_few_folders_and_rewrite_little(
     assert reopened.has("stream#7") and not reopened.has("stream#1000")
 
 
+def test_a_second_writer_is_refused(spark, tmp_path):
+    one, other = (VersionedTable(spark, str(tmp_path), PAIRS) for _ in range(2))
+    one.write(pairs(spark, {"a": 1}), "first")
+    with pytest.raises(RuntimeError, match="Another writer"):
+        other.write(pairs(spark, {"b": 2}), "second")
+
+
 def test_a_stop_while_the_state_is_written_leaves_the_earlier_state(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), PAIRS)
     for batch in ("first", "second"):
@@ -131,7 +138,8 @@ def test_a_missing_or_damaged_history_counts_as_empty(spark, tmp_path):
 
 def test_opening_a_damaged_history_changes_nothing(spark, tmp_path):
     records = samples.records(60)
-    HistoryStore(spark, str(tmp_path)).fold(frame(spark, "log_records", records), "record_id", "day")
+    arrived = frame(spark, "log_records", records)
+    HistoryStore(spark, str(tmp_path)).fold(arrived, "record_id", "day")
     expected = naive.replay_history([], records)[1]
     path = next(tmp_path.rglob("*.parquet"))
     intact = path.read_bytes()

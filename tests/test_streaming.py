@@ -160,7 +160,8 @@ def test_a_quiet_stream_closes_its_windows(spark, tmp_path, monkeypatch):
     write_file(tmp_path / "inbox/0.parquet", "log_records", [punctual(1, datetime(2024, 1, 1))])
     monkeypatch.setattr(windows, "QUIET_SECONDS", 4)
     job = LiveFeatures(spark, f"{tmp_path}/output")
-    with job.running(watch_table(spark, f"{tmp_path}/inbox", "log_records"), "0 seconds") as queries:
+    stream = watch_table(spark, f"{tmp_path}/inbox", "log_records")
+    with job.running(stream, "0 seconds") as queries:
         queries[0].processAllAvailable()
         assert job.read().isEmpty()
         for module in (windows, arrivals):

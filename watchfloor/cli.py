@@ -1,6 +1,7 @@
 """The command line. Each command is a function; its parameters are the command's arguments.
 
-A parameter ``settings`` stands for the options ``--model``, ``--rules``, ``--year`` and ``--clock``.
+A parameter ``settings`` stands for the options ``--model``, ``--rules``, ``--year`` and
+``--clock``.
 """
 
 import argparse
@@ -222,7 +223,12 @@ def query(
 
 
 def watch(
-    spark: SparkSession, logs: str, output: str, *, year: int | None = None, every: str | None = None
+    spark: SparkSession,
+    logs: str,
+    output: str,
+    *,
+    year: int | None = None,
+    every: str | None = None,
 ) -> None:
     """Parse and normalise each raw log file that appears in a folder."""
     _run([FolderIngest(spark, output, Settings(year=year))], watch_log_files(spark, logs), every)

@@ -59,8 +59,9 @@ def to_iso_text(
 ) -> Column:
     """A log line's time as ISO 8601 text, given its ``time_tokens``. The result is not validated.
 
-    ``Dec 24 10:00:00`` takes ``year`` or else that of ``parsed_at``, and January for a month that is
-    not spelled as in ``MONTHS``. A missing time becomes ``parsed_at``; any other text stays as it is.
+    ``Dec 24 10:00:00`` takes ``year`` or else that of ``parsed_at``, and January for a month that
+    is not spelled as in ``MONTHS``. A missing time becomes ``parsed_at``; any other text stays as
+    it is.
     """
     month_name, day, clock = (F.get(tokens, place) for place in range(3))
     month = F.greatest(F.array_position(F.lit(list(MONTHS)), month_name), F.lit(1))

@@ -1,9 +1,9 @@
 """Daily loads that keep the feature table and the profiles current.
 
-A record belongs to the day on which it arrived (the date of ``parsed_at``), whatever its event time.
-A load is one batch, named for its day, its highest id and the day's number of records. So a load
-that is repeated or resumed changes nothing twice, and a day that has grown since gives just its
-further records, as ids rise with arrival.
+A record belongs to the day on which it arrived (the date of ``parsed_at``), whatever its event
+time. A load is one batch, named for its day, its highest id and the day's number of records. So a
+load that is repeated or resumed changes nothing twice, and a day that has grown since gives just
+its further records, as ids rise with arrival.
 """
 
 import json

@@ -68,7 +68,7 @@ class Detector:
     def run(
         self, lines: DataFrame, to_records: Callable[[DataFrame], DataFrame], analyzer: Analyzer
     ) -> AlertStore:
-        """Take in the new ones of ``lines``, which have an ``ALERT_KEY`` and a rising ``arrival``."""
+        """Take in the new ones of ``lines``, which have an ``ALERT_KEY`` and an ``arrival``."""
         with scratch_scope(self._spark):
             self._complete_last_batch(analyzer)
             records = to_records(self.features.unseen(lines))
@@ -87,7 +87,8 @@ class Detector:
         changes = self.features.last_changes()
         added = changes.where("is_new")
         if not self.alerts.versions.has(batch):
-            corrected = changes.where("NOT is_new") if self.features.versions.state.earlier else None
+            is_first = not self.features.versions.state.earlier
+            corrected = None if is_first else changes.where("NOT is_new")
             if self._per_address:
                 changes = self._with_history(added, corrected)
             self.alerts.put(analyzer(changes), batch, stale=corrected)
@@ -100,9 +101,8 @@ class Detector:
         enriched = self.history.enrich(added, "arrival")
         if corrected is None:
             return enriched
-        days = [row[0] for row in corrected.select(F.unix_date("event_date")).distinct().collect()]
-        stored = self.alerts.read().where(F.unix_date("alert_date").isin(days))
-        counts = stored.select(*ALERT_KEY.names, *HISTORY_COUNTS)
+        days = {row[0] for row in corrected.select(F.unix_date("event_date")).distinct().collect()}
+        counts = self.alerts.read(days).select(*ALERT_KEY.names, *HISTORY_COUNTS)
         return enriched.unionByName(corrected.join(counts, ALERT_KEY.names, "left"))
 
 
@@ -162,7 +162,8 @@ def detect_log_files(
     if history_table:
         detector.history.start_from(history_table)
     report_damaged_files(spark, listed, output_dir)
-    return detector.run(file_lines(spark, listed, origin), settings.records, settings.analyzer(spark))
+    lines = file_lines(spark, listed, origin)
+    return detector.run(lines, settings.records, settings.analyzer(spark))
 
 
 def report_json_logs(
@@ -172,10 +173,11 @@ def report_json_logs(
     settings: Settings = Settings(),
     origin: str = FILES,
 ) -> DataFrame:
-    """Detect on a folder of JSON logs, export ``report.json`` and return that report as read back."""
+    """Detect on a folder of JSON logs, export ``report.json`` and return it as read back."""
     detector, listed = Detector(spark, output_dir), list_log_files(spark, input_path)
     report_damaged_files(spark, listed, output_dir)
-    store = detector.run(file_lines(spark, listed, origin), decode_json_lines, settings.analyzer(spark))
+    lines = file_lines(spark, listed, origin)
+    store = detector.run(lines, decode_json_lines, settings.analyzer(spark))
     return export_store_report(store, f"{output_dir}/report.json")
 
 

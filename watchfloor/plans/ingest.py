@@ -30,7 +30,7 @@ def parse_files(spark: SparkSession, input_path: str, output_dir: str | None = N
 
 
 def report_damaged_files(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
-    """Write the quarantine table ``damaged_files`` under ``output_dir``, replacing an earlier one."""
+    """Write the quarantine table ``damaged_files`` under ``output_dir`` anew."""
     damaged = damaged_files(spark, source).hint("rebalance")
     return overwrite_table(damaged, f"{output_dir}/damaged_files")
 

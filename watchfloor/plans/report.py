@@ -27,10 +27,11 @@ def export_report(
     """
     placed = F.struct("place", F.struct(*alerts.columns).alias("alert"))
     in_order = F.sort_array(F.collect_list(placed))
+    candidates = alerts if recent is None else recent
     report = statistics(alerts).select(
         to_utc_text(F.current_timestamp()).alias("generated_at"),
         F.struct("*").alias("stats"),
-        newest(alerts if recent is None else recent, count).agg(in_order["alert"]).scalar().alias("alerts"),
+        newest(candidates, count).agg(in_order["alert"]).scalar().alias("alerts"),
     )
     document = report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).first()[0]
     files.write_text(alerts.sparkSession, report_path, f"{document}\n")

@@ -23,8 +23,8 @@ class Settings:
 
     ``model_dir`` holds a saved model; without one the rules decide alone. ``rules_path`` is a
     ``site_rules`` table to run beside the built-in rules. ``clock``, an ISO time that is UTC if
-    zoneless, stands for the time of arrival and of the analysis, so that runs agree. Times without a
-    year take ``year``, by default that of their arrival: set it for archived logs.
+    zoneless, stands for the time of arrival and of the analysis, so that runs agree. Times without
+    a year take ``year``, by default that of their arrival: set it for archived logs.
     """
 
     model_dir: str | None = None
@@ -54,4 +54,5 @@ class Settings:
         if not self.clock:
             return None
         moment = datetime.fromisoformat(self.clock)
-        return (moment.astimezone(UTC) if moment.tzinfo else moment).replace(tzinfo=None).isoformat()
+        in_utc = moment.astimezone(UTC) if moment.tzinfo else moment
+        return in_utc.replace(tzinfo=None).isoformat()

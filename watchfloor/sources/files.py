@@ -63,7 +63,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def new_own_path(parent: str, label: str) -> str:
-    """A path in ``parent`` that nothing has had before, for a folder that ``remove_own`` accepts."""
+    """A path in ``parent`` that nothing has had before, which ``remove_own`` will accept."""
     path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
     _own_folders.add(path)
     return path

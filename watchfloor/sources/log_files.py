@@ -1,9 +1,10 @@
 """Raw log files, read as lines.
 
 Every file is read whatever its name, except the markers that Spark and Hadoop write. Lines end at
-LF, CR LF or a lone CR, each invalid UTF-8 sequence becomes U+FFFD, and a byte-order mark is dropped.
-Large files are split over many tasks, and ``.gz``, ``.bz2`` and ``.xz`` files are unpacked. A damaged
-file gives the lines that can be read and never fails a job; ``damaged_files`` lists such files.
+LF, CR LF or a lone CR, each invalid UTF-8 sequence becomes U+FFFD, and a byte-order mark is
+dropped. Large files are split over many tasks, and ``.gz``, ``.bz2`` and ``.xz`` files are
+unpacked. A damaged file gives the lines that can be read and never fails a job; ``damaged_files``
+lists such files.
 
 A source is the path of a file or folder, or a list of files from ``list_log_files`` or a watcher.
 """
@@ -129,7 +130,7 @@ def _read(
     splits: DataFrame, choose: Callable[[LineBatches], LineBatches], summarize: bool
 ) -> DataFrame:
     def rows(split: dict, lines: list, last_number: int, fault: str | None) -> pa.RecordBatch:
-        columns = {name: pa.repeat(split[name], len(lines)) for name in ("path", "file_no", "start")}
+        columns = {it: pa.repeat(split[it], len(lines)) for it in ("path", "file_no", "start")}
         columns["line_no"] = np.arange(last_number - len(lines), last_number) + 1
         columns["line"] = pa.array(lines, pa.binary())
         columns["fault"] = pa.repeat(pa.scalar(fault, pa.string()), len(lines))

@@ -20,7 +20,8 @@ _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor can reach.
 
-    It lasts until the surrounding ``scratch_scope`` ends, or without one until the application does.
+    It lasts until the surrounding ``scratch_scope`` ends, or without one until the application
+    does.
     """
     folder = files.make_temporary_folder(spark, _shared_folder(spark), f"watchfloor-{label}")
     _scope.get([]).append(folder)

@@ -26,7 +26,7 @@ def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None)
 
 
 def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row, a ``LogFile``, for each file that appears below ``folder``, whatever its name or age.
+    """A ``LogFile`` row for each file that appears below ``folder``, whatever its name or age.
 
     The stream's offset is the folder's listing, so a file that is moved away is forgotten and the
     checkpoint grows no larger than the folder does.

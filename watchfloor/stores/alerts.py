@@ -1,13 +1,23 @@
 """The alert store: one flat row for every analysed event, however often it was handed in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchfloor.functions.times import to_instant, to_utc_text, utc_date
+from watchfloor.functions.times import DAY, to_instant, to_utc_text, utc_date
 from watchfloor.operators.alerts import at_level, distinct_alerts
-from watchfloor.schemas import ALERT_FIELDS, BOOLEAN, DATE, DOUBLE, INSTANT, LONG, TEXT, TEXTS, record
+from watchfloor.schemas import (
+    ALERT_FIELDS,
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INSTANT,
+    LONG,
+    TEXT,
+    TEXTS,
+    record,
+)
 from watchfloor.sources.watchers import folder_watcher
 from watchfloor.stores.tables import VersionedTable
 
@@ -15,8 +25,8 @@ from watchfloor.stores.tables import VersionedTable
 ALERT_KEY = record(origin=TEXT, source_id=LONG)
 
 # Columns that a writer has no value for are null. ``alert_date`` is the date of the event, or else
-# of ``alert_time``. A whole batch is analysed at one moment, so an alert is ``shown_at`` the time of
-# its event, unless that is unknown or lies after the analysis.
+# of ``alert_time``. A whole batch is analysed at one moment, so an alert is ``shown_at`` the time
+# of its event, unless that is unknown or lies after the analysis.
 ALERT_ROWS = record(
     ALERT_KEY,
     ALERT_FIELDS,
@@ -39,7 +49,7 @@ ALERT_ROWS = record(
 
 
 def keyed(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
-    """``rows`` with an ``ALERT_KEY`` in place of their id. Ids of different origins are unrelated."""
+    """``rows`` with an ``ALERT_KEY`` in place of their id. Two origins may share ids."""
     return rows.withColumnRenamed(id_column, "source_id").withColumn("origin", F.lit(origin))
 
 
@@ -47,7 +57,8 @@ def flatten(analyzed: DataFrame) -> DataFrame:
     """Keyed, analysed events as ``ALERT_ROWS``; the time of the analysis becomes ``alert_time``."""
     times = (F.col("event_time"), to_instant(F.col("alert_time")))
     placed = {"shown_at": F.least(*times), "alert_date": utc_date(F.coalesce(*times))}
-    return analyzed.withColumnRenamed("analyzed_at", "alert_time").to(ALERT_ROWS).withColumns(placed)
+    renamed = analyzed.withColumnRenamed("analyzed_at", "alert_time")
+    return renamed.to(ALERT_ROWS).withColumns(placed)
 
 
 class AlertStore:
@@ -58,27 +69,25 @@ class AlertStore:
         self._table = VersionedTable(spark, path, ALERT_ROWS, key, "alert_date", key)
         self.versions = self._table.versions
 
-    def read(self) -> DataFrame:
-        """All alerts. A filter on ``alert_date`` skips the other days' files."""
-        return self._table.read()
+    def read(self, days: Container[int] | None = None) -> DataFrame:
+        """All alerts, or those of some ``days`` since 1970. A date filter also skips files."""
+        return self._table.read(None if days is None else self._table.pieces_on(days))
 
     def for_dashboard(self, risk_level: str | None = None, newest: int | None = None) -> DataFrame:
         """The alerts of one risk level or of all, with the columns that ``operators.alerts`` needs.
 
         With ``newest``, only as many of the latest days are read as surely hold that many.
         """
-        alerts = at_level(self.read(), risk_level)
-        days = sorted(day for day in self._table.partitions() if day and day[0].isdigit())
-        reach = 1
+        alert_id, days, reach = F.struct("source_id", "origin"), sorted(self._table.days()), 1
         while newest is not None and reach < len(days):
             # An alert is never shown with a later time than the one that gave it its date.
-            recent = alerts.where(F.col("alert_date") >= F.lit(days[-reach]).cast("date"))
-            recent = recent.where(F.col("shown_at") >= to_instant(F.lit(f"{days[-reach]}T00:00:00")))
+            is_recent = F.col("shown_at") >= F.timestamp_seconds(F.lit(days[-reach] * DAY))
+            is_recent &= F.col("alert_date") >= F.date_from_unix_date(F.lit(days[-reach]))
+            recent = at_level(self.read({*days[-reach:]}), risk_level).where(is_recent)
             if recent.limit(newest).count() == newest:
-                alerts = recent
-                break
+                return _as_shown(recent, alert_id)
             reach *= 2
-        return _as_shown(alerts, alert_id=F.struct("source_id", "origin"))
+        return _as_shown(at_level(self.read(), risk_level), alert_id)
 
     def watch(self, origin: str) -> DataFrame:
         """One origin's alerts as a stream of ``stored_alerts``, for the live dashboard.

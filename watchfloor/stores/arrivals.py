@@ -7,8 +7,8 @@ its watermark would drop events that arrive out of turn. Here they are a table,
 """
 
 import time
+from collections.abc import Container
 from dataclasses import asdict, dataclass, replace
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from watchfloor.operators.trailing import WINDOW_SECONDS, with_window_features
 from watchfloor.schemas import INSTANT, TEXT, WINDOW_INPUTS, record
 from watchfloor.stores.features import PLACE, changed_windows, with_place
 from watchfloor.stores.tables import VersionedTable
-from watchfloor.stores.versions import Piece
 
 CONTEXT_DAYS = 7
 _FAR_PAST, _FAR_FUTURE = -(2**46), 2**46
@@ -45,10 +44,11 @@ class Progress:
 class ArrivalLog:
     """Takes clean events that have the ``carried`` columns and the instant ``arrived_at``.
 
-    Batches may come in any order. ``disorder_seconds`` holds the frontier back, so that windows wait
-    for events that are so much out of turn. A straggler beyond that is released at once, together
-    with corrections of the windows that it falls into. Events are let go ``context_days`` behind the
-    frontier; a straggler that is older still shares its window only with those of its own batch.
+    Batches may come in any order. ``disorder_seconds`` holds the frontier back, so that windows
+    wait for events that are so much out of turn. A straggler beyond that is released at once,
+    together with corrections of the windows that it falls into. Events are let go ``context_days``
+    behind the frontier; a straggler that is older still shares its window only with those of its
+    own batch.
     """
 
     def __init__(
@@ -95,10 +95,12 @@ class ArrivalLog:
             return asdict(Progress(before.frontier, frontier, clock, stragglers, late_count, now))
 
         # Late events lie apart, in the partition without a date.
-        late = is_late(delay_micros(F.col("event_time"), F.col("arrived_at")), self._lateness_seconds)
-        columns = {"event_date": F.when(~late.eqNullSafe(True), F.col("event_date"))}
-        rows = with_place(events).withColumns(columns | {"batch": F.lit(batch)})
-        self._table.write(rows, batch, replacing=self._expired(before), notes=progress_made)
+        delay = delay_micros(F.col("event_time"), F.col("arrived_at"))
+        is_punctual = ~is_late(delay, self._lateness_seconds).eqNullSafe(True)
+        columns = {"event_date": F.when(is_punctual, F.col("event_date")), "batch": F.lit(batch)}
+        first_needed = (min(before.frontier, before.clock) - WINDOW_SECONDS) // DAY
+        expired = self._table.pieces_on(range(_FAR_PAST, first_needed - self._context_days))
+        self._table.write(with_place(events).withColumns(columns), batch, expired, progress_made)
 
     def advance(self, seconds: int = 2 * _FAR_FUTURE) -> None:
         """Move the frontier on without new events; by default past all of them, future ones too."""
@@ -110,9 +112,9 @@ class ArrivalLog:
 
     def released(self) -> DataFrame:
         """The events that the last step released (``is_new``) or corrected, with their features."""
-        progress, punctual = self.progress, self._table.read().where("event_date IS NOT NULL")
+        progress = self.progress
         first, last = progress.start - WINDOW_SECONDS, progress.frontier - 1
-        closing = punctual.where(F.unix_date("event_date").between(first // DAY, last // DAY))
+        closing = self._punctual_on(range(first // DAY, last // DAY + 1))
         closing = closing.where(F.col("second").between(first, last)).select(*self.columns)
         is_open = F.unix_seconds("event_time") >= progress.start
         closed = with_window_features(closing).where(is_open).withColumn("is_new", F.lit(True))
@@ -121,7 +123,9 @@ class ArrivalLog:
         is_behind = F.col("event_date").isNotNull() & (F.col("second") < progress.start)
         is_own = F.col("batch") == self.last_step
         stragglers = self._table.read_last_written().where(is_behind & is_own).select(*self.columns)
-        return closed.unionByName(changed_windows(stragglers, punctual.where(is_behind & ~is_own)))
+        return closed.unionByName(
+            changed_windows(stragglers, lambda it: self._punctual_on(it).where(is_behind & ~is_own))
+        )
 
     def late_count(self) -> int:
         """How many events came too late so far."""
@@ -131,10 +135,5 @@ class ArrivalLog:
         """The events that came too late, for a backfill."""
         return self._table.read(self._table.pieces({None})).select(*self.columns)
 
-    def _expired(self, progress: Progress) -> list[Piece]:
-        first_day = (min(progress.frontier, progress.clock) - WINDOW_SECONDS) // DAY
-        if first_day <= self._context_days:
-            return []
-        kept_from = str(date(1970, 1, 1) + timedelta(first_day - self._context_days))
-        # A date past the year 9999 starts with a sign, which sorts before the digits.
-        return self._table.pieces({it for it in self._table.partitions() if "0" <= (it or "") < kept_from})
+    def _punctual_on(self, days: Container[int]) -> DataFrame:
+        return self._table.read(self._table.pieces_on(days))

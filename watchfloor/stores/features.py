@@ -1,6 +1,6 @@
 """A saved table of window features that stays exact when events arrive late."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,15 @@ from watchfloor.stores.tables import VersionedTable
 # Where a saved event lies in time. Files are split by the date and sorted by the second.
 PLACE = record(second=LONG, event_date=DATE)
 
+# Gives the saved events of some days since 1970, with the columns of ``PLACE``.
+SavedEvents = Callable[[Container[int]], DataFrame]
+
 
 class FeatureTable:
     """Events with window features that always equal one run over all events added so far.
 
-    An event has the ``carried`` columns, of which ``key`` identifies it. A batch reads only the saved
-    events near its own, and rewrites only the pieces in which it changes a window.
+    An event has the ``carried`` columns, of which ``key`` identifies it. A batch reads only the
+    saved events near its own, and rewrites only the pieces in which it changes a window.
     """
 
     def __init__(
@@ -37,7 +40,7 @@ class FeatureTable:
         self.versions = self._table.versions
 
     def read(self) -> DataFrame:
-        """One row per event, without a shuffle. A filter on ``event_date`` skips the other dates."""
+        """One row per event, without a shuffle. A filter on ``event_date`` skips other dates."""
         return self._table.read().drop("second", "batch", "is_new")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -64,9 +67,12 @@ class FeatureTable:
             self._table.write(rows(first), batch)
             return
         with scratch_scope(events.sparkSession):
-            changed = materialize(rows(changed_windows(events, self._table.read())), "changed")
+            changed = materialize(rows(changed_windows(events, self._saved_on)), "changed")
             self._table.amend(changed, batch, stale=changed.where("NOT is_new"))
 
+    def _saved_on(self, days: Container[int]) -> DataFrame:
+        return self._table.read(self._table.pieces_on(days))
+
 
 def with_place(events: DataFrame) -> DataFrame:
     """Add the columns of ``PLACE``."""
@@ -74,10 +80,10 @@ def with_place(events: DataFrame) -> DataFrame:
     return events.withColumns({"second": F.unix_seconds(time), "event_date": utc_date(time)})
 
 
-def changed_windows(arrived: DataFrame, saved: DataFrame) -> DataFrame:
+def changed_windows(arrived: DataFrame, saved: SavedEvents) -> DataFrame:
     """The ``arrived`` events (``is_new``) and the ``saved`` ones whose windows they fall into.
 
-    All come with their window features over both. ``saved`` has the columns of ``PLACE`` too.
+    All come with their window features over both.
     """
     near = _near(saved, arrived).selectExpr(*arrived.columns, "false AS is_new")
     both = cheap_to_reread(arrived.withColumn("is_new", F.lit(True)).union(near), "affected")
@@ -85,7 +91,7 @@ def changed_windows(arrived: DataFrame, saved: DataFrame) -> DataFrame:
     return featured.where("gained > 0").drop("gained")
 
 
-def _near(saved: DataFrame, arrived: DataFrame) -> DataFrame:
+def _near(saved: SavedEvents, arrived: DataFrame) -> DataFrame:
     """At least all saved events within five minutes of an arrived event of the same address.
 
     A new event changes the windows of the next five minutes, which in turn look five minutes back.
@@ -104,8 +110,5 @@ def _near(saved: DataFrame, arrived: DataFrame) -> DataFrame:
     days = periods_reached(DAY).groupBy("period").agg(F.min("low"), F.max("high")).collect()
     in_range = " OR ".join(f"second BETWEEN {low} AND {high}" for _, low, high in days) or "false"
     reached = periods_reached(WINDOW_SECONDS).select("address", "period").distinct()
-    return (
-        saved.where(F.unix_date("event_date").isin([day.period for day in days]))
-        .where(in_range)
-        .join(reached, F.expr(f"ip <=> address AND floor(second / {WINDOW_SECONDS}) = period"), "semi")
-    )
+    is_near = F.expr(f"ip <=> address AND floor(second / {WINDOW_SECONDS}) = period")
+    return saved({day.period for day in days}).where(in_range).join(reached, is_near, "semi")

@@ -5,10 +5,11 @@ Every change is merged when it is written, so a read is a plain scan that can sk
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Container, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,9 +61,14 @@ class VersionedTable:
         """A name in a numbered series that no batch has had."""
         return f"{series}#{self.versions.state.number + 1}"
 
-    def partitions(self) -> set[Partition]:
-        """The values of the partition column, as text."""
-        return set(map(_partition_of, self.versions.state.pieces))
+    def days(self) -> dict[int, str]:
+        """The partitions of a table that is split by date, under their days since 1970."""
+        dates = set(map(_partition_of, self.versions.state.pieces)) - {None}
+        return {int(np.datetime64(date, "D").astype(np.int64)): date for date in dates}
+
+    def pieces_on(self, days: Container[int]) -> list[Piece]:
+        """The pieces of some ``days``. Reading these does not even list the other days' files."""
+        return self.pieces({date for day, date in self.days().items() if day in days})
 
     def pieces(
         self, partitions: Collection[Partition] | None = None, before: str | None = None
@@ -84,7 +90,7 @@ class VersionedTable:
         return self.read(sorted({*self.pieces()} - {*self.versions.state.earlier}))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those ``rows`` whose key is not stored. Their keys' range lets the scan skip row groups."""
+        """Those ``rows`` whose key is not stored. The keys' range lets the scan skip files."""
         if not self.pieces():
             return rows
         stored = self.read()
@@ -128,7 +134,8 @@ class VersionedTable:
             held = {(f"version={version}", it) for version, it in holders.distinct().collect()}
             touched = [it for it in touched if (it.version, _partition_of(it)) in held]
         # Kept apart from the new rows, old ones are not dragged along by the next correction.
-        remaining = self._written(self.read(touched).join(stale, self._key, "anti")) if touched else []
+        survivors = self.read(touched).join(stale, self._key, "anti")
+        remaining = self._written(survivors) if touched else []
         self.versions.commit(batch, [*remaining, *self._written(rows)], touched)
         self._merge(MAX_PIECES)
 
@@ -171,23 +178,24 @@ class VersionedTable:
             parts = [name for name in files.list_names(self.spark, folder) if "=" in name]
         if not parts:
             files.remove_own(self.spark, folder)
-        return [Piece(version, it, files.size_in_bytes(self.spark, f"{folder}/{it}")) for it in parts]
+        sizes = (files.size_in_bytes(self.spark, f"{folder}/{part}") for part in parts)
+        return [Piece(version, part, size) for part, size in zip(parts, sizes)]
 
     def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
         schema = record(self.schema, version=TEXT)
         folders = [self.versions.folder(it.version, it.part) for it in pieces if self._counts(it)]
         if not folders:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.versions.path).parquet(*folders)
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.versions.path)
 
     def _counts(self, piece: Piece) -> bool:
+        if not self._damaged_is_empty:
+            return True
         folder = self.versions.folder(piece.version, piece.part)
-        if self._damaged_is_empty and not (
-            files.exists(self.spark, folder) and files.size_in_bytes(self.spark, folder) == piece.size
-        ):
+        size = files.size_in_bytes(self.spark, folder) if files.exists(self.spark, folder) else None
+        if size != piece.size:
             logger.warning("The files in %s are missing or damaged and count as empty.", folder)
-            return False
-        return True
+        return size == piece.size
 
 
 class KeyedTable:
@@ -201,15 +209,15 @@ class KeyedTable:
         key: str,
         damaged_is_empty: bool = False,
     ) -> None:
-        bucketed = record(schema, bucket=INT)
-        self._table = VersionedTable(spark, path, bucketed, [key], "bucket", [key], damaged_is_empty)
+        rows = record(schema, bucket=INT)
+        self._table = VersionedTable(spark, path, rows, [key], "bucket", [key], damaged_is_empty)
         self._key = key
         self.versions = self._table.versions
         self._notes = self.versions.state.notes or {"buckets": STORE_BUCKETS.of(spark)}
         self._bucket = F.pmod(F.xxhash64(key), F.lit(self._notes["buckets"])).cast("int")
 
     def read(self, matching: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """All rows, or at least those with a key in ``matching``; now, or ``before`` the last batch."""
+        """All rows, or at least those with a key in ``matching``; now or ``before`` a batch."""
         return self._table.read(self._pieces(matching, before)).drop("bucket")
 
     def overwrite(self, rows: DataFrame, batch: str) -> None:

@@ -59,5 +59,6 @@ class LatenessMonitor(StreamJob):
 
     def _publish(self, changed: DataFrame, batch: str) -> None:
         same_hour = F.expr("saved.arrival_hour <=> changed.arrival_hour")
-        unchanged = self._hours.read().alias("saved").join(changed.alias("changed"), same_hour, "anti")
+        saved = self._hours.read().alias("saved")
+        unchanged = saved.join(changed.alias("changed"), same_hour, "anti")
         self._hours.overwrite(unchanged.unionByName(changed).hint("rebalance"), batch)
