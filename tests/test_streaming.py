@@ -141,7 +141,8 @@ def punctual(record_id, moment):
 
 def test_records_out_of_turn_are_not_late_and_correct_the_closed_windows(run_with_stops):
     records = samples.records()
-    job = run_with_stops(LiveFeatures, "log_records", [records[number::3] for number in range(3)])
+    records[0] |= punctual(0, datetime(2999, 1, 1))
+    job = run_with_stops(LiveFeatures, "log_records", [records[1::2], records[:1], records[2::2]])
     job.finish()
     events = samples.cleaned(records)
     expected = naive.window_features([event for event in events if not samples.is_late(event)])

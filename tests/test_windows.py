@@ -1,5 +1,6 @@
 """Trailing five-minute features, flags and profiles."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -62,20 +63,14 @@ def test_a_crowded_hour_is_aggregated_first(spark, large_scale, configure, capsy
     assert featured.agg(F.count("*"), F.count_if(right)).first() == (60_000, 60_000)
 
 
-def test_a_single_crowded_second_is_split_in_the_join(spark, large_scale, configure, capsys):
-    configure(
-        {
-            HOT_KEY_ROWS.key: 1000,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        }
-    )
+def test_a_single_crowded_second_is_split_in_the_join(spark, large_scale, configure):
+    configure({HOT_KEY_ROWS.key: 1000, "spark.sql.adaptive.enabled": False})
     is_copy = F.expr("record_id % 3 = 0")
     time = F.when(is_copy, F.timestamp_seconds(F.lit(0))).otherwise(F.col("event_time"))
     featured = with_window_features(flood(spark, 60_000).withColumn("event_time", time))
-    figures = featured.select(is_copy, "attempts_5min")
-    assert {attempts for copy, attempts in figures.collect() if copy} == {20_000}
-    assert "skew=true" in physical_plan(figures, capsys)
+    figures = featured.select(is_copy, "attempts_5min", F.spark_partition_id()).collect()
+    assert {attempts for copy, attempts, _ in figures if copy} == {20_000}
+    assert max(Counter(task for copy, _, task in figures if copy).values()) <= 20_000 / 2
 
 
 def test_calm_hours_take_one_shuffle_and_skip_unused_figures(spark, capsys):

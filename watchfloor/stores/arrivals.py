@@ -30,12 +30,13 @@ class Progress:
     """Where the last step, taken at the wall time ``taken_at``, left the stream.
 
     It closed the seconds from ``start`` up to ``frontier``, and brought some ``stragglers``: events
-    that are not late but belong before ``start``.
+    that are not late but belong before ``start``. ``earliest`` is the last batch's first arrival.
     """
 
     start: int = _FAR_PAST
     frontier: int = _FAR_PAST
     clock: int = _FAR_PAST
+    earliest: int = _FAR_PAST
     stragglers: int = 0
     late_count: int = 0
     taken_at: int = _FAR_FUTURE
@@ -80,27 +81,32 @@ class ArrivalLog:
 
     def add(self, events: DataFrame, batch: str) -> None:
         """Write a batch's events together with the progress that they make, once per name."""
+        if self._table.has(batch):
+            return
         before, now = self.progress, int(time.time())
 
         def progress_made(written: DataFrame) -> dict:
-            latest, late_count, stragglers = written.agg(
-                F.coalesce(F.max(F.unix_seconds("arrived_at")), F.lit(_FAR_PAST)),
-                F.expr("count_if(event_date IS NULL)"),
-                F.expr(f"count_if(event_date IS NOT NULL AND second < {before.frontier})"),
+            earliest, latest, stragglers, late = written.selectExpr(
+                f"coalesce(unix_seconds(min(arrived_at)), {_FAR_PAST})",
+                f"coalesce(unix_seconds(max(arrived_at)), {_FAR_PAST})",
+                f"count_if(event_date IS NOT NULL AND second < {before.frontier})",
+                f"count_if(event_date IS NULL) + {before.late_count}",
             ).first()
             # Nothing can have arrived in the future, whatever a collector's clock says.
             clock = max(before.clock, min(latest, now))
-            frontier = max(before.frontier, clock - self._wait_seconds)
-            late_count += before.late_count
-            return asdict(Progress(before.frontier, frontier, clock, stragglers, late_count, now))
+            end = max(before.frontier, clock - self._wait_seconds)
+            return asdict(Progress(before.frontier, end, clock, earliest, stragglers, late, now))
 
         # Late events lie apart, in the partition without a date.
         delay = delay_micros(F.col("event_time"), F.col("arrived_at"))
         is_punctual = ~is_late(delay, self._lateness_seconds).eqNullSafe(True)
         columns = {"event_date": F.when(is_punctual, F.col("event_date")), "batch": F.lit(batch)}
-        first_needed = (min(before.frontier, before.clock) - WINDOW_SECONDS) // DAY
-        expired = self._table.pieces_on(range(_FAR_PAST, first_needed - self._context_days))
-        self._table.write(with_place(events).withColumns(columns), batch, expired, progress_made)
+        self._table.write(with_place(events).withColumns(columns), batch, notes=progress_made)
+
+        # Two batches in a row must have moved on, so one wrong arrival time expires nothing.
+        passed = min(before.frontier, before.earliest, self.progress.earliest) - WINDOW_SECONDS
+        if expired := self._table.pieces_on(range(_FAR_PAST, passed // DAY - self._context_days)):
+            self._table.versions.commit(None, removed=expired)
 
     def advance(self, seconds: int = 2 * _FAR_FUTURE) -> None:
         """Move the frontier on without new events; by default past all of them, future ones too."""
