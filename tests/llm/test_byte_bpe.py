@@ -73,7 +73,7 @@ def test_a_full_memo_gives_the_same_ids(monkeypatch):
     for step in range(1, 12):
         texts = [[str(number * step) for number in range(9)], [], ["0"]]
         expected = [list("".join(text).encode()) for text in texts]
-        assert words.encode(pa.array(texts)).to_pylist() == expected
+        assert pa.chunked_array(words.encode(pa.array(texts))).to_pylist() == expected
 
 
 def test_a_vocabulary_must_cover_all_bytes():

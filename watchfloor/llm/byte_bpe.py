@@ -59,8 +59,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for steps in _encoded_batches(batches, merger):
-            yield pa.concat_arrays(list(steps))
+        return _encoded(batches, merger)
 
     return bpe_encode(readable(text))
 
@@ -93,8 +92,7 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("struct<ids: array<int>, digest: string, decoded: binary>")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for steps in _encoded_batches(batches, merger):
-            yield pa.concat_arrays([verified(ids) for ids in steps])
+        return map(verified, _encoded(batches, merger))
 
     return unpacked(
         packed(docs, trip=evaluated_once(bpe_round_trip(readable("text")))),
@@ -105,13 +103,12 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
-def _encoded_batches(
-    batches: Iterator[pa.Array], merger: Merger
-) -> Iterator[Iterator[pa.ListArray]]:
-    """For each batch of texts, the ids of its consecutive slices."""
+def _encoded(batches: Iterator[pa.Array], merger: Merger) -> Iterator[pa.ListArray]:
+    """The ids of a task's texts in order, handed on a few texts at a time."""
     memo = WordMemo(partial(_encode_words, merger=merger))
     for texts in batches:
-        yield (memo.encode(_spaced_words(step)) for step in slices_of(texts, TEXT_BYTES_PER_STEP))
+        for step in slices_of(texts, TEXT_BYTES_PER_STEP):
+            yield from memo.encode(_spaced_words(step))
 
 
 def _spaced_words(texts: pa.Array) -> pa.ListArray:

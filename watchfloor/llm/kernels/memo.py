@@ -1,14 +1,17 @@
 """Tokenising each different word once instead of once per occurrence."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from watchfloor.llm.kernels.arrays import regrouped
+from watchfloor.llm.kernels.arrays import regrouped, slices_of
 
-# These two bound the memory of a task. No result depends on them.
+# These bound the memory of a task. No result depends on them.
 REMEMBERED_BYTES = 24 * 1024 * 1024
 TEXT_BYTES_PER_STEP = 8 * 1024 * 1024
+NEW_WORD_BYTES_PER_CALL = 512 * 1024
+TEXTS_PER_RESULT = 256
 
 
 class WordMemo:
@@ -19,16 +22,26 @@ class WordMemo:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
-        """The ids of each text, given as the list of its words."""
-        if not len(texts.values):
-            return pa.array([[]] * len(texts), self._ids.type)
-        words = pa.chunked_array([self._words, texts.values.cast(pa.string())])
+    def encode(self, texts: pa.ListArray) -> Iterator[pa.ListArray]:
+        """The ids of each text, which is given as the list of its words, a few texts at a time."""
+        numbers, ids = self._look_up(texts.values.cast(pa.string()))
+        for first in range(0, len(texts), TEXTS_PER_RESULT):
+            offsets = texts.offsets[first : first + TEXTS_PER_RESULT + 1]
+            of_words = ids.take(numbers[offsets[0].as_py() : offsets[-1].as_py()])
+            yield regrouped(of_words, pc.subtract(offsets, offsets[0]))
+
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """A number for each word, and the ids that belong to each number."""
+        if not len(words):
+            return pa.array([], pa.int32()), self._ids
         # Words are numbered as they appear, so the new ones follow the remembered ones.
-        numbered = words.dictionary_encode().chunks[-1]
+        numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
+        # Arrow's allocator would keep the memory of the hash table from the executor.
+        pa.default_memory_pool().release_unused()
         new_words, ids = numbered.dictionary[len(self._words) :], self._ids
         if len(new_words):
-            ids = pa.concat_arrays([ids, self._encode_words(new_words)])
+            new_ids = map(self._encode_words, slices_of(new_words, NEW_WORD_BYTES_PER_CALL))
+            ids = pa.concat_arrays([ids, *new_ids])
         if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
             self._words, self._ids = numbered.dictionary, ids
-        return regrouped(ids.take(numbered.indices), texts.offsets)
+        return numbered.indices, ids

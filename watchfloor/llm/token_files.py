@@ -15,7 +15,7 @@ PyArrow, so the folder must be on a shared file system that it supports.
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -73,7 +73,10 @@ class TextEncoder:
         memo = WordMemo(self._encode_each)
         for texts in batches:
             for step in slices_of(texts, TEXT_BYTES_PER_STEP):
-                ids = memo.encode(words_of(step)) if self.word_by_word else self._encode_each(step)
+                if self.word_by_word:
+                    ids = chain.from_iterable(memo.encode(words_of(step)))
+                else:
+                    ids = self._encode_each(step)
                 yield from (row.values.to_numpy() for row in ids)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
@@ -97,9 +100,9 @@ def write_token_files(
 ) -> None:
     """Tokenise every whole ``text``, append ``end_id`` and write the ids by rising ``doc_id``.
 
-    A null or empty text gives the end id alone. Every row is written, repeated or not; null ids come
-    last, and rows of one id in the order of a hash of their text. Other columns are ignored. An
-    empty table gives a valid folder without shards. ``folder`` must not hold an index yet.
+    A null or empty text gives the end id alone. Every row is written, repeated or not; null ids
+    come last, and rows of one id in the order of a hash of their text. Other columns are ignored.
+    An empty table gives a valid folder without shards. ``folder`` must not hold an index yet.
     """
     spark = docs.sparkSession
     id_bytes = 2 if max(end_id, *encoder.tokenizer.get_vocab().values()) < 2**16 else 4
