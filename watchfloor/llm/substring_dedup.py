@@ -61,11 +61,10 @@ def remove_repeated_passages(
         ]
         return pa.array(results, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))
 
-    parts = (
-        docs.select(*named(key_columns()), digests(readable("text")).alias("parts"))
-        .select(*KEY, F.posexplode("parts").alias("position", "part"))
-        .select(*KEY, "position", "part.*")
-    )
+    # If the list were a column first, Spark would hash every text again to filter out empty lists.
+    placed = F.posexplode(digests(readable("text"))).alias("position", "part")
+    keyed = docs.select(*named(key_columns()), "text")
+    parts = keyed.select(*KEY, placed).select(*KEY, "position", "part.*")
     edited = with_first_positions(docs, parts).withColumn(
         "cut", evaluated_once(cut(readable("row.text"), "firsts"))
     )
@@ -103,7 +102,7 @@ def _cut(
 
 
 def _repeated_runs(text: str, firsts: np.ndarray, units: Units, min_words: int) -> Iterator[Span]:
-    """The long enough runs of units whose positions, in the order of ``_digests``, are not first."""
+    """The long enough runs of units whose positions among the ``_digests`` are not first."""
     for pattern in units:
         offsets = offsets_of(map(len, pattern.findall(text)))
         count = len(offsets) - 1
