@@ -2,8 +2,10 @@
 
 from collections import Counter
 from hashlib import sha256
+from itertools import cycle
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import keeps_clashing_columns, odd_corpus
@@ -25,6 +27,13 @@ def ids_of(found):
     return Counter(row["doc_id"] for row in found)
 
 
+def words_by_source(found):
+    words = Counter()
+    for row in found:
+        words[row["source"]] += len(row["text"].split())
+    return words
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, documents):
     docs = queries.read(spark, data_dir, "documents")
     good, trimmed, distinct, mixed, encoded = outputs_of_all_stages(spark, docs, data_dir)
@@ -37,7 +46,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, d
     assert shortened and all(row["n_chars"] == len(row["text"]) for row in shortened)
     assert len({row["text"] for row in distinct}) == len(distinct)
     assert ids_of(mixed).keys() < ids_of(distinct).keys()
-    assert set(ids_of(mixed).values()) == {1, 2, 3}
+    assert max(ids_of(mixed).values()) in (2, 3)
+    offered, taken = map(words_by_source, (distinct, mixed))
+    weights = dict(zip(sorted(offered), cycle((5, 2, 1))))
+    for source, weight in weights.items():
+        target = offered.total() * weight / sum(weights.values())
+        assert taken[source] == pytest.approx(target, rel=0.03)
     digests = [sha256(row["text"].encode()).hexdigest() for row in mixed]
     assert [row["decoded_sha256"] for row in encoded] == digests
 
