@@ -14,6 +14,9 @@ from watchfloor.operators.skew import lookup
 from watchfloor.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
+# Edges mostly come as stars around their smallest node, which a hash would only halve in a step.
+# So the first steps merge into the smallest neighbour instead.
+STEPS_BY_VALUE = 2
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -49,10 +52,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours with this step's lowest hash."""
+    """For each node, the one among itself and its neighbours that comes first in this step."""
 
     def ranked(name: str) -> str:
-        return f"struct(xxhash64({step}, {name}) AS priority, {name} AS label)"
+        priority = "0" if step < STEPS_BY_VALUE else f"xxhash64({step}, {name})"
+        return f"struct({priority} AS priority, {name} AS label)"
 
     return (
         edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
