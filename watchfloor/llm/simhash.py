@@ -103,7 +103,7 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_side: int) -> DataF
     return (
         _tiled(nodes, max_distance + 1, tile_side)
         .repartition("tile")
-        .sortWithinPartitions("tile", "side")
+        .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(compare, "node long, other long")
     )
 
