@@ -12,7 +12,7 @@ from tests.llm.corpus import corpus, keeps_clashing_columns, odd_corpus, smalles
 from tests.support import column, rows
 from watchfloor.llm import queries
 from watchfloor.llm.kernels.bit_slices import bit_planes, near_pairs
-from watchfloor.llm.simhash import drop_near_duplicates, near_duplicates, spanning_links
+from watchfloor.llm.simhash import drop_near_duplicates, key_masks, near_duplicates, spanning_links
 
 
 def plain_fingerprint(text):
@@ -60,12 +60,31 @@ def test_bit_slices_find_exactly_the_near_pairs_in_each_range(radius):
     assert list(zip(*found)) == [(i, j) for i, j in all_near_pairs(values, radius) if j < stops[i]]
 
 
+@pytest.mark.parametrize("count", [0, 10**6, 10**11, 10**14])
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+def test_some_key_avoids_any_bits_that_may_differ(count, radius):
+    masks = key_masks(count, radius, 2048)
+    for bits in combinations(range(64), radius):
+        difference = sum(1 << bit for bit in bits)
+        assert not all(mask & difference for mask in masks)
+
+
+def test_keys_grow_with_the_corpus():
+    def key_lengths(count):
+        return sorted((mask % 2**64).bit_count() for mask in key_masks(count, 2, 2048))
+
+    assert key_lengths(10**6) == [21, 21, 22]
+    assert key_lengths(5 * 10**10) == [32] * 6
+
+
+@pytest.mark.parametrize("count", [500, 10**11])
 @pytest.mark.parametrize(("radius", "tile_side"), [(2, 16), (3, 2048)])
-def test_crowded_buckets_lose_no_link(spark, large_scale, configure, radius, tile_side):
+def test_crowded_buckets_lose_no_link(spark, large_scale, configure, count, radius, tile_side):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     values = clustered(Random(8), 500)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    edges = spanning_links(table(spark, "node long", zip(signed)), radius, tile_side).collect()
+    nodes = table(spark, "node long", zip(signed))
+    edges = spanning_links(nodes, count, radius, tile_side).collect()
     found = smallest_reachable(500, [map(signed.index, edge) for edge in edges])
     assert found == smallest_reachable(500, all_near_pairs(values, radius))
 

@@ -3,14 +3,17 @@
 See Charikar, "Similarity estimation techniques from rounding algorithms", 2002, and Manku, Jain and
 Das Sarma, "Detecting near-duplicates for web crawling", 2007.
 
-Texts are read once and never shuffled. Equal fingerprints count as one from then on. Cut into one
-band more than bits may differ, two linked fingerprints agree in a whole band, so comparing those
-that share a band finds every link. A crowded band is dealt out in tiles of bounded size. A tile is
-compared in bit slices and returns a spanning forest of its links, never all pairs.
+Texts are read once and never shuffled. Equal fingerprints count as one from then on. If they are
+cut into bands, two that differ in d bits agree in all but d bands. Each way to leave out d bands
+gives a key, and comparing the fingerprints that share a key finds every link. A larger corpus gets
+more bands and so longer keys, which keeps chance meetings rare. A key that is still crowded is
+dealt out in tiles of bounded size. A tile is compared in bit slices and returns a spanning forest
+of its links, never all pairs.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import combinations, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +92,32 @@ def drop_near_duplicates(
     return unpacked(staying)
 
 
-def spanning_links(nodes: DataFrame, max_distance: int, tile_side: int) -> DataFrame:
-    """Edges (``node``, ``other``) that connect exactly the different fingerprints that links do."""
+def key_masks(count: int, max_distance: int, tile_side: int) -> list[int]:
+    """Signed bit masks such that two linked fingerprints are equal under at least one of them.
+
+    The number of bands is the one that sends ``count`` random fingerprints to the fewest tiles. At
+    a distance of 2, that gives three keys of 21 bits up to some billions, and then six of 32 bits.
+    """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be from 0 to 63 bits.")
 
+    def tiles_per_fingerprint(bands: int) -> float:
+        bucket_size = count / 2 ** (64 * (bands - max_distance) / bands)
+        return comb(bands, max_distance) * (1 + bucket_size / tile_side)
+
+    bands = min(range(max_distance + 1, 65), key=tiles_per_fingerprint)
+    borders = [64 * band // bands for band in range(bands + 1)]
+    band_masks = [2**high - 2**low for low, high in pairwise(borders)]
+    masks = [sum(chosen) for chosen in combinations(band_masks, bands - max_distance)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def spanning_links(nodes: DataFrame, count: int, max_distance: int, tile_side: int) -> DataFrame:
+    """Edges (``node``, ``other``) that connect exactly the different fingerprints that links do.
+
+    ``count``, the number of ``nodes``, shapes the work but not the connections.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles, sides, values in _whole_tiles(batches):
             roots = _tile_roots(tiles, sides, values.view(np.uint64), max_distance)
@@ -101,7 +125,7 @@ def spanning_links(nodes: DataFrame, max_distance: int, tile_side: int) -> DataF
             yield pa.record_batch({"node": values[linked], "other": values[roots[linked]]})
 
     return (
-        _tiled(nodes, max_distance + 1, tile_side)
+        _tiled(nodes, key_masks(count, max_distance, tile_side), tile_side)
         .repartition("tile")
         .sortWithinPartitions("tile", "side", "node")
         .mapInArrow(compare, "node long, other long")
@@ -127,7 +151,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side:
         rows.groupBy("node").agg(F.min(itself).alias("first"), F.count("*").alias("copies")),
         "classes",
     )
-    edges = spanning_links(classes.select("node"), max_distance, tile_side)
+    edges = spanning_links(classes.select("node"), classes.count(), max_distance, tile_side)
     groups, count = grouped_classes(classes, edges)
     first = F.coalesce("first", itself)
     return lookup(rows, groups, ["node"], spread_by="doc_hash", table_rows=count).withColumns(
@@ -135,18 +159,14 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_side:
     )
 
 
-def _tiled(nodes: DataFrame, bands: int, tile_side: int) -> DataFrame:
-    """Each fingerprint in the tiles where it meets the others that share one of its bands.
+def _tiled(nodes: DataFrame, masks: list[int], tile_side: int) -> DataFrame:
+    """Each fingerprint in the tiles where it meets the others that equal it under one of ``masks``.
 
     A bucket is split by hash into chunks, and each two chunks make a tile. ``side`` is -1 or 1 for
     its two chunks, and 0 where a chunk meets itself.
     """
-    borders = [64 * band // bands for band in range(bands + 1)]
-    values = [
-        F.shiftrightunsigned(F.shiftleft("node", 64 - high), 64 - high + low)
-        for low, high in pairwise(borders)
-    ]
-    bucket = ["band", "value"]
+    values = [F.col("node").bitwiseAND(mask) for mask in masks]
+    bucket = ["mask", "value"]
     entries = nodes.select("node", F.posexplode(F.array(*values)).alias(*bucket))
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / tile_side).alias("chunks"))
     crowded = materialize(sizes.where("chunks > 1"), "buckets")
