@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import run_statement, smallest_reachable, table
 from tests.support import assert_same_rows, rows
 from watchfloor.llm import queries, queries_sql
-from watchfloor.llm.embedding_dedup import close_blocks, near_duplicate_vectors
+from watchfloor.llm.embedding_dedup import close_blocks, near_duplicate_vectors, principal_axes
 from watchfloor.llm.kernels.grid_order import count_links
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -63,6 +63,14 @@ def test_distant_intervals_are_skipped(spark):
     assert pairs == {(one, min(one + step, 999)) for one in range(1000) for step in (0, 1)}
 
 
+def test_the_leading_axis_spreads_each_label_instead_of_telling_labels_apart(spark):
+    labels = np.arange(400) % 2
+    vectors = np.random.default_rng(4).normal(size=(400, 3)) * [0.01, 0.01, 0.2]
+    vectors[:, 0] += 2 * labels - 1
+    given = table(spark, "space int, embedding array<double>", zip(labels, vectors.tolist()))
+    assert abs(principal_axes(given, width=3, dimensions=1)[2, 0]) > 0.99
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     cases = [((10 + at, vector, 1), (0, 10 + at)) for at, vector in enumerate(unusable * 2)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions.columns import evaluated_once
 from watchfloor.llm.groups import grouped_classes
-from watchfloor.llm.kernels.grid_order import count_links, unit_rows
+from watchfloor.llm.kernels.grid_order import centred, count_links, unit_rows
 from watchfloor.operators.skew import lookup
 from watchfloor.sources.scratch import materialize
 
@@ -68,7 +68,8 @@ def near_duplicate_vectors(
         ),
         "vectors",
     )
-    axes = _principal_axes(classes, dimensions)
+    width = classes.agg(F.max("space.width")).first()[0] or 1
+    axes = principal_axes(classes, min(width, MAX_AXIS_WIDTH), dimensions)
     sequence = _in_grid_order(classes, axes, reach, block_size)
     pairs = close_blocks(sequence, axes.shape[1], reach)
     found = materialize(_links(sequence, pairs, min_cosine, reach), "links")
@@ -88,6 +89,27 @@ def near_duplicate_vectors(
     )
 
 
+def principal_axes(vectors: DataFrame, width: int, dimensions: int) -> np.ndarray:
+    """The axes along which the unit vectors of one ``space`` differ most, as orthonormal columns.
+
+    Vectors of different spaces are never compared, so a direction that only tells spaces apart
+    would skip nothing. Each batch therefore centres every space on its own mean.
+    """
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width))
+        for batch in batches:
+            rows = centred(unit_rows(batch["embedding"], width), batch["space"].to_numpy())
+            sums += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    hashed = vectors.select(F.xxhash64("space").alias("space"), "embedding")
+    partials = hashed.mapInArrow(partial_sums, "cell long, value double")
+    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
+    scatter = cells["value"].to_numpy().reshape(width, width)
+    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :dimensions].copy()
+
+
 def close_blocks(sequence: DataFrame, dimensions: int, reach: float) -> DataFrame:
     """The pairs of blocks (``space``, ``one`` <= ``other``) whose boxes are within ``reach``.
 
@@ -135,25 +157,6 @@ def _digested(vectors: DataFrame, label: Column) -> DataFrame:
     )
 
 
-def _principal_axes(classes: DataFrame, dimensions: int) -> np.ndarray:
-    """The leading axes of all unit vectors, as orthonormal columns."""
-    width = min(MAX_AXIS_WIDTH, classes.agg(F.max("space.width")).first()[0] or 1)
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((width + 1, width + 1))
-        for batch in batches:
-            # A column of ones makes the count and the sums part of the same product.
-            rows = np.column_stack([unit_rows(batch["embedding"], width), np.ones(len(batch))])
-            sums += rows.T @ rows
-        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
-
-    partials = classes.select("embedding").mapInArrow(partial_sums, "cell long, value double")
-    cells = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    sums = cells["value"].to_numpy().reshape(width + 1, width + 1)
-    scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(1, sums[-1, -1])
-    return np.linalg.eigh(scatter).eigenvectors[:, ::-1][:, :dimensions].copy()
-
-
 def _in_grid_order(
     classes: DataFrame, axes: np.ndarray, reach: float, block_size: int
 ) -> DataFrame:

@@ -24,6 +24,13 @@ def unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     return rows
 
 
+def centred(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Each row less the mean of the rows of its group."""
+    _, numbers, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    sums = np.add.reduceat(rows[np.argsort(numbers, kind="stable")], offsets_of(sizes)[:-1])
+    return rows - (sums / sizes[:, None])[numbers]
+
+
 def count_links(
     units: np.ndarray,
     points: np.ndarray,
