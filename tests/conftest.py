@@ -31,7 +31,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     shared = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it would after the loss of an executor.
+        SparkSession.builder.master("local[*,2]")
         .config(map=session.SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         # An awkward zone with daylight saving, on which no result may depend.
