@@ -1,11 +1,13 @@
 """Token ids in seekable files. The damage done to the files is made up for the tests."""
 
 import io
+import os
 import zlib
 
 import numpy as np
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -69,6 +71,26 @@ def test_shards_are_plain_zstandard_and_only_wanted_frames_are_read(spark, tmp_p
         read_token_files(spark, folder).collect()
 
 
+def test_workers_that_die_within_a_shard_lose_and_repeat_nothing(
+    spark, tmp_path, tokenizer_dir, encoder
+):
+    class DyingEncoder(TextEncoder):
+        def encode(self, batches):
+            for ids in TextEncoder.encode(self, batches):
+                yield ids
+                if TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+
+    texts = [f"text {n} " * n for n in range(40)]
+    write_token_files(corpus(spark, texts), str(tmp_path), DyingEncoder(encoder.tokenizer), 1)
+    found = rows(read_token_files(spark, str(tmp_path)), "doc_id")
+    expected = [[*ids, 1] for ids in library_ids(tokenizer_dir / "word_bpe_49k.json", texts)]
+    assert [row["token_ids"] for row in found] == expected
+    assert [row["start"] for row in found] == np.cumsum([0, *map(len, expected[:-1])]).tolist()
+    committed = spark.read.parquet(f"{tmp_path}/shards").count()
+    assert len(list(tmp_path.glob("frames/*.zst"))) == 2 * committed
+
+
 def test_any_changed_byte_of_a_frame_and_any_cut_is_noticed():
     content, sink = bytes(range(40)), io.BytesIO()
     writer = FrameWriter(sink, level=3)
