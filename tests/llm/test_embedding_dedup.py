@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import run_statement, smallest_reachable, table
 from tests.support import assert_same_rows, rows
 from watchfloor.llm import queries, queries_sql
-from watchfloor.llm.embedding_dedup import close_blocks, near_duplicate_vectors, principal_axes
+from watchfloor.llm.embedding_dedup import (
+    close_blocks,
+    fitting_block_size,
+    near_duplicate_vectors,
+    principal_axes,
+)
 from watchfloor.llm.kernels.grid_order import count_links
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -71,6 +76,13 @@ def test_the_leading_axis_spreads_each_label_instead_of_telling_labels_apart(spa
     assert abs(principal_axes(given, width=3, dimensions=1)[2, 0]) > 0.99
 
 
+def test_blocks_grow_with_the_table_and_shrink_with_the_width():
+    assert fitting_block_size(count=0, width=64, cores=8) == 2048
+    assert fitting_block_size(count=10**9, width=64, cores=1000) == 32_768
+    assert fitting_block_size(count=10**9, width=4096, cores=1000) == 512
+    assert fitting_block_size(count=10, width=10**7, cores=8) == 1
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     cases = [((10 + at, vector, 1), (0, 10 + at)) for at, vector in enumerate(unusable * 2)]

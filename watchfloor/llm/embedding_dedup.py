@@ -28,6 +28,11 @@ from watchfloor.sources.scratch import materialize
 
 # The axes come from a covariance matrix of at most this many components. Cosines use them all.
 MAX_AXIS_WIDTH = 1024
+# A block holds at most this many components, which bounds the memory of a task.
+MAX_BLOCK_COMPONENTS = 2**21
+# Blocks grow beyond the usual size only while each core still gets this many.
+USUAL_BLOCK_SIZE = 2048
+BLOCKS_PER_CORE = 16
 # An interval is split into 2 ** SPLIT_BITS parts.
 SPLIT_BITS = 4
 # Spark keeps a row's number within its partition in this many bits of an increasing id.
@@ -39,7 +44,7 @@ def near_duplicate_vectors(
     min_cosine: float,
     within: str | None = "label",
     dimensions: int = 8,
-    block_size: int = 2048,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
@@ -51,7 +56,8 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Repeated rows link with each other and get the same result. A null id is never the smallest,
     unless all of a component's ids are null. Other columns are ignored. The number of grid
-    ``dimensions`` and the ``block_size`` change the work, never the result.
+    ``dimensions`` and the ``block_size``, by default ``fitting_block_size``, change the work, never
+    the result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -68,7 +74,9 @@ def near_duplicate_vectors(
         ),
         "vectors",
     )
-    width = classes.agg(F.max("space.width")).first()[0] or 1
+    count, width = classes.selectExpr("count(*)", "coalesce(max(space.width), 1)").first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_size = block_size or fitting_block_size(count, width, cores)
     axes = principal_axes(classes, min(width, MAX_AXIS_WIDTH), dimensions)
     sequence = _in_grid_order(classes, axes, reach, block_size)
     pairs = close_blocks(sequence, axes.shape[1], reach)
@@ -89,6 +97,15 @@ def near_duplicate_vectors(
     )
 
 
+def fitting_block_size(count: int, width: int, cores: int) -> int:
+    """The largest block that fits a task's memory and leaves work for all cores.
+
+    A vector is shuffled once for each block that is close to its own, so larger blocks move less.
+    """
+    wanted = max(USUAL_BLOCK_SIZE, count // (BLOCKS_PER_CORE * cores))
+    return max(1, min(wanted, MAX_BLOCK_COMPONENTS // width))
+
+
 def principal_axes(vectors: DataFrame, width: int, dimensions: int) -> np.ndarray:
     """The axes along which the unit vectors of one ``space`` differ most, as orthonormal columns.
 
