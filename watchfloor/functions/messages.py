@@ -25,8 +25,9 @@ TAG_PHRASES = {
 
 # An address is four dotted groups of one to three digits that stand alone, whatever their range.
 ADDRESS = r"\W((?:\d{1,3}\.){3}\d{1,3})(?!\w)"
-# An account is the word after "for", "user" or "by", in any case.
-ACCOUNT = r"(?iu:for|user|by)\s+(\w+)"
+# An account is the word after "for", "user" or "by", in any case. Testing the first letter on its
+# own spares most places the slower case-blind comparison.
+ACCOUNT = r"(?=[fubFUB])(?iu:for|user|by)\s+(\w+)"
 
 
 def first_address(message: Column) -> Column:
