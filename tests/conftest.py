@@ -41,7 +41,6 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         # Thousands of tiny jobs never repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", QUICK_JIT)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

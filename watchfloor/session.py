@@ -17,6 +17,9 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python line behind every expression nearly doubles the time to build a plan,
+    # which a live job does for every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
