@@ -6,10 +6,14 @@ the columns that they were given. Nulls, repeated rows and further columns are t
 stage's operator describes, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+After a stop, the same command goes on with the first stage that had not finished.
 """
 
 import argparse
+import json
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,22 @@ from watchfloor.llm.quality import calibrate
 from watchfloor.llm.queries import byte_vocabulary, read, standard_mix
 from watchfloor.llm.simhash import drop_near_duplicates
 from watchfloor.session import build_session
-from watchfloor.sources.scratch import materialize
+from watchfloor.sources import files
+from watchfloor.sources.scratch import scratch_folder, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+@dataclass(frozen=True)
+class FinishedStage:
+    """A stage's output: ``rows`` rows of Parquet in ``folder``, and what they were made from."""
+
+    name: str
+    made_from: str
+    folder: str
+    rows: int
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them null and empty texts."""
     rules = calibrate(docs, read(spark, sf_dir, "labels"))
@@ -77,20 +92,80 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each is written to the shared folder and read again."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``; each is written to the shared folder and read again.
+
+    A stage's output is freed once the next one is written, so at most two copies of the corpus
+    take up space at a time.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        docs = _write_stage(stage, docs, sf_dir, f"{folder}/rows")
+        if previous:
+            files.remove_own(spark, previous)
+        previous = folder
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> list[FinishedStage]:
+    """Like ``run``, but keep every stage under ``output_dir`` and skip those that are there.
+
+    Each attempt writes a folder of its own, and ``<stage>.json`` names it once it is whole, so what
+    a stopped run left behind is never read. If an input file has changed, all stages run again.
+    To repeat a stage and those after it, for example with other settings, delete its JSON file.
+    """
+    docs, made_from = read(spark, sf_dir, "documents"), _input_version(spark, sf_dir)
+    finished = []
+    for name, stage in STAGES:
+        marker = f"{output_dir}/{name}.json"
+        done = _read_marker(spark, marker)
+        if done is None or done.made_from != made_from:
+            folder = files.new_own_path(output_dir, name)
+            rows = _write_stage(stage, docs, sf_dir, folder).count()
+            done = FinishedStage(name, made_from, folder, rows)
+            files.write_text(spark, marker, json.dumps(asdict(done)))
+        finished.append(done)
+        docs, made_from = spark.read.parquet(done.folder), done.folder
+    return finished
+
+
 def main() -> None:
-    """Run the pipeline on a data folder and write its result to a new folder."""
+    """Run or resume the pipeline on a data folder, and print each stage's rows and folder."""
     parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
     parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result")
+    parser.add_argument("output", help="the folder for all stages; the last one is the result")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    for done in run_resumable(build_session("corpus-pipeline"), arguments.data, arguments.output):
+        print(f"{done.name:14} {done.rows:>15,} rows  {done.folder}")
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    """Write a stage's result to a new folder, free its working tables and read the result again."""
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(folder)
+    return spark.read.schema(result.schema).parquet(folder)
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the paths, sizes and times of the input files. None of their columns is read."""
+    stamp = F.xxhash64(*[f"_metadata.file_{it}" for it in ("path", "size", "modification_time")])
+    documents, labels = (
+        read(spark, sf_dir, table).select(stamp.alias("stamp")) for table in ("documents", "labels")
+    )
+    return str(documents.union(labels).distinct().agg(F.bit_xor("stamp")).first()[0])
+
+
+def _read_marker(spark: SparkSession, marker: str) -> FinishedStage | None:
+    """The stage that a marker names; None if it is missing or cut short, or its folder is gone."""
+    if not files.exists(spark, marker):
+        return None
+    try:
+        done = FinishedStage(**json.loads(files.read_text(spark, marker)))
+    except ValueError:
+        return None
+    return done if files.exists(spark, done.folder) else None
 
 
 if __name__ == "__main__":
