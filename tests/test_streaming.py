@@ -2,8 +2,10 @@
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import batched
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -21,7 +23,7 @@ from watchfloor.plans.settings import Settings
 from watchfloor.schemas import RECORD_FIELDS, WINDOW_FIELDS
 from watchfloor.session import KEEP_REPLACED_SECONDS
 from watchfloor.sources.tables import watch_table
-from watchfloor.sources.watchers import watch_log_files
+from watchfloor.sources.watchers import LogFolderSource, watch_log_files
 from watchfloor.stores import arrivals
 from watchfloor.streaming import windows
 from watchfloor.streaming.addresses import LiveHistory, LiveProfiles
@@ -253,3 +255,18 @@ def test_feeds_place_late_arrivals_by_their_time(spark, run_with_stops):
     for feed, level in (("ALL", None), ("CRITICAL", "CRITICAL"), ("HIGH", "HIGH")):
         expected = alerts.newest(alerts.at_level(frame(spark, "stored_alerts", stored), level))
         assert_same_rows(job.read().where(F.col("feed") == feed).drop("feed"), expected)
+
+
+@pytest.mark.parametrize("attempt", range(3))
+def test_several_threads_can_start_watching_at_once(spark, tmp_path, monkeypatch, attempt):
+    # Only the first registration of a name can clash, and only in threads with an active session.
+    monkeypatch.setattr(LogFolderSource, "name", classmethod(lambda cls: f"unseen{attempt}"))
+    together = Barrier(6)
+
+    def watch(_):
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        together.wait(60)
+        return watch_log_files(spark, str(tmp_path)).isStreaming
+
+    with ThreadPoolExecutor(together.parties) as pool:
+        assert all(pool.map(watch, range(together.parties)))

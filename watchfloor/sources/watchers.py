@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from threading import Lock
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from watchfloor.sources.files import qualified
 # Spark runs the source in processes of its own, which need no copy of the package this way.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark lets a source be registered again, but fails if two threads are the first at the same time.
+_registration = Lock()
+
 
 def folder_watcher(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """Spark's reader of new table files, oldest first. A limit works a backlog off in steps."""
@@ -31,7 +35,8 @@ def watch_log_files(spark: SparkSession, folder: str) -> DataFrame:
     The stream's offset is the folder's listing, so a file that is moved away is forgotten and the
     checkpoint grows no larger than the folder does.
     """
-    spark.dataSource.register(LogFolderSource)
+    with _registration:
+        spark.dataSource.register(LogFolderSource)
     return spark.readStream.format(LogFolderSource.name()).load(root=qualified(spark, folder))
 
 
