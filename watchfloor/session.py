@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution splits join partitions that a busy key has made too large.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should generate smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default INT96, this type has statistics, so a time filter skips row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state may outgrow the heap, and a batch should upload only what it changed.
