@@ -16,7 +16,7 @@ from watchfloor.operators.clean import clean
 from watchfloor.operators.profiles import profiles
 from watchfloor.plans.daily import load_all_days, load_day
 from watchfloor.schemas import LONG, TEXT, WINDOW_FIELDS, record
-from watchfloor.session import KEEP_REPLACED_SECONDS
+from watchfloor.session import KEEP_REPLACED_SECONDS, STORE_BUCKETS
 from watchfloor.sources import files
 from watchfloor.stores import tables
 from watchfloor.stores.alerts import AlertStore, keyed
@@ -34,6 +34,12 @@ def pairs(spark, values):
     return frame(spark, PAIRS, [{"name": name, "value": value} for name, value in values.items()])
 
 
+@pytest.fixture
+def broadcasts_fail(configure):
+    """Spark may still choose a broadcast, while planning or running, but the job then fails."""
+    configure({"spark.sql.maxBroadcastTableSize": 1})
+
+
 def test_later_rows_replace_earlier_ones(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, "name")
     batches = [{"a": 1, None: 1}, {"b": 2}, {None: 3, "c": 3}, {"a": 4}]
@@ -178,6 +184,41 @@ def test_profiles_merged_day_by_day_equal_one_run(spark, tmp_path):
     assert_same_rows(store.read(), profiles(clean(records)))
 
 
+def test_saved_profiles_are_merged_without_a_broadcast(spark, configure, broadcasts_fail, tmp_path):
+    # In a single bucket, the addresses that a day lacks are rewritten along with its own.
+    configure({STORE_BUCKETS.key: 1})
+    # The addresses and accounts are made up for the test.
+    days = {
+        "2026-01-01": [(None, "cy"), ("", "bo"), ("192.0.2.1", "bo"), ("192.0.2.2", None)],
+        "2026-01-02": [("", "al"), ("192.0.2.1", "bo"), ("192.0.2.1", "al"), ("192.0.2.3", "cy")],
+        "2026-01-03": [(None, "al"), (None, "al"), ("192.0.2.3", None)],
+    }
+    given = [
+        {"parsed_at": f"{day}T12:00:00", "event_time": f"{day}T11:00:00", "ip": ip, "username": who}
+        for day, logins in days.items()
+        for ip, who in logins
+    ]
+    numbered = [{**row, "record_id": number, "message": ""} for number, row in enumerate(given)]
+    records, store = frame(spark, "log_records", numbered), ProfileStore(spark, str(tmp_path))
+    load_all_days(records, store)
+
+    assert {row.ip: (row.total_events, row.users_seen) for row in store.read().collect()} == {
+        None: (3, ["al", "cy"]),
+        "": (2, ["al", "bo"]),
+        "192.0.2.1": (3, ["al", "bo"]),
+        "192.0.2.2": (1, []),
+        "192.0.2.3": (2, ["cy"]),
+    }
+    assert_same_rows(store.read(), profiles(clean(records)))
+
+
+def test_saved_history_is_merged_without_a_broadcast(spark, broadcasts_fail, tmp_path):
+    records, store = samples.records(60), HistoryStore(spark, str(tmp_path))
+    for number, batch in enumerate(batched(records, 40)):
+        store.fold(frame(spark, "log_records", batch), "record_id", str(number))
+    assert_same_rows(store.read(), naive.replay_history([], records)[1])
+
+
 def test_late_events_correct_the_saved_windows(spark, any_scale, tmp_path):
     records = samples.records()
     table = FeatureTable(spark, str(tmp_path))

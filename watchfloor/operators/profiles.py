@@ -57,17 +57,18 @@ def summarize(events: DataFrame) -> DataFrame:
 
 
 def merge(saved: DataFrame, new: DataFrame) -> DataFrame:
-    """The summaries of the addresses in ``new``, each combined with its ``saved`` one, if any."""
+    """One summary per address in ``saved`` or ``new``; the two of an address are combined."""
     return (
         new.alias("new")
-        .join(saved.alias("saved"), F.expr("new.ip <=> saved.ip"), "left")
+        .join(saved.alias("saved"), F.expr("new.ip <=> saved.ip"), "full")
         .selectExpr(
-            "new.ip",
-            *[f"new.{name} + coalesce(saved.{name}, 0) AS {name}" for name in _COUNTERS],
+            "coalesce(new.ip, saved.ip) AS ip",
+            *[f"zeroifnull(new.{name}) + zeroifnull(saved.{name}) AS {name}" for name in _COUNTERS],
             "least(new.first_seen, saved.first_seen) AS first_seen",
             "greatest(new.last_seen, saved.last_seen) AS last_seen",
             *[
-                f"sort_array(array_union(new.{name}, coalesce(saved.{name}, array()))) AS {name}"
+                f"coalesce(sort_array(array_union(new.{name}, saved.{name})),"
+                f" new.{name}, saved.{name}) AS {name}"
                 for name in _NAME_LISTS
             ],
         )

@@ -20,5 +20,8 @@ class ProfileStore:
     def add(self, events: DataFrame, batch: str) -> None:
         """Update or insert the profiles of the clean events' addresses, once per ``batch`` name."""
         self._table.update(
-            events, batch, lambda saved: profiles.merge(saved, profiles.summarize(events))
+            events,
+            batch,
+            lambda saved: profiles.merge(saved, profiles.summarize(events)),
+            keeps_unchanged=True,
         )

@@ -225,15 +225,24 @@ class KeyedTable:
         self._write(rows, batch, self._table.pieces())
 
     def update(
-        self, matching: DataFrame, batch: str, changed: Callable[[DataFrame], DataFrame]
+        self,
+        matching: DataFrame,
+        batch: str,
+        changed: Callable[[DataFrame], DataFrame],
+        keeps_unchanged: bool = False,
     ) -> None:
-        """Put in the rows that ``changed`` makes from the saved ones, for keys in ``matching``."""
+        """Put in the rows that ``changed`` makes from the saved ones, for keys in ``matching``.
+
+        If it ``keeps_unchanged`` rows in its result as well, they need no second read and shuffle.
+        """
         if self.versions.has(batch):
             return
         pieces = self._pieces(matching)
         saved = self._table.read(pieces).drop("bucket")
-        rows = changed(saved)
-        if pieces:
+        # Lists compress so well that Spark would take the saved rows for a small table, and collect
+        # and broadcast them all in every batch.
+        rows = changed(saved.hint("merge"))
+        if pieces and not keeps_unchanged:
             both = rows.withColumn("_age", F.lit(0)).unionByName(saved.withColumn("_age", F.lit(1)))
             rank = F.row_number().over(Window.partitionBy(self._key).orderBy("_age"))
             rows = both.withColumn("_rank", rank).where("_rank = 1")
